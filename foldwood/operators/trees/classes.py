@@ -1,0 +1,75 @@
+"""The classes of a learning problem, and class counts held as one column per class."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwood.errors import ModelTooLargeError
+from foldwood.functions.expressions import array_literal
+
+MAX_CLASSES = 1_000
+
+
+@dataclass(frozen=True)
+class Classes:
+    """The distinct ``labels`` in ascending order, and their SQL type."""
+
+    labels: tuple
+    label_type: str
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Classes:
+        """The classes that occur in ``rows``; with no rows, one null class that nothing matches."""
+        distinct = rows.select("label").where(F.isnotnull("label")).distinct()
+        labels = [row.label for row in distinct.orderBy("label").limit(MAX_CLASSES + 1).collect()]
+        if len(labels) > MAX_CLASSES:
+            raise ModelTooLargeError(f"the label has more than {MAX_CLASSES} distinct values")
+        return cls(tuple(labels or [None]), rows.schema["label"].dataType.simpleString())
+
+    def names(self, prefix: str = "_n") -> list[str]:
+        """The names of the count columns."""
+        return [f"{prefix}{place}" for place in range(len(self.labels))]
+
+    def tally(self, weight: Column | int = 1) -> list[Column]:
+        """Aggregates that fill the count columns from ``label``."""
+        return [
+            F.sum(F.when(F.col("label") == label, weight).otherwise(0)).alias(name)
+            for label, name in zip(self.labels, self.names())
+        ]
+
+    def as_array(self) -> Column:
+        """The labels as a constant array."""
+        return array_literal(self.labels, self.label_type)
+
+    def commonest(self, names: Sequence[str]) -> Column:
+        """The label with the largest of the given count columns, ties to the smallest."""
+        counts = F.array(*names)
+        place = F.array_position(counts, F.array_max(counts)).cast("int")
+        return F.element_at(self.as_array(), place)
+
+    def count_for(self, label: Column, names: Sequence[str]) -> Column:
+        """The one of the given count columns that belongs to ``label``."""
+        return F.element_at(F.array(*names), F.array_position(self.as_array(), label).cast("int"))
+
+    def class_counts(self, names: Sequence[str]) -> Column:
+        """The non-zero ones of the given count columns as ``array<struct<label, n>>``."""
+        entries = F.arrays_zip(self.as_array(), F.array(*names))
+        named = entries.cast(f"array<struct<label: {self.label_type}, n: bigint>>")
+        return F.filter(named, lambda entry: entry["n"] > 0)
+
+
+BINARY = Classes((0, 1), "int")
+
+
+def sums_of(names: Sequence[str]) -> list[Column]:
+    """Aggregates that add up count columns under their own names."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def total_of(names: Sequence[str]) -> Column:
+    """The sum of count columns within a row."""
+    return F.expr(" + ".join(names))
