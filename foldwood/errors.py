@@ -1,16 +1,20 @@
 """Errors that tell the caller what is wrong with the input."""
 
 
-class EmptyTrainingSetError(ValueError):
+class UnusableInputError(ValueError):
+    """The job cannot be done on this input."""
+
+
+class EmptyTrainingSetError(UnusableInputError):
     """No usable row is left to learn from."""
 
-    def __init__(self, message: str = "the training set is empty: no complete, labelled row is left"):
+    def __init__(self, message: str = "the training set is empty: no complete, labelled row"):
         super().__init__(message)
 
 
-class TooFewRowsError(ValueError):
+class TooFewRowsError(UnusableInputError):
     """There are fewer rows than cross-validation chunks."""
 
 
-class ModelTooLargeError(ValueError):
+class ModelTooLargeError(UnusableInputError):
     """There are more classes, categories or features than one model can hold in memory."""

@@ -68,17 +68,14 @@ def _correlate(
 def sparse_correlations(samples: DataFrame) -> DataFrame:
     """Correlate all sparse features with each other and with the label; absent values are 0.
 
-    ``samples`` has ``label``, ``positions`` and ``values`` and is read three times. No sample is
+    ``samples`` has ``label``, ``positions`` and ``values`` and is read twice. No sample is
     expanded into pairs: tasks multiply whole batches, and only sums of products are shuffled.
     """
     entries = samples.select(
         F.array_prepend("positions", LABEL_POSITION).alias("positions"),
         F.array_prepend("values", F.col("label").cast("double")).alias("values"),
     )
-    n = entries.count()
-    variables = checkpoint(_describe_variables(entries, n))
-    # Only variables present in every sample are shifted, so they are no more than one sample holds.
-    shifts = dict(variables.where("shift <> 0").select("position", "shift").collect())
+    variables, shifts, n = _describe_variables(entries)
     products = (
         entries.mapInArrow(
             lambda batches: _sum_products(batches, shifts),
@@ -102,30 +99,38 @@ def sparse_correlations(samples: DataFrame) -> DataFrame:
     )
 
 
-def _describe_variables(entries: DataFrame, n: int) -> DataFrame:
-    """Each variable's ``shift``, its ``mean`` after that shift, and its ``spread`` if it varies.
+def _describe_variables(entries: DataFrame) -> tuple[DataFrame, dict[int, float], int]:
+    """Each variable's ``mean`` and, if it varies, its ``spread``; the shifts; the sample count.
 
-    Products of values far from 0 would drown their covariance, so a variable without implicit
-    zeros is centred first. One with implicit zeros is never that far from 0.
+    Products of values far from 0 would drown their covariance. A variable with implicit zeros is
+    never that far from 0. Any other occurs in every sample, so it is shifted by its value in one.
     """
-    stored = (
+    some_sample = dict(zip(*(entries.first() or ())))
+    anchors = F.map_from_arrays(
+        array_literal(some_sample, "int"), array_literal(some_sample.values(), "double")
+    )
+    anchor = F.coalesce(F.try_element_at(anchors, "position"), F.lit(0.0))
+    stored = checkpoint(
         entries.selectExpr("inline(arrays_zip(positions, values)) AS (position, value)")
-        .groupBy("position")
+        .groupBy("position", anchor.alias("anchor"))
         .agg(
-            (F.count("*") / n).alias("share"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
+            F.count("*").alias("n"),
+            F.avg(F.col("value") - anchor).alias("offset"),
+            F.var_pop(F.col("value") - anchor).alias("variance"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )
     )
-    return stored.selectExpr(
+    anchored = stored.where(F.map_contains_key(anchors, F.col("position")))
+    counts = dict(anchored.select("position", "n").collect())
+    n = counts.get(LABEL_POSITION, 0)
+    variables = stored.withColumn("share", F.col("n") / n).selectExpr(
         "position",
-        "IF(share = 1, mean, 0) AS shift",
-        "IF(share = 1, 0, share * mean) AS mean",
+        "IF(share = 1, offset, share * (anchor + offset)) AS mean",
         """CASE WHEN low < high OR (share < 1 AND low <> 0)
-                THEN sqrt(share * (variance + (1 - share) * mean * mean)) END AS spread""",
+                THEN sqrt(share * (variance + (1 - share) * pow(anchor + offset, 2))) END AS spread""",
     )
+    return variables, {p: some_sample[p] for p, count in counts.items() if count == n}, n
 
 
 def _upper_triangle(variables: DataFrame) -> DataFrame:

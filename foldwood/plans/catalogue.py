@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import inspect
 from collections.abc import Callable
 
@@ -30,3 +31,13 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def named_sql() -> dict[str, str]:
+    """The DuckDB statement of each query that has one, under the query's name in capitals."""
+    statements = {
+        name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+        for name, query in named_queries().items()
+        if query.__module__ != models.__name__
+    }
+    return {name: sql for name, sql in statements.items() if sql}
