@@ -5,4 +5,11 @@ DataFrame steps, ``jobs`` the end-to-end batch jobs, ``streaming`` the continuou
 ``plans`` the named queries over a folder of Parquet tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with their job, so executors need no copy of this.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

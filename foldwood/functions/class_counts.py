@@ -23,7 +23,12 @@ def tidy_counts(counts: Column) -> Column:
         F.sort_array(F.array_distinct(valid["label"])),
         lambda label: F.struct(label.alias("label"), count_of(valid, label).alias("n")),
     )
-    return F.coalesce(merged, F.array())
+    # Most counts need only sorting, which is far cheaper than the nested lambdas. Nulls sort first.
+    labels, sizes = F.sort_array(counts["label"]), F.sort_array(counts["n"])
+    is_clean = F.get(labels, 0).isNotNull() & (F.get(sizes, 0) > 0)
+    is_distinct = F.size(F.array_distinct(labels)) == F.size(counts)
+    tidy = F.when(is_clean & is_distinct, F.sort_array(counts)).otherwise(merged)
+    return F.coalesce(tidy, F.array())
 
 
 def majority(counts: Column) -> Column:

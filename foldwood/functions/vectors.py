@@ -40,8 +40,3 @@ def stored_entries(vector: Column) -> Column:
     parts = F.unwrap_udt(vector)
     positions = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
     return F.arrays_zip(positions, parts["values"]).cast("array<struct<position:int,value:double>>")
-
-
-def dot_product(left: str, right: str, width: int) -> Column:
-    """The dot product of two array columns, written out so that it stays in generated code."""
-    return F.expr(" + ".join(f"{left}[{place}] * {right}[{place}]" for place in range(width)))

@@ -1,12 +1,16 @@
-"""Keeping the leaf counts of the rigs' trees current as labelled trials come in."""
+"""Keeping the rigs' trees current as labelled trials come in."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwood.datasets import TRIAL_FEATURES
-from foldwood.operators.trees.leaves import add_to_leaves
+from foldwood.datasets import TRIAL_FEATURES, usable_trials
+from foldwood.operators.metrics import Z_95
+from foldwood.operators.prepare import with_test_flag
+from foldwood.operators.trees.growth import grow_trees
+from foldwood.operators.trees.leaves import add_to_leaves, majority_router
+from foldwood.runtime import checkpoint
 from foldwood.sources.stored_table import StoredTable
 from foldwood.sources.tables import SCHEMAS
 
@@ -38,3 +42,33 @@ def merge_trials(first_trees: DataFrame, trials: DataFrame, folder: str) -> Data
     merged_ids.upsert(new.select("trial_id"), version)
     trees.replace(add_to_leaves(nodes, new, TRIAL_FEATURES, ["rig_id"]), version)
     return trees.read()
+
+
+def compare_with_regrown(stored: DataFrame, trials: DataFrame, z: float = Z_95) -> DataFrame:
+    """Test each rig's stored tree, and one grown on 70% of its trials, on the other 30%.
+
+    A trial that a tree cannot classify counts as a miss. ``should_replace`` marks the rigs where
+    the regrown tree leads by more than chance explains, judged by McNemar's test on the trials that
+    only one of the two got right.
+    """
+    split = with_test_flag(usable_trials(trials), ["trial_id"])
+    regrown = checkpoint(grow_trees(split.where("NOT is_test"), TRIAL_FEATURES, ["rig_id"]))
+    tested = split.where("is_test").select("trial_id", "rig_id", "label", *TRIAL_FEATURES)
+    stored_hits, regrown_hits = (
+        majority_router(trees, TRIAL_FEATURES, ["rig_id"])
+        .route(tested)
+        .selectExpr("trial_id", "rig_id", f"prediction <=> label AS {name}")
+        for name, trees in (("stored", stored), ("regrown", regrown))
+    )
+    per_rig = (
+        stored_hits.join(regrown_hits.drop("rig_id"), "trial_id")
+        .groupBy("rig_id")
+        .agg(
+            F.count("*").alias("n_test"),
+            F.count_if("stored").alias("n_stored_correct"),
+            F.count_if("regrown").alias("n_regrown_correct"),
+            F.expr("count_if(stored <> regrown) AS n_one_correct"),
+        )
+    )
+    lead = F.expr("n_regrown_correct - n_stored_correct")
+    return per_rig.withColumn("should_replace", lead > z * F.sqrt("n_one_correct"))

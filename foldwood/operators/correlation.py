@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foldwood.functions.expressions import array_literal
 from foldwood.functions.numbers import finite_or_null
 from foldwood.operators.ordering import RowOrder
-from foldwood.runtime import checkpoint
+from foldwood.runtime import before_expanding, checkpoint
 
 LABEL_POSITION = -1
 # Sparse samples are multiplied in dense tiles of this many features, which bounds a task's memory.
@@ -139,8 +139,11 @@ def _upper_triangle(variables: DataFrame) -> DataFrame:
     ranked = order.numbered().select("row_position", "position", "mean", "spread")
     firsts = ranked.toDF("rank_a", "position_a", "mean_a", "spread_a")
     seconds = ranked.toDF("rank_b", "position_b", "mean_b", "spread_b")
-    earlier = F.explode(F.expr("sequence(0, rank_b - 1)"))
-    return seconds.where("rank_b > 0").withColumn("rank_a", earlier).join(firsts, "rank_a")
+    return (
+        before_expanding(seconds.where("rank_b > 0"), ["rank_b"], order.n_rows**2 // 2)
+        .withColumn("rank_a", F.expr("explode(sequence(0, rank_b - 1))"))
+        .join(firsts, "rank_a")
+    )
 
 
 def _sum_products(

@@ -6,7 +6,10 @@ frequent, ties in code point order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -88,6 +91,7 @@ class FeatureEncoderModel(_EncoderParams, Model):
     """Adds ``features`` and ``status``, which is ``SCORED`` where the vector can be trusted.
 
     Other rows are ``INCOMPLETE`` if a feature is null, NaN or infinite, and else ``UNSEEN``.
+    Scoring needs no vectors: ``term`` and ``weighted_sum`` work straight on ``indexed`` rows.
     """
 
     categories = Param(Params._dummy(), "categories", "each categorical column's values, in order")
@@ -109,9 +113,47 @@ class FeatureEncoderModel(_EncoderParams, Model):
         """Per place in the vector, a name such as ``age`` or ``sex=female``."""
         return [name if value is None else f"{name}={value}" for name, value in self.slots]
 
-    def with_values(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the encoded values as a plain array of doubles."""
-        return self._indexed(rows).withColumn(name, self._dense()).drop(*self._index_columns)
+    def indexed(self, rows: DataFrame) -> DataFrame:
+        """Add a working column with each categorical value's index, null where it has none."""
+        for name, values in self._vocabulary.items():
+            target = self._index_column(name)
+            if len(values) <= DENSE_WIDTH:
+                place = F.array_position(array_literal(values, "string"), F.col(name))
+                rows = rows.withColumn(target, F.nullifzero(place).cast("int") - 1)
+            else:
+                columns = f"{target} int, _text string"
+                table = F.broadcast(local_table(rows.sparkSession, enumerate(values), columns))
+                rows = rows.join(table, F.col(name) == F.col("_text"), "left").drop("_text")
+        return rows
+
+    def status(self, indexed: DataFrame) -> Column:
+        """Whether each of the ``indexed`` rows can be encoded."""
+        known = (F.isnotnull(self._index_column(name)) for name in self._vocabulary)
+        return (
+            F.when(~is_complete(indexed, self.getInputCols(), finite=True), INCOMPLETE)
+            .when(all_of(known), SCORED)
+            .otherwise(UNSEEN)
+        )
+
+    def term(self, position: int) -> str:
+        """SQL for the value at one place of the vector of an indexed row."""
+        name, start = next((n, span.start) for n, span in self._spans.items() if position in span)
+        if name in self._vocabulary:
+            return f"double({self._index_column(name)} <=> {position - start})"
+        return f"coalesce(double(`{name}`), 0D)"
+
+    def weighted_sum(self, weights: Column) -> Column:
+        """An indexed row's vector times an array of weights, touching one weight per column."""
+        products = (
+            F.coalesce(F.get(weights, position) * value, F.lit(0.0))
+            for position, value in self._entries()
+        )
+        return reduce(operator.add, products)
+
+    def values(self) -> Column:
+        """The vector of an indexed row as a plain array."""
+        terms = ", ".join(map(self.term, range(len(self.slots))))
+        return F.expr(f"cast(array({terms}) AS array<double>)")
 
     def describe_categories(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per row and categorical column, whether its value is known and how it is encoded."""
@@ -128,66 +170,40 @@ class FeatureEncoderModel(_EncoderParams, Model):
                     F.when(index < len(indicated), index).alias("hot_position"),
                 )
             )
-        return self._indexed(rows).select(*keys, F.inline(F.array(*descriptions)))
+        return self.indexed(rows).select(*keys, F.inline(F.array(*descriptions)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        status = (
-            F.when(~is_complete(dataset, self.getInputCols(), finite=True), INCOMPLETE)
-            .when(all_of(map(F.isnotnull, self._index_columns)), SCORED)
-            .otherwise(UNSEEN)
+        width = len(self.slots)
+        if width <= DENSE_WIDTH:
+            vector = array_to_vector(self.values())
+        else:
+            entries = (F.struct(p.alias("position"), v.alias("value")) for p, v in self._entries())
+            present = F.filter(F.array(*entries), lambda entry: entry["position"].isNotNull())
+            vector = sparse_vector(width, present["position"], present["value"])
+        indexed = self.indexed(dataset)
+        return indexed.select(
+            *dataset.columns, self.status(indexed).alias("status"), vector.alias("features")
         )
-        is_narrow = len(self.slots) <= DENSE_WIDTH
-        vector = array_to_vector(self._dense()) if is_narrow else self._sparse()
-        encoded = self._indexed(dataset).withColumns({"status": status, "features": vector})
-        return encoded.drop(*self._index_columns)
 
     @property
     def _vocabulary(self) -> dict[str, list[str]]:
         return self.getOrDefault(self.categories)
 
     @property
-    def _index_columns(self) -> list[str]:
-        return [self._index_column(name) for name in self._vocabulary]
+    def _spans(self) -> dict[str, range]:
+        """The places in the vector that each column takes."""
+        indicators, names = self.indicators, self.getInputCols()
+        bounds = accumulate((len(indicators.get(name, [None])) for name in names), initial=0)
+        return {name: range(*span) for name, span in zip(names, pairwise(bounds))}
 
     def _index_column(self, name: str) -> str:
         return f"_index{self.getInputCols().index(name)}"
 
-    def _indexed(self, rows: DataFrame) -> DataFrame:
-        """Add each categorical column's index, null for a value without one."""
-        for name, values in self._vocabulary.items():
-            target = self._index_column(name)
-            if len(values) <= DENSE_WIDTH:
-                place = F.array_position(array_literal(values, "string"), F.col(name))
-                rows = rows.withColumn(target, F.nullifzero(place).cast("int") - 1)
-            else:
-                table = local_table(rows.sparkSession, enumerate(values), f"{target} int, _text string")
-                same_text = F.col(name) == F.col("_text")
-                rows = rows.join(F.broadcast(table), same_text, "left").drop("_text")
-        return rows
-
-    def _dense(self) -> Column:
-        indicators, values = self.indicators, []
-        for name in self.getInputCols():
-            if name in indicators:
+    def _entries(self) -> Iterator[tuple[Column, Column]]:
+        """Per column, the position and value of its one entry; the position is null without one."""
+        for name, span in self._spans.items():
+            if name in self._vocabulary:
                 index = self._index_column(name)
-                values += [F.expr(f"double({index} <=> {i})") for i in range(len(indicators[name]))]
+                yield F.expr(f"IF({index} < {len(span)}, {span.start} + {index}, NULL)"), F.lit(1.0)
             else:
-                values.append(_number_or_zero(name))
-        return F.array(*values).cast("array<double>")
-
-    def _sparse(self) -> Column:
-        indicators, entries, offset = self.indicators, [], 0
-        for name in self.getInputCols():
-            if name in indicators:
-                place, value, width = F.col(self._index_column(name)), F.lit(1.0), len(indicators[name])
-            else:
-                place, value, width = F.lit(0), _number_or_zero(name), 1
-            entry = F.struct((place + offset).alias("position"), value.alias("value"))
-            entries.append(F.when(place < width, entry))
-            offset += width
-        present = F.array_compact(F.array(*entries))
-        return sparse_vector(offset, present["position"], present["value"])
-
-
-def _number_or_zero(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+                yield F.lit(span.start), F.expr(self.term(span.start))

@@ -14,8 +14,9 @@ from foldwood.operators.ordering import RowOrder
 
 @dataclass(frozen=True)
 class Folds:
-    """``rows`` with a ``chunk`` column. Fold i tests on chunk i and trains on all the others."""
+    """``rows`` is ``source`` with a ``chunk`` column. Fold i tests chunk i and trains on the rest."""
 
+    source: DataFrame
     rows: DataFrame
     n_folds: int
     n_rows: int
@@ -50,7 +51,7 @@ def contiguous_folds(
     order = RowOrder(rows, keys)
     size, n_longer = _chunk_sizes(order.n_rows, n_chunks)
     starts = [chunk * size + min(chunk, n_longer) for chunk in range(1, n_chunks)]
-    return Folds(order.cut_at(starts).assign(rows, "chunk"), n_folds, order.n_rows)
+    return Folds(rows, order.cut_at(starts).assign(rows, "chunk"), n_folds, order.n_rows)
 
 
 def numbered_chunks(rows: DataFrame, keys: Sequence[str], n_chunks: int) -> DataFrame:

@@ -7,16 +7,15 @@ from training goes unscored.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import product
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwood.functions.expressions import all_of
 from foldwood.operators import metrics, pipelines
-from foldwood.operators.prepare import BASELINE, constant_variants, feature_means
+from foldwood.operators.prepare import feature_means
 from foldwood.runtime import cached, local_table, map_concurrently
 
 
@@ -58,16 +57,14 @@ def compare_classifiers(
 
     ``n_only_correct`` counts the rows that this model got right and every other one missed.
     """
-    encoder = pipelines.fit_encoder(split.where("NOT is_test"), features)
-    encoded = pipelines.with_class_count(encoder.transform(split))
-    with cached(encoded.where("NOT is_test").select("label", "features")) as training:
-        models = map_concurrently(split.sparkSession, lambda c: c.fit(training), classifiers.values())
+    training = pipelines.TrainingSet(split.where("NOT is_test"), features)
+    models = map_concurrently(split.sparkSession, training.fit, classifiers.values())
 
-    tested = encoded.where("is_test").select("label", "status", "features")
+    tested = split.where("is_test")
     hits = [f"_hit{place}" for place in range(len(models))]
     for model, hit in zip(models, hits):
         is_hit = F.expr("label = prediction").alias(hit)
-        tested = pipelines.score_encoded(model, tested).select(*tested.columns, is_hit)
+        tested = pipelines.score(model, tested).select(*tested.columns, is_hit)
     results = [
         F.struct(
             F.lit(name).alias("model"),
@@ -97,21 +94,17 @@ def feature_ablation(
     """
     spark = split.sparkSession
     with cached(split.select("label", "is_test", *features)) as rows:
-        encoder = pipelines.fit_encoder(rows.where("NOT is_test"), features)
+        training = pipelines.TrainingSet(rows.where("NOT is_test"), features)
         means = feature_means(rows, ablated)
-        variants = constant_variants(rows, means, with_baseline=True)
-        encoded = pipelines.with_class_count(encoder.transform(variants))
         measures = [metrics.rows_where(F.lit(True)), metrics.recall_of(0), metrics.accuracy_share()]
 
-        def retrain_and_test(variant: str) -> tuple:
-            own = encoded.where(F.col("variant") == variant)
-            model = classifier.copy().fit(own.where("NOT is_test"))
-            scored = pipelines.score_encoded(model, own.where("is_test"))
+        def retrain_and_test(replaced: dict[str, Column]) -> Row:
+            model = training.fit(classifier.copy(), replaced)
+            scored = pipelines.score(model, rows.where("is_test").withColumns(replaced))
             return metrics.confusion_cells(scored).agg(*measures).first()
 
-        (n_test, base_recall, _), *outcomes = map_concurrently(
-            spark, retrain_and_test, [BASELINE, *ablated]
-        )
+        variants = [{}, *({name: F.lit(mean)} for name, mean in means.items())]
+        (n_test, base_recall, _), *outcomes = map_concurrently(spark, retrain_and_test, variants)
     report = local_table(
         spark,
         [

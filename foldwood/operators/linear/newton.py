@@ -8,7 +8,7 @@ loss, gradient and Hessian over their rows, Spark adds the sums up, and all mode
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.operators.batches import rows_of
+from foldwood.operators.batches import rows_by_number, rows_of
 
 MAX_TERMS = 256
 MAX_PASSES = 100
@@ -26,43 +26,49 @@ MAX_PASSES = 100
 TOLERANCE = 1e-11
 # Added to the Hessian's diagonal, so that constant and collinear terms leave it solvable.
 _JITTER = 1e-11
-
-# Given a batch's cohort numbers, yields each model with the index of the rows that it trains on.
-Membership = Callable[[np.ndarray], Iterable[tuple[int, np.ndarray]]]
+# Rows are worked through in blocks that stay in the processor's cache.
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
 class Models:
-    """Per model, its number of training rows and the standardisation ``(x - centre) * factor``.
+    """Per model, its number of training rows, and per term how it is standardised and if it is used.
 
-    A factor of 0 switches a term off, which is the same as replacing it by its centre.
+    Leaving a term unused is the same as replacing it by its centre. Models that train on the same
+    rows must have the same centres and spreads.
     """
 
     n_rows: np.ndarray
     centre: np.ndarray
-    factor: np.ndarray
-
-    @classmethod
-    def standardised(
-        cls, n_rows: np.ndarray, centre: np.ndarray, spread: np.ndarray, is_used: np.ndarray
-    ) -> Models:
-        """Models whose used terms are divided by their ``spread``."""
-        return cls(n_rows, centre, is_used / np.where(is_used, spread, 1.0))
+    spread: np.ndarray
+    is_used: np.ndarray
 
     @property
     def n_sums(self) -> int:
-        """The length of the array that ``sums`` returns."""
+        """The number of sums per model."""
         size = self.centre.shape[1] + 1
         return 1 + size + size * size
 
-    def sums(self, model: int, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """One model's loss, gradient and Hessian, summed over some of its rows, as one flat array."""
-        z = np.column_stack([np.ones(len(x)), (x - self.centre[model]) * self.factor[model]])
-        margin = z @ weights[model]
-        softplus = np.logaddexp(0.0, margin)
-        chance = np.exp(margin - softplus)
-        hessian = (z.T * (chance * (1.0 - chance))) @ z
-        return np.concatenate([[np.sum(softplus - y * margin)], (chance - y) @ z, hessian.ravel()])
+    def sums(
+        self, members: Sequence[int], x: np.ndarray, y: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """One row per member: its loss, gradient and Hessian, summed over rows that all train on."""
+        centre, factor = self.centre[members[0]], _reciprocal(self.spread[members[0]])
+        weights, size = weights[members], x.shape[1] + 1
+        sums = np.zeros((len(members), self.n_sums))
+        for start in range(0, len(x), _BLOCK_ROWS):
+            rows, labels = x[start : start + _BLOCK_ROWS], y[start : start + _BLOCK_ROWS]
+            z = np.ones((size, len(rows)))
+            z[1:] = ((rows - centre) * factor).T
+            margins = weights @ z
+            softplus = np.logaddexp(0.0, margins)
+            chances = np.exp(margins - softplus)
+            sums[:, 0] += np.sum(softplus - labels * margins, axis=1)
+            sums[:, 1 : size + 1] += (chances - labels) @ z.T
+            for hessian, root in zip(sums[:, size + 1 :], np.sqrt(chances * (1.0 - chances))):
+                scaled = z * root
+                hessian += (scaled @ scaled.T).ravel()
+        return sums
 
 
 @dataclass(frozen=True)
@@ -80,14 +86,16 @@ def minimise(models: Models, sums_at: Callable[[np.ndarray], np.ndarray], penalt
     """
     n_models, size = len(models.n_rows), models.centre.shape[1] + 1
     ridge = np.r_[0.0, np.full(size - 1, penalty)]
+    free = np.column_stack([np.ones(n_models), models.is_used])
     weights, step = np.zeros((2, n_models, size))
     objectives, promised = np.full((2, n_models), np.inf)
     for _ in range(MAX_PASSES):
         trial = weights + step
         means = sums_at(trial) / models.n_rows[:, None]
         objective = means[:, 0] + trial**2 @ ridge / 2
-        gradient = means[:, 1 : size + 1] + trial * ridge
-        hessian = means[:, size + 1 :].reshape(-1, size, size) + np.diag(ridge + _JITTER)
+        gradient = means[:, 1 : size + 1] * free + trial * ridge
+        hessian = means[:, size + 1 :].reshape(-1, size, size) * free[:, None] * free[..., None]
+        hessian += np.diag(ridge + _JITTER)
         newton_step = -np.linalg.solve(hessian, gradient[..., None])[..., 0]
 
         improved = objective <= objectives
@@ -95,7 +103,7 @@ def minimise(models: Models, sums_at: Callable[[np.ndarray], np.ndarray], penalt
         step = np.where(improved[:, None], newton_step, step / 2)
         promised = np.where(improved, -np.sum(gradient * newton_step, axis=1), promised) / 2
         if np.all(promised < TOLERANCE):
-            coefficients = weights[:, 1:] * models.factor
+            coefficients = weights[:, 1:] * _reciprocal(models.spread)
             intercepts = weights[:, 0] - np.sum(coefficients * models.centre, axis=1)
             return Fits(np.column_stack([intercepts, coefficients]), objectives)
     raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
@@ -111,9 +119,12 @@ def cohort_moments(design: DataFrame) -> dict[str, np.ndarray]:
 
 
 def fit_on_cluster(
-    design: DataFrame, models: Models, membership: Membership, penalty: float = 0.0
+    design: DataFrame, models: Models, members: Sequence[list[int]], penalty: float = 0.0
 ) -> Fits:
-    """Fit ``models`` on a cached ``design`` with the columns ``_cohort``, ``label`` and ``_x``."""
+    """Fit ``models`` on a cached ``design`` with the columns ``_cohort``, ``label`` and ``_x``.
+
+    ``members`` lists, for each cohort, the models that train on its rows.
+    """
     (n_models, n_terms), n_sums = models.centre.shape, models.n_sums
 
     def sums_at(weights: np.ndarray) -> np.ndarray:
@@ -121,8 +132,11 @@ def fit_on_cluster(
             sums = defaultdict(float)
             for batch in batches:
                 x, y = rows_of(batch["_x"], n_terms), batch["label"].to_numpy()
-                for model, rows in membership(batch["_cohort"].to_numpy()):
-                    sums[model] += models.sums(model, x[rows], y[rows], weights)
+                cohorts = batch["_cohort"].to_numpy()
+                for rows in rows_by_number(cohorts):
+                    own = members[cohorts[rows[0]]]
+                    for model, values in zip(own, models.sums(own, x[rows], y[rows], weights)):
+                        sums[model] += values
             for model, values in sums.items():
                 yield pa.record_batch({"slot": model * n_sums + np.arange(n_sums), "value": values})
 
@@ -133,3 +147,7 @@ def fit_on_cluster(
         return totals.reshape(n_models, n_sums)
 
     return minimise(models, sums_at, penalty)
+
+
+def _reciprocal(spread: np.ndarray) -> np.ndarray:
+    return np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)

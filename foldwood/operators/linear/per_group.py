@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import islice
 
@@ -42,8 +42,8 @@ def fit_per_group(
     terms = encoder.terms
     if len(terms) > newton.MAX_TERMS:
         raise ModelTooLargeError(f"{len(terms)} terms are more than {newton.MAX_TERMS} per group")
-    design = encoder.with_values(rows, "_x").select(
-        *by, "label", "_x", F.xxhash64(*rows.columns).alias("_content")
+    design = encoder.indexed(rows).select(
+        *by, "label", encoder.values().alias("_x"), F.xxhash64(*rows.columns).alias("_content")
     )
     sizes = checkpoint(
         rows.groupBy(*by).agg(
@@ -81,10 +81,10 @@ def _fit_small_groups(
         moments = [(own.mean(0), own.std(0, ddof=1), np.ptp(own, axis=0)) for own, _ in parts]
         centre, spread, span = np.reshape(moments, (len(parts), 3, n_terms)).swapaxes(0, 1)
         sizes = np.array([len(rows) for rows in groups], np.int64)
-        models = newton.Models.standardised(sizes, centre, spread, span > 0)
+        models = newton.Models(sizes, centre, spread, span > 0)
 
         def sums_at(weights: np.ndarray) -> np.ndarray:
-            sums = [models.sums(model, *part, weights) for model, part in enumerate(parts)]
+            sums = [models.sums([model], *part, weights) for model, part in enumerate(parts)]
             return np.reshape(sums, (len(parts), models.n_sums))
 
         fits = newton.minimise(models, sums_at, penalty)
@@ -114,20 +114,16 @@ def _fit_large_groups(
         f"{key_columns}, _parts bigint, _cohort int",
     )
     sliced = lookup(design, cohorts, by).repartition("_cohort", F.pmod("_content", "_parts"))
-    with cached(sliced.select("_cohort", "label", "_x")) as members:
-        moments = newton.cohort_moments(members)
-        models = newton.Models.standardised(
+    with cached(sliced.select("_cohort", "label", "_x")) as rows:
+        moments = newton.cohort_moments(rows)
+        models = newton.Models(
             moments["count"], moments["mean"], moments["std"], moments["min"] < moments["max"]
         )
-        fits = newton.fit_on_cluster(members, models, _own_cohort, penalty)
+        fits = newton.fit_on_cluster(rows, models, [[own] for own in range(len(wave))], penalty)
     results = zip(models.n_rows.tolist(), fits.objectives.tolist(), fits.weights.tolist())
     records = [(*group[: len(by)], *result) for group, result in zip(wave, results)]
     return local_table(spark, records, f"{key_columns}, {_FIT_COLUMNS}")
 
 
-def _own_cohort(cohorts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    return ((int(cohorts[rows[0]]), rows) for rows in rows_by_number(cohorts))
-
-
 def _key_columns(design: DataFrame, by: Sequence[str]) -> str:
     return design.select(*by).schema.toNullable().toDDL()

@@ -6,24 +6,26 @@ unscored. Rows must be complete, with labels 0 and 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwood.functions.vectors import dot_product
 from foldwood.operators import metrics, pipelines
-from foldwood.operators.encoding import FeatureEncoderModel
+from foldwood.operators.encoding import FeatureEncoder, FeatureEncoderModel
 from foldwood.operators.folds import Folds
 from foldwood.operators.linear import newton
 from foldwood.operators.prepare import BASELINE, feature_means
-from foldwood.runtime import cached, checkpoint, local_table, map_concurrently
+from foldwood.runtime import cached, local_table, map_concurrently
 
 _FIT = ("variant", "fold", "train_log_loss")
 _FIT_COLUMNS = "variant string, fold int, train_log_loss double"
 
+# One fit: a variant and a fold.
+Run = tuple[str, int]
+
 
 def fold_report(folds: Folds, features: Sequence[str]) -> DataFrame:
     """Per fold: its sizes, its training loss, and accuracy and class-0 recall on its test rows."""
@@ -62,64 +64,66 @@ def feature_ablation(folds: Folds, features: Sequence[str], ablated: Sequence[st
 
 def _tested_cells(folds: Folds, features: Sequence[str], ablated: Sequence[str]) -> DataFrame:
     """The confusion cells of every variant and fold, each with the training loss of its fit."""
-    encoder = pipelines.fit_encoder(folds.rows, features)
+    encoder = FeatureEncoder(inputCols=list(features), dropLast=False).fit(folds.source)
     runs = list(product([BASELINE, *ablated], range(folds.n_folds)))
-    if len(encoder.slots) <= newton.MAX_TERMS:
-        return _fit_together(folds, encoder, runs)
-    return _fit_one_by_one(folds, features, ablated, runs)
+    if len(encoder.slots) > newton.MAX_TERMS:
+        return _fit_and_test_one_by_one(folds, features, ablated, runs)
+    fits = F.broadcast(_fit_together(folds, encoder, runs))
+    log_odds = F.col("_intercept") + encoder.weighted_sum(F.col("_weights"))
+    tested = (
+        encoder.indexed(folds.rows)
+        .join(fits, F.col("chunk") == F.col("fold"))
+        .withColumn("_log_odds", log_odds)
+        .withColumn("prediction", F.expr("IF(isnan(_log_odds), NULL, int(_log_odds > 0))"))
+    )
+    return metrics.confusion_cells(tested, _FIT)
 
 
-def _fit_together(folds: Folds, encoder: FeatureEncoderModel, runs: list[tuple[str, int]]) -> DataFrame:
+def _fit_together(folds: Folds, encoder: FeatureEncoderModel, runs: list[Run]) -> DataFrame:
     """Fit all runs in the same passes over one design, in which every category has a column.
 
-    A fold's own encoding is that design without the categories that its training rows lack.
+    A fold's own encoding is that design without the categories that its training rows lack. Their
+    weights come back as NaN, which marks the test rows that have them.
     """
     slots = encoder.slots
-    is_indicator = np.array([category is not None for _, category in slots])
     fold_of = np.array([fold for _, fold in runs])
-    design = encoder.with_values(folds.rows, "_x").selectExpr("chunk AS _cohort", "label", "_x")
-
-    def other_chunks(chunks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        return ((run, chunks != fold) for run, fold in enumerate(fold_of))
-
+    design = encoder.indexed(folds.rows).select(
+        F.col("chunk").alias("_cohort"), "label", encoder.values().alias("_x")
+    )
     with cached(design):
         chunks = newton.cohort_moments(design)
-        low, high = (
-            np.array([extreme(np.delete(chunks[name], fold, axis=0), axis=0) for fold in fold_of])
-            for name, extreme in (("min", np.min), ("max", np.max))
-        )
+        low = np.array([np.delete(chunks["min"], fold, axis=0).min(axis=0) for fold in fold_of])
+        high = np.array([np.delete(chunks["max"], fold, axis=0).max(axis=0) for fold in fold_of])
         is_kept = np.array([[name != variant for name, _ in slots] for variant, _ in runs])
+        # Standardising only helps the arithmetic of an unpenalised fit, so all folds can share it.
         mean = np.average(chunks["mean"], axis=0, weights=chunks["count"])
         spread = np.sqrt(np.mean(chunks["std"] ** 2 + (chunks["mean"] - mean) ** 2, axis=0))
-        models = newton.Models.standardised(
-            folds.n_rows - chunks["count"][fold_of],
-            np.tile(mean, (len(runs), 1)),
-            spread,
-            is_kept & (low < high),
+        models = newton.Models(
+            n_rows=folds.n_rows - chunks["count"][fold_of],
+            centre=np.tile(mean, (len(runs), 1)),
+            spread=np.tile(spread, (len(runs), 1)),
+            is_used=is_kept & (low < high),
         )
-        fits = newton.fit_on_cluster(design, models, other_chunks)
-
-        unseen = (is_indicator & (high == 0)).astype(float)
-        results = zip(fits.objectives.tolist(), fits.weights.tolist(), unseen.tolist())
-        fitted = local_table(
-            design.sparkSession,
-            [(*run, loss, w[0], w[1:], absent) for run, (loss, w, absent) in zip(runs, results)],
-            f"{_FIT_COLUMNS}, _intercept double, _weights array<double>, _unseen array<double>",
-        )
-        log_odds = F.col("_intercept") + dot_product("_x", "_weights", len(slots))
-        is_known = dot_product("_x", "_unseen", len(slots)) == 0
-        tested = design.join(F.broadcast(fitted), F.col("_cohort") == F.col("fold"))
-        predicted = tested.withColumn("prediction", F.when(is_known, (log_odds > 0).cast("int")))
-        return checkpoint(metrics.confusion_cells(predicted, _FIT))
+        members = [np.flatnonzero(fold_of != own).tolist() for own in range(len(chunks["count"]))]
+        fits = newton.fit_on_cluster(design, models, members)
+
+    is_unseen = np.array([category is not None for _, category in slots]) & (high == 0)
+    weights = np.where(is_unseen, np.nan, fits.weights[:, 1:])
+    results = zip(fits.objectives.tolist(), fits.weights[:, 0].tolist(), weights.tolist())
+    return local_table(
+        design.sparkSession,
+        [(*run, *result) for run, result in zip(runs, results)],
+        f"{_FIT_COLUMNS}, _intercept double, _weights array<double>",
+    )
 
 
-def _fit_one_by_one(
-    folds: Folds, features: Sequence[str], ablated: Sequence[str], runs: list[tuple[str, int]]
+def _fit_and_test_one_by_one(
+    folds: Folds, features: Sequence[str], ablated: Sequence[str], runs: list[Run]
 ) -> DataFrame:
     """With too many terms for dense Hessians, fit one sparse MLlib pipeline per run."""
-    means = feature_means(folds.rows, ablated) if ablated else {}
+    means = feature_means(folds.source, ablated) if ablated else {}
 
-    def fit_and_test(run: tuple[str, int]) -> list[tuple]:
+    def fit_and_test(run: Run) -> list[tuple]:
         variant, fold = run
         replaced = {name: F.lit(mean) for name, mean in means.items() if name == variant}
         training = folds.training_rows(fold).withColumns(replaced)

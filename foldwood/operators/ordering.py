@@ -20,7 +20,7 @@ from foldwood.functions.expressions import array_literal, evaluated_once, unifor
 MAX_RANGES = 65_536
 KEYS_PER_RANGE = 65_536
 # Shorter ranges for row numbers: finding the key at a given position sorts only its range.
-ROWS_PER_NUMBERED_RANGE = 4_096
+ROWS_PER_NUMBERED_RANGE = 2_048
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -58,19 +58,21 @@ class KeyRanges:
         bits = reversed(range(len(self.cuts).bit_length()))
         pivots = [_json_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)]) for bit in bits]
         key_type = StructType([rows.schema[key] for key in self.keys])
-        searched = rows.withColumns({
-            "_key": F.struct(*self.keys),
-            "_pivots": F.from_json(
-                F.lit(_json_array(pivots)), ArrayType(ArrayType(key_type)), _EXACT_JSON
-            ),
-            "_found": F.lit(0),
-        })
+        table = F.from_json(F.lit(_json_array(pivots)), ArrayType(ArrayType(key_type)), _EXACT_JSON)
+        searched = rows.withColumns({"_pivots": table, "_found": F.lit(0)})
         for step in range(len(pivots)):
-            narrowed = f"2 * _found + IF(_key >= get(_pivots[{step}], _found), 1, 0)"
-            searched = searched.withColumn("_found", F.expr(narrowed))
-        return searched.withColumn(name, evaluated_once(F.col("_found"))).drop(
-            "_key", "_pivots", "_found"
-        )
+            beyond = self._is_at_least(f"_pivots[{step}]", "_found")
+            searched = searched.withColumn("_found", F.expr(f"2 * _found + IF({beyond}, 1, 0)"))
+        return searched.withColumn(name, evaluated_once(F.col("_found"))).drop("_pivots", "_found")
+
+    def _is_at_least(self, pivots: str, place: str) -> str:
+        """SQL that compares a row with one of an array of pivots, key by key."""
+        condition = None
+        for key in reversed(self.keys):
+            pivot = f"get({pivots}.`{key}`, {place})"
+            tie_break = f" AND (`{key}` > {pivot} OR {condition})" if condition else ""
+            condition = f"(`{key}` >= {pivot}{tie_break})"
+        return condition
 
 
 class RowOrder:

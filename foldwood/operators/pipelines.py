@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwood.errors import EmptyTrainingSetError
+from foldwood.functions.expressions import array_literal
 from foldwood.operators.encoding import SCORED, FeatureEncoder, FeatureEncoderModel
 from foldwood.operators.prepare import SEED
 from foldwood.operators.trees.binning import BINS
@@ -22,18 +24,18 @@ from foldwood.runtime import local_table
 
 INTERCEPT = "(intercept)"
 INTERCEPT_POSITION = -1
+# Every solver iteration and tree level is a job, so smaller partitions than this are merged first.
+ROWS_PER_PARTITION = 40_000
 
 
-def logistic_regression(max_iterations: int = 100, tolerance: float = 1e-9) -> LogisticRegression:
+def logistic_regression(max_iterations: int = 100, tolerance: float = 1e-7) -> LogisticRegression:
     """Unpenalised logistic regression with an intercept."""
     return LogisticRegression(family="binomial", maxIter=max_iterations, tol=tolerance)
 
 
 def binned_tree(max_depth: int = 5, bins: int = BINS, seed: int = SEED) -> DecisionTreeClassifier:
     """A Gini tree that tries the edges of ``bins`` equal-frequency bins per feature."""
-    return DecisionTreeClassifier(
-        impurity="gini", maxDepth=max_depth, maxBins=bins, seed=seed, leafCol="leaf_id"
-    )
+    return DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=bins, seed=seed)
 
 
 def with_class_count(rows: DataFrame, n_classes: int = 2) -> DataFrame:
@@ -41,45 +43,55 @@ def with_class_count(rows: DataFrame, n_classes: int = 2) -> DataFrame:
     return rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
 
 
-def fit_encoder(training: DataFrame, features: Sequence[str]) -> FeatureEncoderModel:
-    """Learn the categories of the training rows, and keep an indicator for every one of them.
+class TrainingSet:
+    """Complete training rows with the encoder learned from them, on which to fit classifiers.
 
-    Without the rarest, the others nearly add up to the intercept, and L-BFGS needs more than twice
-    as many passes over the data to reach the same fit.
+    Every category keeps an indicator. Without the rarest, the others nearly add up to the
+    intercept, and L-BFGS needs more than twice as many passes to reach the same fit.
     """
-    if training.isEmpty():
-        raise EmptyTrainingSetError()
-    return FeatureEncoder(inputCols=list(features), dropLast=False).fit(training)
 
+    def __init__(self, rows: DataFrame, features: Sequence[str]):
+        self.n_rows = rows.count()
+        if self.n_rows == 0:
+            raise EmptyTrainingSetError()
+        self.encoder = FeatureEncoder(inputCols=list(features), dropLast=False).fit(rows)
+        self._rows = rows.select("label", *features).coalesce(self.n_rows // ROWS_PER_PARTITION + 1)
 
-def fit_pipeline(training: DataFrame, features: Sequence[str], classifier: Estimator) -> PipelineModel:
-    """Fit the encoder and the classifier on complete training rows, as one model that can be saved."""
-    encoder = fit_encoder(training, features)
-    return PipelineModel([encoder, classifier.fit(with_class_count(encoder.transform(training)))])
+    def fit(self, classifier: Estimator, replaced: dict[str, Column] | None = None) -> PipelineModel:
+        """The encoder and the fitted classifier as one model, optionally on ``replaced`` columns."""
+        vectors = self.encoder.transform(self._rows.withColumns(replaced or {}))
+        return PipelineModel([self.encoder, classifier.fit(with_class_count(vectors))])
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the encoder's ``status`` and the columns of ``score_encoded``."""
-    encoder, classifier = model.stages
-    return score_encoded(classifier, encoder.transform(rows)).drop("features")
+def fit_pipeline(rows: DataFrame, features: Sequence[str], classifier: Estimator) -> PipelineModel:
+    """Fit the encoder and one classifier on complete rows, as one model that can be saved."""
+    return TrainingSet(rows, features).fit(classifier)
 
 
-def score_encoded(classifier: Transformer, encoded: DataFrame) -> DataFrame:
-    """Add ``probability`` of label 1, ``prediction``, and ``log_odds`` or a tree's ``leaf_id``.
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``status``, ``log_odds`` or a tree's ``leaf_id``, ``probability`` and ``prediction``.
 
-    All are null for rows that the encoder could not encode.
+    The last three are null for rows that cannot be encoded. The results are those of
+    ``model.transform``, but plain expressions compute them, without building a vector per row.
     """
-    probability = vector_to_array(F.col("probability"))[1]
-    scores = {"probability": probability, "prediction": (probability > 0.5).cast("int")}
+    encoder, classifier = model.stages
     if isinstance(classifier, LogisticRegressionModel):
-        scores["log_odds"] = vector_to_array(F.col("rawPrediction"))[1]
-    transformed = classifier.transform(encoded)
-    if "leaf_id" in transformed.columns:
-        scores["leaf_id"] = F.col("leaf_id").cast("int")
-    is_scored = F.col("status") == SCORED
-    return transformed.withColumns(
-        {name: F.when(is_scored, value) for name, value in scores.items()}
-    ).drop("rawPrediction")
+        weights = array_literal(classifier.coefficients.toArray().tolist(), "double")
+        detail, value = "log_odds", classifier.intercept + encoder.weighted_sum(weights)
+        probability = F.expr("1 / (1 + exp(-log_odds))")
+    else:
+        nodes = _tree_nodes(classifier)
+        leaves = [path for path, node in nodes.items() if node.position is None]
+        shares = (nodes[path].n_positive / nodes[path].n for path in leaves)
+        detail, value = "leaf_id", F.expr(_leaf_number("", nodes, leaves, encoder))
+        probability = F.get(array_literal(shares, "double"), "leaf_id")
+    indexed = encoder.indexed(rows)
+    return (
+        indexed.withColumn("status", encoder.status(indexed))
+        .select(*rows.columns, "status", F.when(F.col("status") == SCORED, value).alias(detail))
+        .withColumn("probability", probability)
+        .withColumn("prediction", F.expr("int(probability > 0.5)"))
+    )
 
 
 def training_loss(classifier: LogisticRegressionModel) -> float:
@@ -106,23 +118,44 @@ def named_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def binned_tree_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """A tree pipeline's nodes with their training rows. The ``T`` child has ``term > threshold``."""
+    """A tree pipeline's nodes with their training rows. A ``T`` child has ``term > threshold``."""
     encoder, classifier = model.stages
-    terms = encoder.terms
-
-    def describe(node, path: str) -> Iterator[tuple]:
-        n_negative, n_positive = map(int, node.impurityStats().stats())
-        counts = (n_negative + n_positive, n_positive, int(n_positive > n_negative))
-        if node.numDescendants() == 0:
-            yield (path, None, None, *counts)
-        else:
-            yield (path, terms[node.split().featureIndex()], node.split().threshold(), *counts)
-            yield from describe(node.rightChild(), path + "T")
-            yield from describe(node.leftChild(), path + "F")
-
-    # PySpark has no wrapper for tree nodes, so they are read from the JVM model.
-    return local_table(
+    terms = dict(enumerate(encoder.terms))
+    nodes = local_table(
         spark,
-        describe(classifier._java_obj.rootNode(), ""),
-        "node_path string, term string, threshold double, n bigint, n_positive bigint, prediction int",
+        [(path, terms.get(node.position), *node[1:]) for path, node in _tree_nodes(classifier).items()],
+        "node_path string, term string, threshold double, n bigint, n_positive bigint",
     )
+    return nodes.withColumn("prediction", F.expr("int(2 * n_positive > n)"))
+
+
+class _Node(NamedTuple):
+    position: int | None
+    threshold: float | None
+    n: int
+    n_positive: int
+
+
+def _tree_nodes(tree: DecisionTreeClassificationModel) -> dict[str, _Node]:
+    """The nodes by path. PySpark has no wrapper for them, so they are read from the JVM model."""
+    nodes, pending = {}, [("", tree._java_obj.rootNode())]
+    while pending:
+        path, node = pending.pop()
+        n_negative, n_positive = map(int, node.impurityStats().stats())
+        question = None, None
+        if node.numDescendants() > 0:
+            question = node.split().featureIndex(), node.split().threshold()
+            pending += [(path + "T", node.rightChild()), (path + "F", node.leftChild())]
+        nodes[path] = _Node(*question, n_negative + n_positive, n_positive)
+    return nodes
+
+
+def _leaf_number(
+    path: str, nodes: dict[str, _Node], leaves: list[str], encoder: FeatureEncoderModel
+) -> str:
+    """SQL for the place among ``leaves`` of the leaf that a row reaches from ``path``."""
+    node = nodes[path]
+    if node.position is None:
+        return str(leaves.index(path))
+    above, other = (_leaf_number(path + step, nodes, leaves, encoder) for step in "TF")
+    return f"IF({encoder.term(node.position)} > {node.threshold!r}D, {above}, {other})"

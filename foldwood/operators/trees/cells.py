@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foldwood.operators.folds import Folds
 from foldwood.operators.trees.classes import Classes, sums_of
-from foldwood.runtime import checkpoint, use_all_cores
+from foldwood.runtime import before_expanding, checkpoint
 
 
 @dataclass(frozen=True)
@@ -68,8 +68,9 @@ def fold_cells(
         .agg(*sums_of(counts), by_chunk.alias("_by_chunk"))
     )
     whole = _measured(totals, by, features, classes)
+    n_cells = whole.n_cells * folds.n_folds
     table = (
-        use_all_cores(whole.table, features)
+        before_expanding(whole.table, features, n_cells)
         .select("*", folds.each_fold())
         .withColumn("_own", F.try_element_at("_by_chunk", "fold"))
         .select(
@@ -80,13 +81,7 @@ def fold_cells(
             *(F.expr(f"coalesce(_own.{n}, 0) AS {held}") for n, held in zip(counts, held_out)),
         )
     )
-    return replace(
-        whole,
-        table=table,
-        by=(*by, "fold"),
-        n_cells=whole.n_cells * folds.n_folds,
-        held_out=tuple(held_out),
-    )
+    return replace(whole, table=table, by=(*by, "fold"), n_cells=n_cells, held_out=tuple(held_out))
 
 
 def _measured(

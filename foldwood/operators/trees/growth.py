@@ -31,10 +31,11 @@ from foldwood.operators.trees.splits import (
 from foldwood.operators.trees.subtrees import finish_subtrees
 from foldwood.runtime import checkpoint
 
-TASK_CELLS = 100_000
+# A node is large when its cells hold more feature values and counts than this.
+TASK_VALUES = 1_500_000
 # Small nodes are finished in bundles of about this many cells, to share the cost of a Python call.
 BUNDLE_CELLS = 8_192
-LEVELS_PER_CHECKPOINT = 4
+LEVELS_PER_CHECKPOINT = 6
 
 
 def grow_trees(
@@ -66,36 +67,44 @@ def grow_from_cells(cells: Cells, max_depth: int | None = None) -> DataFrame:
     if max_depth is not None and max_depth < 0:
         raise ValueError(f"max_depth must not be negative, but is {max_depth}")
     frontier = cells.table.withColumn("node_path", F.lit(""))
-    if cells.largest_tree <= TASK_CELLS:
+    if cells.largest_tree <= _task_cells(cells):
         return _finish_in_tasks(frontier, cells, max_depth)
 
     node = [*cells.by, "node_path"]
-    large_roots = frontier.groupBy(*node).agg((F.count("*") > TASK_CELLS).alias("_large"))
-    frontier = lookup(frontier, checkpoint(large_roots.where("_large")), node, "left")
+    roots = frontier.groupBy(*node).agg((F.count("*") > _task_cells(cells)).alias("_large"))
+    frontier = lookup(frontier, checkpoint(roots.where("_large")), node, "left")
     ranges = KeyRanges.over(feature_values(frontier.where("_large"), cells.features), CANDIDATE)
 
-    large_nodes, small_cells = [], []
+    large_nodes, small_cells = [], [frontier.where("_large IS NULL")]
     for depth in itertools.count():
-        small_cells.append(frontier.where("_large IS NOT TRUE"))
-        frontier = frontier.where("_large").drop("_large")
+        frontier = frontier.where("_large")
         if depth == max_depth:
             large_nodes.append(frontier.groupBy(*node).agg(*sums_of(cells.counts)))
             break
         questions = checkpoint(_best_questions(frontier, cells, ranges))
         large_nodes.append(questions.select(*node, *CANDIDATE, *cells.counts))
-        frontier = _descend(frontier, questions, cells)
-        if questions.where("threshold IS NOT NULL AND (_large_true OR _large_false)").isEmpty():
-            small_cells.append(frontier)
-            break
-        if (depth + 1) % LEVELS_PER_CHECKPOINT == 0:
+
+        asked = questions.where("threshold IS NOT NULL").select(*node, *CANDIDATE, "_large_children")
+        kinds = asked.select(F.explode("_large_children").alias("large"))
+        any_large, any_small = kinds.selectExpr("any(large)", "any(NOT large)").first()
+        frontier = _descend(frontier, asked, cells)
+        if any_large and (depth + 1) % LEVELS_PER_CHECKPOINT == 0:
             frontier = checkpoint(frontier)
+        if any_small:
+            small_cells.append(frontier.where("NOT _large"))
+        if not any_large:
+            break
 
     small_nodes = _finish_in_tasks(reduce(DataFrame.unionByName, small_cells), cells, max_depth)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), large_nodes, small_nodes)
 
 
+def _task_cells(cells: Cells) -> int:
+    return TASK_VALUES // (len(cells.features) + len(cells.counts))
+
+
 def _best_questions(frontier: DataFrame, cells: Cells, ranges: KeyRanges) -> DataFrame:
-    """Each frontier node's counts and question, and whether its children are still large."""
+    """Each frontier node's counts and question, and whether its F and T children are large."""
     node = [*cells.by, "node_path"]
     histogram = (
         feature_values(frontier, cells.features, [*node, *cells.counts])
@@ -104,27 +113,21 @@ def _best_questions(frontier: DataFrame, cells: Cells, ranges: KeyRanges) -> Dat
     )
     candidates = with_sides(histogram, cells.classes, node, ranges, [*cells.held_out, "_cells"])
     totals = {f"{name}_total": name for name in cells.counts}
+    sizes = F.col("_cells_before"), F.expr("_cells_total - _cells_before")
     return (
         winners(candidates, node, [*totals, "_cells_before", "_cells_total"])
         .withColumnsRenamed(totals)
-        .withColumns({
-            "_large_true": F.expr("_cells_total - _cells_before") > TASK_CELLS,
-            "_large_false": F.col("_cells_before") > TASK_CELLS,
-        })
+        .withColumn("_large_children", F.array(*(size > _task_cells(cells) for size in sizes)))
     )
 
 
-def _descend(frontier: DataFrame, questions: DataFrame, cells: Cells) -> DataFrame:
+def _descend(frontier: DataFrame, asked: DataFrame, cells: Cells) -> DataFrame:
     """Move each cell to the child that its answer leads to; the cells of leaves drop out."""
-    node = [*cells.by, "node_path"]
-    asked = questions.where("threshold IS NOT NULL").select(
-        *node, *CANDIDATE, "_large_true", "_large_false"
-    )
     answer = F.get(F.array(*cells.features), "feature_index") >= F.col("threshold")
-    return lookup(frontier, asked, node).select(
+    return lookup(frontier, asked, [*cells.by, "node_path"]).select(
         *cells.table.columns,
         F.concat("node_path", F.when(answer, "T").otherwise("F")).alias("node_path"),
-        F.when(answer, F.col("_large_true")).otherwise(F.col("_large_false")).alias("_large"),
+        F.get("_large_children", answer.cast("int")).alias("_large"),
     )
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwood.functions.expressions import array_literal
@@ -91,12 +92,15 @@ class TreeRouter:
         })
         leaves = nodes.select(F.col("node_path").alias("leaf_path"), *leaf_columns)
         schema = StructType([*rows.schema, *leaves.schema]).toNullable()
+        arrow_schema = to_arrow_schema(schema)
+
+        def walk(some_rows: pa.Table, their_nodes: pa.Table) -> pa.Table:
+            # Timestamps arrive in the session's time zone, but must go back in UTC.
+            return _walk(some_rows, their_nodes, by, features, leaf_columns).cast(arrow_schema)
+
         sliced, copied = slice_together(rows, nodes, [*by, "_page"], self._bundles, SLICE_ROWS)
-        return (
-            sliced.groupBy(*SLICE_KEYS)
-            .cogroup(copied.drop("_page").groupBy(*SLICE_KEYS))
-            .applyInArrow(lambda left, right: _walk(left, right, by, features, leaf_columns), schema)
-        )
+        groups = sliced.groupBy(*SLICE_KEYS).cogroup(copied.drop("_page").groupBy(*SLICE_KEYS))
+        return groups.applyInArrow(walk, schema)
 
 
 def _walk(

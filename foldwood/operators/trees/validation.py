@@ -101,7 +101,7 @@ def feature_ablation(folds: Folds, features: Sequence[str]) -> DataFrame:
     A constant column offers a tree no question, whatever its value, so 0 stands in for the mean
     and saves the pass that would compute it. All variants and folds are retrained together.
     """
-    classes = Classes.of(folds.rows)
+    classes = Classes.of(folds.source)
     variants = constant_variants(
         _chunk_cells(folds, features, classes), dict.fromkeys(features, 0), with_baseline=True
     )
@@ -126,7 +126,7 @@ def _chunk_cells(folds: Folds, features: Sequence[str], classes: Classes) -> Dat
 
 
 def _cells_per_fold(folds: Folds, features: Sequence[str]) -> Cells:
-    classes = Classes.of(folds.rows)
+    classes = Classes.of(folds.source)
     return fold_cells(_chunk_cells(folds, features, classes), folds, features, classes)
 
 

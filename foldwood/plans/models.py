@@ -21,10 +21,10 @@ ABLATION_FOLDS = 5
 
 def logistic_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The named coefficients of the survival model fitted on all usable passengers."""
-    passengers = training_passengers(spark, sf_dir)
-    model = pipelines.fit_pipeline(passengers, PASSENGER_FEATURES, pipelines.logistic_regression())
+    training = pipelines.TrainingSet(training_passengers(spark, sf_dir), PASSENGER_FEATURES)
+    model = training.fit(pipelines.logistic_regression())
     return pipelines.named_coefficients(spark, model).withColumns({
-        "n_rows": profile.row_count(passengers),
+        "n_rows": F.lit(training.n_rows).cast("bigint"),
         "log_loss": F.lit(pipelines.training_loss(model.stages[-1])),
     })
 

@@ -83,6 +83,12 @@ def balance_tree_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame
     return balance.run_cross_validation(spark, lines).summary
 
 
+def balance_fold_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 100 folds behind those means, to see which stretches of the files the tree fails on."""
+    lines = read_line_table(spark, sf_dir, "balance_lines")
+    return balance.run_cross_validation(spark, lines).folds
+
+
 def balance_correlation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw trials to the correlation matrix of their four numbers, ready for a heatmap."""
     return balance.run_correlation(spark, read_line_table(spark, sf_dir, "balance_lines"))

@@ -7,30 +7,30 @@ from pyspark.sql import functions as F
 
 from foldwood.datasets import TRIAL_FEATURES, TRIAL_LABELS
 from foldwood.functions.class_counts import count_of
-from foldwood.jobs.tree_updates import merge_trials
+from foldwood.jobs.tree_updates import compare_with_regrown, merge_trials
 from foldwood.operators import metrics
 from foldwood.operators.trees import leaves, rules
 from foldwood.operators.trees.routing import TreeRouter
 from foldwood.runtime import checkpoint, new_folder
-from foldwood.sources.tables import read_table
+from foldwood.sources.tables import read_rig_trees, read_table
 
 _RIG = ("rig_id",)
 
 
 def tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored node as a SQL filter, with a leaf's class counts, true branches first."""
-    return rules.tree_rules(read_table(spark, sf_dir, "rig_trees"), _RIG)
+    return rules.tree_rules(read_rig_trees(spark, sf_dir), _RIG)
 
 
 def leaf_percentages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stored leaf's class counts as truncated whole percentages."""
-    return leaves.leaf_percentages(read_table(spark, sf_dir, "rig_trees"), _RIG)
+    return leaves.leaf_percentages(read_rig_trees(spark, sf_dir), _RIG)
 
 
 def tree_route(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The leaf that each trial reaches in its rig's tree, with that leaf's count of each outcome."""
     counts = {f"n_{label.lower()}": count_of(F.col("class_counts"), label) for label in TRIAL_LABELS}
-    nodes = leaves.with_tidy_counts(read_table(spark, sf_dir, "rig_trees")).withColumns(counts)
+    nodes = leaves.with_tidy_counts(read_rig_trees(spark, sf_dir)).withColumns(counts)
     router = TreeRouter(nodes, TRIAL_FEATURES, _RIG, list(counts))
     return router.route(_trials(spark, sf_dir).drop("label")).drop(*TRIAL_FEATURES)
 
@@ -55,15 +55,20 @@ def stored_tree_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def leaf_counts_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the trees with all labelled trials counted in; per leaf and label, what was added."""
-    trees = read_table(spark, sf_dir, "rig_trees")
+    trees = read_rig_trees(spark, sf_dir)
     merged = merge_trials(trees, _trials(spark, sf_dir), new_folder(spark, "rig-trees"))
     return leaves.leaf_changes(merged, _RIG)
 
 
+def stored_vs_regrown_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each rig's stored tree against one grown on its own trials, to find the trees to replace."""
+    return compare_with_regrown(read_rig_trees(spark, sf_dir), _trials(spark, sf_dir))
+
+
 def _trials(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "balance_trials").drop("measured_at")
 
 
 def _classified(spark: SparkSession, sf_dir: str, trials: DataFrame) -> DataFrame:
-    trees = read_table(spark, sf_dir, "rig_trees")
+    trees = read_rig_trees(spark, sf_dir)
     return leaves.majority_router(trees, TRIAL_FEATURES, _RIG).route(trials)

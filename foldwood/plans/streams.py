@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwood.runtime import new_folder
-from foldwood.sources.tables import read_table, stream_table
+from foldwood.sources.tables import read_rig_trees, read_table, stream_table
 from foldwood.streaming import passengers, predictions, trials
 
 
@@ -36,7 +36,7 @@ def stream_daily_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_tree_monitoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many trials each rig's stored tree could classify, and got right, per day."""
-    trees = read_table(spark, sf_dir, "rig_trees")
+    trees = read_rig_trees(spark, sf_dir)
     arriving = stream_table(spark, sf_dir, "balance_trials")
     return trials.monitor_trees(trees, arriving, new_folder(spark, "monitoring-stream")).result()
 

@@ -13,6 +13,7 @@ from foldwood.operators.trees.classes import BINARY
 from foldwood.operators.trees.classifier import ExactTreeClassifier
 from foldwood.operators.trees.growth import grow_trees
 from foldwood.operators.trees.leaves import node_class_counts
+from foldwood.operators.trees.rules import tree_rules
 from foldwood.plans.inputs import training_passengers, training_trials, trial_folds
 from foldwood.sources.tables import read_table
 
@@ -56,6 +57,12 @@ def exact_tree_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return node_class_counts(grow_trees(training_trials(spark, sf_dir), TRIAL_FEATURES))
 
 
+def exact_tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """That same tree as readable rules: a SQL filter per node, and each leaf's class counts."""
+    model = ExactTreeClassifier(inputCols=TRIAL_FEATURES).fit(training_trials(spark, sf_dir))
+    return tree_rules(model.nodes)
+
+
 def exact_tree_continuous(spark: SparkSession, sf_dir: str, max_depth: int | None = 5) -> DataFrame:
     """The survival tree without binning: every distinct age and fare is tried."""
     passengers = training_passengers(spark, sf_dir)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_FITS = 8
+EXPANDED_ROWS_PER_TASK = 2_000_000
 
 log = logging.getLogger("foldwood")
 
@@ -65,6 +66,12 @@ def use_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def before_expanding(rows: DataFrame, keys: Sequence[str], n_expanded: int) -> DataFrame:
+    """Partition ``rows`` for the size they are about to grow to, which Spark cannot foresee."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, n_expanded // EXPANDED_ROWS_PER_TASK), *keys)
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of model-sized ``records`` that Spark reads without Python workers."""
     struct = StructType.fromDDL(schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from foldwood.functions.csv_fields import csv_fields, field_text
 from foldwood.functions.expressions import all_of, array_literal, evaluated_once
@@ -17,7 +17,8 @@ BAD_SHAPE = "bad_shape"
 BAD_NUMBER = "bad_number"
 
 # From narrow to wide: a value that fits one type fits all the later ones.
-_NUMBER_TYPES = (IntegerType(), LongType(), DoubleType())
+_TYPES = ("int", "bigint", "double", "string")
+_INT, _BIGINT, _DOUBLE, _STRING = range(len(_TYPES))
 
 
 def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
@@ -76,19 +77,24 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .where("size(fields) = width")
         .select("file_id", F.posexplode("fields").alias("position", "value"))
         .where("value <> ''")
+        .withColumn("whole", parse_number(F.col("value"), LongType()))
+    )
+    whole = F.col("whole")
+    rank = (
+        F.when(whole.between(-(2**31), 2**31 - 1), _INT)
+        .when(whole.isNotNull(), _BIGINT)
+        .when(parse_number(F.col("value"), DoubleType()).isNotNull(), _DOUBLE)
+        .otherwise(_STRING)
     )
-    fits = [parse_number(F.col("value"), data_type).isNotNull() for data_type in _NUMBER_TYPES]
-    text_rank = F.lit(len(_NUMBER_TYPES))
-    rank = F.coalesce(*(F.when(fit, place) for place, fit in enumerate(fits)), text_rank)
     evidence = values.groupBy("file_id", "position").agg(
         F.max(rank).alias("rank"), F.count("*").alias("n_values")
     )
-    type_names = array_literal([*(t.simpleString() for t in _NUMBER_TYPES), "string"], "string")
+    widest = F.coalesce("rank", F.lit(_STRING))
     columns = headers.select("file_id", F.posexplode("names").alias("position", "name"))
     return columns.join(evidence, ["file_id", "position"], "left").select(
         "file_id",
         "position",
         field_text(F.col("name")).alias("column_name"),
-        F.get(type_names, F.coalesce("rank", text_rank)).alias("inferred_type"),
+        F.get(array_literal(_TYPES, "string"), widest).alias("inferred_type"),
         F.coalesce("n_values", F.lit(0)).alias("n_values"),
     )

@@ -43,6 +43,11 @@ def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return use_all_cores(read_table(spark, folder, name), LINE_KEYS)
 
 
+def read_rig_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored nodes, in enough partitions for their class counts to be tidied on all cores."""
+    return use_all_cores(read_table(spark, folder, "rig_trees"), ["rig_id", "node_path"])
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

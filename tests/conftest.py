@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_odd_tables
 from tests.support import Tables
 
-REPOSITORY = Path(__file__).resolve().parent.parent
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +18,6 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("foldwood-tests")
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.executorEnv.PYTHONPATH", str(REPOSITORY))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -65,7 +62,8 @@ def tiny_limits(monkeypatch):
         "operators.ordering.KEYS_PER_RANGE": 4,
         "operators.ordering.ROWS_PER_NUMBERED_RANGE": 5,
         "operators.trees.growth.BUNDLE_CELLS": 40,
-        "operators.trees.growth.TASK_CELLS": 120,
+        "operators.trees.growth.LEVELS_PER_CHECKPOINT": 2,
+        "operators.trees.growth.TASK_VALUES": 1_200,
         "operators.trees.routing.BUNDLE_NODES": 20,
         "operators.trees.routing.PAGE_LEVELS": 6,
         "operators.trees.routing.SLICE_ROWS": 50,

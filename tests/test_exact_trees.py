@@ -14,6 +14,8 @@ from pyspark.ml import Pipeline
 
 from foldwood.datasets import PASSENGER_NUMBERS, TRIAL_FEATURES
 from foldwood.errors import EmptyTrainingSetError, ModelTooLargeError
+from foldwood.operators.metrics import COUNTINGS, MEASURES
+from foldwood.operators.prepare import with_test_flag
 from foldwood.operators.trees import splits
 from foldwood.operators.trees.classifier import ExactTreeClassifier, ExactTreeModel
 from foldwood.operators.trees.growth import grow_trees
@@ -22,6 +24,7 @@ from foldwood.operators.trees.rules import tree_rules
 from foldwood.operators.trees.subtrees import finish_subtrees
 from foldwood.plans.inputs_sql import TRAINING_PASSENGERS, TRAINING_TRIALS
 from foldwood.plans.raw_files_sql import BALANCE_ROWS_INGEST
+from foldwood.plans.stored_trees_sql import CLASSIFIED_TRIALS
 from foldwood.runtime import local_table
 from tests.brute_force import Tree, chunk_numbers, weighted_measures
 from tests.support import assert_same_rows
@@ -145,7 +148,7 @@ def test_ablation(odd, either_way):
 
 def test_cross_validation_of_raw_lines(odd):
     folds, expected = fold_trees(odd, LINES_IN_ORDER, 100, 101), []
-    for counting in ("standard", "by_correctness"):
+    for counting in COUNTINGS:
         per_fold = [
             weighted_measures(rows.label, [tree.verdict(path) for path in paths], counting)
             for tree, rows, paths in folds
@@ -156,6 +159,46 @@ def test_cross_validation_of_raw_lines(odd):
     assert_same_rows(odd.query("balance_tree_cross_validation"), expected)
 
 
+def test_each_fold_of_the_raw_lines_is_reported(odd):
+    expected = [
+        (fold, counting, *weighted_measures(rows.label, list(map(tree.verdict, paths)), counting))
+        for fold, (tree, rows, paths) in enumerate(fold_trees(odd, LINES_IN_ORDER, 100, 101))
+        for counting in COUNTINGS
+    ]
+    reported = odd.query("balance_fold_measures").select("fold", "counting", *MEASURES)
+    assert_same_rows(reported, expected)
+
+
+def test_rules_of_the_grown_tree(odd):
+    tree = tree_of(odd.sql_frame(TRIALS_IN_ORDER))
+
+    def visit(path: str, conditions: list[str]) -> list[tuple]:
+        feature, threshold, counts = tree.nodes[path]
+        predicate = " AND ".join(conditions) or "TRUE"
+        if feature is None:
+            return [(path, True, predicate, ",".join(f"{c}:{n}" for c, n in sorted(counts.items())))]
+        true, false = (f"{FEATURES[feature]} {sign} {int(threshold)}" for sign in (">=", "<"))
+        below = visit(path + "T", [*conditions, true]) + visit(path + "F", [*conditions, false])
+        return [(path, False, predicate, None), *below]
+
+    expected = [(path, len(path), turn, *rest) for turn, (path, *rest) in enumerate(visit("", []))]
+    assert_same_rows(odd.query("exact_tree_rules"), expected)
+
+
+def test_stored_against_regrown_trees(tables):
+    sides = with_test_flag(tables.table("balance_trials").select("trial_id"), ["trial_id"])
+    usable = f"SELECT * FROM {CLASSIFIED_TRIALS} SEMI JOIN {TRAINING_TRIALS} USING (trial_id)"
+    expected = []
+    for rig, trials in tables.sql_frame(usable).merge(sides.toPandas()).groupby("rig_id"):
+        training, tested = trials[~trials.is_test], trials[trials.is_test]
+        guesses = tree_of(training).predict(tested[FEATURES].to_numpy()) if len(training) else None
+        stored, regrown = tested.label == tested.prediction, tested.label == guesses
+        counts = len(tested), stored.sum(), regrown.sum(), (stored != regrown).sum()
+        if len(tested):
+            expected.append((rig, *counts, counts[2] - counts[1] > 1.96 * counts[3] ** 0.5))
+    assert_same_rows(tables.query("stored_vs_regrown_trees"), expected)
+
+
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(st.tuples(*(st.integers(0, top) for top in (2, 2, 3, 200))), min_size=1, max_size=60),

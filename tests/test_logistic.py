@@ -190,9 +190,9 @@ def test_an_empty_training_set_fails_clearly(odd):
 def test_newton_stays_finite_on_separable_and_collinear_terms():
     x = np.c_[np.arange(20.0), np.arange(20.0) * 2, np.ones(20)]
     y = (x[:, 0] > 9).astype(int)
-    models = newton.Models.standardised(
+    models = newton.Models(
         np.array([20]), x.mean(0)[None], x.std(0)[None], np.ptp(x, axis=0)[None] > 0
     )
-    fits = newton.minimise(models, lambda weights: models.sums(0, x, y, weights)[None])
+    fits = newton.minimise(models, lambda weights: models.sums([0], x, y, weights))
     assert np.isfinite(fits.weights).all() and fits.weights[0, -1] == 0
     assert fits.objectives[0] < 1e-9
