@@ -5,6 +5,8 @@ Spark's CSV reader repairs broken quoting silently, so it cannot tell which line
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,18 +15,23 @@ from foldwood.functions.numbers import matches
 # Possessive quantifiers keep matching linear, and off the JVM stack, however long a line is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _BARE_TEXT = r'[^,"]*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
-_WELL_QUOTED_LINE = rf"{_FIELD}(?:,{_FIELD})*+"
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_ANY_LINE = rf"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 _TEXT_BEFORE_COMMA = rf'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 
 
-def csv_fields(line: Column) -> Column:
-    """The line's fields without their outer quotes, or null if its quoting is broken.
+def line_pattern(contents: Sequence[str | None]) -> str:
+    """A well-quoted line whose fields are empty or fit their pattern; ``None`` allows any text."""
+    return ",".join(f'(?:"(?:{p})?+"|(?:{p})?+)' if p else _ANY_FIELD for p in contents)
+
+
+def csv_fields(line: Column, pattern: str = _ANY_LINE) -> Column:
+    """The fields of a line that fits ``pattern``, without their outer quotes; else null.
 
     Inner quotes are still doubled; ``field_text`` undoes that for the fields that need it.
     """
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_BEFORE_COMMA), 1)
-    return F.when(matches(line, _WELL_QUOTED_LINE), fields)
+    return F.when(matches(line, pattern), fields)
 
 
 def field_text(field: Column) -> Column:

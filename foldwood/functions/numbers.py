@@ -1,4 +1,4 @@
-"""Strict reading of numbers from text.
+"""What counts as a number in text, and as a usable number in a table.
 
 A plain cast would also accept white space, ``NaN``, ``Infinity`` and suffixes such as ``1d``.
 """
@@ -9,14 +9,13 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
 
 INTEGER = r"[+-]?+[0-9]++"
 DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """True where the whole text fits ``pattern``. Unlike ``$``, this allows no final line break."""
+    """True where the whole text fits ``pattern``, with not even a line break after it."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
@@ -28,11 +27,3 @@ def is_finite(number: Column) -> Column:
 def finite_or_null(number: Column) -> Column:
     """The number as a double, or null where it is NaN or infinite."""
     return F.when(is_finite(number), number.cast("double"))
-
-
-def parse_number(text: Column, data_type: DataType) -> Column:
-    """The integer or finite decimal number in ``text``; null if there is none that fits the type."""
-    if isinstance(data_type, IntegralType):
-        return F.when(matches(text, INTEGER), text.try_cast(data_type.simpleString()))
-    number = text.try_cast(data_type.simpleString())
-    return F.when(matches(text, DECIMAL) & is_finite(number), number)

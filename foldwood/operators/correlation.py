@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foldwood.functions.expressions import array_literal
 from foldwood.functions.numbers import finite_or_null
 from foldwood.operators.ordering import RowOrder
-from foldwood.runtime import before_expanding, checkpoint
+from foldwood.runtime import before_expanding, checkpoint, local_table
 
 LABEL_POSITION = -1
 # Sparse samples are multiplied in dense tiles of this many features, which bounds a task's memory.
@@ -44,9 +44,12 @@ def _correlate(
     firsts, seconds = (array_literal(side, "int") for side in zip(*pairs))
     names = array_literal(columns, "string")
     first, second = F.get(firsts, "_pair"), F.get(seconds, "_pair")
+    values = rows.select(*by, F.array(*map(finite_or_null, map(F.col, columns))).alias("_values"))
+    if not by:
+        # A row without values counts for nothing, but gives even an empty table all its pairs.
+        values = values.union(local_table(rows.sparkSession, [[None]], "_values array<double>"))
     observations = (
-        rows.select(*by, F.array(*(finite_or_null(F.col(c)) for c in columns)).alias("_values"))
-        .withColumn("_pair", F.explode(array_literal(range(len(pairs)), "int")))
+        values.withColumn("_pair", F.explode(array_literal(range(len(pairs)), "int")))
         .withColumns({"_x": F.get("_values", first), "_y": F.get("_values", second)})
         .selectExpr(*by, "_pair", "nvl2(_y, _x, NULL) AS _x", "nvl2(_x, _y, NULL) AS _y")
     )

@@ -43,22 +43,18 @@ def slice_together(
     content = F.xxhash64(*rows.columns)
     rows, table = rows.withColumn("_bundle", bundle), table.withColumn("_bundle", bundle)
 
-    crowded = (
-        rows.groupBy("_bundle")
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where("_slices > 1")
-    )
+    loads = rows.groupBy("_bundle").agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
     if bundles * 2 * _BYTES_PER_FIELD <= BROADCAST_BYTES:
-        crowded = F.broadcast(crowded)
+        loads = F.broadcast(loads)
+        table = table.join(loads, "_bundle")
     else:
-        crowded = checkpoint(crowded)
-        crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded
+        loads = checkpoint(loads.where("_slices > 1"))
+        loads = F.broadcast(loads) if fits_broadcast(loads) else loads
+        table = table.join(loads, "_bundle", "left")
 
     slices = F.coalesce("_slices", F.lit(1))
-    sliced = rows.join(crowded, "_bundle", "left").withColumn("_slice", F.pmod(content, slices))
-    copied = table.join(crowded, "_bundle", "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
+    sliced = rows.join(loads, "_bundle", "left").withColumn("_slice", F.pmod(content, slices))
+    copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced.drop("_slices"), copied.drop("_slices")
 
 

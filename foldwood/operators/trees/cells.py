@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwood.operators.folds import Folds
@@ -38,6 +38,12 @@ class Cells:
         """All count columns, the training ones first."""
         return [*self.classes.names(), *self.held_out]
 
+    def scatter(self, node: str) -> Column:
+        """A number per node that deals out the work: folds in turn, and all else by hash."""
+        if self.held_out:
+            return F.shiftright(F.xxhash64(*self.by[:-1], node), 1) + F.col("fold")
+        return F.xxhash64(*self.by, node)
+
 
 def training_cells(
     rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), classes: Classes | None = None

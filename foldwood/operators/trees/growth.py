@@ -137,10 +137,14 @@ def _finish_in_tasks(frontier: DataFrame, cells: Cells, max_depth: int | None) -
     n_classes = len(cells.classes.labels)
     layout = feature_values(frontier, features, [*node, *counts]).select(*node, *CANDIDATE, *counts)
     value_type = layout.schema["threshold"].dataType
-    bundle = F.pmod(F.xxhash64(*node), F.lit(cells.n_cells // BUNDLE_CELLS + 1))
+    # The work per byte is high, so the partitions are fixed rather than left to be merged by size.
+    bundles = cells.n_cells // BUNDLE_CELLS + 1
+    partitions = min(bundles, int(frontier.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         frontier.select(*node, *(F.col(name).cast(value_type) for name in features), *counts)
-        .groupBy(bundle)
+        .withColumn("_bundle", F.pmod(cells.scatter("node_path"), F.lit(bundles)).cast("int"))
+        .repartitionById(partitions, "_bundle")
+        .groupBy("_bundle")
         .applyInArrow(
             lambda table: finish_subtrees(table, node, features, counts, n_classes, max_depth),
             layout.schema.toNullable(),

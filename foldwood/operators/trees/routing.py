@@ -63,6 +63,10 @@ class TreeRouter:
             *leaf_columns,
         )
 
+    def pin(self) -> None:
+        """Checkpoint the prepared nodes, for a router that will serve many batches."""
+        self._nodes = checkpoint(self._nodes)
+
     def route(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf_path`` and the leaf's columns to rows that carry an id or are distinct.
 

@@ -2,58 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
-from foldwood.functions.csv_fields import csv_fields, field_text
+from foldwood.errors import UnusableInputError
+from foldwood.functions.csv_fields import csv_fields, field_text, line_pattern
 from foldwood.functions.expressions import all_of, array_literal, evaluated_once
-from foldwood.functions.numbers import parse_number
+from foldwood.functions.numbers import DECIMAL, INTEGER, is_finite, matches
 from foldwood.operators.joins import lookup
 from foldwood.sources.ingest import BLANK, OK
-from foldwood.sources.text_files import LINE_KEYS
+from foldwood.sources.text_files import LINE_KEYS, LineSource, lines_of
 
 BAD_SHAPE = "bad_shape"
 BAD_NUMBER = "bad_number"
+MAX_COLUMNS = 10_000
 
 # From narrow to wide: a value that fits one type fits all the later ones.
 _TYPES = ("int", "bigint", "double", "string")
 _INT, _BIGINT, _DOUBLE, _STRING = range(len(_TYPES))
 
 
+def read_csv(spark: SparkSession, source: LineSource) -> DataFrame:
+    """Parse files that share a header, with the narrowest types that fit all of their values."""
+    lines = lines_of(spark, source)
+    found = infer_column_types(lines).select("position", "column_name", "inferred_type").distinct()
+    variants = found.limit(len(_TYPES) * MAX_COLUMNS + 1).collect()
+    variants.sort(key=lambda row: (row.position, _TYPES.index(row.inferred_type)))
+    widest = {(position, name): type_name for position, name, type_name in variants}
+    if not 0 < len({position for position, _ in widest}) == len(widest) <= MAX_COLUMNS:
+        raise UnusableInputError(f"the files must share one header of up to {MAX_COLUMNS} fields")
+    fields = [StructField(name, DataType.fromDDL(kind)) for (_, name), kind in widest.items()]
+    return parse_csv_lines(lines.where("line_no > 1"), StructType(fields).toDDL())
+
+
 def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
-    """Add ``status`` and the string and number columns of ``schema``, filled on ``OK`` lines only.
+    """Add ``status``, and on ``OK`` lines the string and number columns of ``schema``.
 
     Fields are matched by position and never trimmed; an empty one, quoted or not, is null. A bad
     line is ``BLANK``, or ``BAD_SHAPE`` for broken quoting or a wrong width, or else ``BAD_NUMBER``.
     """
-    columns = StructType.fromDDL(schema)
-    texts = lines.withColumn("_fields", evaluated_once(csv_fields(F.col("line_text")))).selectExpr(
-        *LINE_KEYS,
-        "line_text",
-        f"size(_fields) <=> {len(columns)} AS _well_shaped",
-        *(f"nullif(get(_fields, {place}), '') AS _text{place}" for place in range(len(columns))),
-    )
-    values, readable = [], []
+    columns, line = StructType.fromDDL(schema), F.col("line_text")
+    patterns, values, in_range = [], [], []
     for place, column in enumerate(columns):
-        text = F.col(f"_text{place}")
+        text, value = F.expr(f"nullif(_fields[{place}], '')"), f"_value{place}"
         if isinstance(column.dataType, StringType):
-            values.append(field_text(text).alias(f"_value{place}"))
+            patterns.append(None)
+            values.append(field_text(text).alias(value))
         else:
-            values.append(parse_number(text, column.dataType).alias(f"_value{place}"))
-            readable.append(F.expr(f"_text{place} IS NULL OR _value{place} IS NOT NULL"))
+            patterns.append(INTEGER if isinstance(column.dataType, IntegralType) else DECIMAL)
+            values.append(text.try_cast(column.dataType.simpleString()).alias(value))
+            in_range.append(is_finite(F.col(value)) | text.isNull())
     status = (
-        F.when(F.col("line_text") == "", BLANK)
-        .when(~F.col("_well_shaped"), BAD_SHAPE)
-        .when(all_of(readable), OK)
-        .otherwise(BAD_NUMBER)
+        F.when(line == "", BLANK)
+        .when(F.isnotnull("_fields") & all_of(in_range), OK)
+        .when(matches(line, line_pattern([None] * len(columns))), BAD_NUMBER)
+        .otherwise(BAD_SHAPE)
     )
-    typed = texts.select("*", F.inline(F.array(F.struct(*values))))
-    return typed.withColumn("status", evaluated_once(status)).selectExpr(
-        *LINE_KEYS,
-        "status",
-        *(f"IF(status = '{OK}', _value{i}, NULL) AS `{c.name}`" for i, c in enumerate(columns)),
-        "line_text",
+    typed = [f"IF(status = '{OK}', _value{i}, NULL) AS `{c.name}`" for i, c in enumerate(columns)]
+    return (
+        lines.withColumn("_fields", evaluated_once(csv_fields(line, line_pattern(patterns))))
+        .select("*", F.inline(F.array(F.struct(*values))))
+        .withColumn("status", evaluated_once(status))
+        .selectExpr(*LINE_KEYS, "status", *typed, "line_text")
     )
 
 
@@ -69,28 +80,18 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .select("file_id", F.col("line_text").alias("header"), fields.alias("names"))
         .where("names IS NOT NULL")
     )
-    shapes = headers.selectExpr("file_id", "header", "size(names) AS width")
-    values = (
-        lookup(lines, shapes, ["file_id"])
+    evidence = (
+        lookup(lines, headers.selectExpr("file_id", "header", "size(names) AS width"), ["file_id"])
         .where("line_text <> header")
         .withColumn("fields", fields)
         .where("size(fields) = width")
         .select("file_id", F.posexplode("fields").alias("position", "value"))
         .where("value <> ''")
-        .withColumn("whole", parse_number(F.col("value"), LongType()))
-    )
-    whole = F.col("whole")
-    rank = (
-        F.when(whole.between(-(2**31), 2**31 - 1), _INT)
-        .when(whole.isNotNull(), _BIGINT)
-        .when(parse_number(F.col("value"), DoubleType()).isNotNull(), _DOUBLE)
-        .otherwise(_STRING)
+        .groupBy("file_id", "position")
+        .agg(F.max(_narrowest_type(F.col("value"))).alias("type"), F.count("*").alias("n_values"))
     )
-    evidence = values.groupBy("file_id", "position").agg(
-        F.max(rank).alias("rank"), F.count("*").alias("n_values")
-    )
-    widest = F.coalesce("rank", F.lit(_STRING))
     columns = headers.select("file_id", F.posexplode("names").alias("position", "name"))
+    widest = F.coalesce("type", F.lit(_STRING))
     return columns.join(evidence, ["file_id", "position"], "left").select(
         "file_id",
         "position",
@@ -98,3 +99,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         F.get(array_literal(_TYPES, "string"), widest).alias("inferred_type"),
         F.coalesce("n_values", F.lit(0)).alias("n_values"),
     )
+
+
+def _narrowest_type(text: Column) -> Column:
+    whole = text.try_cast("bigint")
+    integer = F.when(whole.between(-(2**31), 2**31 - 1), _INT).when(whole.isNotNull(), _BIGINT)
+    return F.coalesce(
+        F.when(matches(text, INTEGER), integer),
+        F.when(matches(text, DECIMAL), F.when(is_finite(text), _DOUBLE)),
+        F.lit(_STRING),
+    )

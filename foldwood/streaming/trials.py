@@ -46,6 +46,7 @@ def monitor_trees(
     """Classify each trial with its rig's tree, and keep the hits per rig and UTC day."""
     table = daily_hits(trials.sparkSession, folder)
     router = majority_router(trees, TRIAL_FEATURES, ["rig_id"])
+    router.pin()
     flags = [f"IF({condition}, 1L, 0L) AS {name}" for name, condition in _HIT_COUNTS.items()]
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -15,13 +15,15 @@ from pytest import approx
 
 from foldwood.cli import main
 from foldwood.datasets import MANIFEST_HEADER, PASSENGER_FEATURES
-from foldwood.errors import EmptyTrainingSetError, TooFewRowsError
+from foldwood.errors import EmptyTrainingSetError, TooFewRowsError, UnusableInputError
 from foldwood.jobs import balance, ingest, scoring, survival, tree_updates
 from foldwood.operators import pipelines
 from foldwood.operators.trees.leaves import leaf_changes
 from foldwood.plans.catalogue import named_queries
 from foldwood.plans.raw_files_sql import USABLE_MANIFEST_ROWS
 from foldwood.plans.stored_trees_sql import LEAF_COUNTS_MERGE
+from foldwood.sources.csv_lines import read_csv
+from foldwood.sources.ingest import accepted
 from foldwood.sources.text_files import read_lines
 from tests import brute_force
 from tests.support import assert_same_rows, lines_table
@@ -122,6 +124,16 @@ def test_manifest_files_become_a_typed_table_and_a_quarantine(spark, tmp_path):
     )
 
 
+def test_any_csv_files_are_read_with_types_that_fit_them_all(spark, tmp_path):
+    header = 'id,"unit price",note'
+    files = write_files(tmp_path / "in", [header, "1,2,3"], [header, "4294967296,2.5,x", "1,2"])
+    rows = accepted(read_csv(spark, files)).drop("file_id", "line_no")
+    assert rows.dtypes == [("id", "bigint"), ("unit price", "double"), ("note", "string")]
+    assert_same_rows(rows, [(1, 2.0, "3"), (2**32, 2.5, "x")])
+    with pytest.raises(UnusableInputError, match="share one header"):
+        read_csv(spark, lines_table(spark, ["a,b"], ["a,c"]))
+
+
 def test_trial_files_keep_their_order(spark, tmp_path):
     files = write_files(tmp_path / "in", ["R,1,2,30,4", "R,1,2"], ["L,10,2,3,4"])
     loaded = ingest.ingest_trials(spark, files, str(tmp_path / "out"))

@@ -16,6 +16,7 @@ from pytest import approx
 from foldwood.datasets import PASSENGER_FEATURES
 from foldwood.errors import ModelTooLargeError, TooFewRowsError
 from foldwood.operators import encoding, metrics, ordering, pipelines, prepare
+from foldwood.operators.correlation import correlation_matrix
 from foldwood.operators.encoding import FeatureEncoder
 from foldwood.operators.folds import contiguous_folds, numbered_chunks
 from foldwood.operators.ordering import KeyRanges, RowOrder, running_totals
@@ -89,6 +90,13 @@ def test_the_two_sides_of_a_threshold_compare_as_numbers(spark):
     assert_same_rows(false_side, [(2,)])
 
 
+@pytest.mark.parametrize(("n_rows", "of_x"), [(0, None), (1, None), (999, 1.0)])
+def test_a_constant_column_has_no_correlation(spark, n_rows, of_x):
+    rows = spark.range(n_rows).selectExpr("id AS x", "0.1D AS flat")
+    undefined = [(*pair, n_rows, None) for pair in [("x", "flat"), ("flat", "x"), ("flat", "flat")]]
+    assert_same_rows(correlation_matrix(rows, rows.columns), [("x", "x", n_rows, of_x), *undefined])
+
+
 def test_the_encoder_builds_the_vectors_of_the_mllib_stages(spark):
     rows = local_table(spark, list(zip([0.0, 1.5, 2.0, 3.0], "bacc")), "x double, kind string")
     stages = [
