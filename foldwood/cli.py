@@ -105,9 +105,10 @@ def _correlate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Score the passenger feed into a new folder with a saved model, fitting that first if needed."""
+    """Score the passenger feed into a new folder with a saved model, fitted first if need be."""
     model = scoring.saved_survival_model(read_table(spark, args.tables, "passengers"), args.model)
-    return scoring.score_messages(model, read_table(spark, args.tables, "passenger_feed"), args.folder)
+    feed = read_table(spark, args.tables, "passenger_feed")
+    return scoring.score_messages(model, feed, args.folder)
 
 
 def _merge_trials(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -150,8 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     command("score", _score, tables=tables, model={"help": "folder of the model"}, folder=folder)
     command("merge-trials", _merge_trials, tables=tables, folder=folder)
 
-    for label, action, default in (("holdout", _holdout, "logistic"), ("ablation", _ablation, "tree")):
-        experiment = command(label, action, files=files)
+    for experiment, default in (
+        (command("holdout", _holdout, files=files), "logistic"),
+        (command("ablation", _ablation, files=files), "tree"),
+    ):
         experiment.add_argument("--classifier", choices=_CLASSIFIERS, default=default)
         experiment.add_argument("--test-share", type=float, default=prepare.TEST_SHARE)
         experiment.add_argument("--seed", type=int, default=prepare.SEED)

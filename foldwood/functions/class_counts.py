@@ -17,7 +17,7 @@ def count_of(counts: Column, label: Column | str) -> Column:
 
 
 def tidy_counts(counts: Column) -> Column:
-    """One entry per label, in label order, without entries that lack a label or a positive count."""
+    """One entry per label, in label order, ignoring entries without a label or a positive count."""
     valid = F.filter(counts, lambda entry: entry["label"].isNotNull() & (entry["n"] > 0))
     merged = F.transform(
         F.sort_array(F.array_distinct(valid["label"])),

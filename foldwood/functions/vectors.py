@@ -15,8 +15,8 @@ def sparse_vector(
 ) -> Column:
     """A sparse vector from ascending ``positions`` and their ``values``.
 
-    With a sorted ``vocabulary``, each position is replaced by its place in it, or left out if it has
-    none. Spark has no built-in constructor for sparse vectors, so whole Arrow batches are wrapped.
+    With a sorted ``vocabulary``, each position is replaced by its place in it, or left out if it
+    has none. Spark has no built-in constructor for sparse vectors, so Arrow batches are wrapped.
     """
     fields = list(to_arrow_type(VectorUDT.sqlType()))
 

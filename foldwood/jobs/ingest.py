@@ -22,7 +22,7 @@ def ingest_manifests(spark: SparkSession, source: LineSource, output: str) -> In
 
 
 def ingest_trials(spark: SparkSession, source: LineSource, output: str) -> Ingested:
-    """Load headerless trial files. ``row_position`` keeps the order of the good rows across files."""
+    """Load headerless trial files. ``row_position`` orders the good rows across all files."""
     with cached(parse_trial_lines(lines_of(spark, source))) as parsed:
         rows = RowOrder(accepted(parsed), LINE_KEYS).numbered().withColumn("status", F.lit(OK))
         bad = parsed.where(F.col("status") != OK)
@@ -30,11 +30,11 @@ def ingest_trials(spark: SparkSession, source: LineSource, output: str) -> Inges
 
 
 def ingest_sparse_vectors(spark: SparkSession, source: LineSource, output: str) -> Ingested:
-    """Load LIBSVM files as ``label`` and ``features``, with vectors as wide as the largest index."""
+    """Load LIBSVM files as ``label`` and sparse ``features`` as wide as the largest index."""
     with cached(parse_libsvm_lines(lines_of(spark, source))) as parsed:
         samples = accepted(parsed)
         width = samples.agg(F.max(F.array_max("positions")) + 1).first()[0] or 0
-        vector = sparse_vector(width, F.col("positions"), F.col("values"))
-        rows = samples.select(*LINE_KEYS, F.lit(OK).alias("status"), "label", vector.alias("features"))
+        vector = sparse_vector(width, F.col("positions"), F.col("values")).alias("features")
+        rows = samples.select(*LINE_KEYS, F.lit(OK).alias("status"), "label", vector)
         bad = parsed.where(F.col("status") == MALFORMED).select(*LINE_KEYS, "status", "line_text")
         return write_ingested(rows.unionByName(bad, allowMissingColumns=True), output)

@@ -1,4 +1,4 @@
-"""From raw passenger manifests to a tested survival model, and to the features that matter to it."""
+"""From raw passenger manifests to a tested survival model and the features that matter to it."""
 
 from __future__ import annotations
 
@@ -69,7 +69,8 @@ def run_ablation(
 
     split = checkpoint(with_test_flag(usable, LINE_KEYS, test_share, seed))
     numbers = profile.numeric_columns(split.select(*FEATURES))
-    report = holdout.feature_ablation(split, FEATURES, numbers, classifier or pipelines.binned_tree())
+    classifier = classifier or pipelines.binned_tree()
+    report = holdout.feature_ablation(split, FEATURES, numbers, classifier)
     return report.withColumn("n_usable", profile.row_count(split))
 
 

@@ -23,7 +23,7 @@ def updated_trees(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def merge_trials(first_trees: DataFrame, trials: DataFrame, folder: str) -> DataFrame:
-    """Count labelled trials into their leaves, and write the result as the next version of the trees.
+    """Count labelled trials into their leaves, and write that as the next version of the trees.
 
     The first run starts from ``first_trees``, which stay unchanged; later runs go on from the last
     version in ``folder``. The ids of merged trials are kept beside it, so a rerun or an overlapping

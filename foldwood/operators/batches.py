@@ -30,6 +30,13 @@ def key_numbers(keys: pa.Table) -> np.ndarray:
     return numbers
 
 
+def places_in(known: pa.Table, wanted: pa.Table) -> np.ndarray:
+    """Each wanted row's index among the distinct ``known`` rows, or their number if it has none."""
+    both = [known, wanted.rename_columns(known.column_names)]
+    numbers = key_numbers(pa.concat_tables(both, promote_options="permissive"))
+    return np.minimum(numbers[known.num_rows :], known.num_rows)
+
+
 def rows_by_number(numbers: np.ndarray) -> list[np.ndarray]:
     """The row indices of each distinct number, in ascending order of the numbers."""
     order = np.argsort(numbers, kind="stable")

@@ -25,7 +25,9 @@ def pair_correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     return _correlate(rows, columns, list(combinations(range(len(columns)), 2)), by)
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def correlation_matrix(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Per group, the whole symmetric matrix in long form. Each pair is computed once."""
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     both_ways = """inline(array_distinct(array(
@@ -131,7 +133,8 @@ def _describe_variables(entries: DataFrame) -> tuple[DataFrame, dict[int, float]
         "position",
         "IF(share = 1, offset, share * (anchor + offset)) AS mean",
         """CASE WHEN low < high OR (share < 1 AND low <> 0)
-                THEN sqrt(share * (variance + (1 - share) * pow(anchor + offset, 2))) END AS spread""",
+                THEN sqrt(share * (variance + (1 - share) * pow(anchor + offset, 2)))
+           END AS spread""",
     )
     return variables, {p: some_sample[p] for p, count in counts.items() if count == n}, n
 

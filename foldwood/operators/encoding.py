@@ -36,7 +36,8 @@ SCORED, UNSEEN, INCOMPLETE = "scored", "unseen", "incomplete"
 
 def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The table ``(feature, category, n, category_index)``, for any number of categories."""
-    counts = checkpoint(_category_counts(rows, columns)).selectExpr("*", "-n AS _rarity", "1 AS _one")
+    counts = checkpoint(_category_counts(rows, columns))
+    counts = counts.selectExpr("*", "-n AS _rarity", "1 AS _one")
     ranges = KeyRanges.over(counts, ["feature", "_rarity", "category"])
     return running_totals(counts, ["_one"], ["feature"], ranges).selectExpr(
         "feature", "category", "n", "int(_one_before) AS category_index"

@@ -14,7 +14,7 @@ from foldwood.operators.ordering import RowOrder
 
 @dataclass(frozen=True)
 class Folds:
-    """``rows`` is ``source`` with a ``chunk`` column. Fold i tests chunk i and trains on the rest."""
+    """``rows`` is ``source`` with a ``chunk``. Fold i tests on chunk i and trains on the rest."""
 
     source: DataFrame
     rows: DataFrame

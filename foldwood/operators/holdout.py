@@ -28,7 +28,7 @@ def fit_and_score(
 
 
 def confusion_report(scored_test_rows: DataFrame) -> DataFrame:
-    """The four confusion cells, each with ``n_test``, ``n_unseen``, ``accuracy`` and ``recall_0``."""
+    """The four confusion cells, with ``n_test``, ``n_unseen``, ``accuracy`` and ``recall_0``."""
     cells = [
         F.struct(
             F.lit(label).alias("label"),
@@ -45,7 +45,7 @@ def confusion_report(scored_test_rows: DataFrame) -> DataFrame:
     }
     return (
         metrics.confusion_cells(scored_test_rows)
-        .agg(F.array(*cells).alias("cells"), *(value.alias(name) for name, value in summary.items()))
+        .agg(F.array(*cells).alias("cells"), *(summary[name].alias(name) for name in summary))
         .select(F.inline("cells"), *summary)
     )
 
@@ -88,7 +88,7 @@ def compare_classifiers(
 def feature_ablation(
     split: DataFrame, features: Sequence[str], ablated: Sequence[str], classifier: Estimator
 ) -> DataFrame:
-    """Per ablated feature, how class-0 recall changes when it is replaced by its mean over all rows.
+    """Per ablated feature, the change in class-0 recall when it is replaced by its overall mean.
 
     The baseline and every variant are trained anew, side by side, and tested on the same rows.
     """

@@ -1 +1 @@
-"""Logistic regression beyond a single dense pipeline: sparse, multiclass, per group and per fold."""
+"""Logistic regression beyond one dense pipeline: sparse, multiclass, per group and per fold."""

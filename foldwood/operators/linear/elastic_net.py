@@ -41,7 +41,7 @@ class SparseFit:
     n_samples: int
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
-        """One row per position, and one at -1 for the intercept, each with the figures of the fit."""
+        """One row per position, and one at -1 for the intercept, each with the fit's figures."""
         weights = self.model.coefficients.toArray()[: len(self.positions)]
         table = pa.table({
             "position": np.r_[INTERCEPT_POSITION, self.positions].astype(np.int32),
@@ -55,7 +55,7 @@ class SparseFit:
         })
 
     def score(self, samples: DataFrame) -> DataFrame:
-        """Add ``probability`` of label 1 and ``prediction``; features new to the model count as 0."""
+        """Add ``probability`` of label 1 and ``prediction``; unknown features count as 0."""
         probability = vector_to_array(F.col("probability"))[1]
         return self.model.transform(_with_vectors(samples, self.positions)).select(
             *samples.columns,

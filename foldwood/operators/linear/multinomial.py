@@ -27,7 +27,7 @@ class MultinomialModel:
     coefficients: np.ndarray
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, a struct by label, and ``prediction``, ties to the smallest label."""
+        """Add ``probabilities``, a struct by label, and ``prediction``, ties to the smallest."""
         margins = {
             f"_margin{place}": sum(
                 (F.col(name) * weight for name, weight in zip(self.features, weights)),
@@ -63,7 +63,8 @@ def fit_multinomial(
     """
     labels = sorted(labels)
     place = F.array_position(array_literal(labels, "string"), F.col("label")) - 1
-    counted = checkpoint(rows.where(F.col("label").isin(labels)).groupBy("label", *features).count())
+    labelled = rows.where(F.col("label").isin(labels))
+    counted = checkpoint(labelled.groupBy("label", *features).count())
     if counted.isEmpty():
         raise EmptyTrainingSetError()
     vector = array_to_vector(F.array(*features).cast("array<double>"))

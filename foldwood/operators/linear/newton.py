@@ -32,7 +32,7 @@ _BLOCK_ROWS = 512
 
 @dataclass(frozen=True)
 class Models:
-    """Per model, its number of training rows, and per term how it is standardised and if it is used.
+    """Per model, its number of training rows, and each term's standardisation and use.
 
     Leaving a term unused is the same as replacing it by its centre. Models that train on the same
     rows must have the same centres and spreads.
@@ -52,7 +52,7 @@ class Models:
     def sums(
         self, members: Sequence[int], x: np.ndarray, y: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
-        """One row per member: its loss, gradient and Hessian, summed over rows that all train on."""
+        """One row per member: its loss, gradient and Hessian, summed over rows they all share."""
         centre, factor = self.centre[members[0]], _reciprocal(self.spread[members[0]])
         weights, size = weights[members], x.shape[1] + 1
         sums = np.zeros((len(members), self.n_sums))
@@ -79,7 +79,9 @@ class Fits:
     objectives: np.ndarray
 
 
-def minimise(models: Models, sums_at: Callable[[np.ndarray], np.ndarray], penalty: float = 0.0) -> Fits:
+def minimise(
+    models: Models, sums_at: Callable[[np.ndarray], np.ndarray], penalty: float = 0.0
+) -> Fits:
     """Minimise each model's mean log loss plus ``penalty / 2`` times its squared standard weights.
 
     ``sums_at`` makes one pass. A step that raises a model's objective is halved and tried again.

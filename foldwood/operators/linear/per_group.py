@@ -23,7 +23,7 @@ from foldwood.runtime import cached, checkpoint, local_table
 # A group with up to this many encoded values is fitted inside one task.
 TASK_VALUES = 4_000_000
 BUNDLE_ROWS = 4_096
-# Larger groups are fitted by the whole cluster, as many at a time as have this many Hessian entries.
+# Larger groups are fitted by the whole cluster, in waves with up to this many Hessian entries.
 WAVE_VALUES = 4_000_000
 
 _FIT_COLUMNS = "n_rows bigint, objective double, _weights array<double>"

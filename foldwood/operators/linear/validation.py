@@ -44,7 +44,7 @@ def fold_report(folds: Folds, features: Sequence[str]) -> DataFrame:
 
 
 def feature_ablation(folds: Folds, features: Sequence[str], ablated: Sequence[str]) -> DataFrame:
-    """Per ``variant``, the baseline or one feature replaced by its mean: loss and class-0 recall."""
+    """Loss and class-0 recall per ``variant``: the baseline, or one feature set to its mean."""
     per_variant = (
         _tested_cells(folds, features, ablated)
         .groupBy("variant")

@@ -119,7 +119,7 @@ def confusion_matrix(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def one_vs_rest_counts(
     cells: DataFrame, by: Sequence[str] = (), countings: Sequence[str] = (STANDARD,)
 ) -> DataFrame:
-    """``support``, ``tp``, ``tn``, ``fp`` and ``fn`` per group, ``counting`` and ``class_label``."""
+    """``support``, ``tp``, ``tn``, ``fp`` and ``fn`` per group, counting and ``class_label``."""
     mentions = _scored_cells_together(cells, by).selectExpr(
         *by,
         """stack(2, label, n, 0L, IF(label = prediction, n, 0L), prediction, 0L, n, 0L)
@@ -159,7 +159,7 @@ def class_measures(
 def weighted_measures(
     cells: DataFrame, by: Sequence[str] = (), countings: Sequence[str] = (STANDARD,)
 ) -> DataFrame:
-    """The five measures averaged over the classes by their true sizes; undefined ones count as 0."""
+    """The five measures averaged over the classes by their true sizes; undefined counts as 0."""
     means = [f"sum(support * coalesce({name}, 0)) / sum(support) AS {name}" for name in MEASURES]
     return (
         class_measures(cells, by, countings)

@@ -76,7 +76,7 @@ class KeyRanges:
 
 
 class RowOrder:
-    """The order of a table by unique ``keys``. Building it reads the table twice, shuffling none."""
+    """The order of a table by unique ``keys``, found in two scans that shuffle only summaries."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         ranges = KeyRanges.over(rows, keys, ROWS_PER_NUMBERED_RANGE)

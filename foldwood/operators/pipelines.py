@@ -57,8 +57,10 @@ class TrainingSet:
         self.encoder = FeatureEncoder(inputCols=list(features), dropLast=False).fit(rows)
         self._rows = rows.select("label", *features).coalesce(self.n_rows // ROWS_PER_PARTITION + 1)
 
-    def fit(self, classifier: Estimator, replaced: dict[str, Column] | None = None) -> PipelineModel:
-        """The encoder and the fitted classifier as one model, optionally on ``replaced`` columns."""
+    def fit(
+        self, classifier: Estimator, replaced: dict[str, Column] | None = None
+    ) -> PipelineModel:
+        """The encoder and the fitted classifier as one model, with any columns ``replaced``."""
         vectors = self.encoder.transform(self._rows.withColumns(replaced or {}))
         return PipelineModel([self.encoder, classifier.fit(with_class_count(vectors))])
 
@@ -119,11 +121,11 @@ def named_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def binned_tree_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A tree pipeline's nodes with their training rows. A ``T`` child has ``term > threshold``."""
-    encoder, classifier = model.stages
+    encoder, tree = model.stages
     terms = dict(enumerate(encoder.terms))
     nodes = local_table(
         spark,
-        [(path, terms.get(node.position), *node[1:]) for path, node in _tree_nodes(classifier).items()],
+        [(path, terms.get(place), *rest) for path, (place, *rest) in _tree_nodes(tree).items()],
         "node_path string, term string, threshold double, n bigint, n_positive bigint",
     )
     return nodes.withColumn("prediction", F.expr("int(2 * n_positive > n)"))

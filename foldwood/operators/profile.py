@@ -65,7 +65,7 @@ def column_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def class_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows per group and class (``n``), with ``n_group``, ``n_label`` and ``n_total`` beside them."""
+    """Rows per group and class as ``n``, beside ``n_group``, ``n_label`` and ``n_total``."""
     counts = checkpoint(_rows_per_class(rows, by))
     per_label = counts.groupBy("label").agg(F.sum("n").alias("n_label"))
     per_group = counts.withColumn("n_group", F.sum("n").over(Window.partitionBy(*by)))

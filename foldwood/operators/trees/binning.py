@@ -35,9 +35,11 @@ def best_binned_splits(
 ) -> DataFrame:
     """Each feature's best cut point, with the exact size of its true side and its exact gain."""
     classes = classes or Classes.of(rows)
-    cuts = [sorted(set(values or [])) for values in _quantiles(rows, features, bins).first().quantiles]
+    quantiles = _quantiles(rows, features, bins).first().quantiles
+    cuts = [sorted(set(values or [])) for values in quantiles]
     binned = rows.select("label", *map(_bin_number, features, cuts))
-    histogram = feature_values(binned, features, ["label"]).groupBy(*CANDIDATE).agg(*classes.tally())
+    values = feature_values(binned, features, ["label"])
+    histogram = values.groupBy(*CANDIDATE).agg(*classes.tally())
     # ``bin >= b`` asks ``value > cuts[b - 1]``. Bin 0 wins only where no value exceeds any cut.
     best = (
         with_sides(histogram, classes, by=[], ranges=KeyRanges(CANDIDATE, cuts=()))
@@ -67,4 +69,5 @@ def _quantiles(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame
 
 def _bin_number(feature: str, cuts: Sequence[float]) -> Column:
     """The number of cut points below the feature's value."""
-    return F.expr(" + ".join(["0", *(f"int(`{feature}` > {cut!r}D)" for cut in cuts)])).alias(feature)
+    comparisons = [f"int(`{feature}` > {cut!r}D)" for cut in cuts]
+    return F.expr(" + ".join(comparisons) or "0").alias(feature)

@@ -84,7 +84,9 @@ def grow_from_cells(cells: Cells, max_depth: int | None = None) -> DataFrame:
         questions = checkpoint(_best_questions(frontier, cells, ranges))
         large_nodes.append(questions.select(*node, *CANDIDATE, *cells.counts))
 
-        asked = questions.where("threshold IS NOT NULL").select(*node, *CANDIDATE, "_large_children")
+        asked = questions.where(F.isnotnull("threshold")).select(
+            *node, *CANDIDATE, "_large_children"
+        )
         kinds = asked.select(F.explode("_large_children").alias("large"))
         any_large, any_small = kinds.selectExpr("any(large)", "any(NOT large)").first()
         frontier = _descend(frontier, asked, cells)
@@ -96,7 +98,8 @@ def grow_from_cells(cells: Cells, max_depth: int | None = None) -> DataFrame:
             break
 
     small_nodes = _finish_in_tasks(reduce(DataFrame.unionByName, small_cells), cells, max_depth)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), large_nodes, small_nodes)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, large_nodes, small_nodes)
 
 
 def _task_cells(cells: Cells) -> int:

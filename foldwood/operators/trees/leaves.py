@@ -34,7 +34,9 @@ def leaf_percentages(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def majority_router(nodes: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> TreeRouter:
+def majority_router(
+    nodes: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+) -> TreeRouter:
     """A router that gives rows their leaf's ``prediction``, ``n_leaf`` and ``n_majority``.
 
     The prediction is the commonest label, ties to the smallest, and null in a leaf without counts.

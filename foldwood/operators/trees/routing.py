@@ -1,15 +1,15 @@
 """Sending rows down the trees of a node table.
 
-A join per level would shuffle the rows as often as the deepest tree is deep, and the trees grow
-with the data, so they cannot be broadcast. Instead, rows and nodes meet once, in groups of bounded
-size: the rows of a busy tree are cut into slices that each get a copy of its nodes, and a tree too
-large for one task is cut into pages of a few levels, which are walked in successive passes.
+A join per level would shuffle the rows as often as the deepest tree is deep. Instead, rows and
+nodes meet once, in groups of bounded size: the rows of a busy tree are cut into slices that each
+get a copy of its nodes, and a tree too large for one task is cut into pages of a few levels, which
+are walked in successive passes. A lone tree of one page is broadcast, and its rows stay in place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwood.functions.expressions import array_literal
-from foldwood.operators.batches import key_numbers, matrix_of
+from foldwood.operators.batches import matrix_of, places_in
 from foldwood.operators.joins import SLICE_KEYS, slice_together
 from foldwood.runtime import checkpoint
 
@@ -45,13 +45,12 @@ class TreeRouter:
         by: Sequence[str] = (),
         leaf_columns: Sequence[str] = (),
     ):
-        self._features, self._by, self._leaf_columns = list(features), list(by), list(leaf_columns)
         sizes = nodes.groupBy(*by).agg(
             F.count("*").alias("_nodes"), F.max(F.length("node_path")).alias("_depth")
         )
         measures = sizes.agg(F.sum("_nodes"), F.max("_nodes"), F.max("_depth")).first()
         n_nodes, largest_tree, self._depth = (measure or 0 for measure in measures)
-        self._page_levels = PAGE_LEVELS if largest_tree >= 2**PAGE_LEVELS else self._depth + 1
+        self._is_paged = largest_tree >= 2**PAGE_LEVELS
         self._bundles = n_nodes // BUNDLE_NODES + 1
 
         place = F.array_position(array_literal(features, "string"), F.col("feature"))
@@ -62,6 +61,9 @@ class TreeRouter:
             F.col("threshold").alias("_threshold"),
             *leaf_columns,
         )
+        self._by = list(by)
+        self._leaf_schema = nodes.selectExpr("node_path AS leaf_path", *leaf_columns).schema
+        self._open = partial(_Pages, list(by), list(features), list(leaf_columns))
 
     def pin(self) -> None:
         """Checkpoint the prepared nodes, for a router that will serve many batches."""
@@ -73,74 +75,81 @@ class TreeRouter:
         They are null where the walk fails: at a missing node, an unknown feature, or a missing
         value or threshold. Missing values in features that are never asked do not matter.
         """
+        # ``_page`` is the path at which a row enters its next page.
         walking, arrived = rows.withColumn("_page", F.lit("")), []
-        for top in range(0, self._depth + 1, self._page_levels):
-            walked = self._walk_pages(walking, top)
-            next_top = top + self._page_levels
-            if next_top <= self._depth:
+        schema = StructType([*walking.schema, *self._leaf_schema]).toNullable()
+        if not self._by and not self._is_paged:
+            return self._walk_in_place(walking, schema).drop("_page")
+
+        height = PAGE_LEVELS if self._is_paged else self._depth + 1
+        for top in range(0, self._depth + 1, height):
+            walked = self._walk_pages(walking, schema, range(top, top + height))
+            if top + height <= self._depth:
                 walked = checkpoint(walked)
-                goes_on = F.length("_page").eqNullSafe(next_top)
-                walking = walked.where(goes_on).select(*rows.columns, "_page")
+                goes_on = F.length("_page").eqNullSafe(top + height)
+                walking = walked.where(goes_on).select(*walking.columns)
                 walked = walked.where(~goes_on)
             arrived.append(walked.drop("_page"))
         return reduce(DataFrame.unionByName, arrived)
 
-    def _walk_pages(self, rows: DataFrame, top: int) -> DataFrame:
-        """Walk the pages that begin at depth ``top``. ``_page`` is the path of a row's page."""
-        by, features, leaf_columns = self._by, self._features, self._leaf_columns
-        nodes = self._nodes.where(
-            F.length("node_path").between(top, top + self._page_levels - 1)
-        ).withColumns({
-            "_page": F.substring("node_path", 1, top),
-            **{key: F.col(key).cast(rows.schema[key].dataType) for key in by},
-        })
-        leaves = nodes.select(F.col("node_path").alias("leaf_path"), *leaf_columns)
-        schema = StructType([*rows.schema, *leaves.schema]).toNullable()
-        arrow_schema = to_arrow_schema(schema)
+    def _walk_in_place(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        nodes = self._nodes.withColumn("_page", F.lit("")).toArrow()
+        shared = rows.sparkSession.sparkContext.broadcast(nodes)
+        open_pages, arrow_schema = self._open, to_arrow_schema(schema)
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tree = open_pages(shared.value)
+            for batch in batches:
+                yield from tree.walk(pa.table(batch), arrow_schema).to_batches()
+
+        return rows.mapInArrow(walk, schema)
+
+    def _walk_pages(self, rows: DataFrame, schema: StructType, levels: range) -> DataFrame:
+        nodes = self._nodes.where(F.length("node_path").between(levels[0], levels[-1]))
+        nodes = nodes.withColumn("_page", F.substring("node_path", 1, levels[0]))
+        open_pages, arrow_schema = self._open, to_arrow_schema(schema)
 
         def walk(some_rows: pa.Table, their_nodes: pa.Table) -> pa.Table:
-            # Timestamps arrive in the session's time zone, but must go back in UTC.
-            return _walk(some_rows, their_nodes, by, features, leaf_columns).cast(arrow_schema)
-
-        sliced, copied = slice_together(rows, nodes, [*by, "_page"], self._bundles, SLICE_ROWS)
-        groups = sliced.groupBy(*SLICE_KEYS).cogroup(copied.drop("_page").groupBy(*SLICE_KEYS))
-        return groups.applyInArrow(walk, schema)
-
-
-def _walk(
-    rows: pa.Table, nodes: pa.Table, by: list[str], features: list[str], leaf_columns: list[str]
-) -> pa.Table:
-    """Step all rows down together. A row that finds no node leaves with that path as ``_page``."""
-    rows, n = rows.drop_columns(list(SLICE_KEYS)), nodes.num_rows
-
-    # An address is a tree and a path: those of the nodes, of their F and T children, of the rows.
-    own = nodes.select([*by, "node_path"])
-    children = [
-        own.set_column(len(by), "node_path", pc.binary_join_element_wise(own["node_path"], step, ""))
-        for step in "FT"
-    ]
-    starts = rows.select([*by, "_page"]).rename_columns(own.column_names)
-    addresses = pa.concat_tables([own, *children, starts], promote_options="default")
-    node_at = np.minimum(key_numbers(addresses), n)
-
-    # One more node, which asks nothing, stands for all the absent ones.
-    feature = np.append(nodes["_feature"].to_numpy(), _UNKNOWN_FEATURE)
-    threshold, values = nodes["_threshold"].to_numpy(), matrix_of(rows, features)
-    address = 3 * n + np.arange(rows.num_rows)
-    active = np.arange(rows.num_rows)
-    while (active := active[feature[node_at[address[active]]] >= 0]).size:
-        node = node_at[address[active]]
-        value = values[feature[node], active]
-        is_true, is_false = value >= threshold[node], value < threshold[node]
-        address[active] = node + n * is_false + 2 * n * is_true
-        active = active[is_true | is_false]
-
-    node = node_at[address]
-    leaves = nodes.select(["node_path", *leaf_columns]).take(
-        pa.array(node, mask=feature[node] != _LEAF)
-    )
-    return pa.table({
-        **dict(zip(rows.column_names, rows.columns)),
-        "_page": addresses["node_path"].take(pa.array(address, mask=node < n)),
-        **dict(zip(["leaf_path", *leaf_columns], leaves.columns)),
-    })
+            return open_pages(their_nodes).walk(some_rows, arrow_schema)
+
+        sides = slice_together(rows, nodes, [*self._by, "_page"], self._bundles, SLICE_ROWS)
+        row_groups, node_groups = (side.groupBy(*SLICE_KEYS) for side in sides)
+        return row_groups.cogroup(node_groups).applyInArrow(walk, schema)
+
+
+class _Pages:
+    """Some pages inside a task, as arrays. One extra node stands for all the absent ones."""
+
+    def __init__(self, by: list[str], features: list[str], extras: list[str], nodes: pa.Table):
+        self._by, self._features, self._absent = by, features, nodes.num_rows
+        self._leaves = nodes.select(["node_path", *extras]).rename_columns(["leaf_path", *extras])
+        self._feature = np.append(nodes["_feature"].to_numpy(), _UNKNOWN_FEATURE)
+        self._threshold = nodes["_threshold"].to_numpy()
+
+        own = nodes.select([*by, "node_path"])
+        paths = (pc.binary_join_element_wise(own["node_path"], step, "") for step in "FT")
+        children = pa.concat_tables(own.set_column(len(by), "node_path", path) for path in paths)
+        self._child_path, self._child = children["node_path"], places_in(own, children)
+
+        tops = np.flatnonzero(pc.equal(nodes["node_path"], nodes["_page"]).to_numpy())
+        self._entrances, self._entered = own.take(tops), np.append(tops, self._absent)
+
+    def walk(self, rows: pa.Table, schema: pa.Schema) -> pa.Table:
+        """Step all rows down together. One that steps off its page gets that path as ``_page``."""
+        node = self._entered[places_in(self._entrances, rows.select([*self._by, "_page"]))]
+        last_step = np.full(rows.num_rows, -1)
+        values = matrix_of(rows, self._features)
+        active = np.arange(rows.num_rows)
+        while (active := active[self._feature[node[active]] >= 0]).size:
+            at = node[active]
+            value, threshold = values[self._feature[at], active], self._threshold[at]
+            is_true = value >= threshold
+            answered = is_true | (value < threshold)
+            active, step = active[answered], (at + self._absent * is_true)[answered]
+            node[active], last_step[active] = self._child[step], step
+
+        stepped_off = (node == self._absent) & (last_step >= 0)
+        leaves = self._leaves.take(pa.array(node, mask=self._feature[node] != _LEAF))
+        columns = dict(zip(rows.column_names + leaves.column_names, rows.columns + leaves.columns))
+        columns["_page"] = self._child_path.take(pa.array(last_step, mask=~stepped_off))
+        return pa.table(columns, schema)

@@ -27,7 +27,8 @@ def tree_rules(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.translate("node_path", "TF", "FT").alias("_true_first"),
         F.lit(1).alias("_one"),
     )
-    ordered = running_totals(described, ["_one"], by, KeyRanges.over(described, [*by, "_true_first"]))
+    ranges = KeyRanges.over(described, [*by, "_true_first"])
+    ordered = running_totals(described, ["_one"], by, ranges)
     return ordered.join(_predicates(nodes, by), [*by, "node_path"], "left").selectExpr(
         *by,
         "node_path",

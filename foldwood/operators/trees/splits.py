@@ -23,7 +23,7 @@ SKETCH_BITS = 14
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature: ``keep``, ``feature_index`` and the value as ``threshold``."""
+    """One row per input row and feature: ``keep``, ``feature_index`` and its ``threshold``."""
     return rows.select(*keep, F.posexplode(F.array(*features)).alias(*CANDIDATE))
 
 
@@ -38,7 +38,9 @@ def split_candidates(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return counts.select(feature_name(features), "threshold", "n")
 
 
-def approx_candidate_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+def approx_candidate_counts(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Per group and feature, the exact ``n_rows`` and an estimate of its ``n_distinct`` values."""
     estimates = [
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(name), SKETCH_BITS)).alias(name)
@@ -82,7 +84,7 @@ def candidate_gains(
 
 
 def preference(*details: str) -> Column:
-    """Orders candidates by gain, then later feature, then larger threshold; ``details`` ride along."""
+    """Orders candidates by gain, then later feature, then larger threshold; carries ``details``."""
     return F.struct(gain_rank(F.col("gain")).alias("_rank"), *CANDIDATE, *details)
 
 

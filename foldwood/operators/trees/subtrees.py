@@ -93,7 +93,7 @@ def _sums_by(group: np.ndarray, weights: np.ndarray, n_groups: int) -> np.ndarra
 
 
 def _distinct(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``np.unique`` with its inverse, but without a sort where keys fill much of their span."""
+    """``np.unique`` with its inverse, but without a sort where the keys fill much of their span."""
     if limit > 16 * len(keys):
         return np.unique(keys, return_inverse=True)
     seen = np.zeros(limit, bool)

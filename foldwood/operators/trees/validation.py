@@ -42,10 +42,12 @@ def fold_measures(
     return sizes.join(measures.drop("n"), "fold")
 
 
-def out_of_fold_predictions(folds: Folds, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Each tested row's ``keys`` and ``fold``, and the ``prediction`` of the tree that never saw it.
+def out_of_fold_predictions(
+    folds: Folds, features: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Each tested row's ``keys``, ``fold``, and ``prediction`` by the tree that never saw it.
 
-    ``label_share`` is the share of the row's own label in its leaf; a low one marks a doubtful label.
+    ``label_share`` is the share of the row's own label in its leaf; if low, the label is doubtful.
     """
     cells = _cells_per_fold(folds, features)
     classes, counts = cells.classes, cells.classes.names()
@@ -67,7 +69,7 @@ def out_of_fold_predictions(folds: Folds, features: Sequence[str], keys: Sequenc
 
 
 def depth_selection(folds: Folds, features: Sequence[str]) -> DataFrame:
-    """The cross-validated accuracy under every depth limit; ``is_best`` marks the smallest best one.
+    """The cross-validated accuracy under every depth limit; ``is_best`` marks the first best one.
 
     A depth-limited tree is the top of the unlimited one, so each fold's tree is grown only once.
     """

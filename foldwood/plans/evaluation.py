@@ -1,4 +1,4 @@
-"""Queries that judge outside models by their logged predictions."""
+"""Queries that evaluate outside models by their logged predictions."""
 
 from __future__ import annotations
 
@@ -23,7 +23,8 @@ def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def accuracy_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's accuracy with its 95% interval, and the half-width for a batch of 50 cases."""
     intervals = metrics.accuracy_interval(_cells(spark, sf_dir), _MODEL)
-    return intervals.withColumn("half_width_50", metrics.half_width(F.col("accuracy"), INTERVAL_SIZE))
+    for_a_batch = metrics.half_width(F.col("accuracy"), INTERVAL_SIZE)
+    return intervals.withColumn(f"half_width_{INTERVAL_SIZE}", for_a_batch)
 
 
 def class_recall(spark: SparkSession, sf_dir: str, target: str = "0") -> DataFrame:

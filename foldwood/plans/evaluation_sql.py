@@ -5,7 +5,8 @@ from foldwood.plans.inputs_sql import CHECKED_PREDICTIONS
 
 CONFUSION_MATRIX = f"""
     WITH classes AS (
-        SELECT DISTINCT model_id, unnest([label, prediction]) AS class_label FROM {CHECKED_PREDICTIONS}),
+        SELECT DISTINCT model_id, unnest([label, prediction]) AS class_label
+        FROM {CHECKED_PREDICTIONS}),
     grid AS (
         SELECT model_id, a.class_label AS label, b.class_label AS prediction
         FROM classes a JOIN classes b USING (model_id))

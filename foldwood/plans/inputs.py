@@ -32,6 +32,9 @@ def passenger_folds(spark: SparkSession, folder: str, n_folds: int) -> Folds:
     return contiguous_folds(training_passengers(spark, folder), ["passenger_id"], n_folds)
 
 
-def trial_folds(spark: SparkSession, folder: str, n_folds: int, train_only_chunks: int = 0) -> Folds:
+def trial_folds(
+    spark: SparkSession, folder: str, n_folds: int, train_only_chunks: int = 0
+) -> Folds:
     """Consecutive folds of the training trials, in id order."""
-    return contiguous_folds(training_trials(spark, folder), ["trial_id"], n_folds, train_only_chunks)
+    trials = training_trials(spark, folder)
+    return contiguous_folds(trials, ["trial_id"], n_folds, train_only_chunks)

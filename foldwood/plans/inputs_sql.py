@@ -30,24 +30,26 @@ def one_vs_rest(predictions: str, by: str) -> str:
     return f"""(
         WITH p AS (SELECT * FROM {predictions}),
         classes AS (SELECT {by}, label AS class_label FROM p UNION SELECT {by}, prediction FROM p),
-        judged AS (
+        marked AS (
             SELECT {by}, class_label, label = class_label AS own, prediction = class_label AS named,
                    label = prediction AS correct
             FROM p JOIN classes USING ({by}))
         SELECT {by}, 'standard' AS counting, class_label, count(*) FILTER (own) AS support,
                count(*) FILTER (own AND named) AS tp, count(*) FILTER (NOT own AND NOT named) AS tn,
                count(*) FILTER (NOT own AND named) AS fp, count(*) FILTER (own AND NOT named) AS fn
-        FROM judged GROUP BY {by}, class_label
+        FROM marked GROUP BY {by}, class_label
         UNION ALL
         SELECT {by}, 'by_correctness', class_label, count(*) FILTER (own),
                1 + count(*) FILTER (own AND correct), 1 + count(*) FILTER (NOT own AND NOT correct),
                1 + count(*) FILTER (NOT own AND correct), 1 + count(*) FILTER (own AND NOT correct)
-        FROM judged GROUP BY {by}, class_label)"""
+        FROM marked GROUP BY {by}, class_label)"""
 
 
 def weighted_measures(predictions: str, by: str) -> str:
     """The five measures of both countings, averaged over the classes by their sizes."""
-    means = ", ".join(f"sum(support * coalesce({m}, 0)) / sum(support) AS {m}" for m in MEASURE_NAMES)
+    means = ", ".join(
+        f"sum(support * coalesce({name}, 0)) / sum(support) AS {name}" for name in MEASURE_NAMES
+    )
     return f"""(
         SELECT {by}, counting, sum(support)::BIGINT AS n, {means}
         FROM (SELECT *, {CLASS_MEASURES} FROM {one_vs_rest(predictions, by)})

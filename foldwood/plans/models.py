@@ -55,7 +55,7 @@ def logistic_vs_tree_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def saved_model_batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Save the survival model, reload it, and write a score for each message about a new passenger."""
+    """Save the survival model, reload it, and write a score for each new passenger message."""
     folder = new_folder(spark, "batch-scoring")
     model = scoring.saved_survival_model(read_table(spark, sf_dir, "passengers"), f"{folder}/model")
     feed = read_table(spark, sf_dir, "passenger_feed")
@@ -92,6 +92,8 @@ def _split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_test_flag(training_passengers(spark, sf_dir), ["passenger_id"])
 
 
-def _holdout_scores(spark: SparkSession, sf_dir: str, classifier: Estimator, detail: str) -> DataFrame:
+def _holdout_scores(
+    spark: SparkSession, sf_dir: str, classifier: Estimator, detail: str
+) -> DataFrame:
     _, scored = holdout.fit_and_score(_split(spark, sf_dir), PASSENGER_FEATURES, classifier)
     return scored.select("passenger_id", "label", "is_test", detail, "probability", "prediction")

@@ -129,4 +129,5 @@ def contiguous_fold_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fold_train_test_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class balance of the training and the test set of each of the 100 folds."""
-    return folds.fold_class_balance(trial_folds(spark, sf_dir, FOLDS, TRAIN_ONLY_CHUNKS), "trial_id")
+    hundred_folds = trial_folds(spark, sf_dir, FOLDS, TRAIN_ONLY_CHUNKS)
+    return folds.fold_class_balance(hundred_folds, "trial_id")

@@ -121,11 +121,13 @@ CONTIGUOUS_FOLD_ASSIGNMENT = f"""
     FROM {TRAINING_TRIALS}"""
 
 FOLD_TRAIN_TEST_SETS = f"""
-    WITH chunked AS (SELECT * FROM ({CONTIGUOUS_FOLD_ASSIGNMENT}) JOIN balance_trials USING (trial_id)),
+    WITH chunked AS (
+        SELECT * FROM ({CONTIGUOUS_FOLD_ASSIGNMENT}) JOIN balance_trials USING (trial_id)),
     spans AS (
         SELECT chunk AS fold, min(trial_id) AS first_test_id, max(trial_id) AS last_test_id
         FROM chunked GROUP BY chunk)
     SELECT fold, label, count(*) FILTER (chunk <> fold) AS n_train,
            count(*) FILTER (chunk = fold) AS n_test, first_test_id, last_test_id
-    FROM (SELECT label, chunk, unnest(range(100))::INTEGER AS fold FROM chunked) JOIN spans USING (fold)
+    FROM (SELECT label, chunk, unnest(range(100))::INTEGER AS fold FROM chunked)
+    JOIN spans USING (fold)
     GROUP BY fold, label, first_test_id, last_test_id"""

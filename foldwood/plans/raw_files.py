@@ -28,7 +28,7 @@ def manifest_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def manifest_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each CSV file's column types, inferred from all of its lines, to show where files disagree."""
+    """Each CSV file's column types, inferred from all its lines, to show where files disagree."""
     return infer_column_types(read_line_table(spark, sf_dir, "manifest_lines"))
 
 
@@ -40,7 +40,7 @@ def balance_rows_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sparse_vectors_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the LIBSVM lines; one row per stored entry, or one at position -1 for an empty vector."""
+    """Load the LIBSVM lines; a row per stored entry, or one at position -1 for an empty vector."""
     lines = read_line_table(spark, sf_dir, "sparse_lines")
     vectors = ingest.ingest_sparse_vectors(spark, lines, new_folder(spark, "vectors")).rows
     return vectors.select(
@@ -103,7 +103,9 @@ def sparse_elastic_net_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def elastic_net_penalty_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Converged coefficients at falling penalties, to see which features enter the model."""
     lines = read_line_table(spark, sf_dir, "sparse_lines")
-    fits = sparse.run_elastic_net(spark, lines, SWEPT_PENALTIES, max_iterations=ITERATIONS_TO_CONVERGE)
+    fits = sparse.run_elastic_net(
+        spark, lines, SWEPT_PENALTIES, max_iterations=ITERATIONS_TO_CONVERGE
+    )
     return fits.select("penalty", "position", "coefficient", "n_selected", "objective")
 
 

@@ -60,9 +60,10 @@ USABLE_MANIFEST_ROWS = f"""
     SELECT * FROM (
         SELECT file_id, line_no, {_read_as("fields[2]", "INTEGER")} AS label,
                {_read_as("fields[3]", "DOUBLE")} AS pclass, nullif(fields[5], '') AS sex,
-               {_read_as("fields[6]", "DOUBLE")} AS age, {_read_as("fields[7]", "DOUBLE")} AS sibsp,
-               {_read_as("fields[8]", "DOUBLE")} AS parch, {_read_as("fields[10]", "DOUBLE")} AS fare,
-               nullif(fields[12], '') AS embarked
+               {_read_as("fields[6]", "DOUBLE")} AS age,
+               {_read_as("fields[7]", "DOUBLE")} AS sibsp,
+               {_read_as("fields[8]", "DOUBLE")} AS parch,
+               {_read_as("fields[10]", "DOUBLE")} AS fare, nullif(fields[12], '') AS embarked
         FROM {_SPLIT_MANIFESTS} WHERE len(fields) = 12)
     WHERE label IN (0, 1) AND COLUMNS(*) IS NOT NULL"""
 
@@ -97,7 +98,8 @@ _GOOD_TRIAL_LINES = """(
 
 BALANCE_ROWS_INGEST = f"""
     SELECT file_id, line_no,
-           CASE WHEN line_text = '' THEN 'blank' WHEN label IS NULL THEN 'bad' ELSE 'ok' END AS status,
+           CASE WHEN line_text = '' THEN 'blank' WHEN label IS NULL THEN 'bad'
+                ELSE 'ok' END AS status,
            row_position, label, left_weight, left_distance, right_weight, right_distance
     FROM balance_lines LEFT JOIN {_GOOD_TRIAL_LINES} USING (file_id, line_no)"""
 
@@ -117,7 +119,8 @@ SPARSE_VECTORS_INGEST = f"""
         FROM (SELECT *, [t FOR t IN string_split(line_text, ' ') IF t <> ''] AS parts
               FROM sparse_lines)),
     line_labels AS (
-        SELECT file_id, line_no, {_read_as("token", "DOUBLE")} AS label FROM tokens WHERE place = 1),
+        SELECT file_id, line_no, {_read_as("token", "DOUBLE")} AS label
+        FROM tokens WHERE place = 1),
     entries AS (
         SELECT *, lag(idx, 1, 0) OVER (PARTITION BY file_id, line_no ORDER BY place) AS previous
         FROM (SELECT file_id, line_no, place, len(halves) AS n_halves,

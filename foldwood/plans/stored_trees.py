@@ -28,8 +28,9 @@ def leaf_percentages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tree_route(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The leaf that each trial reaches in its rig's tree, with that leaf's count of each outcome."""
-    counts = {f"n_{label.lower()}": count_of(F.col("class_counts"), label) for label in TRIAL_LABELS}
+    """The leaf that each trial reaches in its rig's tree, with its count of each outcome."""
+    stored = F.col("class_counts")
+    counts = {f"n_{label.lower()}": count_of(stored, label) for label in TRIAL_LABELS}
     nodes = leaves.with_tidy_counts(read_rig_trees(spark, sf_dir)).withColumns(counts)
     router = TreeRouter(nodes, TRIAL_FEATURES, _RIG, list(counts))
     return router.route(_trials(spark, sf_dir).drop("label")).drop(*TRIAL_FEATURES)

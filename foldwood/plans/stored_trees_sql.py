@@ -4,7 +4,7 @@ from foldwood.plans.inputs_sql import MEASURE_NAMES, weighted_measures
 
 _LEAF_COUNTS = """(
     SELECT rig_id, node_path, entry.label AS label, sum(entry.n)::BIGINT AS n
-    FROM (SELECT rig_id, node_path, unnest(class_counts) AS entry FROM rig_trees WHERE feature IS NULL)
+    FROM (SELECT *, unnest(class_counts) AS entry FROM rig_trees WHERE feature IS NULL)
     WHERE entry.label IS NOT NULL AND entry.n > 0 GROUP BY ALL)"""
 
 _ROUTED_TRIALS = """(
@@ -16,7 +16,8 @@ _ROUTED_TRIALS = """(
                      CASE feature WHEN 'left_weight' THEN left_weight
                                   WHEN 'left_distance' THEN left_distance
                                   WHEN 'right_weight' THEN right_weight
-                                  WHEN 'right_distance' THEN right_distance END >= threshold AS answer
+                                  WHEN 'right_distance' THEN right_distance
+                     END >= threshold AS answer
               FROM walk JOIN rig_trees USING (rig_id, node_path)
               JOIN balance_trials USING (trial_id, rig_id))
         WHERE answer IS NOT NULL),
@@ -43,8 +44,8 @@ TREE_RULES = f"""
         SELECT rig_id, node_path, string_agg(label || ':' || n, ',' ORDER BY label) AS histogram
         FROM {_LEAF_COUNTS} GROUP BY rig_id, node_path)
     SELECT rig_id, node_path, length(node_path)::INTEGER AS depth,
-           (row_number() OVER (PARTITION BY rig_id ORDER BY replace(node_path, 'T', 'A')) - 1)::INTEGER
-               AS visit_order,
+           (row_number() OVER (PARTITION BY rig_id ORDER BY replace(node_path, 'T', 'A')) - 1)
+               ::INTEGER AS visit_order,
            feature IS NULL AS is_leaf,
            if(node_path = '', 'TRUE', array_to_string(conditions, ' AND ')) AS predicate, histogram
     FROM rig_trees LEFT JOIN reach USING (rig_id, node_path)
@@ -61,8 +62,8 @@ TREE_ROUTE = f"""
            if(node_path IS NULL, NULL, coalesce(b, 0)) AS n_b,
            if(node_path IS NULL, NULL, coalesce(r, 0)) AS n_r
     FROM {_ROUTED_TRIALS} LEFT JOIN (
-        SELECT rig_id, node_path, max(n) FILTER (label = 'L') AS l, max(n) FILTER (label = 'B') AS b,
-               max(n) FILTER (label = 'R') AS r
+        SELECT rig_id, node_path, max(n) FILTER (label = 'L') AS l,
+               max(n) FILTER (label = 'B') AS b, max(n) FILTER (label = 'R') AS r
         FROM {_LEAF_COUNTS} GROUP BY rig_id, node_path) USING (rig_id, node_path)"""
 
 TREE_MAJORITY_PREDICTIONS = f"SELECT trial_id, label, prediction, share FROM {CLASSIFIED_TRIALS}"

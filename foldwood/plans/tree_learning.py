@@ -92,7 +92,7 @@ def cross_validation_fold_measures(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def out_of_fold_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A prediction for every labelled trial from a tree that never saw it, to find doubtful labels."""
+    """Every labelled trial predicted by a tree that never saw it, to find doubtful labels."""
     folds = trial_folds(spark, sf_dir, FOLDS)
     return validation.out_of_fold_predictions(folds, TRIAL_FEATURES, ["trial_id"])
 

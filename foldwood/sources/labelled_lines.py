@@ -32,8 +32,9 @@ def parse_labelled_lines(
         .when(F.expr(" AND ".join(f"_numbers[{i}] IS NOT NULL" for i in range(len(features)))), OK)
         .otherwise(BAD)
     )
+    fields = F.when(matches(text, shape), F.split(text, ","))
     return (
-        lines.withColumn("_fields", evaluated_once(F.when(matches(text, shape), F.split(text, ","))))
+        lines.withColumn("_fields", evaluated_once(fields))
         .withColumn("_numbers", evaluated_once(numbers))
         .withColumn("status", evaluated_once(status))
         .selectExpr(

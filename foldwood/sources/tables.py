@@ -52,7 +52,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its present and future files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark passes over a new file that is dated a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The stream reader refuses the plain path of a single file, but takes it as a pattern.

@@ -67,7 +67,8 @@ def split_gains(sides: np.ndarray, labels: np.ndarray) -> list[float]:
         return n / len(labels) * (1 - np.sum(counts**2, axis=-1) / np.maximum(n, 1) ** 2)
 
     whole, true = one_hot.sum(axis=0), sides @ one_hot
-    return (weighted_impurity(whole) - weighted_impurity(true) - weighted_impurity(whole - true)).tolist()
+    remaining = weighted_impurity(true) + weighted_impurity(whole - true)
+    return (weighted_impurity(whole) - remaining).tolist()
 
 
 def chunk_numbers(n_rows: int, n_chunks: int) -> np.ndarray:
@@ -148,7 +149,7 @@ def fit_logistic(x, y, penalty: float = 0.0, l1_share: float = 0.0) -> np.ndarra
 
 
 def survival_chances(training: pd.DataFrame, rows: pd.DataFrame, features: Sequence[str]):
-    """The maximum-likelihood chances of ``rows``, NaN for unseen categories, and the training loss."""
+    """The likeliest chances of ``rows``, NaN for unseen categories, and the training loss."""
     x = design(training, training, features)
     weights = fit_logistic(x, training.label)
     log_odds = weights[0] + design(training, rows, features).to_numpy() @ weights[1:]

@@ -146,7 +146,8 @@ def _passenger(random: Random) -> tuple:
     sex = random.choices(["male", "female", "Male", "male "], [20, 15, 2, 2])[0]
     age = random.choice([float(random.randint(1, 80)), random.uniform(0, 80)])
     fare = random.choice([0.0, -0.0, *[random.lognormvariate(3, 1)] * 12])
-    port = random.choices(["K", "V", "", "Ø", "\U0001f6a2", "ｋ", "o'k\\"], [12, 6, 2, 2, 2, 2, 2])[0]
+    ports = ["K", "V", "", "Ø", "\U0001f6a2", "ｋ", "o'k\\"]
+    port = random.choices(ports, [12, 6, 2, 2, 2, 2, 2])[0]
     log_odds = 1.5 - 0.8 * pclass + 1.6 * (sex == "female") - age / 50
     survived = int(random.random() < 1 / (1 + math.exp(-log_odds)))
     return survived, pclass, sex, age, random.randint(0, 3), random.randint(0, 2), fare, port
@@ -168,9 +169,8 @@ def _passengers(random: Random) -> list[tuple]:
         if route == 112:
             fare = None
         name = random.choice([None, " Made, Up "])
-        records.append(
-            (passenger_id, route, survived, pclass, name, sex, age, sibsp, parch, "T", fare, None, port)
-        )
+        person = (survived, pclass, name, sex, age, sibsp, parch, "T", fare, None, port)
+        records.append((passenger_id, route, *person))
     first = (-(2**40), 999, 1, None, " First ", "", NAN, 0, 0, None, INF, None, "K")
     return [first, *records]
 
@@ -210,7 +210,10 @@ def _balance_trials(random: Random) -> list[tuple]:
 def _rig_trees(random: Random) -> list[tuple]:
     def counts() -> list[dict | None] | None:
         entries = [
-            {"label": random.choice([*"LLBBRRl", "", None]), "n": random.choice([1, 1, 29, 71, 0, -2, None])}
+            {
+                "label": random.choice([*"LLBBRRl", "", None]),
+                "n": random.choice([1, 1, 29, 71, 0, -2, None]),
+            }
             for _ in range(random.randrange(6))
         ]
         return random.choice([entries] * 6 + [[*entries, None], None])
@@ -223,11 +226,14 @@ def _rig_trees(random: Random) -> list[tuple]:
         if path and "F" not in path[1:] and spine and len(path) % 9:
             threshold = 0
         if path and rig != HOT_KEY and random.random() < 0.1:
-            feature, threshold = random.choice([("colour", threshold), (feature, None), (None, None)])
-        node = [] if rig != HOT_KEY and random.random() < 0.08 else [(rig, path, feature, threshold, counts())]
-        return node + subtree(rig, path + "T", bushy, spine) + subtree(rig, path + "F", bushy, spine)
-
-    others = [node for rig in [*range(100, 113), 500] for node in subtree(rig, "", (rig + 3) % 5, 0)]
+            defects = [("colour", threshold), (feature, None), (None, None)]
+            feature, threshold = random.choice(defects)
+        is_lost = rig != HOT_KEY and random.random() < 0.08
+        own = [] if is_lost else [(rig, path, feature, threshold, counts())]
+        return own + [node for step in "TF" for node in subtree(rig, path + step, bushy, spine)]
+
+    rigs = [*range(100, 113), 500]
+    others = [node for rig in rigs for node in subtree(rig, "", (rig + 3) % 5, 0)]
     return subtree(HOT_KEY, "", 5, 20) + others
 
 
@@ -240,7 +246,8 @@ def _prediction_log(random: Random) -> list[tuple]:
         guess = label if model == 102 or random.random() < 0.6 else random.choice([*classes, "l"])
         fold = random.randrange(4) if model % 3 else None
         fold, label, guess = _spoilt(random, (fold, label, "R" if model == 104 else guess))
-        records.append((prediction_id, model, fold, _moment(random), None if model == 106 else label, guess))
+        label = None if model == 106 else label
+        records.append((prediction_id, model, fold, _moment(random), label, guess))
     return records + records[:30] + [records[50]] * 300
 
 
@@ -256,7 +263,8 @@ def _manifest_lines(random: Random) -> list[tuple]:
     def line() -> str:
         survived, pclass, sex, age, sibsp, parch, fare, port = _passenger(random)
         passenger_id = random.choice([HOT_KEY, *[2**35 + random.randrange(400)] * 2])
-        fields = [passenger_id, survived, pclass, '"Up, Made"', sex, age, sibsp, parch, 5, fare, "", port]
+        fields = [passenger_id, survived, pclass, '"Up, Made"', sex, age]
+        fields += [sibsp, parch, 5, fare, "", port]
         return ",".join(map(str, fields))
 
     return _numbered([

@@ -42,11 +42,13 @@ def test_nodes_count_the_rows_that_reach_them(tables):
         above = (rows[name] == category if is_indicator else rows[name]) > node.threshold
         reaching |= {path + "T": rows[above], path + "F": rows[~above]}
     assert not reaching
-    assert correct / len(passengers) >= exact_tree_accuracy(passengers) - 0.01 - len(passengers) ** -0.5
+    n = len(passengers)
+    assert correct / n >= exact_tree_accuracy(passengers) - 0.01 - n**-0.5
 
 
 def test_holdout_scores_are_the_shares_of_the_leaves(tables):
-    rows = tables.sql_frame(TRAINING_PASSENGERS).merge(tables.frame("tree_holdout_scores"), how="outer")
+    scores = tables.frame("tree_holdout_scores")
+    rows = tables.sql_frame(TRAINING_PASSENGERS).merge(scores, how="outer")
     assert rows.passenger_id.is_unique and rows.is_test.notna().all()
     training = rows[~rows.is_test]
     unseen = brute_force.design(training, rows, PASSENGER_FEATURES).isna().any(axis=1)
@@ -121,5 +123,6 @@ def test_candidate_counts_per_route(tables):
 
 def test_candidate_counts_of_many_values_and_of_signed_zeros(spark):
     rows = spark.range(300_000).selectExpr("id / 7 AS many", "(id % 2 - 0.5D) * 0 AS zero")
-    estimates = {r.feature: r.n_distinct for r in splits.approx_candidate_counts(rows, rows.columns, []).collect()}
+    counts = splits.approx_candidate_counts(rows, rows.columns)
+    estimates = dict(counts.select("feature", "n_distinct").collect())
     assert estimates == {"many": approx(300_000, rel=0.05), "zero": 1}

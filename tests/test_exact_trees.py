@@ -112,7 +112,8 @@ def test_out_of_fold_predictions(odd, either_way):
     for fold, (tree, rows, paths) in enumerate(fold_trees(odd, TRIALS_IN_ORDER, 100, 100)):
         for trial_id, label, path in zip(rows.trial_id, rows.label, paths):
             counts = tree.nodes[path][2]
-            expected.append((trial_id, fold, label, tree.verdict(path), counts[label] / counts.total()))
+            share = counts[label] / counts.total()
+            expected.append((trial_id, fold, label, tree.verdict(path), share))
     assert_same_rows(odd.query("out_of_fold_predictions"), expected)
 
 
@@ -141,8 +142,8 @@ def test_ablation(odd, either_way):
     expected = []
     for feature, label in product(FEATURES, set(odd.sql_frame(TRIALS_IN_ORDER).label)):
         base, ablated = np.mean(hits(label, None)), np.mean(hits(label, feature))
-        support = len(hits(label, None))
-        expected.append((feature, label, support, base, ablated, ablated - base, abs(ablated - base)))
+        support, change = len(hits(label, None)), ablated - base
+        expected.append((feature, label, support, base, ablated, change, abs(change)))
     assert_same_rows(odd.query("exact_tree_ablation"), expected)
 
 
@@ -176,7 +177,8 @@ def test_rules_of_the_grown_tree(odd):
         feature, threshold, counts = tree.nodes[path]
         predicate = " AND ".join(conditions) or "TRUE"
         if feature is None:
-            return [(path, True, predicate, ",".join(f"{c}:{n}" for c, n in sorted(counts.items())))]
+            histogram = ",".join(f"{label}:{n}" for label, n in sorted(counts.items()))
+            return [(path, True, predicate, histogram)]
         true, false = (f"{FEATURES[feature]} {sign} {int(threshold)}" for sign in (">=", "<"))
         below = visit(path + "T", [*conditions, true]) + visit(path + "F", [*conditions, false])
         return [(path, False, predicate, None), *below]
@@ -227,7 +229,8 @@ def test_a_tie_between_features_goes_to_the_last(spark):
 
 def test_no_question_helps_with_exclusive_or(spark):
     rows = [("even" if a == b else "odd", a, b) for a, b in product((0.0, 1.0), repeat=2)]
-    assert_same_rows(nodes_of(spark, rows), [("", "even", 2, None, None), ("", "odd", 2, None, None)])
+    only_a_root = [("", "even", 2, None, None), ("", "odd", 2, None, None)]
+    assert_same_rows(nodes_of(spark, rows), only_a_root)
 
 
 def test_a_large_node_without_gain_is_a_leaf(spark, tiny_limits):

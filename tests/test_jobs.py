@@ -68,7 +68,8 @@ def test_survival_holdout(tables, query, accuracy_on_all, slack, noise):
     assert summary.n_test == approx(0.3 * len(rows), abs=2 * len(rows) ** 0.5)
     assert summary.accuracy == approx((cells[0, 0] + cells[1, 1]) / cells.sum())
     assert summary.recall_0 == approx(cells[0, 0] / cells[0].sum())
-    assert summary.accuracy == approx(accuracy_on_all(rows), abs=slack + noise / summary.n_test**0.5)
+    tolerance = slack + noise / summary.n_test**0.5
+    assert summary.accuracy == approx(accuracy_on_all(rows), abs=tolerance)
 
 
 def test_survival_ablation(tables):
@@ -77,11 +78,13 @@ def test_survival_ablation(tables):
     assert result.feature.tolist() == ["Pclass", "Age", "SibSp", "Parch", "Fare"]
     for row in result.itertuples():
         others = [name for name in PASSENGER_FEATURES if name != row.feature.lower()]
-        assert (row.n_usable, row.n_test, row.base_recall) == (len(rows), holdout.n_test, holdout.recall_0)
+        assert (row.n_usable, row.n_test) == (len(rows), holdout.n_test)
+        assert row.base_recall == holdout.recall_0
         assert row.mean_value == approx(rows[row.feature.lower()].mean())
         assert row.recall_change == row.ablated_recall - row.base_recall
         assert row.importance == abs(row.recall_change)
-        assert row.ablated_accuracy == approx(tree_accuracy(rows, others), abs=0.01 + 3 / row.n_test**0.5)
+        tolerance = 0.01 + 3 / row.n_test**0.5
+        assert row.ablated_accuracy == approx(tree_accuracy(rows, others), abs=tolerance)
 
 
 def test_the_holdout_reports_columns_and_scored_rows(sample, tmp_path, caplog):
@@ -137,7 +140,8 @@ def test_any_csv_files_are_read_with_types_that_fit_them_all(spark, tmp_path):
 def test_trial_files_keep_their_order(spark, tmp_path):
     files = write_files(tmp_path / "in", ["R,1,2,30,4", "R,1,2"], ["L,10,2,3,4"])
     loaded = ingest.ingest_trials(spark, files, str(tmp_path / "out"))
-    assert_same_rows(loaded.rows.select("row_position", "label", "left_weight"), [(0, "R", 1), (1, "L", 10)])
+    numbered = loaded.rows.select("row_position", "label", "left_weight")
+    assert_same_rows(numbered, [(0, "R", 1), (1, "L", 10)])
     assert_same_rows(loaded.quarantine, [(1, 2, "bad", "R,1,2")])
 
 
@@ -195,6 +199,7 @@ def test_a_command_on_files_gives_what_the_query_gives(sample, tmp_path, command
 
 def test_the_command_line_lists_queries_and_explains_failures(spark, tmp_path, capsys):
     main(["list"])
-    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(named_queries())
     with pytest.raises(SystemExit, match="cannot cut 1 usable rows"):
         main(["cross-validate", write_files(tmp_path / "in", ["L,2,1,1,1"]), "--quiet"])

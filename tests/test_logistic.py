@@ -24,7 +24,8 @@ LATEST_MESSAGES = """
 
 def cross_validated(passengers, n_folds: int, without: str | None = None):
     """The passengers with their fold, the loss of its fit, and their chance under that fit."""
-    rows = passengers.assign(fold=brute_force.chunk_numbers(len(passengers), n_folds), is_open=False)
+    chunks = brute_force.chunk_numbers(len(passengers), n_folds)
+    rows = passengers.assign(fold=chunks, is_open=False)
     features = [name for name in PASSENGER_FEATURES if name != without]
     for fold in range(n_folds):
         held = rows.fold == fold
@@ -39,7 +40,8 @@ def assert_share_correct(share: float, rows) -> None:
     """``share`` is that of the scored rows predicted correctly, open cases going either way."""
     scored = rows.dropna(subset="chance")
     correct = (scored.chance > 0.5) == scored.label
-    assert (correct & ~scored.is_open).mean() - 1e-12 <= share <= (correct | scored.is_open).mean() + 1e-12
+    at_least, at_most = (correct & ~scored.is_open).mean(), (correct | scored.is_open).mean()
+    assert at_least - 1e-12 <= share <= at_most + 1e-12
 
 
 def assert_scores(tables, scores, messages_sql: str) -> None:
@@ -70,8 +72,9 @@ def test_coefficients(tables):
     assert result.position.tolist() == list(range(-1, x.shape[1]))
     assert set(result.n_rows) == {len(passengers)}
 
-    loss = brute_force.objective(x, passengers.label, result.coefficient.to_numpy())
-    lowest = brute_force.objective(x, passengers.label, brute_force.fit_logistic(x, passengers.label))
+    y = passengers.label
+    loss = brute_force.objective(x, y, result.coefficient.to_numpy())
+    lowest = brute_force.objective(x, y, brute_force.fit_logistic(x, y))
     assert result.log_loss.to_numpy() == approx(loss, abs=1e-11)
     assert loss == approx(lowest, abs=1e-7)
 
@@ -87,13 +90,15 @@ def test_holdout_scores(tables):
 
     scored = rows.dropna(subset="log_odds")
     x = brute_force.design(training, scored, PASSENGER_FEATURES).assign(intercept=1.0).to_numpy()
-    assert x @ np.linalg.lstsq(x, scored.log_odds)[0] == approx(scored.log_odds.to_numpy(), abs=1e-7)
+    nearest_linear = x @ np.linalg.lstsq(x, scored.log_odds)[0]
+    assert nearest_linear == approx(scored.log_odds.to_numpy(), abs=1e-7)
     assert scored.probability.to_numpy() == approx(brute_force.chance(scored.log_odds.to_numpy()))
     assert (scored.prediction == (scored.probability > 0.5)).all()
 
 
 def test_batch_scoring_with_a_reloaded_model(odd):
-    assert_scores(odd, odd.frame("saved_model_batch_scoring"), "SELECT DISTINCT * FROM passenger_feed")
+    scores = odd.frame("saved_model_batch_scoring")
+    assert_scores(odd, scores, "SELECT DISTINCT * FROM passenger_feed")
 
 
 def test_stream_scoring_keeps_the_latest_message(odd):
@@ -141,22 +146,25 @@ def test_model_per_route(tables, limits, request):
     if limits:
         request.getfixturevalue(limits)
     passengers = tables.sql_frame(PASSENGERS)
-    routes = {route: own for route, own in passengers.groupby("route_id") if own.label.nunique() > 1}
+    routes = {key: own for key, own in passengers.groupby("route_id") if own.label.nunique() > 1}
     result = tables.frame("logistic_per_route")
     assert set(result.route_id) == set(routes)
     for route, fit in result.groupby("route_id"):
-        x, y = brute_force.design(passengers, routes[route], PASSENGER_FEATURES), routes[route].label
+        x = brute_force.design(passengers, routes[route], PASSENGER_FEATURES)
+        y = routes[route].label
         weights = fit.set_index("term").coefficient[["(intercept)", *x.columns]].to_numpy()
         assert len(fit) == len(weights) and set(fit.n_rows) == {len(y)}
         assert not weights[1:][x.nunique() == 1].any()
         lowest = brute_force.objective(x, y, brute_force.fit_logistic(x, y, 0.3), 0.3)
-        assert fit.objective.to_numpy() == approx(brute_force.objective(x, y, weights, 0.3), abs=1e-11)
+        reached = brute_force.objective(x, y, weights, 0.3)
+        assert fit.objective.to_numpy() == approx(reached, abs=1e-11)
         assert fit.objective.to_numpy() == approx(lowest, abs=1e-9)
 
 
 def test_multiclass_probabilities(tables):
     features = list(TRIAL_FEATURES)
-    trials = tables.sql_frame("SELECT * FROM balance_trials ORDER BY trial_id").dropna(subset=features)
+    trials = tables.sql_frame("SELECT * FROM balance_trials ORDER BY trial_id")
+    trials = trials.dropna(subset=features)
     result = tables.frame("balance_multiclass_logistic").sort_values("trial_id")
     assert result.trial_id.tolist() == trials.trial_id.tolist()
     assert result.label.tolist() == trials.label.tolist()

@@ -53,11 +53,14 @@ def test_the_interval_of_a_known_accuracy(ten_predictions):
 
 
 def test_weighted_measures_agree_with_mllib(ten_predictions):
-    numbered = ten_predictions.select(*(F.ascii(c).cast("double").alias(c) for c in ten_predictions.columns))
+    numbered = ten_predictions.selectExpr(
+        "double(ascii(label)) AS label", "double(ascii(prediction)) AS prediction"
+    )
     ours = metrics.weighted_measures(metrics.confusion_cells(numbered)).first()
     names = {"precision": "weightedPrecision", "recall": "weightedRecall", "f1": "f1"}
     for own, theirs in names.items():
-        assert ours[own] == approx(MulticlassClassificationEvaluator(metricName=theirs).evaluate(numbered))
+        evaluator = MulticlassClassificationEvaluator(metricName=theirs)
+        assert ours[own] == approx(evaluator.evaluate(numbered))
 
 
 def test_the_split_is_even_within_labels_and_halves(tables):
@@ -126,8 +129,9 @@ def test_an_identifier_is_refused_as_a_category(spark, monkeypatch):
 def test_scoring_by_expressions_agrees_with_mllib(odd, classifier):
     rows = training_passengers(odd.spark, odd.folder)
     model = pipelines.fit_pipeline(rows, PASSENGER_FEATURES, classifier())
-    theirs = [(r.passenger_id, float(r.probability[1]), r.prediction) for r in model.transform(rows).collect()]
-    assert_same_rows(pipelines.score(model, rows).select("passenger_id", "probability", "prediction"), theirs)
+    ours = pipelines.score(model, rows).select("passenger_id", "probability", "prediction")
+    theirs = model.transform(rows).collect()
+    assert_same_rows(ours, [(r.passenger_id, r.probability[1], r.prediction) for r in theirs])
 
 
 @pytest.mark.parametrize(("n_rows", "n_chunks"), [(625, 101), (7, 7), (40, 4)])

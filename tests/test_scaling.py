@@ -1,4 +1,4 @@
-"""The properties that let the jobs run on a cluster: plan shapes, bounded groups, shared storage."""
+"""What lets the jobs run on a cluster: plan shapes, bounded groups and shared storage."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def test_a_hot_key_is_cut_into_bounded_slices(spark, skewed):
 def test_only_a_measured_table_is_broadcast(spark, skewed, monkeypatch, plan_of):
     table = spark.range(400).selectExpr("nullif(id, 1) AS key", "repeat('x', int(id)) AS text")
     broadcast = joins.lookup(skewed, table, ["key"], "left")
-    assert "Exchange hashpartitioning" not in plan_of(broadcast) and "_slice" not in plan_of(broadcast)
+    assert not any(step in plan_of(broadcast) for step in ("hashpartitioning", "_slice"))
 
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
     salted = joins.lookup(skewed, table, ["key"], "left")
@@ -62,8 +62,9 @@ def test_a_very_deep_tree_is_walked_to_its_end(spark, limits, request):
         request.getfixturevalue(limits)
     depth = 36
     nodes = [("T" * level, "x", level + 1) for level in range(depth)]
-    nodes += [("T" * level + "F", None, None) for level in range(depth)] + [("T" * depth, None, None)]
-    router = TreeRouter(local_table(spark, nodes, "node_path string, feature string, threshold int"), ["x"])
+    nodes += [(("T" * level + "F")[:depth], None, None) for level in range(depth + 1)]
+    table = local_table(spark, nodes, "node_path string, feature string, threshold int")
+    router = TreeRouter(table, ["x"])
     expected = [(x, ("T" * x + "F")[:depth]) for x in range(depth + 2)]
     assert_same_rows(router.route(spark.range(depth + 2).toDF("x")), expected)
 
@@ -71,7 +72,8 @@ def test_a_very_deep_tree_is_walked_to_its_end(spark, limits, request):
 def test_rows_without_any_tree_stay_in_the_result(odd):
     router = TreeRouter(odd.table("rig_trees").where("FALSE"), ["left_weight"], ["rig_id"])
     trials = odd.table("balance_trials")
-    assert_same_rows(router.route(trials), trials.withColumn("leaf_path", F.lit(None).cast("string")))
+    unrouted = trials.withColumn("leaf_path", F.lit(None).cast("string"))
+    assert_same_rows(router.route(trials), unrouted)
 
 
 def test_folds_are_assigned_without_a_shuffle(sample, plan_of):
@@ -91,7 +93,8 @@ def test_scoring_is_one_scan_without_functions_outside_spark(sample, plan_of, na
 
 
 def test_a_filter_on_the_status_does_not_repeat_the_parsing(sample, plan_of):
-    rows = accepted(parse_csv_lines(sample.table("manifest_lines"), "a int, b double")).where("a > b")
+    parsed = parse_csv_lines(sample.table("manifest_lines"), "a int, b double")
+    rows = accepted(parsed).where("a > b")
     assert plan_of(rows).count("regexp_extract_all") == 1
 
 
@@ -99,7 +102,8 @@ def test_task_code_needs_no_installed_package(tmp_path):
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'foldwood' not in sys.modules"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     task = cloudpickle.dumps(finish_subtrees)
-    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, env=environment, check=True)
+    command = [sys.executable, "-c", load]
+    subprocess.run(command, input=task, cwd=tmp_path, env=environment, check=True)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -113,7 +117,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert runtime.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///work"})
+    assert runtime.shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster({}))
 

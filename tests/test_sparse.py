@@ -73,7 +73,7 @@ def test_every_penalty_of_the_sweep_converges(tables):
 
 def test_scores_are_those_of_the_minimiser(tables):
     (x, y), weights = dense_samples(tables), best_weights(tables, 0.3)
-    scores = tables.frame("sparse_elastic_net_scores").set_index(["file_id", "line_no"]).sort_index()
+    scores = tables.frame("sparse_elastic_net_scores").set_index(x.index.names).sort_index()
     assert scores.index.equals(x.index) and (scores.label == y).all()
     expected = brute_force.chance(weights[0] + x.to_numpy() @ weights[1:])
     assert scores.probability.to_numpy() == approx(expected, abs=1e-4)

@@ -63,7 +63,9 @@ def run_with_a_stop_and_a_crash(start, inbox: Inbox, monkeypatch):
         (trials.track_split_gains, [], "balance_trials", "STREAM_SPLIT_GAINS"),
     ],
 )
-def test_counts_survive_a_stop_and_a_crash(odd, tmp_path, monkeypatch, job, whole, followed, statement):
+def test_counts_survive_a_stop_and_a_crash(
+    odd, tmp_path, monkeypatch, job, whole, followed, statement
+):
     def start(stream):
         return job(*map(odd.table, whole), stream, str(tmp_path / "job"))
 
@@ -109,8 +111,11 @@ def test_a_job_with_an_interval_follows_new_files(odd, tmp_path, tiny_limits):
 
 
 def test_a_stored_table_counts_the_last_completed_write_of_each_batch(spark, tmp_path, tiny_limits):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
     schema = "key string, n bigint"
-    table = StoredTable(spark, str(tmp_path), schema, lambda t: t.groupBy("key").agg(F.sum("n").alias("n")))
+    table = StoredTable(spark, str(tmp_path), schema, add_up)
     assert (table.read().count(), table.next_batch()) == (0, 0)
 
     for batch, n in [(0, 1), (1, 999), (1, 10), (2, 100), (3, 1_000)]:
