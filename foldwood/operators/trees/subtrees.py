@@ -11,6 +11,9 @@ from foldwood.operators.batches import key_numbers, matrix_of
 
 NO_QUESTION = -1
 
+_STEPS = pa.array(["F", "T"])
+_NO_SEPARATOR = pa.scalar("")
+
 
 def finish_subtrees(
     cells: pa.Table,
@@ -25,39 +28,49 @@ def finish_subtrees(
     ``node_key`` ends with the path. The first ``n_classes`` of ``counts`` decide the questions.
     """
     node = key_numbers(cells.select(node_key))
-    level = cells.select(node_key).take(np.unique(node, return_index=True)[1])
     weights = matrix_of(cells, counts).astype(np.float64)
     values, ranks = zip(*(np.unique(x, return_inverse=True) for x in matrix_of(cells, features)))
-    ranks, widths = np.stack(ranks), np.array([len(v) for v in values])
-    values, first_value = np.concatenate(values), np.cumsum(widths) - widths
-
-    finished = []
-    while level.num_rows:
-        totals = _sums_by(node, weights, level.num_rows)
+    ranks, widths = np.stack(ranks), np.array([len(distinct) for distinct in values])
+
+    # Per node of the current level: some cell of its tree, and its path.
+    origin = np.unique(node, return_index=True)[1]
+    paths = cells["node_path"].take(origin).combine_chunks()
+    levels, all_paths = [], []
+    while len(paths):
+        totals = _sums_by(node, weights, len(paths))
         feature, cut = _best_questions(node, ranks, widths, weights[:n_classes], totals[:n_classes])
         if max_depth is not None:
-            feature[pc.binary_length(level["node_path"]).to_numpy() >= max_depth] = NO_QUESTION
-        is_leaf = feature == NO_QUESTION
-        finished.append(
-            pa.table({
-                **{name: level[name] for name in node_key},
-                "feature_index": pa.array(feature, pa.int32(), mask=is_leaf),
-                "threshold": pa.array(values[first_value[feature] + cut * ~is_leaf], mask=is_leaf),
-                **dict(zip(counts, totals.astype(np.int64))),
-            })
-        )
-        moving = np.flatnonzero(~is_leaf[node])
+            feature[pc.binary_length(paths).to_numpy() >= max_depth] = NO_QUESTION
+        levels.append((origin, feature, cut, totals))
+        all_paths.append(paths)
+
+        asks = feature != NO_QUESTION
+        moving = np.flatnonzero(asks[node])
         node, ranks, weights = node[moving], ranks.take(moving, 1), weights.take(moving, 1)
         answer = ranks[feature[node], np.arange(len(node))] >= cut[node]
-        node = 2 * (np.cumsum(~is_leaf) - 1)[node] + answer
-        level = _children(level, np.flatnonzero(~is_leaf))
-    return pa.concat_tables(finished).combine_chunks()
+        node = 2 * (np.cumsum(asks) - 1)[node] + answer
+        parents = np.repeat(np.flatnonzero(asks), 2)
+        origin, paths = origin[parents], _child_paths(paths.take(parents))
+
+    origin, feature, cut, totals = (np.concatenate(parts, axis=-1) for parts in zip(*levels))
+    is_leaf = feature == NO_QUESTION
+    chosen = pa.array((np.cumsum(widths) - widths)[feature] + cut, mask=is_leaf)
+    return pa.table({
+        **{name: cells[name].take(origin) for name in node_key[:-1]},
+        "node_path": pa.concat_arrays(all_paths),
+        "feature_index": pa.array(feature, pa.int32(), mask=is_leaf),
+        "threshold": pa.array(np.concatenate(values)).take(chosen),
+        **dict(zip(counts, totals.astype(np.int64))),
+    })
 
 
 def _best_questions(
     node: np.ndarray, ranks: np.ndarray, widths: np.ndarray, weights: np.ndarray, totals: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the winning feature and the rank of its threshold among that feature's values."""
+    """Per node, the winning feature and the rank of its threshold among that feature's values.
+
+    Gains are in units of the resolution, and must reach 1. A later feature takes over on a tie.
+    """
     n_nodes = totals.shape[1]
     in_earlier_nodes = np.cumsum(totals, axis=1) - totals
     best_gain = np.ones(n_nodes)
@@ -80,12 +93,10 @@ def _best_questions(
     return best_feature, best_cut
 
 
-def _children(level: pa.Table, parents: np.ndarray) -> pa.Table:
-    """The keys of the next level: the F child and then the T child of each parent."""
-    doubled = level.take(np.repeat(parents, 2))
-    steps = pa.array(["F", "T"]).take(np.tile([0, 1], len(parents)))
-    paths = pc.binary_join_element_wise(doubled["node_path"], steps, "")
-    return doubled.set_column(doubled.num_columns - 1, "node_path", paths)
+def _child_paths(doubled: pa.Array) -> pa.Array:
+    """Append F and T in turn to the paths of parents that are each listed twice."""
+    steps = _STEPS.take(np.arange(len(doubled)) % 2)
+    return pc.binary_join_element_wise(doubled, steps, _NO_SEPARATOR)
 
 
 def _sums_by(group: np.ndarray, weights: np.ndarray, n_groups: int) -> np.ndarray:
