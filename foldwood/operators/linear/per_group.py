@@ -25,6 +25,7 @@ TASK_VALUES = 4_000_000
 BUNDLE_ROWS = 4_096
 # Larger groups are fitted by the whole cluster, in waves with up to this many Hessian entries.
 WAVE_VALUES = 4_000_000
+SLICE_ROWS = 32_768
 
 _FIT_COLUMNS = "n_rows bigint, objective double, _weights array<double>"
 
@@ -57,7 +58,7 @@ def fit_per_group(
     if largest > task_rows:
         large = sizes.where(F.col("_size") > task_rows)
         small = lookup(design, large, by, "left").where(F.isnull("_size"))
-        groups = large.where("_mixed").select(*by, F.ceil(F.col("_size") / task_rows))
+        groups = large.where("_mixed").select(*by, F.ceil(F.col("_size") / SLICE_ROWS))
         remaining = groups.toLocalIterator()
         while wave := list(islice(remaining, WAVE_VALUES // (len(terms) + 1) ** 2 + 1)):
             fits.append(_fit_large_groups(design, by, wave, penalty))

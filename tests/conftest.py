@@ -11,13 +11,25 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_odd_tables
 from tests.support import Tables
 
+# Thousands of tiny jobs repay neither the optimising compiler nor a parallel garbage collector.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=400m",
+    "-XX:+UseSerialGC",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[3]")
         .appName("foldwood-tests")
-        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -57,6 +69,7 @@ def tiny_limits(monkeypatch):
         "operators.joins.BROADCAST_BYTES": 0,
         "operators.joins.LOOKUP_BUNDLES": 16,
         "operators.linear.per_group.BUNDLE_ROWS": 50,
+        "operators.linear.per_group.SLICE_ROWS": 20,
         "operators.linear.per_group.TASK_VALUES": 1_000,
         "operators.linear.per_group.WAVE_VALUES": 300,
         "operators.ordering.KEYS_PER_RANGE": 4,

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from foldwood.plans.catalogue import named_sql
@@ -27,18 +29,33 @@ SIZE_DEPENDENT = [
 ]
 
 
-def assert_matches_statement(tables, name):
-    actual, expected = tables.query(name).toArrow(), tables.sql(STATEMENTS[name])
+@pytest.fixture(scope="module")
+def results(tables, request):
+    """The selected queries' results, computed side by side since each leaves most cores idle."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "results" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda name: tables.query(name).toArrow(), name)
+            for name in dict.fromkeys(selected)
+        }
+
+
+def assert_matches_statement(actual, tables, name):
+    expected = tables.sql(STATEMENTS[name])
     assert actual.column_names == expected.column_names
     assert actual.num_rows > 0
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(tables, name):
-    assert_matches_statement(tables, name)
+def test_query_matches_its_statement(tables, results, name):
+    assert_matches_statement(results[name].result(), tables, name)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plan_for_huge_input_matches_the_statement(odd, tiny_limits, name):
-    assert_matches_statement(odd, name)
+    assert_matches_statement(odd.query(name).toArrow(), odd, name)
