@@ -30,6 +30,7 @@ class Cells:
     features: tuple[str, ...]
     classes: Classes
     n_cells: int
+    smallest_tree: int
     largest_tree: int
     held_out: tuple[str, ...] = ()
 
@@ -94,5 +95,5 @@ def _measured(
     table: DataFrame, by: Sequence[str], features: Sequence[str], classes: Classes
 ) -> Cells:
     table = checkpoint(table)
-    n_cells, largest = table.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-    return Cells(table, tuple(by), tuple(features), classes, n_cells or 0, largest or 0)
+    sizes = table.groupBy(*by).count().selectExpr("sum(count)", "min(count)", "max(count)").first()
+    return Cells(table, tuple(by), tuple(features), classes, *(size or 0 for size in sizes))

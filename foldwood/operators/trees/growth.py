@@ -66,44 +66,54 @@ def grow_from_cells(cells: Cells, max_depth: int | None = None) -> DataFrame:
     """One row per node: the tree, ``node_path``, the candidate it asks, and its count columns."""
     if max_depth is not None and max_depth < 0:
         raise ValueError(f"max_depth must not be negative, but is {max_depth}")
-    frontier = cells.table.withColumn("node_path", F.lit(""))
+    roots = cells.table.withColumn("node_path", F.lit(""))
     if cells.largest_tree <= _task_cells(cells):
-        return _finish_in_tasks(frontier, cells, max_depth)
+        return _finish_in_tasks(roots, cells, max_depth)
+    large_nodes, small_cells = _split_large_nodes(_mark_large_roots(roots, cells), cells, max_depth)
+    small_nodes = _finish_in_tasks(reduce(DataFrame.unionByName, small_cells), cells, max_depth)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, large_nodes, small_nodes)
+
+
+def _task_cells(cells: Cells) -> int:
+    return TASK_VALUES // (len(cells.features) + len(cells.counts))
+
+
+def _mark_large_roots(roots: DataFrame, cells: Cells) -> DataFrame:
+    """Add ``_large``, which tells each cell whether its node is too large for one task."""
+    if cells.smallest_tree > _task_cells(cells):
+        return roots.withColumn("_large", F.lit(True))
+    trees = roots.groupBy(*cells.by).agg((F.count("*") > _task_cells(cells)).alias("_large"))
+    marked = lookup(roots, checkpoint(trees.where("_large")), cells.by, "left")
+    return marked.fillna({"_large": False})
 
+
+def _split_large_nodes(
+    frontier: DataFrame, cells: Cells, max_depth: int | None
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Split level by level until no node is large: those nodes, and the cells of the small ones."""
     node = [*cells.by, "node_path"]
-    roots = frontier.groupBy(*node).agg((F.count("*") > _task_cells(cells)).alias("_large"))
-    frontier = lookup(frontier, checkpoint(roots.where("_large")), node, "left")
     ranges = KeyRanges.over(feature_values(frontier.where("_large"), cells.features), CANDIDATE)
-
-    large_nodes, small_cells = [], [frontier.where("_large IS NULL")]
+    large_nodes, small_cells = [], [frontier.where("NOT _large")]
     for depth in itertools.count():
         frontier = frontier.where("_large")
         if depth == max_depth:
             large_nodes.append(frontier.groupBy(*node).agg(*sums_of(cells.counts)))
             break
+        if depth > 0 and depth % LEVELS_PER_CHECKPOINT == 0:
+            frontier = checkpoint(frontier)
         questions = checkpoint(_best_questions(frontier, cells, ranges))
-        large_nodes.append(questions.select(*node, *CANDIDATE, *cells.counts))
+        large_nodes.append(questions.drop("_large_children"))
 
-        asked = questions.where(F.isnotnull("threshold")).select(
-            *node, *CANDIDATE, "_large_children"
-        )
-        kinds = asked.select(F.explode("_large_children").alias("large"))
-        any_large, any_small = kinds.selectExpr("any(large)", "any(NOT large)").first()
+        asked = questions.where(F.isnotnull("threshold")).drop(*cells.counts)
+        children = asked.select(F.explode("_large_children").alias("large"))
+        any_large, any_small = children.selectExpr("any(large)", "any(NOT large)").first()
         frontier = _descend(frontier, asked, cells)
-        if any_large and (depth + 1) % LEVELS_PER_CHECKPOINT == 0:
-            frontier = checkpoint(frontier)
         if any_small:
             small_cells.append(frontier.where("NOT _large"))
         if not any_large:
             break
-
-    small_nodes = _finish_in_tasks(reduce(DataFrame.unionByName, small_cells), cells, max_depth)
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, large_nodes, small_nodes)
-
-
-def _task_cells(cells: Cells) -> int:
-    return TASK_VALUES // (len(cells.features) + len(cells.counts))
+    return large_nodes, small_cells
 
 
 def _best_questions(frontier: DataFrame, cells: Cells, ranges: KeyRanges) -> DataFrame:
@@ -115,12 +125,13 @@ def _best_questions(frontier: DataFrame, cells: Cells, ranges: KeyRanges) -> Dat
         .agg(*sums_of(cells.counts), F.count("*").alias("_cells"))
     )
     candidates = with_sides(histogram, cells.classes, node, ranges, [*cells.held_out, "_cells"])
-    totals = {f"{name}_total": name for name in cells.counts}
+    totals = [f"{name}_total" for name in cells.counts]
     sizes = F.col("_cells_before"), F.expr("_cells_total - _cells_before")
-    return (
-        winners(candidates, node, [*totals, "_cells_before", "_cells_total"])
-        .withColumnsRenamed(totals)
-        .withColumn("_large_children", F.array(*(size > _task_cells(cells) for size in sizes)))
+    return winners(candidates, node, [*totals, "_cells_before", "_cells_total"]).select(
+        *node,
+        *CANDIDATE,
+        *(F.col(total).alias(name) for total, name in zip(totals, cells.counts)),
+        F.array(*(size > _task_cells(cells) for size in sizes)).alias("_large_children"),
     )
 
 

@@ -18,6 +18,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self._path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_on_mounted_disk(self) -> bool:
+        """Whether this is a plain file path rather than one in HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self._path}/{name}"

@@ -11,17 +11,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foldwood.sources.folders import Folder
 from foldwood.sources.stored_table import StoredTable
 
-# State without a watermark keeps growing, so it belongs on disk rather than on the executors' heap.
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore"
+
+# State without a watermark keeps growing, so it belongs on disk rather than on the executors' heap.
 _STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    f"{_STATE_STORE}.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A mounted disk renames atomically and has checksums of its own. Spark's general way of writing a
+# checkpoint there starts a dozen helper processes per file without Hadoop's native library.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _STARTING = threading.Lock()
 
 
@@ -48,7 +57,9 @@ def start(
     """Run a batch every ``interval``; without one, work through what has arrived and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with _STARTING, _state_defaults(stream.sparkSession):
+    spark = stream.sparkSession
+    for_storage = _MOUNTED_DISK_DEFAULTS if Folder(spark, folder).is_on_mounted_disk else {}
+    with _STARTING, _defaults(spark, _STATE_DEFAULTS | for_storage):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
@@ -68,11 +79,11 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query takes its copy."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting query takes its copy."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
