@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def matrix_of(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+def matrix_of(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """One matrix row per named column; nulls become NaN."""
     return np.stack([table[name].to_numpy() for name in columns])
 

@@ -1,19 +1,23 @@
-"""Unpenalised multinomial logistic regression on numeric features."""
+"""Unpenalised multinomial logistic regression on numeric features.
+
+MLlib's solver is not used: it takes the logarithm of a probability, so one far-off, mislabelled row
+makes its loss infinite and stops it short of the minimum. Here the loss stays in log space.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.errors import EmptyTrainingSetError
+from foldwood.errors import EmptyTrainingSetError, ModelTooLargeError
 from foldwood.functions.expressions import array_literal
-from foldwood.operators.pipelines import with_class_count
+from foldwood.operators.batches import matrix_of
+from foldwood.operators.linear import newton
 from foldwood.runtime import checkpoint
 
 
@@ -55,24 +59,50 @@ class MultinomialModel:
 
 
 def fit_multinomial(
-    rows: DataFrame, features: Sequence[str], labels: Sequence[str], max_iterations: int = 500
+    rows: DataFrame, features: Sequence[str], labels: Sequence[str]
 ) -> MultinomialModel:
     """Fit on the complete ``rows`` that carry one of ``labels``.
 
-    Equal rows are first counted into weights, so the solver's many passes read only distinct rows.
+    Equal rows are first counted into weights, so the solver's passes read only distinct rows.
     """
-    labels = sorted(labels)
+    features, labels = tuple(features), tuple(sorted(labels))
+    # Only differences between classes matter, so the first one's weights are held at 0.
+    free = np.repeat(np.arange(len(labels)) > 0, len(features) + 1)[None]
+    if free.size > newton.MAX_TERMS:
+        raise ModelTooLargeError(f"{free.size} weights are more than {newton.MAX_TERMS}")
+
     place = F.array_position(array_literal(labels, "string"), F.col("label")) - 1
-    labelled = rows.where(F.col("label").isin(labels))
-    counted = checkpoint(labelled.groupBy("label", *features).count())
-    if counted.isEmpty():
-        raise EmptyTrainingSetError()
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    training = counted.select(place.alias("label"), vector.alias("features"), "count")
-    classifier = LogisticRegression(family="multinomial", weightCol="count", maxIter=max_iterations)
-    model = classifier.fit(with_class_count(training, len(labels)))
-    # With a single class in training, MLlib reports an infinite intercept.
-    intercepts = np.nan_to_num(model.interceptVector.toArray())
-    return MultinomialModel(
-        tuple(features), tuple(labels), intercepts, model.coefficientMatrix.toArray()
+    labelled = rows.where(F.col("label").isin(*labels))
+    counted = checkpoint(
+        labelled.groupBy(place.alias("label"), *features).agg(F.count("*").alias("_n"))
     )
+    n_rows, centre, spread = counted.agg(
+        F.sum("_n"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
+    ).first()
+    if n_rows is None:
+        raise EmptyTrainingSetError()
+    centre, factor = np.array(centre), newton.reciprocal(np.array(spread))
+
+    def sums_of(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        z = np.c_[np.ones(batch.num_rows), (matrix_of(batch, features).T - centre) * factor]
+        shares = batch["_n"].to_numpy() / n_rows
+        yield 0, _sums(z, batch["label"].to_numpy(), shares, weights.reshape(len(labels), -1))
+
+    best, _ = newton.minimise(lambda trial: newton.sum_over_rows(counted, sums_of, trial), free)
+    best = best.reshape(len(labels), -1)
+    coefficients = best[:, 1:] * factor
+    return MultinomialModel(features, labels, best[:, 0] - coefficients @ centre, coefficients)
+
+
+def _sums(z: np.ndarray, label: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The loss, gradient and Hessian of weighted rows, for one row of ``weights`` per class."""
+    margins = weights @ z.T
+    log_chances = margins - np.logaddexp.reduce(margins)
+    chances, is_true = np.exp(log_chances), np.arange(len(weights))[:, None] == label
+    loss = -np.sum(shares * log_chances, where=is_true)
+    gradient = (shares * (chances - is_true)) @ z
+    hessian = np.block([
+        [(z.T * (shares * own * ((a == b) - other))) @ z for b, other in enumerate(chances)]
+        for a, own in enumerate(chances)
+    ])
+    return np.concatenate([[loss], gradient.ravel(), hessian.ravel()])

@@ -1,103 +1,56 @@
-"""Fitting many logistic regressions in the same few passes.
+"""Newton's method over sums that Spark adds up, for the fits that MLlib does not cover.
 
-MLlib fits one model at a time, with dozens of passes each. For a modest number of terms, Newton's
-method needs about six, and one pass can serve every fold, variant or group: tasks sum each model's
-loss, gradient and Hessian over their rows, Spark adds the sums up, and all models take a step.
+With a modest number of terms it needs about six passes, and one pass can serve any number of
+models: tasks sum each model's loss, gradient and Hessian over their rows, Spark adds those sums,
+and all models take a step. A model's sums travel as one flat array, in that order.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.operators.batches import rows_by_number, rows_of
-
 MAX_TERMS = 256
 MAX_PASSES = 100
 # A model has converged once a further step promises to lower its objective by less than this.
 TOLERANCE = 1e-11
 # Added to the Hessian's diagonal, so that constant and collinear terms leave it solvable.
 _JITTER = 1e-11
-# Rows are worked through in blocks that stay in the processor's cache.
-_BLOCK_ROWS = 512
 
 
-@dataclass(frozen=True)
-class Models:
-    """Per model, its number of training rows, and each term's standardisation and use.
+def n_sums(n_weights: int) -> int:
+    """The length of one model's array of sums."""
+    return 1 + n_weights + n_weights**2
 
-    Leaving a term unused is the same as replacing it by its centre. Models that train on the same
-    rows must have the same centres and spreads.
-    """
 
-    n_rows: np.ndarray
-    centre: np.ndarray
-    spread: np.ndarray
-    is_used: np.ndarray
-
-    @property
-    def n_sums(self) -> int:
-        """The number of sums per model."""
-        size = self.centre.shape[1] + 1
-        return 1 + size + size * size
-
-    def sums(
-        self, members: Sequence[int], x: np.ndarray, y: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """One row per member: its loss, gradient and Hessian, summed over rows they all share."""
-        centre, factor = self.centre[members[0]], _reciprocal(self.spread[members[0]])
-        weights, size = weights[members], x.shape[1] + 1
-        sums = np.zeros((len(members), self.n_sums))
-        for start in range(0, len(x), _BLOCK_ROWS):
-            rows, labels = x[start : start + _BLOCK_ROWS], y[start : start + _BLOCK_ROWS]
-            z = np.ones((size, len(rows)))
-            z[1:] = ((rows - centre) * factor).T
-            margins = weights @ z
-            softplus = np.logaddexp(0.0, margins)
-            chances = np.exp(margins - softplus)
-            sums[:, 0] += np.sum(softplus - labels * margins, axis=1)
-            sums[:, 1 : size + 1] += (chances - labels) @ z.T
-            for hessian, root in zip(sums[:, size + 1 :], np.sqrt(chances * (1.0 - chances))):
-                scaled = z * root
-                hessian += (scaled @ scaled.T).ravel()
-        return sums
-
-
-@dataclass(frozen=True)
-class Fits:
-    """Per model, its ``weights`` on the original scale, the intercept first, and its objective."""
-
-    weights: np.ndarray
-    objectives: np.ndarray
+def reciprocal(spread: np.ndarray) -> np.ndarray:
+    """The factors that standardise terms; 0 for a term without spread."""
+    return np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
 
 
 def minimise(
-    models: Models, sums_at: Callable[[np.ndarray], np.ndarray], penalty: float = 0.0
-) -> Fits:
-    """Minimise each model's mean log loss plus ``penalty / 2`` times its squared standard weights.
+    means_at: Callable[[np.ndarray], np.ndarray], free: np.ndarray, ridge: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per model, the weights with the lowest ``loss + sum(ridge * w**2) / 2``, and that value.
 
-    ``sums_at`` makes one pass. A step that raises a model's objective is halved and tried again.
+    ``means_at`` makes one pass and divides the sums by the rows. ``free`` has a row per model, and
+    weights that are not free stay 0. A step that raises an objective is halved and tried again.
     """
-    n_models, size = len(models.n_rows), models.centre.shape[1] + 1
-    ridge = np.r_[0.0, np.full(size - 1, penalty)]
-    free = np.column_stack([np.ones(n_models), models.is_used])
+    n_models, size = free.shape
     weights, step = np.zeros((2, n_models, size))
     objectives, promised = np.full((2, n_models), np.inf)
     for _ in range(MAX_PASSES):
         trial = weights + step
-        means = sums_at(trial) / models.n_rows[:, None]
-        objective = means[:, 0] + trial**2 @ ridge / 2
-        gradient = means[:, 1 : size + 1] * free + trial * ridge
+        means = means_at(trial)
+        objective = means[:, 0] + np.sum(ridge * trial**2, axis=1) / 2
+        gradient = means[:, 1 : size + 1] * free + ridge * trial
         hessian = means[:, size + 1 :].reshape(-1, size, size) * free[:, None] * free[..., None]
-        hessian += np.diag(ridge + _JITTER)
+        hessian += np.eye(size) * (ridge + _JITTER)
         newton_step = -np.linalg.solve(hessian, gradient[..., None])[..., 0]
 
         improved = objective <= objectives
@@ -105,51 +58,28 @@ def minimise(
         step = np.where(improved[:, None], newton_step, step / 2)
         promised = np.where(improved, -np.sum(gradient * newton_step, axis=1), promised) / 2
         if np.all(promised < TOLERANCE):
-            coefficients = weights[:, 1:] * _reciprocal(models.spread)
-            intercepts = weights[:, 0] - np.sum(coefficients * models.centre, axis=1)
-            return Fits(np.column_stack([intercepts, coefficients]), objectives)
+            return weights, objectives
     raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
 
-def cohort_moments(design: DataFrame) -> dict[str, np.ndarray]:
-    """``count``, ``mean``, ``std``, ``min`` and ``max`` of ``_x``, with one row per ``_cohort``."""
-    names = ("count", "mean", "std", "min", "max")
-    summary = Summarizer.metrics(*names).summary(array_to_vector(F.col("_x")))
-    cohorts = [moments for _, moments in sorted(design.groupBy("_cohort").agg(summary).collect())]
-    vectors = {name: np.stack([c[name].toArray() for c in cohorts]) for name in names[1:]}
-    return {"count": np.array([c["count"] for c in cohorts]), **vectors}
-
-
-def fit_on_cluster(
-    design: DataFrame, models: Models, members: Sequence[list[int]], penalty: float = 0.0
-) -> Fits:
-    """Fit ``models`` on a cached ``design`` with the columns ``_cohort``, ``label`` and ``_x``.
-
-    ``members`` lists, for each cohort, the models that train on its rows.
-    """
-    (n_models, n_terms), n_sums = models.centre.shape, models.n_sums
-
-    def sums_at(weights: np.ndarray) -> np.ndarray:
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(float)
-            for batch in batches:
-                x, y = rows_of(batch["_x"], n_terms), batch["label"].to_numpy()
-                cohorts = batch["_cohort"].to_numpy()
-                for rows in rows_by_number(cohorts):
-                    own = members[cohorts[rows[0]]]
-                    for model, values in zip(own, models.sums(own, x[rows], y[rows], weights)):
-                        sums[model] += values
-            for model, values in sums.items():
-                yield pa.record_batch({"slot": model * n_sums + np.arange(n_sums), "value": values})
-
-        partial = design.mapInArrow(sum_partition, "slot bigint, value double")
-        summed = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-        totals = np.zeros(n_models * n_sums)
-        totals[summed["slot"].to_numpy()] = summed["value"].to_numpy()
-        return totals.reshape(n_models, n_sums)
-
-    return minimise(models, sums_at, penalty)
-
-
-def _reciprocal(spread: np.ndarray) -> np.ndarray:
-    return np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
+def sum_over_rows(
+    rows: DataFrame,
+    sums_of: Callable[[pa.RecordBatch, np.ndarray], Iterable[tuple[int, np.ndarray]]],
+    weights: np.ndarray,
+) -> np.ndarray:
+    """One pass: per model, the total of the sums that ``sums_of`` yields for it batch by batch."""
+    n_models, length = len(weights), n_sums(weights.shape[1])
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for batch in batches:
+            for model, values in sums_of(batch, weights):
+                sums[model] += values
+        for model, values in sums.items():
+            yield pa.record_batch({"slot": model * length + np.arange(length), "value": values})
+
+    partial = rows.mapInArrow(sum_partition, "slot bigint, value double")
+    summed = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
+    totals = np.zeros(n_models * length)
+    totals[summed["slot"].to_numpy()] = summed["value"].to_numpy()
+    return totals.reshape(n_models, length)

@@ -17,6 +17,7 @@ from foldwood.operators.batches import key_numbers, rows_by_number, rows_of
 from foldwood.operators.encoding import FeatureEncoder
 from foldwood.operators.joins import lookup
 from foldwood.operators.linear import newton
+from foldwood.operators.linear.binary import Regressions, cohort_moments
 from foldwood.operators.pipelines import INTERCEPT
 from foldwood.runtime import cached, checkpoint, local_table
 
@@ -82,13 +83,7 @@ def _fit_small_groups(
         moments = [(own.mean(0), own.std(0, ddof=1), np.ptp(own, axis=0)) for own, _ in parts]
         centre, spread, span = np.reshape(moments, (len(parts), 3, n_terms)).swapaxes(0, 1)
         sizes = np.array([len(rows) for rows in groups], np.int64)
-        models = newton.Models(sizes, centre, spread, span > 0)
-
-        def sums_at(weights: np.ndarray) -> np.ndarray:
-            sums = [models.sums([model], *part, weights) for model, part in enumerate(parts)]
-            return np.reshape(sums, (len(parts), models.n_sums))
-
-        fits = newton.minimise(models, sums_at, penalty)
+        fits = Regressions(sizes, centre, spread, span > 0, penalty).fit_in_task(parts)
         keys = keys.take(np.array([rows[0] for rows in groups], np.int64))
         return pa.table({
             **dict(zip(by, keys.columns)),
@@ -116,11 +111,10 @@ def _fit_large_groups(
     )
     sliced = lookup(design, cohorts, by).repartition("_cohort", F.pmod("_content", "_parts"))
     with cached(sliced.select("_cohort", "label", "_x")) as rows:
-        moments = newton.cohort_moments(rows)
-        models = newton.Models(
-            moments["count"], moments["mean"], moments["std"], moments["min"] < moments["max"]
-        )
-        fits = newton.fit_on_cluster(rows, models, [[own] for own in range(len(wave))], penalty)
+        moments = cohort_moments(rows)
+        varies = moments["min"] < moments["max"]
+        models = Regressions(moments["count"], moments["mean"], moments["std"], varies, penalty)
+        fits = models.fit_on_cluster(rows, members=[[own] for own in range(len(wave))])
     results = zip(models.n_rows.tolist(), fits.objectives.tolist(), fits.weights.tolist())
     records = [(*group[: len(by)], *result) for group, result in zip(wave, results)]
     return local_table(spark, records, f"{key_columns}, {_FIT_COLUMNS}")

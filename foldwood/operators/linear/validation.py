@@ -17,6 +17,7 @@ from foldwood.operators import metrics, pipelines
 from foldwood.operators.encoding import FeatureEncoder, FeatureEncoderModel
 from foldwood.operators.folds import Folds
 from foldwood.operators.linear import newton
+from foldwood.operators.linear.binary import Regressions, cohort_moments
 from foldwood.operators.prepare import BASELINE, feature_means
 from foldwood.runtime import cached, local_table, map_concurrently
 
@@ -91,21 +92,21 @@ def _fit_together(folds: Folds, encoder: FeatureEncoderModel, runs: list[Run]) -
         F.col("chunk").alias("_cohort"), "label", encoder.values().alias("_x")
     )
     with cached(design):
-        chunks = newton.cohort_moments(design)
+        chunks = cohort_moments(design)
         low = np.array([np.delete(chunks["min"], fold, axis=0).min(axis=0) for fold in fold_of])
         high = np.array([np.delete(chunks["max"], fold, axis=0).max(axis=0) for fold in fold_of])
         is_kept = np.array([[name != variant for name, _ in slots] for variant, _ in runs])
         # Standardising only helps the arithmetic of an unpenalised fit, so all folds can share it.
         mean = np.average(chunks["mean"], axis=0, weights=chunks["count"])
         spread = np.sqrt(np.mean(chunks["std"] ** 2 + (chunks["mean"] - mean) ** 2, axis=0))
-        models = newton.Models(
+        models = Regressions(
             n_rows=folds.n_rows - chunks["count"][fold_of],
             centre=np.tile(mean, (len(runs), 1)),
             spread=np.tile(spread, (len(runs), 1)),
             is_used=is_kept & (low < high),
         )
         members = [np.flatnonzero(fold_of != own).tolist() for own in range(len(chunks["count"]))]
-        fits = newton.fit_on_cluster(design, models, members)
+        fits = models.fit_on_cluster(design, members)
 
     is_unseen = np.array([category is not None for _, category in slots]) & (high == 0)
     weights = np.where(is_unseen, np.nan, fits.weights[:, 1:])

@@ -10,6 +10,7 @@ from foldwood.datasets import PASSENGER_FEATURES, PASSENGER_NUMBERS, TRIAL_FEATU
 from foldwood.errors import EmptyTrainingSetError
 from foldwood.operators import pipelines
 from foldwood.operators.linear import multinomial, newton, validation
+from foldwood.operators.linear.binary import Regressions
 from foldwood.plans.inputs import passenger_folds, training_passengers
 from foldwood.plans.inputs_sql import TRAINING_PASSENGERS
 from foldwood.runtime import local_table
@@ -182,6 +183,17 @@ def test_multiclass_probabilities(tables):
     assert gradient @ np.linalg.solve(hessian, gradient) / 2 < 1e-5
 
 
+def test_multiclass_fit_reaches_the_minimum_past_a_far_off_mislabelled_row(spark):
+    bulk = spark.range(100_000).selectExpr(
+        "IF((id % 2 = 0) = (id % 20 < 18), 'R', 'L') AS label", "IF(id % 2 = 0, 1, -1) AS x"
+    )
+    rows = bulk.union(local_table(spark, [("L", 1_000)], "label string, x int"))
+    scored = multinomial.fit_multinomial(rows, ["x"], ["L", "R"]).score(rows)
+    assert scored.where("x = 1000").first().probabilities.L == 0
+    residuals = scored.selectExpr("x", "probabilities.R - int(label = 'R') AS r")
+    assert list(residuals.selectExpr("avg(r)", "avg(r * x)").first()) == approx([0, 0], abs=1e-5)
+
+
 def test_multiclass_fit_with_one_class_in_training(spark):
     rows = local_table(spark, [("L", 1), ("L", 2), ("other", 3)], "label string, x int")
     scored = multinomial.fit_multinomial(rows, ["x"], ["L", "R"]).score(rows).collect()
@@ -198,9 +210,7 @@ def test_an_empty_training_set_fails_clearly(odd):
 def test_newton_stays_finite_on_separable_and_collinear_terms():
     x = np.c_[np.arange(20.0), np.arange(20.0) * 2, np.ones(20)]
     y = (x[:, 0] > 9).astype(int)
-    models = newton.Models(
-        np.array([20]), x.mean(0)[None], x.std(0)[None], np.ptp(x, axis=0)[None] > 0
-    )
-    fits = newton.minimise(models, lambda weights: models.sums([0], x, y, weights))
+    models = Regressions(np.array([20]), x.mean(0)[None], x.std(0)[None], x.std(0)[None] > 0)
+    fits = models.fit_in_task([(x, y)])
     assert np.isfinite(fits.weights).all() and fits.weights[0, -1] == 0
     assert fits.objectives[0] < 1e-9
