@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 from foldwood.errors import ModelTooLargeError
 from foldwood.functions.expressions import all_of, array_literal
 from foldwood.functions.vectors import sparse_vector
+from foldwood.operators.joins import lookup
 from foldwood.operators.ordering import KeyRanges, running_totals
 from foldwood.operators.prepare import is_complete
 from foldwood.runtime import checkpoint, local_table
@@ -44,6 +45,28 @@ def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def apply_category_index(
+    rows: DataFrame, index: DataFrame, columns: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Per row and feature, whether ``index`` knows its value, and where its one-hot 1 stands.
+
+    The vector's ``width`` leaves out the rarest category, which has no ``hot_position``.
+    """
+    index = checkpoint(index.select("feature", "category", "category_index"))
+    widths = dict(index.groupBy("feature").max("category_index").collect())
+    width_of = F.create_map(*(F.lit(x) for name in columns for x in (name, widths.get(name, 0))))
+    values = rows.unpivot(list(keys), list(columns), "feature", "category")
+    status = F.when(F.isnull("category"), "missing").when(F.isnull("category_index"), UNSEEN)
+    return lookup(values, index, ["feature", "category"], "left").select(
+        *keys,
+        "feature",
+        status.otherwise("known").alias("status"),
+        "category_index",
+        width_of[F.col("feature")].alias("width"),
+        F.nullif("category_index", width_of[F.col("feature")]).alias("hot_position"),
+    )
+
+
 def _category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = rows.unpivot([], list(columns), "feature", "category").where("category IS NOT NULL")
     return values.groupBy("feature", "category").agg(F.count("*").alias("n"))
@@ -156,23 +179,6 @@ class FeatureEncoderModel(_EncoderParams, Model):
         terms = ", ".join(map(self.term, range(len(self.slots))))
         return F.expr(f"cast(array({terms}) AS array<double>)")
 
-    def describe_categories(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per row and categorical column, whether its value is known and how it is encoded."""
-        descriptions = []
-        for name, indicated in self.indicators.items():
-            index = F.col(self._index_column(name))
-            status = F.when(F.isnull(name), "missing").when(index.isNull(), UNSEEN)
-            descriptions.append(
-                F.struct(
-                    F.lit(name).alias("feature"),
-                    status.otherwise("known").alias("status"),
-                    index.alias("category_index"),
-                    F.lit(len(indicated)).alias("width"),
-                    F.when(index < len(indicated), index).alias("hot_position"),
-                )
-            )
-        return self.indexed(rows).select(*keys, F.inline(F.array(*descriptions)))
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         width = len(self.slots)
         if width <= DENSE_WIDTH:

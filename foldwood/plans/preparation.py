@@ -94,11 +94,10 @@ def category_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def one_hot_new_passengers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the categories of each new message are encoded, flagging missing and unseen ones."""
-    encoder = encoding.FeatureEncoder(inputCols=PASSENGER_CATEGORIES)
-    model = encoder.fit(training_passengers(spark, sf_dir))
+    index = category_index(spark, sf_dir)
     feed = read_table(spark, sf_dir, "passenger_feed")
     messages = feed.select("message_id", *PASSENGER_CATEGORIES).distinct()
-    return model.describe_categories(messages, ["message_id"])
+    return encoding.apply_category_index(messages, index, PASSENGER_CATEGORIES, ["message_id"])
 
 
 def assembled_feature_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
