@@ -83,7 +83,7 @@ def _holdout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ablation(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Measure what each numeric feature of passenger CSV files adds to a survival model."""
-    classifier = _CLASSIFIERS[args.classifier]()
+    classifier = None if args.classifier == "tree" else _CLASSIFIERS[args.classifier]()
     return survival.run_ablation(spark, args.files, classifier, args.test_share, args.seed)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwood.datasets import binary_training_rows
-from foldwood.operators import holdout, pipelines, profile
+from foldwood.operators import ablation, holdout, profile
 from foldwood.operators.prepare import SEED, TEST_SHARE, with_test_flag
 from foldwood.runtime import checkpoint, log, log_report
 from foldwood.sources.csv_lines import parse_csv_lines
@@ -69,9 +69,11 @@ def run_ablation(
 
     split = checkpoint(with_test_flag(usable, LINE_KEYS, test_share, seed))
     numbers = profile.numeric_columns(split.select(*FEATURES))
-    classifier = classifier or pipelines.binned_tree()
-    report = holdout.feature_ablation(split, FEATURES, numbers, classifier)
-    return report.withColumn("n_usable", profile.row_count(split))
+    if classifier is None:
+        report = ablation.ablate_binned_tree(split, FEATURES, numbers)
+    else:
+        report = ablation.ablate_classifier(split, FEATURES, numbers, classifier)
+    return report.withColumnRenamed("n_rows", "n_usable")
 
 
 def _typed_rows(spark: SparkSession, source: LineSource) -> DataFrame:

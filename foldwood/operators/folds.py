@@ -29,10 +29,6 @@ class Folds:
         """The rows that ``fold`` holds out."""
         return self.rows.where(self._is_tested_in(fold))
 
-    def each_fold(self) -> Column:
-        """A generator that repeats a row once per fold, as the column ``fold``."""
-        return F.explode(F.sequence(F.lit(0), F.lit(self.n_folds - 1))).alias("fold")
-
     def _is_tested_in(self, fold: int) -> Column:
         if not 0 <= fold < self.n_folds:
             raise ValueError(f"fold {fold} is not among the folds 0 to {self.n_folds - 1}")
@@ -62,6 +58,11 @@ def numbered_chunks(rows: DataFrame, keys: Sequence[str], n_chunks: int) -> Data
     return order.numbered().withColumn("chunk", F.expr(chunk).cast("int"))
 
 
+def each_fold(n_folds: int) -> Column:
+    """A generator that repeats a row once per fold, as the column ``fold``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("fold")
+
+
 def fold_class_balance(folds: Folds, key: str) -> DataFrame:
     """Training and test rows per fold and label, zeros included, and each test set's key span."""
     per_chunk = folds.rows.groupBy("label", "chunk").agg(
@@ -73,7 +74,7 @@ def fold_class_balance(folds: Folds, key: str) -> DataFrame:
         F.sum("tested.n").alias("n_label"),
         F.map_from_entries(F.collect_list(F.struct("chunk", "tested"))).alias("by_chunk"),
     )
-    per_fold = per_label.select("*", folds.each_fold()).withColumn(
+    per_fold = per_label.select("*", each_fold(folds.n_folds)).withColumn(
         "tested", F.try_element_at("by_chunk", "fold")
     )
     n_test = F.coalesce("tested.n", F.lit(0))

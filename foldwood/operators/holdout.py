@@ -10,13 +10,12 @@ from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwood.functions.expressions import all_of
 from foldwood.operators import metrics, pipelines
-from foldwood.operators.prepare import feature_means
-from foldwood.runtime import cached, local_table, map_concurrently
+from foldwood.runtime import map_concurrently
 
 
 def fit_and_score(
@@ -83,35 +82,3 @@ def compare_classifiers(
         .withColumn("accuracy", F.try_divide("n_correct", "n_scored"))
         .withColumn("half_width", metrics.half_width(F.col("accuracy"), F.col("n_scored")))
     )
-
-
-def feature_ablation(
-    split: DataFrame, features: Sequence[str], ablated: Sequence[str], classifier: Estimator
-) -> DataFrame:
-    """Per ablated feature, the change in class-0 recall when it is replaced by its overall mean.
-
-    The baseline and every variant are trained anew, side by side, and tested on the same rows.
-    """
-    spark = split.sparkSession
-    with cached(split.select("label", "is_test", *features)) as rows:
-        training = pipelines.TrainingSet(rows.where("NOT is_test"), features)
-        means = feature_means(rows, ablated)
-        measures = [metrics.rows_where(F.lit(True)), metrics.recall_of(0), metrics.accuracy_share()]
-
-        def retrain_and_test(replaced: dict[str, Column]) -> Row:
-            model = training.fit(classifier.copy(), replaced)
-            scored = pipelines.score(model, rows.where("is_test").withColumns(replaced))
-            return metrics.confusion_cells(scored).agg(*measures).first()
-
-        variants = [{}, *({name: F.lit(mean)} for name, mean in means.items())]
-        (n_test, base_recall, _), *outcomes = map_concurrently(spark, retrain_and_test, variants)
-    report = local_table(
-        spark,
-        [
-            (name, means[name], n_test, base_recall, recall, accuracy)
-            for name, (_, recall, accuracy) in zip(ablated, outcomes)
-        ],
-        """feature string, mean_value double, n_test bigint, base_recall double,
-           ablated_recall double, ablated_accuracy double""",
-    )
-    return metrics.with_recall_change(report, "ablated_recall", "base_recall")

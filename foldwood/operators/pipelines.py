@@ -19,7 +19,7 @@ from foldwood.errors import EmptyTrainingSetError
 from foldwood.functions.expressions import array_literal
 from foldwood.operators.encoding import SCORED, FeatureEncoder, FeatureEncoderModel
 from foldwood.operators.prepare import SEED
-from foldwood.operators.trees.binning import BINS
+from foldwood.operators.trees.binning import BINS, MAX_DEPTH
 from foldwood.runtime import local_table
 
 INTERCEPT = "(intercept)"
@@ -33,7 +33,9 @@ def logistic_regression(max_iterations: int = 100, tolerance: float = 1e-7) -> L
     return LogisticRegression(family="binomial", maxIter=max_iterations, tol=tolerance)
 
 
-def binned_tree(max_depth: int = 5, bins: int = BINS, seed: int = SEED) -> DecisionTreeClassifier:
+def binned_tree(
+    max_depth: int = MAX_DEPTH, bins: int = BINS, seed: int = SEED
+) -> DecisionTreeClassifier:
     """A Gini tree that tries the edges of ``bins`` equal-frequency bins per feature."""
     return DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=bins, seed=seed)
 

@@ -16,6 +16,7 @@ from foldwood.operators.trees.classes import Classes
 from foldwood.operators.trees.splits import CANDIDATE, feature_name, feature_values, with_sides
 
 BINS = 32
+MAX_DEPTH = 5
 # The rank of a cut point is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 2_000
 
@@ -30,14 +31,25 @@ def bin_thresholds(rows: DataFrame, features: Sequence[str], bins: int = BINS) -
     )
 
 
+def cut_points(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> list[list[float]]:
+    """Each feature's distinct thresholds, in ascending order."""
+    quantiles = _quantiles(rows, features, bins).first().quantiles
+    return [sorted(set(values or [])) for values in quantiles]
+
+
+def bin_number(feature: str, cuts: Sequence[float]) -> Column:
+    """The number of cut points below the feature's value."""
+    comparisons = [f"int(`{feature}` > {cut!r}D)" for cut in cuts]
+    return F.expr(" + ".join(comparisons) or "0").alias(feature)
+
+
 def best_binned_splits(
     rows: DataFrame, features: Sequence[str], bins: int = BINS, classes: Classes | None = None
 ) -> DataFrame:
     """Each feature's best cut point, with the exact size of its true side and its exact gain."""
     classes = classes or Classes.of(rows)
-    quantiles = _quantiles(rows, features, bins).first().quantiles
-    cuts = [sorted(set(values or [])) for values in quantiles]
-    binned = rows.select("label", *map(_bin_number, features, cuts))
+    cuts = cut_points(rows, features, bins)
+    binned = rows.select("label", *map(bin_number, features, cuts))
     values = feature_values(binned, features, ["label"])
     histogram = values.groupBy(*CANDIDATE).agg(*classes.tally())
     # ``bin >= b`` asks ``value > cuts[b - 1]``. Bin 0 wins only where no value exceeds any cut.
@@ -65,9 +77,3 @@ def _quantiles(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame
         for name in features
     )
     return rows.agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("quantiles"))
-
-
-def _bin_number(feature: str, cuts: Sequence[float]) -> Column:
-    """The number of cut points below the feature's value."""
-    comparisons = [f"int(`{feature}` > {cut!r}D)" for cut in cuts]
-    return F.expr(" + ".join(comparisons) or "0").alias(feature)

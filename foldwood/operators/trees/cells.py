@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.operators.folds import Folds
+from foldwood.operators.folds import each_fold
 from foldwood.operators.trees.classes import Classes, sums_of
 from foldwood.runtime import before_expanding, checkpoint
 
@@ -56,7 +56,7 @@ def training_cells(
 
 def fold_cells(
     chunk_cells: DataFrame,
-    folds: Folds,
+    n_folds: int,
     features: Sequence[str],
     classes: Classes,
     by: Sequence[str] = (),
@@ -75,10 +75,10 @@ def fold_cells(
         .agg(*sums_of(counts), by_chunk.alias("_by_chunk"))
     )
     whole = _measured(totals, by, features, classes)
-    n_cells = whole.n_cells * folds.n_folds
+    n_cells = whole.n_cells * n_folds
     table = (
         before_expanding(whole.table, features, n_cells)
-        .select("*", folds.each_fold())
+        .select("*", each_fold(n_folds))
         .withColumn("_own", F.try_element_at("_by_chunk", "fold"))
         .select(
             *by,

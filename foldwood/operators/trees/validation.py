@@ -97,19 +97,30 @@ def depth_selection(folds: Folds, features: Sequence[str]) -> DataFrame:
     )
 
 
-def feature_ablation(folds: Folds, features: Sequence[str]) -> DataFrame:
-    """Per feature and label, how recall changes when the feature is replaced by its mean.
+def ablation_cells(
+    chunked: DataFrame,
+    n_folds: int,
+    features: Sequence[str],
+    ablated: Sequence[str],
+    classes: Classes,
+    max_depth: int | None = None,
+) -> DataFrame:
+    """Confusion cells per fold and ``variant``: the baseline, or one feature set to its mean.
 
-    A constant column offers a tree no question, whatever its value, so 0 stands in for the mean
-    and saves the pass that would compute it. All variants and folds are retrained together.
+    A constant column offers a tree no question, whatever its value, so 0 stands in for the mean.
+    The trees of all variants and folds are grown together.
     """
-    classes = Classes.of(folds.source)
     variants = constant_variants(
-        _chunk_cells(folds, features, classes), dict.fromkeys(features, 0), with_baseline=True
+        _chunk_cells(chunked, features, classes), dict.fromkeys(ablated, 0), with_baseline=True
     )
-    cells = fold_cells(variants, folds, features, classes, by=["variant"])
+    cells = fold_cells(variants, n_folds, features, classes, by=["variant"])
+    return _confusion_cells(_leaves_by_prediction(cells, max_depth), cells)
+
+
+def feature_ablation(folds: Folds, features: Sequence[str]) -> DataFrame:
+    """Per feature and label, how recall changes when the feature is replaced by its mean."""
     recalls = (
-        _confusion_cells(_leaves_by_prediction(cells), cells)
+        ablation_cells(folds.rows, folds.n_folds, features, features, Classes.of(folds.source))
         .groupBy("variant", "label")
         .agg(F.sum("n").alias("support"), metrics.accuracy_share().alias("ablated_recall"))
     )
@@ -123,13 +134,13 @@ def feature_ablation(folds: Folds, features: Sequence[str]) -> DataFrame:
     return metrics.with_recall_change(compared, "ablated_recall", "base_recall")
 
 
-def _chunk_cells(folds: Folds, features: Sequence[str], classes: Classes) -> DataFrame:
-    return folds.rows.groupBy(*features, "chunk").agg(*classes.tally())
+def _chunk_cells(chunked: DataFrame, features: Sequence[str], classes: Classes) -> DataFrame:
+    return chunked.groupBy(*features, "chunk").agg(*classes.tally())
 
 
 def _cells_per_fold(folds: Folds, features: Sequence[str]) -> Cells:
     classes = Classes.of(folds.source)
-    return fold_cells(_chunk_cells(folds, features, classes), folds, features, classes)
+    return fold_cells(_chunk_cells(folds.rows, features, classes), folds.n_folds, features, classes)
 
 
 def _leaves_by_prediction(cells: Cells, max_depth: int | None = None) -> DataFrame:

@@ -14,17 +14,19 @@ from pyspark.ml.linalg import SparseVector
 from pytest import approx
 
 from foldwood.cli import main
-from foldwood.datasets import MANIFEST_HEADER, PASSENGER_FEATURES
+from foldwood.datasets import MANIFEST_HEADER, PASSENGER_FEATURES, PASSENGER_NUMBERS
 from foldwood.errors import EmptyTrainingSetError, TooFewRowsError, UnusableInputError
 from foldwood.jobs import balance, ingest, scoring, survival, tree_updates
 from foldwood.operators import pipelines
+from foldwood.operators.prepare import with_test_flag
+from foldwood.operators.trees.binning import cut_points
 from foldwood.operators.trees.leaves import leaf_changes
 from foldwood.plans.catalogue import named_queries
 from foldwood.plans.raw_files_sql import USABLE_MANIFEST_ROWS
 from foldwood.plans.stored_trees_sql import LEAF_COUNTS_MERGE
 from foldwood.sources.csv_lines import read_csv
 from foldwood.sources.ingest import accepted
-from foldwood.sources.text_files import read_lines
+from foldwood.sources.text_files import LINE_KEYS, read_lines
 from tests import brute_force
 from tests.support import assert_same_rows, lines_table
 
@@ -72,14 +74,13 @@ def test_survival_holdout(tables, query, accuracy_on_all, slack, noise):
     assert summary.accuracy == approx(accuracy_on_all(rows), abs=tolerance)
 
 
-def test_survival_ablation(tables):
-    rows, result = tables.sql_frame(USABLE_MANIFEST_ROWS), tables.frame("survival_feature_ablation")
-    holdout = tables.frame("survival_tree_holdout").iloc[0]
+def assert_ablation_report(tables, result):
+    rows = tables.sql_frame(USABLE_MANIFEST_ROWS)
+    assert result.base_recall.nunique() == 1
     assert result.feature.tolist() == ["Pclass", "Age", "SibSp", "Parch", "Fare"]
     for row in result.itertuples():
         others = [name for name in PASSENGER_FEATURES if name != row.feature.lower()]
-        assert (row.n_usable, row.n_test) == (len(rows), holdout.n_test)
-        assert row.base_recall == holdout.recall_0
+        assert row.n_usable == len(rows)
         assert row.mean_value == approx(rows[row.feature.lower()].mean())
         assert row.recall_change == row.ablated_recall - row.base_recall
         assert row.importance == abs(row.recall_change)
@@ -87,6 +88,38 @@ def test_survival_ablation(tables):
         assert row.ablated_accuracy == approx(tree_accuracy(rows, others), abs=tolerance)
 
 
+def test_survival_ablation_equals_six_separately_grown_trees(tables):
+    result = tables.frame("survival_feature_ablation")
+    assert_ablation_report(tables, result)
+
+    usable = tables.spark.createDataFrame(tables.sql(USABLE_MANIFEST_ROWS))
+    split = with_test_flag(usable, LINE_KEYS)
+    rows, cuts = split.toPandas(), cut_points(split.where("NOT is_test"), PASSENGER_NUMBERS)
+    training, labels = rows[~rows.is_test], rows.label[rows.is_test]
+
+    def recall_and_accuracy(**replaced) -> tuple[float, float]:
+        x = brute_force.design(training, rows.assign(**replaced), PASSENGER_FEATURES)
+        for name, edges in zip(PASSENGER_NUMBERS, cuts):
+            x[name] = np.searchsorted(edges, x[name])
+        tree = brute_force.Tree(x[~rows.is_test].to_numpy(), training.label.tolist(), 5)
+        known = x[rows.is_test].dropna()
+        hits = labels[known.index] == tree.predict(known.to_numpy())
+        return hits[labels == 0].mean(), hits.mean()
+
+    assert result.base_recall[0] == approx(recall_and_accuracy()[0])
+    for row, name in zip(result.itertuples(), PASSENGER_NUMBERS):
+        expected = (len(labels), *recall_and_accuracy(**{name: row.mean_value}))
+        assert (row.n_test, row.ablated_recall, row.ablated_accuracy) == approx(expected)
+
+
+def test_ablation_by_separate_fits_starts_from_the_holdout_model(tables, monkeypatch):
+    monkeypatch.setattr("foldwood.operators.encoding.DENSE_WIDTH", 2)
+    result, holdout = map(tables.frame, ["survival_feature_ablation", "survival_tree_holdout"])
+    assert_ablation_report(tables, result)
+    assert set(result.n_test) == set(holdout.n_test)
+    assert set(result.base_recall) == set(holdout.recall_0)
+
+
 def test_the_holdout_reports_columns_and_scored_rows(sample, tmp_path, caplog):
     files = export(sample, "manifest_lines", tmp_path / "in")
     with caplog.at_level(logging.INFO, "foldwood"):
