@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foldwood.operators import encoding, metrics, pipelines
 from foldwood.operators.prepare import BASELINE
-from foldwood.operators.trees.binning import BINS, MAX_DEPTH, bin_number, cut_points
+from foldwood.operators.trees.binning import BINS, MAX_DEPTH, cut_points, with_bin_numbers
 from foldwood.operators.trees.classes import BINARY
 from foldwood.operators.trees.validation import ablation_cells
 from foldwood.runtime import local_table, map_concurrently
@@ -57,18 +57,22 @@ def ablate_binned_tree(
     if len(encoder.slots) > encoding.DENSE_WIDTH:
         return ablate_classifier(split, features, ablated, pipelines.binned_tree(max_depth, bins))
 
-    numbers = [name for name, category in encoder.slots if category is None]
-    cuts = dict(zip(numbers, cut_points(training, numbers, bins)))
-    terms = {}
-    for position, (name, category) in enumerate(encoder.slots):
-        if category is None:
-            terms[name] = bin_number(name, cuts[name])
-        else:
-            terms[f"_indicator{position}"] = F.expr(f"int({encoder.term(position)})")
+    terms = [
+        name if category is None else f"_indicator{position}"
+        for position, (name, category) in enumerate(encoder.slots)
+    ]
+    numbers = [term for term in terms if term in features]
+    indicators = {
+        term: F.expr(f"int({encoder.term(position)})")
+        for position, term in enumerate(terms)
+        if term not in numbers
+    }
+    indexed = encoder.indexed(split)
+    known = indexed.where(encoder.status(indexed) == encoding.SCORED).withColumns(indicators)
+    binned = with_bin_numbers(known, numbers, cut_points(training, numbers, bins))
     # The split is a single fold, which tests chunk 0 and trains on chunk 1.
-    indexed = encoder.indexed(split).withColumn("chunk", F.expr("IF(is_test, 0, 1)"))
-    binned = indexed.where(encoder.status(indexed) == encoding.SCORED).withColumns(terms)
-    cells = ablation_cells(binned, 1, list(terms), ablated, BINARY, max_depth)
+    chunked = binned.withColumn("chunk", F.expr("IF(is_test, 0, 1)"))
+    cells = ablation_cells(chunked, 1, terms, ablated, BINARY, max_depth)
     return _report(_Overview.of(split, ablated), cells)
 
 

@@ -5,9 +5,11 @@ Here a question reads ``feature > threshold``, as in MLlib's trees. Features mus
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwood.functions.expressions import array_literal
@@ -37,10 +39,24 @@ def cut_points(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> li
     return [sorted(set(values or [])) for values in quantiles]
 
 
-def bin_number(feature: str, cuts: Sequence[float]) -> Column:
-    """The number of cut points below the feature's value."""
-    comparisons = [f"int(`{feature}` > {cut!r}D)" for cut in cuts]
-    return F.expr(" + ".join(comparisons) or "0").alias(feature)
+def with_bin_numbers(
+    rows: DataFrame, features: Sequence[str], cuts: Sequence[Sequence[float]]
+) -> DataFrame:
+    """Replace each feature by the number of its cut points that lie below its value."""
+    # A bucket includes its lower edge but a bin its upper one, so edges lie just above the cuts.
+    edges = [
+        [-math.inf, *(math.nextafter(cut, math.inf) for cut in own or [0.0]), math.inf]
+        for own in cuts
+    ]
+    buckets = {name: f"_bucket{place}" for place, name in enumerate(features)}
+    bucketizer = Bucketizer(
+        splitsArray=edges,
+        inputCols=list(buckets),
+        outputCols=list(buckets.values()),
+        handleInvalid="keep",
+    )
+    numbers = {name: F.col(bucket).cast("int") for name, bucket in buckets.items()}
+    return bucketizer.transform(rows).withColumns(numbers).drop(*buckets.values())
 
 
 def best_binned_splits(
@@ -49,8 +65,7 @@ def best_binned_splits(
     """Each feature's best cut point, with the exact size of its true side and its exact gain."""
     classes = classes or Classes.of(rows)
     cuts = cut_points(rows, features, bins)
-    binned = rows.select("label", *map(bin_number, features, cuts))
-    values = feature_values(binned, features, ["label"])
+    values = feature_values(with_bin_numbers(rows, features, cuts), features, ["label"])
     histogram = values.groupBy(*CANDIDATE).agg(*classes.tally())
     # ``bin >= b`` asks ``value > cuts[b - 1]``. Bin 0 wins only where no value exceeds any cut.
     best = (
