@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -30,17 +30,23 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def slice_together(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], bundles: int, rows_per_slice: int
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    bundles: int,
+    rows_per_slice: int,
+    spread_by: Sequence[Column | str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``SLICE_KEYS`` to both sides, so that they can meet in pieces of bounded size.
 
     Keys are hashed into ``bundles``. A bundle with too many rows is cut into slices, and its part
-    of ``table`` is copied to each. A row's slice follows from its content, so a repeated task sends
-    it the same way; rows should therefore carry an id, or have their copies counted first.
+    of ``table`` is copied to each. A row's slice follows from ``spread_by``, by default its whole
+    content, so a repeated task sends it the same way; rows should therefore carry an id, or have
+    their copies counted first.
     """
     same_typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
     bundle = F.pmod(F.xxhash64(*same_typed_keys), F.lit(bundles))
-    content = F.xxhash64(*rows.columns)
+    content = F.xxhash64(*(spread_by or rows.columns))
     rows, table = rows.withColumn("_bundle", bundle), table.withColumn("_bundle", bundle)
 
     loads = rows.groupBy("_bundle").agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
@@ -58,7 +64,13 @@ def slice_together(
     return sliced.drop("_slices"), copied.drop("_slices")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[Column | str] | None = None,
+) -> DataFrame:
     """Give each row the columns of its one match in ``table``; null keys match each other.
 
     A table measured to be small is broadcast, and otherwise the rows of hot keys are spread over
@@ -67,7 +79,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if fits_broadcast(table):
         return _join_null_safe(rows, F.broadcast(table), keys, how)
     rows_per_slice = 2 * rows.count() // LOOKUP_BUNDLES + 1
-    sliced, copied = slice_together(rows, table, keys, LOOKUP_BUNDLES, rows_per_slice)
+    sliced, copied = slice_together(rows, table, keys, LOOKUP_BUNDLES, rows_per_slice, spread_by)
     return _join_null_safe(sliced, copied, [*keys, *SLICE_KEYS], how).drop(*SLICE_KEYS)
 
 
