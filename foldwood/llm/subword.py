@@ -31,10 +31,13 @@ class SubwordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = _is_local(json.loads(definition)["normalizer"]) and self._drops_white_space()
+        parts = json.loads(definition)
+        by_word = _is_local(parts["normalizer"]) and self._drops_white_space()
         self._memo = Memo(self._encode_words) if by_word else None
 
-        tokens = map(self._tokenizer.decode, ([n] for n in range(self._tokenizer.get_vocab_size())))
+        word_end = parts["model"].get("end_of_word_suffix") or ""
+        ids = range(self._tokenizer.get_vocab_size())
+        tokens = (self._tokenizer.decode([n]).removesuffix(word_end) for n in ids)
         marks = [token.rstrip(CLOSING_MARKS).endswith(SENTENCE_MARKS) for token in tokens]
         self._ends_sentence = np.array([*marks, False])
 
