@@ -6,6 +6,7 @@ merged from its bytes, which are linked to their neighbours, by a heap of the po
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +69,21 @@ class Encoder:
         if self._pattern.groups:
             raise ValueError("the split pattern must have no capturing groups")
         self._memo = Memo(self._encode_pre_tokens)
+        newest = _letters_unknown_to_tiktoken()
+        self._any_newest, self._as_symbols = f"[\ufffd{newest}]", dict.fromkeys(map(ord, newest), "\ufffd")
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        matches = [self._pattern.findall(text) for text in texts.to_pylist()]
+        has_newest = pc.match_substring_regex(texts, self._any_newest).to_pylist()
+        matches = list(map(self._split, texts.to_pylist(), has_newest))
         pre_tokens = pa.array(matches, pa.list_(pa.string()))
         return joined_lists(self._memo(pre_tokens.values), pre_tokens.offsets.to_numpy())
 
+    def _split(self, text: str, has_newest: bool) -> list[str]:
+        if not has_newest:
+            return self._pattern.findall(text)
+        found = self._pattern.finditer(text.translate(self._as_symbols))
+        return [text[match.start() : match.end()] for match in found]
+
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
         pieces = pre_tokens.cast(pa.binary())
         places = self._whole_tokens.find(pieces).tolist()
@@ -112,3 +123,13 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         ids.append(ranks[piece[start : following[start]]])
         start = following[start]
     return ids
+
+
+def _letters_unknown_to_tiktoken() -> str:
+    """Letters and digits that are too new for tiktoken's Unicode tables, where they are symbols."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    pattern = r"[\p{L}\p{N}]"
+    sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    letters = "".join(regex.findall(f"{pattern}+", everything))
+    return "".join(sorted(set(letters) - set(sieve.decode(sieve.encode_ordinary(letters)))))
