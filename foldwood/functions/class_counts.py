@@ -12,17 +12,20 @@ def total_count(counts: Column) -> Column:
 
 
 def count_of(counts: Column, label: Column | str) -> Column:
-    """The rows of one class, 0 if it is absent."""
-    return total_count(F.filter(counts, lambda entry: entry["label"] == label))
+    """The rows of one class in tidy ``counts``: 0 if it is absent, and null for null counts."""
+    place = F.array_position(counts["label"], label).cast("int")
+    return F.when(place == 0, 0).otherwise(F.get(counts["n"], place - 1))
 
 
 def tidy_counts(counts: Column) -> Column:
     """One entry per label, in label order, ignoring entries without a label or a positive count."""
     valid = F.filter(counts, lambda entry: entry["label"].isNotNull() & (entry["n"] > 0))
-    merged = F.transform(
-        F.sort_array(F.array_distinct(valid["label"])),
-        lambda label: F.struct(label.alias("label"), count_of(valid, label).alias("n")),
-    )
+
+    def summed(label: Column) -> Column:
+        n = total_count(F.filter(valid, lambda entry: entry["label"] == label))
+        return F.struct(label.alias("label"), n.alias("n"))
+
+    merged = F.transform(F.sort_array(F.array_distinct(valid["label"])), summed)
     # Most counts need only sorting, which is far cheaper than the nested lambdas. Nulls sort first.
     labels, sizes = F.sort_array(counts["label"]), F.sort_array(counts["n"])
     is_clean = F.get(labels, 0).isNotNull() & (F.get(sizes, 0) > 0)

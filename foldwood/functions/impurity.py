@@ -1,8 +1,11 @@
-"""The Gini gain of a split, for Spark columns and NumPy arrays alike."""
+"""The Gini gain of a split, for Spark columns and NumPy arrays alike.
+
+A side enters the gain only through its size and the sum of its squared class counts. Both change by
+a known amount when some rows of one class cross over, so no step needs a place for every class.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import TypeVar
 
 import numpy as np
@@ -15,16 +18,24 @@ GAIN_RESOLUTION = 1e12
 Counts = TypeVar("Counts", Column, np.ndarray)
 
 
-def gini_gain(side: Sequence[Counts], whole: Sequence[Counts]) -> Counts:
+def square_changes(n: Counts, moved: Counts, total: Counts) -> tuple[Counts, Counts]:
+    """What one side's sum of squares gains, and the other's loses, when ``n`` rows cross over.
+
+    They belong to a class of ``total`` rows, of which ``moved`` have crossed before.
+    """
+    return n * (2 * moved + n), n * (2 * (total - moved) - n)
+
+
+def gini_gain(n_side: Counts, gained: Counts, lost: Counts, n: Counts, squares: Counts) -> Counts:
     """A node's impurity minus the size-weighted impurity of its two non-empty sides.
 
-    ``side`` and ``whole`` hold one floating-point count per class. The gain is written as a single
-    quotient of whole numbers rather than as a difference of impurities: a useless split then gives
-    exactly 0, and a task and a Spark aggregate that see the same counts give the same bits.
+    The node has ``n`` rows with the sum ``squares``. Moving ``n_side`` of them to one side made the
+    ``square_changes`` ``gained`` and ``lost``. All are whole numbers in floating point. The gain is
+    a single quotient, so that a task and a Spark aggregate with the same sums give the same bits.
     """
-    n_side, n = sum(side[1:], side[0]), sum(whole[1:], whole[0])
-    excesses = [part * n - total * n_side for part, total in zip(side, whole, strict=True)]
-    return sum(excess * excess for excess in excesses) / (n * n * (n_side * (n - n_side)))
+    n_other = n - n_side
+    spread = n * (gained * n_other + (squares - lost) * n_side) - squares * (n_side * n_other)
+    return spread / (n * n * (n_side * n_other))
 
 
 def gain_rank(gain: Column) -> Column:

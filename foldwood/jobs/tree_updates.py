@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwood.datasets import TRIAL_FEATURES, usable_trials
-from foldwood.operators.metrics import Z_95
+from foldwood.operators.metrics import Z_95, rows_where
 from foldwood.operators.prepare import with_test_flag
 from foldwood.operators.trees.growth import grow_trees
-from foldwood.operators.trees.leaves import add_to_leaves, majority_router
+from foldwood.operators.trees.leaves import add_to_leaves, counted_cells, majority_router
 from foldwood.runtime import checkpoint
 from foldwood.sources.stored_table import StoredTable
 from foldwood.sources.tables import SCHEMAS
@@ -53,22 +53,18 @@ def compare_with_regrown(stored: DataFrame, trials: DataFrame, z: float = Z_95)
     """
     split = with_test_flag(usable_trials(trials), ["trial_id"])
     regrown = checkpoint(grow_trees(split.where("NOT is_test"), TRIAL_FEATURES, ["rig_id"]))
-    tested = split.where("is_test").select("trial_id", "rig_id", "label", *TRIAL_FEATURES)
-    stored_hits, regrown_hits = (
-        majority_router(trees, TRIAL_FEATURES, ["rig_id"])
-        .route(tested)
-        .selectExpr("trial_id", "rig_id", f"prediction <=> label AS {name}")
-        for name, trees in (("stored", stored), ("regrown", regrown))
-    )
-    per_rig = (
-        stored_hits.join(regrown_hits.drop("rig_id"), "trial_id")
-        .groupBy("rig_id")
-        .agg(
-            F.count("*").alias("n_test"),
-            F.count_if("stored").alias("n_stored_correct"),
-            F.count_if("regrown").alias("n_regrown_correct"),
-            F.expr("count_if(stored <> regrown) AS n_one_correct"),
-        )
+    tested = counted_cells(split.where("is_test"), TRIAL_FEATURES, ["rig_id"])
+
+    def with_hits(cells: DataFrame, trees: DataFrame, name: str) -> DataFrame:
+        routed = majority_router(trees, TRIAL_FEATURES, ["rig_id"]).route(cells)
+        return routed.selectExpr(*cells.columns, f"prediction <=> label AS {name}")
+
+    judged = with_hits(checkpoint(with_hits(tested, stored, "stored")), regrown, "regrown")
+    per_rig = judged.groupBy("rig_id").agg(
+        F.sum("n").alias("n_test"),
+        rows_where(F.col("stored")).alias("n_stored_correct"),
+        rows_where(F.col("regrown")).alias("n_regrown_correct"),
+        rows_where(F.expr("stored <> regrown")).alias("n_one_correct"),
     )
     lead = F.expr("n_regrown_correct - n_stored_correct")
     return per_rig.withColumn("should_replace", lead > z * F.sqrt("n_one_correct"))

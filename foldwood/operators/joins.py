@@ -36,20 +36,23 @@ def slice_together(
     bundles: int,
     rows_per_slice: int,
     spread_by: Sequence[Column | str] | None = None,
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``SLICE_KEYS`` to both sides, so that they can meet in pieces of bounded size.
 
     Keys are hashed into ``bundles``. A bundle with too many rows is cut into slices, and its part
     of ``table`` is copied to each. A row's slice follows from ``spread_by``, by default its whole
     content, so a repeated task sends it the same way; rows should therefore carry an id, or have
-    their copies counted first.
+    their copies counted first. ``counts``, the rows ``n`` per key, spares a scan of ``rows``.
     """
     same_typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
     bundle = F.pmod(F.xxhash64(*same_typed_keys), F.lit(bundles))
     content = F.xxhash64(*(spread_by or rows.columns))
     rows, table = rows.withColumn("_bundle", bundle), table.withColumn("_bundle", bundle)
 
-    loads = rows.groupBy("_bundle").agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+    counted, n = (rows, F.count("*")) if counts is None else (counts, F.sum("n"))
+    needed = F.ceil(n / rows_per_slice).alias("_slices")
+    loads = counted.groupBy(bundle.alias("_bundle")).agg(needed)
     if bundles * 2 * _BYTES_PER_FIELD <= BROADCAST_BYTES:
         loads = F.broadcast(loads)
         table = table.join(loads, "_bundle")

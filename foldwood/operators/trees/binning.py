@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwood.functions.expressions import array_literal
-from foldwood.operators.ordering import KeyRanges
-from foldwood.operators.trees.classes import Classes
-from foldwood.operators.trees.splits import CANDIDATE, feature_name, feature_values, with_sides
+from foldwood.operators.trees.splits import candidate_gains, feature_name, feature_values
 
 BINS = 32
 MAX_DEPTH = 5
@@ -59,17 +57,13 @@ def with_bin_numbers(
     return bucketizer.transform(rows).withColumns(numbers).drop(*buckets.values())
 
 
-def best_binned_splits(
-    rows: DataFrame, features: Sequence[str], bins: int = BINS, classes: Classes | None = None
-) -> DataFrame:
+def best_binned_splits(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> DataFrame:
     """Each feature's best cut point, with the exact size of its true side and its exact gain."""
-    classes = classes or Classes.of(rows)
     cuts = cut_points(rows, features, bins)
     values = feature_values(with_bin_numbers(rows, features, cuts), features, ["label"])
-    histogram = values.groupBy(*CANDIDATE).agg(*classes.tally())
     # ``bin >= b`` asks ``value > cuts[b - 1]``. Bin 0 wins only where no value exceeds any cut.
     best = (
-        with_sides(histogram, classes, by=[], ranges=KeyRanges(CANDIDATE, cuts=()))
+        candidate_gains(values)
         .groupBy("feature_index")
         .agg(F.expr("max(struct(gain, threshold AS bin, n_true, n_false)) AS best"))
         .select("feature_index", "best.*")

@@ -1,99 +1,81 @@
-"""Training sets reduced to cells: distinct feature vectors with their rows per class.
+"""Training sets reduced to cells: distinct feature vectors and labels with their numbers of rows.
 
 An exact tree depends on the rows only through these counts, and where values recur there are far
-fewer cells than rows.
+fewer cells than rows. All folds of a cross-validation share one set of cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.operators.folds import each_fold
-from foldwood.operators.trees.classes import Classes, sums_of
-from foldwood.runtime import before_expanding, checkpoint
+from foldwood.runtime import checkpoint
+
+# A task only stores the held-out counts, whereas it works on several copies of the other values.
+_HELD_COUNTS_PER_VALUE = 8
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The cells of one tree per group of ``by``.
+    """The cells of one tree per group of ``by`` and fold.
 
-    ``table`` has the ``by`` columns, the features and the count columns. ``held_out`` names further
-    counts that follow a cell down the tree but have no say in its questions.
+    ``table`` has the ``by`` columns, the features, ``label``, its rows ``n``, and ``held``: a list
+    of ``(fold, n)``, the part of those rows that each fold holds out. The ``categorical`` features
+    hold category numbers, and are asked ``feature = threshold``. Sizes are sums of ``cell_size``.
     """
 
     table: DataFrame
     by: tuple[str, ...]
     features: tuple[str, ...]
-    classes: Classes
-    n_cells: int
-    smallest_tree: int
+    categorical: tuple[str, ...]
+    n_folds: int
+    size: int
     largest_tree: int
-    held_out: tuple[str, ...] = ()
 
-    @property
-    def counts(self) -> list[str]:
-        """All count columns, the training ones first."""
-        return [*self.classes.names(), *self.held_out]
 
-    def scatter(self, node: str) -> Column:
-        """A number per node that deals out the work: folds in turn, and all else by hash."""
-        if self.held_out:
-            return F.shiftright(F.xxhash64(*self.by[:-1], node), 1) + F.col("fold")
-        return F.xxhash64(*self.by, node)
+def cell_size(features: Sequence[str]) -> Column:
+    """The room that a cell takes in a task, in values."""
+    return len(features) + 2 + F.floor(F.size("held") / _HELD_COUNTS_PER_VALUE)
 
 
-def training_cells(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), classes: Classes | None = None
-) -> Cells:
-    """The cells of complete, labelled ``rows``."""
-    classes = classes or Classes.of(rows)
-    return _measured(rows.groupBy(*by, *features).agg(*classes.tally()), by, features, classes)
+def training_cells(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> Cells:
+    """The cells of complete, labelled ``rows``, as a single fold that holds nothing out."""
+    counted = rows.groupBy(*by, *features, "label").agg(F.count("*").alias("n"))
+    nothing = F.array().cast("array<struct<fold: int, n: bigint>>")
+    return _measured(counted.withColumn("held", nothing), by, features, (), 1)
+
+
+def chunk_counts(chunked: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows ``n`` per feature vector, ``label`` and ``chunk``."""
+    return chunked.groupBy(*features, "label", "chunk").agg(F.count("*").alias("n"))
 
 
 def fold_cells(
-    chunk_cells: DataFrame,
+    counts: DataFrame,
     n_folds: int,
     features: Sequence[str],
-    classes: Classes,
     by: Sequence[str] = (),
+    categorical: Sequence[str] = (),
 ) -> Cells:
-    """The cells of one tree per ``fold``, from class counts per ``chunk`` and feature vector.
-
-    A fold trains on a cell's total minus its own chunk's share, which it holds out. So the rows are
-    counted once, however many folds there are.
-    """
-    counts, held_out = classes.names(), classes.names("_held")
-    by_chunk = F.map_from_entries(F.collect_list(F.struct("chunk", F.struct(*counts))))
-    totals = (
-        chunk_cells.groupBy(*by, *features, "chunk")
-        .agg(*sums_of(counts))
-        .groupBy(*by, *features)
-        .agg(*sums_of(counts), by_chunk.alias("_by_chunk"))
-    )
-    whole = _measured(totals, by, features, classes)
-    n_cells = whole.n_cells * n_folds
-    table = (
-        before_expanding(whole.table, features, n_cells)
-        .select("*", each_fold(n_folds))
-        .withColumn("_own", F.try_element_at("_by_chunk", "fold"))
-        .select(
-            *by,
-            "fold",
-            *features,
-            *(F.expr(f"{n} - coalesce(_own.{n}, 0) AS {n}") for n in counts),
-            *(F.expr(f"coalesce(_own.{n}, 0) AS {held}") for n, held in zip(counts, held_out)),
-        )
+    """The cells of ``chunk_counts``, where fold i holds out chunk i and trains on the others."""
+    held = F.when(F.col("chunk") < n_folds, F.struct(F.col("chunk").alias("fold"), "n"))
+    table = counts.groupBy(*by, *features, "label").agg(
+        F.sum("n").alias("n"), F.collect_list(held).alias("held")
     )
-    return replace(whole, table=table, by=(*by, "fold"), n_cells=n_cells, held_out=tuple(held_out))
+    return _measured(table, by, features, categorical, n_folds)
 
 
 def _measured(
-    table: DataFrame, by: Sequence[str], features: Sequence[str], classes: Classes
+    table: DataFrame,
+    by: Sequence[str],
+    features: Sequence[str],
+    categorical: Sequence[str],
+    n_folds: int,
 ) -> Cells:
     table = checkpoint(table)
-    sizes = table.groupBy(*by).count().selectExpr("sum(count)", "min(count)", "max(count)").first()
-    return Cells(table, tuple(by), tuple(features), classes, *(size or 0 for size in sizes))
+    trees = table.groupBy(*by).agg(F.sum(cell_size(features)).alias("_size"))
+    sizes = (size or 0 for size in trees.agg(F.sum("_size"), F.max("_size")).first())
+    return Cells(table, tuple(by), tuple(features), tuple(categorical), n_folds, *sizes)

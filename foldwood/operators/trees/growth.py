@@ -4,163 +4,169 @@ Every distinct value is tried as a threshold and there is no depth limit, neithe
 binned trees offer. As in PLANET (Panda et al., 2009), a node too large for one task is split by the
 whole cluster, one level per pass, and every node below that size is finished inside a task. Both
 ways choose the same questions, so the limit affects only the speed.
+
+Folds that have asked the same questions so far share a node and its cells. Cells are copied only
+where their trees part, and those copies are worked through in waves of bounded size.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwood.errors import EmptyTrainingSetError
+from foldwood.functions.expressions import array_literal
 from foldwood.operators.joins import lookup
 from foldwood.operators.ordering import KeyRanges
 from foldwood.operators.prepare import drop_incomplete
-from foldwood.operators.trees.cells import Cells, training_cells
-from foldwood.operators.trees.classes import Classes, sums_of
-from foldwood.operators.trees.splits import (
-    CANDIDATE,
-    feature_name,
-    feature_values,
-    winners,
-    with_sides,
-)
+from foldwood.operators.trees.cells import Cells, cell_size, training_cells
+from foldwood.operators.trees.large_nodes import best_questions, class_counts, node_key
+from foldwood.operators.trees.splits import CANDIDATE, feature_name, feature_values
 from foldwood.operators.trees.subtrees import finish_subtrees
 from foldwood.runtime import checkpoint
 
-# A node is large when its cells hold more feature values and counts than this.
+# A node is large when its cells hold more values than this.
 TASK_VALUES = 1_500_000
-# Small nodes are finished in bundles of about this many cells, to share the cost of a Python call.
-BUNDLE_CELLS = 8_192
-LEVELS_PER_CHECKPOINT = 6
+# Small nodes are finished in bundles of about this many values, to share the cost of a Python call.
+BUNDLE_VALUES = 100_000
+# A wave holds at most this many times the cells of the training set.
+WAVE_COPIES = 4
+LEVELS_PER_CHECKPOINT = 4
 
 
 def grow_trees(
-    rows: DataFrame,
-    features: Sequence[str],
-    by: Sequence[str] = (),
-    max_depth: int | None = None,
-    classes: Classes | None = None,
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), max_depth: int | None = None
 ) -> DataFrame:
     """The node table of one unpruned tree per group of ``by``; incomplete rows are left out.
 
     A node asks the question with the highest gain, ties to the later feature and then the larger
     threshold. It is a leaf if no question has a gain, or at ``max_depth``; the root has depth 0.
     """
-    cells = training_cells(drop_incomplete(rows, ["label", *features]), features, by, classes)
-    if cells.n_cells == 0 and not by:
+    cells = training_cells(drop_incomplete(rows, ["label", *features]), features, by)
+    if cells.size == 0 and not by:
         raise EmptyTrainingSetError()
-    return grow_from_cells(cells, max_depth).select(
-        *by,
-        "node_path",
-        feature_name(features),
-        "threshold",
-        cells.classes.class_counts(cells.counts).alias("class_counts"),
-    )
+    nodes = grow_from_cells(cells, max_depth)
+    return nodes.select(*by, "node_path", feature_name(features), "threshold", "class_counts")
 
 
 def grow_from_cells(cells: Cells, max_depth: int | None = None) -> DataFrame:
-    """One row per node: the tree, ``node_path``, the candidate it asks, and its count columns."""
+    """Per tree, ``fold`` and ``node_path``: its candidate, ``class_counts`` and ``held_counts``."""
     if max_depth is not None and max_depth < 0:
         raise ValueError(f"max_depth must not be negative, but is {max_depth}")
-    roots = cells.table.withColumn("node_path", F.lit(""))
-    if cells.largest_tree <= _task_cells(cells):
-        return _finish_in_tasks(roots, cells, max_depth)
-    large_nodes, small_cells = _split_large_nodes(_mark_large_roots(roots, cells), cells, max_depth)
-    small_nodes = _finish_in_tasks(reduce(DataFrame.unionByName, small_cells), cells, max_depth)
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, large_nodes, small_nodes)
-
-
-def _task_cells(cells: Cells) -> int:
-    return TASK_VALUES // (len(cells.features) + len(cells.counts))
-
-
-def _mark_large_roots(roots: DataFrame, cells: Cells) -> DataFrame:
-    """Add ``_large``, which tells each cell whether its node is too large for one task."""
-    if cells.smallest_tree > _task_cells(cells):
-        return roots.withColumn("_large", F.lit(True))
-    trees = roots.groupBy(*cells.by).agg((F.count("*") > _task_cells(cells)).alias("_large"))
-    marked = lookup(roots, checkpoint(trees.where("_large")), cells.by, "left")
-    return marked.fillna({"_large": False})
-
-
-def _split_large_nodes(
-    frontier: DataFrame, cells: Cells, max_depth: int | None
-) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Split level by level until no node is large: those nodes, and the cells of the small ones."""
-    node = [*cells.by, "node_path"]
-    ranges = KeyRanges.over(feature_values(frontier.where("_large"), cells.features), CANDIDATE)
-    large_nodes, small_cells = [], [frontier.where("NOT _large")]
-    for depth in itertools.count():
-        frontier = frontier.where("_large")
-        if depth == max_depth:
-            large_nodes.append(frontier.groupBy(*node).agg(*sums_of(cells.counts)))
-            break
-        if depth > 0 and depth % LEVELS_PER_CHECKPOINT == 0:
+    all_folds = array_literal(range(cells.n_folds), "int")
+    root = {"node_path": F.lit(""), "_branch": F.lit(0), "_folds": all_folds}
+    roots = cells.table.withColumns(root)
+    if cells.largest_tree <= TASK_VALUES:
+        return _finish_in_tasks(roots, cells, cells.size, max_depth)
+
+    ranges = KeyRanges.over(feature_values(cells.table, cells.features), CANDIDATE)
+    node, is_large = node_key(cells), F.col("_size") > TASK_VALUES
+    grown, pending = [_node_layout(cells).limit(0)], list(_waves(roots, cells, depth=0))
+    while pending:
+        frontier, nodes, depth, small_size, large_size = pending.pop()
+        if small_size:
+            small = lookup(frontier, nodes.where(~is_large).select(*node), node)
+            grown.append(checkpoint(_finish_in_tasks(small, cells, small_size, max_depth)))
+        if not large_size:
+            continue
+        frontier = lookup(frontier, nodes.where(is_large).select(*node), node)
+        if depth % LEVELS_PER_CHECKPOINT == LEVELS_PER_CHECKPOINT - 1:
             frontier = checkpoint(frontier)
-        questions = checkpoint(_best_questions(frontier, cells, ranges))
-        large_nodes.append(questions.drop("_large_children"))
-
-        asked = questions.where(F.isnotnull("threshold")).drop(*cells.counts)
-        children = asked.select(F.explode("_large_children").alias("large"))
-        any_large, any_small = children.selectExpr("any(large)", "any(NOT large)").first()
-        frontier = _descend(frontier, asked, cells)
-        if any_small:
-            small_cells.append(frontier.where("NOT _large"))
-        if not any_large:
-            break
-    return large_nodes, small_cells
-
-
-def _best_questions(frontier: DataFrame, cells: Cells, ranges: KeyRanges) -> DataFrame:
-    """Each frontier node's counts and question, and whether its F and T children are large."""
-    node = [*cells.by, "node_path"]
-    histogram = (
-        feature_values(frontier, cells.features, [*node, *cells.counts])
-        .groupBy(*node, *CANDIDATE)
-        .agg(*sums_of(cells.counts), F.count("*").alias("_cells"))
+        level = class_counts(frontier, nodes, cells)
+        if depth != max_depth:
+            questions = checkpoint(best_questions(frontier, nodes, cells, ranges))
+            level = lookup(level, questions, [*node, "fold"], "left")
+            pending += _waves(_descend(frontier, questions, cells), cells, depth + 1)
+        grown.append(checkpoint(level.drop("_branch")))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), grown)
+
+
+class _Wave(NamedTuple):
+    """Some ``nodes`` of a ``frontier``, with the total sizes of the small and the large ones."""
+
+    frontier: DataFrame
+    nodes: DataFrame
+    depth: int
+    small_size: int
+    large_size: int
+
+
+def _waves(frontier: DataFrame, cells: Cells, depth: int) -> Iterator[_Wave]:
+    size = F.col("_size")
+    nodes = frontier.groupBy(*node_key(cells), "_folds")
+    nodes = checkpoint(nodes.agg(F.sum(cell_size(cells.features)).alias("_size")))
+    branches = nodes.groupBy("_branch").agg(
+        F.sum(size).alias("size"), F.sum(F.when(size <= TASK_VALUES, size).otherwise(0))
     )
-    candidates = with_sides(histogram, cells.classes, node, ranges, [*cells.held_out, "_cells"])
-    totals = [f"{name}_total" for name in cells.counts]
-    sizes = F.col("_cells_before"), F.expr("_cells_total - _cells_before")
-    return winners(candidates, node, [*totals, "_cells_before", "_cells_total"]).select(
-        *node,
-        *CANDIDATE,
-        *(F.col(total).alias(name) for total, name in zip(totals, cells.counts)),
-        F.array(*(size > _task_cells(cells) for size in sizes)).alias("_large_children"),
-    )
-
-
-def _descend(frontier: DataFrame, asked: DataFrame, cells: Cells) -> DataFrame:
-    """Move each cell to the child that its answer leads to; the cells of leaves drop out."""
-    answer = F.get(F.array(*cells.features), "feature_index") >= F.col("threshold")
-    return lookup(frontier, asked, [*cells.by, "node_path"]).select(
+    waves: list[list[Row]] = []
+    for branch in sorted(branches.collect()):
+        if not waves or sum(b.size for b in [*waves[-1], branch]) > WAVE_COPIES * cells.size:
+            waves.append([])
+        waves[-1].append(branch)
+    for wave in waves:
+        numbers, sizes, smalls = zip(*wave)
+        own = nodes.where(F.col("_branch").isin(*numbers))
+        yield _Wave(frontier, own, depth, sum(smalls), sum(sizes) - sum(smalls))
+
+
+def _node_layout(cells: Cells) -> DataFrame:
+    """A table with the columns and types of ``grow_from_cells``."""
+    values = feature_values(cells.table, cells.features, [*cells.by, "label", "n"])
+    counts = (f"array(struct(label, n)) AS {name}" for name in ("class_counts", "held_counts"))
+    return values.selectExpr(*cells.by, "0 AS fold", "'' AS node_path", *CANDIDATE, *counts)
+
+
+def _descend(frontier: DataFrame, questions: DataFrame, cells: Cells) -> DataFrame:
+    """Move each cell to a child once per distinct question; the cells of leaves drop out."""
+    node = node_key(cells)
+    folds = F.sort_array(F.collect_list("fold")).alias("_folds")
+    alike = questions.groupBy(*node, *CANDIDATE).agg(folds).groupBy(*node)
+    asked = checkpoint(alike.agg(F.collect_list(F.struct(*CANDIDATE, "_folds")).alias("_asked")))
+    copies = lookup(frontier.drop("_folds"), asked, node).select("*", F.inline("_asked"))
+
+    value = F.get(F.array(*cells.features), "feature_index")
+    kinds = array_literal((name in cells.categorical for name in cells.features), "boolean")
+    answer = F.when(F.get(kinds, "feature_index"), value == F.col("threshold"))
+    answer = answer.otherwise(value >= F.col("threshold"))
+    return copies.select(
         *cells.table.columns,
         F.concat("node_path", F.when(answer, "T").otherwise("F")).alias("node_path"),
-        F.get("_large_children", answer.cast("int")).alias("_large"),
+        F.get("_folds", 0).alias("_branch"),
+        "_folds",
     )
 
 
-def _finish_in_tasks(frontier: DataFrame, cells: Cells, max_depth: int | None) -> DataFrame:
+def _finish_in_tasks(
+    frontier: DataFrame, cells: Cells, size: int, max_depth: int | None
+) -> DataFrame:
     """Grow the whole subtree under every node of ``frontier``, none of which may be large."""
-    node, features, counts = [*cells.by, "node_path"], list(cells.features), cells.counts
-    n_classes = len(cells.classes.labels)
-    layout = feature_values(frontier, features, [*node, *counts]).select(*node, *CANDIDATE, *counts)
-    value_type = layout.schema["threshold"].dataType
+    spark, layout = frontier.sparkSession, _node_layout(cells)
+    by, features, categorical = cells.by, cells.features, cells.categorical
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundle = pa.Table.from_batches(batches)
+        for nodes in finish_subtrees(bundle, by, features, categorical, max_depth):
+            yield from nodes.to_batches()
+
+    # The folds of a node are dealt out to several tasks only if cores would otherwise stand idle.
+    n_nodes = max(size // max(min(cells.largest_tree, TASK_VALUES), 1), 1)
+    parts = min(cells.n_folds, -(-spark.sparkContext.defaultParallelism // n_nodes))
+    bundles = size // BUNDLE_VALUES + 1
+    bundle = F.pmod(F.xxhash64(*node_key(cells)), F.lit(bundles)) * parts + F.col("_part")
     # The work per byte is high, so the partitions are fixed rather than left to be merged by size.
-    bundles = cells.n_cells // BUNDLE_CELLS + 1
-    partitions = min(bundles, int(frontier.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(bundles * parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    value_type = layout.schema["threshold"].dataType
     return (
-        frontier.select(*node, *(F.col(name).cast(value_type) for name in features), *counts)
-        .withColumn("_bundle", F.pmod(cells.scatter("node_path"), F.lit(bundles)).cast("int"))
+        frontier.withColumns({name: F.col(name).cast(value_type) for name in features})
+        .withColumn("_part", F.explode(array_literal(range(parts), "int")))
+        .withColumn("_folds", F.filter("_folds", lambda _, i: i % parts == F.col("_part")))
+        .withColumn("_bundle", bundle.cast("int"))
         .repartitionById(partitions, "_bundle")
         .groupBy("_bundle")
-        .applyInArrow(
-            lambda table: finish_subtrees(table, node, features, counts, n_classes, max_depth),
-            layout.schema.toNullable(),
-        )
+        .applyInArrow(finish, layout.schema.toNullable())
     )

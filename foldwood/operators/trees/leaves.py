@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldwood.functions.class_counts import count_of, majority, tidy_counts, total_count
 from foldwood.functions.expressions import evaluated_once
 from foldwood.operators.trees.routing import TreeRouter
+from foldwood.runtime import checkpoint
 
 
 def with_tidy_counts(nodes: DataFrame) -> DataFrame:
@@ -50,6 +51,12 @@ def majority_router(
     return TreeRouter(leaves.withColumns(verdict), features, by, list(verdict))
 
 
+def counted_cells(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The labelled rows ``n`` per tree, feature vector and label, so that each is routed once."""
+    labelled = rows.where(F.isnotnull("label"))
+    return checkpoint(labelled.groupBy(*by, *features, "label").agg(F.count("*").alias("n")))
+
+
 def add_to_leaves(
     nodes: DataFrame, rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -59,10 +66,10 @@ def add_to_leaves(
     """
     arrivals = (
         TreeRouter(nodes, features, by)
-        .route(rows)
-        .where("leaf_path IS NOT NULL AND label IS NOT NULL")
+        .route(counted_cells(rows, features, by))
+        .where("leaf_path IS NOT NULL")
         .groupBy(*by, F.col("leaf_path").alias("node_path"), "label")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .groupBy(*by, "node_path")
         .agg(F.sort_array(F.collect_list(F.struct("label", "n"))).alias("added_counts"))
     )

@@ -2,8 +2,8 @@
 
 A join per level would shuffle the rows as often as the deepest tree is deep. Instead, rows and
 nodes meet once, in groups of bounded size: the rows of a busy tree are cut into slices that each
-get a copy of its nodes, and a tree too large for one task is cut into pages of a few levels, which
-are walked in successive passes. A lone tree of one page is broadcast, and its rows stay in place.
+get a copy of its nodes. A tree too large for one task is cut into pages of a few levels, which its
+own rows walk in successive passes. A lone tree of one page is broadcast, and its rows stay put.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from foldwood.functions.expressions import array_literal
 from foldwood.operators.batches import matrix_of, places_in
-from foldwood.operators.joins import SLICE_KEYS, slice_together
+from foldwood.operators.joins import SLICE_KEYS, lookup, slice_together
 from foldwood.runtime import checkpoint
 
 # A page of this many levels has fewer than 2**PAGE_LEVELS nodes; a smaller tree is one page.
@@ -50,7 +50,9 @@ class TreeRouter:
         )
         measures = sizes.agg(F.sum("_nodes"), F.max("_nodes"), F.max("_depth")).first()
         n_nodes, largest_tree, self._depth = (measure or 0 for measure in measures)
-        self._is_paged = largest_tree >= 2**PAGE_LEVELS
+        self._large_trees = None
+        if largest_tree >= 2**PAGE_LEVELS:
+            self._large_trees = checkpoint(sizes.where(F.col("_nodes") >= 2**PAGE_LEVELS))
         self._bundles = n_nodes // BUNDLE_NODES + 1
 
         place = F.array_position(array_literal(features, "string"), F.col("feature"))
@@ -69,28 +71,38 @@ class TreeRouter:
         """Checkpoint the prepared nodes, for a router that will serve many batches."""
         self._nodes = checkpoint(self._nodes)
 
-    def route(self, rows: DataFrame) -> DataFrame:
+    def route(self, rows: DataFrame, rows_per_tree: int | None = None) -> DataFrame:
         """Add ``leaf_path`` and the leaf's columns to rows that carry an id or are distinct.
 
         They are null where the walk fails: at a missing node, an unknown feature, or a missing
-        value or threshold. Missing values in features that are never asked do not matter.
+        value or threshold. Missing values in features that are never asked do not matter. If all
+        trees get about the same number of rows, passing it spares a scan that counts them.
         """
         # ``_page`` is the path at which a row enters its next page.
-        walking, arrived = rows.withColumn("_page", F.lit("")), []
-        schema = StructType([*walking.schema, *self._leaf_schema]).toNullable()
-        if not self._by and not self._is_paged:
-            return self._walk_in_place(walking, schema).drop("_page")
-
-        height = PAGE_LEVELS if self._is_paged else self._depth + 1
-        for top in range(0, self._depth + 1, height):
-            walked = self._walk_pages(walking, schema, range(top, top + height))
-            if top + height <= self._depth:
-                walked = checkpoint(walked)
-                goes_on = F.length("_page").eqNullSafe(top + height)
-                walking = walked.where(goes_on).select(*walking.columns)
-                walked = walked.where(~goes_on)
-            arrived.append(walked.drop("_page"))
-        return reduce(DataFrame.unionByName, arrived)
+        rows = rows.withColumn("_page", F.lit(""))
+        schema = StructType([*rows.schema, *self._leaf_schema]).toNullable()
+        if not self._by and self._large_trees is None:
+            return self._walk_in_place(rows, schema).drop("_page")
+
+        nodes, arrived = self._nodes, []
+        if self._large_trees is not None:
+            (rows, paged_rows), (nodes, paged_nodes) = map(self._small_and_large, (rows, nodes))
+            arrived += self._walk_page_by_page(paged_rows, paged_nodes, schema)
+        arrived.append(self._walk(rows, nodes, schema, range(self._depth + 1), rows_per_tree))
+        return reduce(DataFrame.unionByName, arrived).drop("_page")
+
+    def _small_and_large(self, table: DataFrame) -> list[DataFrame]:
+        marked, is_small = lookup(table, self._large_trees, self._by, "left"), F.isnull("_nodes")
+        return [marked.where(own).select(*table.columns) for own in (is_small, ~is_small)]
+
+    def _walk_page_by_page(
+        self, rows: DataFrame, nodes: DataFrame, schema: StructType
+    ) -> Iterator[DataFrame]:
+        for top in range(0, self._depth + 1, PAGE_LEVELS):
+            walked = checkpoint(self._walk(rows, nodes, schema, range(top, top + PAGE_LEVELS)))
+            goes_on = F.length("_page").eqNullSafe(top + PAGE_LEVELS)
+            rows = walked.where(goes_on).select(*rows.columns)
+            yield walked.where(~goes_on) if top + PAGE_LEVELS <= self._depth else walked
 
     def _walk_in_place(self, rows: DataFrame, schema: StructType) -> DataFrame:
         nodes = self._nodes.withColumn("_page", F.lit("")).toArrow()
@@ -104,15 +116,25 @@ class TreeRouter:
 
         return rows.mapInArrow(walk, schema)
 
-    def _walk_pages(self, rows: DataFrame, schema: StructType, levels: range) -> DataFrame:
-        nodes = self._nodes.where(F.length("node_path").between(levels[0], levels[-1]))
+    def _walk(
+        self,
+        rows: DataFrame,
+        nodes: DataFrame,
+        schema: StructType,
+        levels: range,
+        rows_per_tree: int | None = None,
+    ) -> DataFrame:
+        nodes = nodes.where(F.length("node_path").between(levels[0], levels[-1]))
         nodes = nodes.withColumn("_page", F.substring("node_path", 1, levels[0]))
         open_pages, arrow_schema = self._open, to_arrow_schema(schema)
 
         def walk(some_rows: pa.Table, their_nodes: pa.Table) -> pa.Table:
             return open_pages(their_nodes).walk(some_rows, arrow_schema)
 
-        sides = slice_together(rows, nodes, [*self._by, "_page"], self._bundles, SLICE_ROWS)
+        keys, counts = [*self._by, "_page"], None
+        if rows_per_tree is not None:
+            counts = nodes.where("node_path = ''").withColumn("n", F.lit(max(rows_per_tree, 1)))
+        sides = slice_together(rows, nodes, keys, self._bundles, SLICE_ROWS, counts=counts)
         row_groups, node_groups = (side.groupBy(*SLICE_KEYS) for side in sides)
         return row_groups.cogroup(node_groups).applyInArrow(walk, schema)
 

@@ -1,8 +1,8 @@
 """Searching for the best question ``feature >= threshold`` with Spark aggregates.
 
-Rows are reduced to a histogram with one row per feature and distinct value. Running totals over
-that histogram give both sides of every candidate at once, so no candidate rescans any rows.
-All functions expect complete rows.
+Rows are reduced to a histogram with one row per feature, distinct value and label that occur
+together. Running totals over it give both sides of every candidate at once, so no candidate rescans
+any rows, and a rare label costs only its own rows. All functions expect complete rows.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwood.functions.expressions import array_literal
-from foldwood.functions.impurity import gain_rank, gini_gain
+from foldwood.functions.impurity import gain_rank, gini_gain, square_changes
 from foldwood.operators.ordering import KeyRanges, running_totals
-from foldwood.operators.trees.classes import Classes, total_of
+from foldwood.runtime import checkpoint
 
 CANDIDATE = ("feature_index", "threshold")
 # A sketch of 2^14 registers has a standard error of 0.8%, and is exact for a few hundred values.
@@ -52,35 +52,45 @@ def approx_candidate_counts(
     )
 
 
-def with_sides(
-    histogram: DataFrame,
-    classes: Classes,
-    by: Sequence[str],
-    ranges: KeyRanges,
-    carried: Sequence[str] = (),
+def running_sums(
+    histogram: DataFrame, by: Sequence[str], ranges: KeyRanges, *extras: Column
 ) -> DataFrame:
-    """Add ``n_true``, ``n_false`` and ``gain`` to a histogram of class counts per candidate.
+    """Per group and key of ``ranges``, the ``running_totals`` of ``n``, ``gained`` and ``lost``.
 
-    The gain is null where a side is empty or no counted row has the value. ``carried`` columns get
-    their running totals too, without affecting the gain.
+    The histogram has the rows ``n`` per key and label. The last two sums are ``square_changes``,
+    kept as decimals so that they are exact. ``extras`` aggregate over the labels' running totals.
     """
-    counts = classes.names()
-    below, whole = [f"{c}_before" for c in counts], [f"{c}_total" for c in counts]
-    totals = running_totals(histogram, [*counts, *carried], [*by, "feature_index"], ranges)
-    gain = gini_gain(*([F.expr(f"double({c})") for c in side] for side in (below, whole)))
-    return totals.withColumns({
-        "n_true": total_of(whole) - total_of(below),
-        "n_false": total_of(below),
-        "gain": F.when((total_of(below) > 0) & (total_of(counts) > 0), gain),
-    })
+    feature = [*by, "feature_index"]
+    if not ranges.cuts:
+        # With this partitioning, none of the three steps below needs a shuffle of its own.
+        histogram = histogram.repartition(*feature)
+    per_label = running_totals(histogram, ["n"], [*feature, "label"], ranges)
+    counts = (F.col(name).cast("decimal(16, 0)") for name in ("n", "n_before", "n_total"))
+    changes = dict(zip(("n", "gained", "lost"), (F.col("n"), *square_changes(*counts))))
+    per_value = per_label.groupBy(*by, *ranges.keys).agg(
+        *(F.sum(change).alias(name) for name, change in changes.items()), *extras
+    )
+    return running_totals(per_value, list(changes), feature, ranges)
 
 
 def candidate_gains(
-    values: DataFrame, classes: Classes, by: Sequence[str] = (), weight: Column | int = 1
+    values: DataFrame, by: Sequence[str] = (), weight: Column | int = 1
 ) -> DataFrame:
-    """All candidates with their sides, from labelled ``feature_values`` or counts of those."""
-    histogram = values.groupBy(*by, *CANDIDATE).agg(*classes.tally(weight))
-    return with_sides(histogram, classes, by, KeyRanges.over(values, CANDIDATE))
+    """Each candidate's ``n_true``, ``n_false`` and ``gain``, which is null if a side is empty.
+
+    ``values`` holds labelled ``feature_values``, or counts of those as ``weight``.
+    """
+    counted = values.groupBy(*by, *CANDIDATE, "label").agg(F.sum(F.lit(weight)).alias("n"))
+    histogram = checkpoint(counted)
+    names = ("n_before", "gained_before", "lost_before", "n_total", "gained_total")
+    gain = gini_gain(*(F.col(name).cast("double") for name in names))
+    return running_sums(histogram, by, KeyRanges.over(histogram, CANDIDATE)).select(
+        *by,
+        *CANDIDATE,
+        F.expr("n_total - n_before AS n_true"),
+        F.expr("n_before AS n_false"),
+        F.when(F.col("n_before") > 0, F.greatest(gain, F.lit(0.0))).alias("gain"),
+    )
 
 
 def preference(*details: str) -> Column:
@@ -95,24 +105,20 @@ def winners(candidates: DataFrame, by: Sequence[str], details: Sequence[str]) ->
     return best.select(*by, *question, *(f"_best.{name}" for name in details))
 
 
-def split_gains(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), classes: Classes | None = None
-) -> DataFrame:
+def split_gains(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The gain of every question that leaves both sides non-empty."""
     values = feature_values(rows, features, [*by, "label"])
     return (
-        candidate_gains(values, classes or Classes.of(rows), by)
+        candidate_gains(values, by)
         .where("n_false > 0")
         .select(*by, feature_name(features), "threshold", "n_true", "n_false", "gain")
     )
 
 
-def best_split(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), classes: Classes | None = None
-) -> DataFrame:
+def best_split(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each group's size ``n`` and best question; a null question and gain 0 if none helps."""
     values = feature_values(rows, features, [*by, "label"])
-    candidates = candidate_gains(values, classes or Classes.of(rows), by)
+    candidates = candidate_gains(values, by)
     helps = F.isnotnull("feature_index")
     return winners(candidates, by, ["n_true", "n_false", "gain"]).select(
         *by,

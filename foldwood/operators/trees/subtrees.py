@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foldwood.functions.impurity import GAIN_RESOLUTION, gini_gain
 from foldwood.operators.batches import key_numbers, matrix_of
+from foldwood.operators.trees.sweep import NodeSums, distinct, exact_type, sums_by, sweep
 
 NO_QUESTION = -1
+# Folds are grown together until their copies of the cells reach this number.
+CELLS_PER_WAVE = 30_000
 
 _STEPS = pa.array(["F", "T"])
 _NO_SEPARATOR = pa.scalar("")
@@ -17,99 +21,132 @@ _NO_SEPARATOR = pa.scalar("")
 
 def finish_subtrees(
     cells: pa.Table,
-    node_key: list[str],
-    features: list[str],
-    counts: list[str],
-    n_classes: int,
-    max_depth: int | None,
-) -> pa.Table:
-    """One row per node at or below the nodes that ``cells`` belong to.
-
-    ``node_key`` ends with the path. The first ``n_classes`` of ``counts`` decide the questions.
-    """
-    node = key_numbers(cells.select(node_key))
-    weights = matrix_of(cells, counts).astype(np.float64)
-    values, ranks = zip(*(np.unique(x, return_inverse=True) for x in matrix_of(cells, features)))
-    ranks, widths = np.stack(ranks), np.array([len(distinct) for distinct in values])
-
-    # Per node of the current level: some cell of its tree, and its path.
-    origin = np.unique(node, return_index=True)[1]
-    paths = cells["node_path"].take(origin).combine_chunks()
-    levels, all_paths = [], []
-    while len(paths):
-        totals = _sums_by(node, weights, len(paths))
-        feature, cut = _best_questions(node, ranks, widths, weights[:n_classes], totals[:n_classes])
-        if max_depth is not None:
-            feature[pc.binary_length(paths).to_numpy() >= max_depth] = NO_QUESTION
-        levels.append((origin, feature, cut, totals))
-        all_paths.append(paths)
-
-        asks = feature != NO_QUESTION
-        moving = np.flatnonzero(asks[node])
-        node, ranks, weights = node[moving], ranks.take(moving, 1), weights.take(moving, 1)
-        answer = ranks[feature[node], np.arange(len(node))] >= cut[node]
-        node = 2 * (np.cumsum(asks) - 1)[node] + answer
-        parents = np.repeat(np.flatnonzero(asks), 2)
-        origin, paths = origin[parents], _child_paths(paths.take(parents))
-
-    origin, feature, cut, totals = (np.concatenate(parts, axis=-1) for parts in zip(*levels))
-    is_leaf = feature == NO_QUESTION
-    chosen = pa.array((np.cumsum(widths) - widths)[feature] + cut, mask=is_leaf)
-    return pa.table({
-        **{name: cells[name].take(origin) for name in node_key[:-1]},
-        "node_path": pa.concat_arrays(all_paths),
-        "feature_index": pa.array(feature, pa.int32(), mask=is_leaf),
-        "threshold": pa.array(np.concatenate(values)).take(chosen),
-        **dict(zip(counts, totals.astype(np.int64))),
-    })
-
-
-def _best_questions(
-    node: np.ndarray, ranks: np.ndarray, widths: np.ndarray, weights: np.ndarray, totals: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the winning feature and the rank of its threshold among that feature's values.
-
-    Gains are in units of the resolution, and must reach 1. A later feature takes over on a tie.
+    by: Sequence[str],
+    features: Sequence[str],
+    categorical: Sequence[str] = (),
+    max_depth: int | None = None,
+) -> Iterator[pa.Table]:
+    """One row per fold and node at or below the nodes that ``cells`` belong to.
+
+    Besides the columns of ``Cells``, each cell has its ``node_path``, the ``_folds`` that share
+    that node, and a ``_branch`` number that tells apart the nodes of other folds at the same path.
     """
-    n_nodes = totals.shape[1]
-    in_earlier_nodes = np.cumsum(totals, axis=1) - totals
-    best_gain = np.ones(n_nodes)
-    best_feature = np.full(n_nodes, NO_QUESTION)
-    best_cut = np.zeros(n_nodes, np.int64)
-    for feature, (rank, width) in enumerate(zip(ranks, widths)):
-        candidates, candidate_of_cell = _distinct(node * width + rank, n_nodes * width)
-        owner = candidates // width
-        histogram = _sums_by(candidate_of_cell, weights, len(candidates))
-        below = np.cumsum(histogram, axis=1) - histogram - in_earlier_nodes.take(owner, 1)
-        usable = np.flatnonzero((below.sum(axis=0) > 0) & (histogram.sum(axis=0) > 0))
-        owner, cut = owner[usable], candidates[usable] % width
-        gain = gini_gain(below.take(usable, 1), totals.take(owner, 1))
-        gain = np.floor(gain * GAIN_RESOLUTION + 0.5)
-
-        np.maximum.at(best_gain, owner, gain)
-        wins = np.flatnonzero(gain == best_gain[owner])
-        best_feature[owner[wins]], best_cut[owner[wins]] = feature, 0
-        np.maximum.at(best_cut, owner[wins], cut[wins])
-    return best_feature, best_cut
+    bundle = _Bundle(cells.combine_chunks(), by, features, categorical)
+    node = key_numbers(cells.select([*by, "node_path", "_branch"]))
+    sharing = cells["_folds"].take(np.unique(node, return_index=True)[1]).combine_chunks()
+    sharers, shared_node = sharing.flatten().to_numpy(), sharing.value_parent_indices().to_numpy()
+    held = cells["held"].combine_chunks()
+    held_cell = held.value_parent_indices().to_numpy()
+    held_fold, held_rows = (field.to_numpy() for field in held.flatten().flatten())
+
+    def copy_for(fold: int) -> tuple[np.ndarray, ...]:
+        own = np.flatnonzero(np.isin(node, shared_node[sharers == fold]))
+        entries = np.flatnonzero(held_fold == fold)
+        held_out = sums_by(held_cell[entries], held_rows[entries], len(cells))
+        return own, np.full(len(own), fold, np.int32), held_out[own]
+
+    folds, per_wave = np.unique(sharers), CELLS_PER_WAVE // len(cells) + 1
+    for start in range(0, len(folds), per_wave):
+        copies = map(copy_for, folds[start : start + per_wave])
+        cell, fold, held_out = map(np.concatenate, zip(*copies))
+        tops = fold.astype(np.int64) * len(sharing) + node[cell]
+        yield from bundle.grow(cell, fold, held_out, tops, max_depth)
+
+
+class _Bundle:
+    """Cells with their feature values and labels turned into ranks."""
+
+    def __init__(
+        self,
+        cells: pa.Table,
+        by: Sequence[str],
+        features: Sequence[str],
+        categorical: Sequence[str],
+    ):
+        self._keys, self._paths = cells.select(by), cells["node_path"].chunk(0)
+        self._n = cells["n"].to_numpy()
+        self._is_categorical = [name in categorical for name in features]
+        columns = matrix_of(cells, features)
+        values, ranks = zip(*(np.unique(column, return_inverse=True) for column in columns))
+        self._ranks, self._widths = np.stack(ranks), np.array(list(map(len, values)))
+        self._values = pa.array(np.concatenate(values))
+        self._labels = cells["label"].unique().sort()
+        self._label = pc.index_in(cells["label"], self._labels).to_numpy()
+
+    def grow(
+        self,
+        cell: np.ndarray,
+        fold: np.ndarray,
+        held_out: np.ndarray,
+        tops: np.ndarray,
+        max_depth: int | None,
+    ) -> Iterator[pa.Table]:
+        """The nodes, level by level, under the ``tops`` that these copies of the cells are in."""
+        _, origin, node = np.unique(tops, return_index=True, return_inverse=True)
+        keys, group = np.unique(node * len(self._labels) + self._label[cell], return_inverse=True)
+        node_of_group, label = np.divmod(keys, len(self._labels))
+        n = (self._n[cell] - held_out).astype(exact_type(self._n.sum()))
+        ranks, paths = self._ranks.take(cell, axis=1), self._paths.take(cell[origin])
+        while len(paths):
+            counts = sums_by(group, n, len(label))
+            totals = (sums_by(node_of_group, part, len(paths)) for part in (counts, counts**2))
+            nodes = NodeSums(node_of_group, counts, *totals)
+            feature, cut = self._best_questions(group, ranks, n, nodes)
+            if max_depth is not None:
+                feature[pc.binary_length(paths).to_numpy() >= max_depth] = NO_QUESTION
+
+            asks = feature != NO_QUESTION
+            value = (np.cumsum(self._widths) - self._widths)[feature] + cut
+            yield pa.table({
+                **{name: self._keys[name].take(cell[origin]) for name in self._keys.column_names},
+                "fold": fold[origin],
+                "node_path": paths,
+                "feature_index": pa.array(feature, pa.int32(), mask=~asks),
+                "threshold": self._values.take(pa.array(value, mask=~asks)),
+                "class_counts": self._by_node(nodes, label, counts),
+                "held_counts": self._by_node(nodes, label, sums_by(group, held_out, len(label))),
+            })
+
+            moving = np.flatnonzero(asks[node_of_group][group])
+            group, n, held_out = group[moving], n[moving], held_out[moving]
+            node, ranks = node_of_group[group], ranks.take(moving, axis=1)
+            asked = ranks[feature[node], np.arange(len(node))]
+            is_ordered = ~np.take(self._is_categorical, feature)
+            answer = (asked == cut[node]) | (is_ordered[node] & (asked > cut[node]))
+            keys, group = distinct(2 * group + answer, 2 * len(label))
+            node_of_group = 2 * (np.cumsum(asks) - 1)[node_of_group[keys // 2]] + keys % 2
+            label, parents = label[keys // 2], np.repeat(np.flatnonzero(asks), 2)
+            origin, paths = origin[parents], _child_paths(paths.take(parents))
+
+    def _best_questions(
+        self, group: np.ndarray, ranks: np.ndarray, n: np.ndarray, nodes: NodeSums
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the winning feature and the rank of its threshold among that feature's values.
+
+        Gains are in units of the resolution, and must reach 1. A later feature takes over on a tie.
+        """
+        best_gain = np.ones(len(nodes.rows))
+        best_feature = np.full(len(nodes.rows), NO_QUESTION)
+        best_cut = np.zeros(len(nodes.rows), np.int64)
+        for feature, (rank, width) in enumerate(zip(ranks, self._widths)):
+            node, cut, gain = sweep(group, rank, n, width, nodes, self._is_categorical[feature])
+            np.maximum.at(best_gain, node, gain)
+            wins = np.flatnonzero(gain == best_gain[node])
+            best_feature[node[wins]], best_cut[node[wins]] = feature, 0
+            np.maximum.at(best_cut, node[wins], cut[wins])
+        return best_feature, best_cut
+
+    def _by_node(self, nodes: NodeSums, label: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+        """The groups' positive counts as one list of ``(label, n)`` per node, in label order."""
+        kept = np.flatnonzero(counts)
+        kept = kept[np.argsort(nodes.node_of_group[kept], kind="stable")]
+        sizes = np.bincount(nodes.node_of_group[kept], minlength=len(nodes.rows))
+        fields = [self._labels.take(label[kept]), counts[kept].astype(np.int64)]
+        entries = pa.StructArray.from_arrays(fields, ["label", "n"])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), entries)
 
 
 def _child_paths(doubled: pa.Array) -> pa.Array:
     """Append F and T in turn to the paths of parents that are each listed twice."""
     steps = _STEPS.take(np.arange(len(doubled)) % 2)
     return pc.binary_join_element_wise(doubled, steps, _NO_SEPARATOR)
-
-
-def _sums_by(group: np.ndarray, weights: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.stack([np.bincount(group, row, n_groups) for row in weights])
-
-
-def _distinct(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique`` with its inverse, but without a sort where the keys fill much of their span."""
-    if limit > 16 * len(keys):
-        return np.unique(keys, return_inverse=True)
-    seen = np.zeros(limit, bool)
-    seen[keys] = True
-    distinct = np.flatnonzero(seen)
-    place = np.empty(limit, np.int64)
-    place[distinct] = np.arange(len(distinct))
-    return distinct, place[keys]

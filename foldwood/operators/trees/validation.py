@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwood.functions.class_counts import count_of, majority, total_count
 from foldwood.operators import metrics
 from foldwood.operators.folds import Folds
 from foldwood.operators.prepare import BASELINE, constant_variants
-from foldwood.operators.trees.cells import Cells, fold_cells
-from foldwood.operators.trees.classes import Classes, sums_of, total_of
+from foldwood.operators.trees.cells import Cells, chunk_counts, fold_cells
 from foldwood.operators.trees.growth import grow_from_cells
 from foldwood.operators.trees.routing import TreeRouter
 from foldwood.operators.trees.splits import feature_name
@@ -30,16 +30,14 @@ def fold_measures(
     max_depth: int | None = None,
 ) -> DataFrame:
     """Per fold and counting: the sizes of its sets and tree, and its five weighted measures."""
-    cells = _cells_per_fold(folds, features)
-    verdicts = checkpoint(_leaves_by_prediction(cells, max_depth))
-    sizes = verdicts.groupBy("fold").agg(
-        F.sum(total_of(cells.classes.names())).alias("n_train"),
-        F.sum(total_of(cells.held_out)).alias("n_test"),
+    outcomes = checkpoint(_outcomes(_cells_per_fold(folds, features), max_depth))
+    sizes = outcomes.groupBy("fold").agg(
+        (folds.n_rows - F.sum("n")).alias("n_train"),
+        F.sum("n").alias("n_test"),
         F.sum("n_leaves").alias("n_leaves"),
-        F.sum(cells.classes.count_for(F.col("prediction"), cells.held_out)).alias("n_correct"),
+        metrics.correct_rows().alias("n_correct"),
     )
-    measures = metrics.weighted_measures(_confusion_cells(verdicts, cells), ["fold"], countings)
-    return sizes.join(measures.drop("n"), "fold")
+    return sizes.join(metrics.weighted_measures(outcomes, ["fold"], countings).drop("n"), "fold")
 
 
 def out_of_fold_predictions(
@@ -49,22 +47,29 @@ def out_of_fold_predictions(
 
     ``label_share`` is the share of the row's own label in its leaf; if low, the label is doubtful.
     """
-    cells = _cells_per_fold(folds, features)
-    classes, counts = cells.classes, cells.classes.names()
+    counts = F.col("class_counts")
+    leaf = {"prediction": _prediction(), "n_leaf": total_count(counts), "class_counts": counts}
     visited = checkpoint(
-        grow_from_cells(cells)
-        .where(total_of(cells.held_out) > 0)
-        .select("fold", "node_path", feature_name(features), "threshold", *counts)
+        grow_from_cells(_cells_per_fold(folds, features))
+        .where("size(held_counts) > 0")
+        .select(
+            "fold",
+            "node_path",
+            feature_name(features),
+            "threshold",
+            *(F.when(F.isnull("threshold"), value).alias(name) for name, value in leaf.items()),
+        )
     )
     tested = folds.rows.where(F.col("chunk") < folds.n_folds).select(
         *keys, F.col("chunk").alias("fold"), "label", *features
     )
-    return TreeRouter(visited, features, ["fold"], counts).route(tested).select(
+    router = TreeRouter(visited, features, ["fold"], list(leaf))
+    return router.route(tested, rows_per_tree=folds.n_rows // folds.n_folds).select(
         *keys,
         "fold",
         "label",
-        classes.commonest(counts).alias("prediction"),
-        (classes.count_for(F.col("label"), counts) / total_of(counts)).alias("label_share"),
+        "prediction",
+        (count_of(counts, F.col("label")) / F.col("n_leaf")).alias("label_share"),
     )
 
 
@@ -73,16 +78,16 @@ def depth_selection(folds: Folds, features: Sequence[str]) -> DataFrame:
 
     A depth-limited tree is the top of the unlimited one, so each fold's tree is grown only once.
     """
-    cells = _cells_per_fold(folds, features)
-    classes = cells.classes
-    correct = classes.count_for(classes.commonest(classes.names()), cells.held_out)
+    correct = count_of(F.col("held_counts"), F.col("prediction"))
+    at_root = F.when(F.col("node_path") == "", total_count(F.col("held_counts")))
     per_depth = (
-        grow_from_cells(cells)
+        grow_from_cells(_cells_per_fold(folds, features))
+        .withColumn("prediction", _prediction())
         .groupBy(F.length("node_path").alias("max_depth"))
         .agg(
             F.sum(F.when(F.isnull("threshold"), correct).otherwise(0)).alias("in_leaves"),
             F.sum(F.when(F.isnull("threshold"), 0).otherwise(correct)).alias("if_cut_here"),
-            F.sum(total_of(cells.held_out)).alias("n_reaching"),
+            F.sum(at_root).alias("n_tested"),
         )
     )
     # These windows see one row per depth.
@@ -92,7 +97,7 @@ def depth_selection(folds: Folds, features: Sequence[str]) -> DataFrame:
     return per_depth.withColumn("n_correct", n_correct).select(
         "max_depth",
         "n_correct",
-        (F.col("n_correct") / F.first("n_reaching").over(downwards)).alias("accuracy"),
+        (F.col("n_correct") / F.first("n_tested").over(downwards)).alias("accuracy"),
         (F.row_number().over(best_first) == 1).alias("is_best"),
     )
 
@@ -102,7 +107,7 @@ def ablation_cells(
     n_folds: int,
     features: Sequence[str],
     ablated: Sequence[str],
-    classes: Classes,
+    categorical: Sequence[str] = (),
     max_depth: int | None = None,
 ) -> DataFrame:
     """Confusion cells per fold and ``variant``: the baseline, or one feature set to its mean.
@@ -110,17 +115,17 @@ def ablation_cells(
     A constant column offers a tree no question, whatever its value, so 0 stands in for the mean.
     The trees of all variants and folds are grown together.
     """
-    variants = constant_variants(
-        _chunk_cells(chunked, features, classes), dict.fromkeys(ablated, 0), with_baseline=True
-    )
-    cells = fold_cells(variants, n_folds, features, classes, by=["variant"])
-    return _confusion_cells(_leaves_by_prediction(cells, max_depth), cells)
+    constants = dict.fromkeys(ablated, 0)
+    variants = constant_variants(chunk_counts(chunked, features), constants, with_baseline=True)
+    counts = variants.groupBy("variant", *features, "label", "chunk").agg(F.sum("n").alias("n"))
+    cells = fold_cells(counts, n_folds, features, ["variant"], categorical)
+    return _outcomes(cells, max_depth).where(F.isnotnull("label"))
 
 
 def feature_ablation(folds: Folds, features: Sequence[str]) -> DataFrame:
     """Per feature and label, how recall changes when the feature is replaced by its mean."""
     recalls = (
-        ablation_cells(folds.rows, folds.n_folds, features, features, Classes.of(folds.source))
+        ablation_cells(folds.rows, folds.n_folds, features, features)
         .groupBy("variant", "label")
         .agg(F.sum("n").alias("support"), metrics.accuracy_share().alias("ablated_recall"))
     )
@@ -134,24 +139,23 @@ def feature_ablation(folds: Folds, features: Sequence[str]) -> DataFrame:
     return metrics.with_recall_change(compared, "ablated_recall", "base_recall")
 
 
-def _chunk_cells(chunked: DataFrame, features: Sequence[str], classes: Classes) -> DataFrame:
-    return chunked.groupBy(*features, "chunk").agg(*classes.tally())
+def _cells_per_fold(folds: Folds, features: Sequence[str]) -> Cells:
+    return fold_cells(chunk_counts(folds.rows, features), folds.n_folds, features)
 
 
-def _cells_per_fold(folds: Folds, features: Sequence[str]) -> Cells:
-    classes = Classes.of(folds.source)
-    return fold_cells(_chunk_cells(folds.rows, features, classes), folds.n_folds, features, classes)
+def _prediction() -> Column:
+    return majority(F.col("class_counts"))["label"]
 
 
-def _leaves_by_prediction(cells: Cells, max_depth: int | None = None) -> DataFrame:
-    """Grow the trees, and add up the leaves of each that predict the same label."""
+def _outcomes(cells: Cells, max_depth: int | None) -> DataFrame:
+    """Grow the trees and count their confusion cells, over which ``n_leaves`` adds up per tree.
+
+    Leaves that no test row reaches are counted in cells without a label.
+    """
     leaves = grow_from_cells(cells, max_depth).where(F.isnull("threshold"))
-    prediction = cells.classes.commonest(cells.classes.names()).alias("prediction")
-    return leaves.groupBy(*cells.by, prediction).agg(
-        F.count("*").alias("n_leaves"), *sums_of(cells.counts)
+    tested = F.posexplode_outer("held_counts").alias("place", "tested")
+    return (
+        leaves.select(*cells.by, "fold", _prediction().alias("prediction"), tested)
+        .groupBy(*cells.by, "fold", "tested.label", "prediction")
+        .agg(F.sum("tested.n").alias("n"), F.expr("count_if(nvl(place, 0) = 0) AS n_leaves"))
     )
-
-
-def _confusion_cells(verdicts: DataFrame, cells: Cells) -> DataFrame:
-    tested = F.inline(cells.classes.class_counts(cells.held_out))
-    return verdicts.select(*cells.by, "prediction", tested)

@@ -45,8 +45,9 @@ def tree_majority_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stored_tree_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five class-weighted measures of each rig's tree on that rig's labelled trials."""
-    labelled = _trials(spark, sf_dir).where(F.isnotnull("label"))
-    cells = checkpoint(metrics.confusion_cells(_classified(spark, sf_dir, labelled), _RIG))
+    counted = leaves.counted_cells(_trials(spark, sf_dir), TRIAL_FEATURES, _RIG)
+    outcomes = _classified(spark, sf_dir, counted).groupBy(*_RIG, "label", "prediction")
+    cells = checkpoint(outcomes.agg(F.sum("n").alias("n")))
     sizes = cells.groupBy(*_RIG).agg(
         F.sum("n").alias("n_trials"), metrics.scored_rows().alias("n_scored")
     )

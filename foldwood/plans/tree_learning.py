@@ -9,15 +9,15 @@ from foldwood.datasets import PASSENGER_NUMBERS, TRIAL_FEATURES
 from foldwood.jobs.balance import FOLDS, TRAIN_ONLY_CHUNKS
 from foldwood.operators.prepare import drop_incomplete
 from foldwood.operators.trees import binning, splits, validation
-from foldwood.operators.trees.classes import BINARY
 from foldwood.operators.trees.classifier import ExactTreeClassifier
 from foldwood.operators.trees.growth import grow_trees
 from foldwood.operators.trees.leaves import node_class_counts
 from foldwood.operators.trees.rules import tree_rules
-from foldwood.plans.inputs import training_passengers, training_trials, trial_folds
+from foldwood.plans.inputs import passenger_folds, training_passengers, training_trials, trial_folds
 from foldwood.sources.tables import read_table
 
 ABLATION_FOLDS = 5
+PASSENGER_FOLDS = 10
 
 
 def split_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def approx_candidate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_gains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Gini gain for survival of every possible split of a numeric passenger feature."""
-    return splits.split_gains(training_passengers(spark, sf_dir), PASSENGER_NUMBERS, classes=BINARY)
+    return splits.split_gains(training_passengers(spark, sf_dir), PASSENGER_NUMBERS)
 
 
 def best_split_by_rig(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def binned_split_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
 def binned_best_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best of those cut points for each feature, as a cheap stand-in for the exact search."""
     passengers = training_passengers(spark, sf_dir)
-    return binning.best_binned_splits(passengers, PASSENGER_NUMBERS, classes=BINARY)
+    return binning.best_binned_splits(passengers, PASSENGER_NUMBERS)
 
 
 def exact_tree_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,9 +66,7 @@ def exact_tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_tree_continuous(spark: SparkSession, sf_dir: str, max_depth: int | None = 5) -> DataFrame:
     """The survival tree without binning: every distinct age and fare is tried."""
     passengers = training_passengers(spark, sf_dir)
-    return node_class_counts(
-        grow_trees(passengers, PASSENGER_NUMBERS, max_depth=max_depth, classes=BINARY)
-    )
+    return node_class_counts(grow_trees(passengers, PASSENGER_NUMBERS, max_depth=max_depth))
 
 
 def exact_tree_per_rig(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,6 +89,14 @@ def cross_validation_fold_measures(spark: SparkSession, sf_dir: str) -> DataFram
     return validation.fold_measures(folds, TRIAL_FEATURES).drop("counting")
 
 
+def exact_tree_continuous_cross_validation(
+    spark: SparkSession, sf_dir: str, max_depth: int | None = 5
+) -> DataFrame:
+    """The size and the five measures of the unbinned survival tree of each of ten folds."""
+    folds = passenger_folds(spark, sf_dir, PASSENGER_FOLDS)
+    return validation.fold_measures(folds, PASSENGER_NUMBERS, max_depth=max_depth).drop("counting")
+
+
 def out_of_fold_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every labelled trial predicted by a tree that never saw it, to find doubtful labels."""
     folds = trial_folds(spark, sf_dir, FOLDS)

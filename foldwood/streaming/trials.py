@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from foldwood.datasets import TRIAL_FEATURES, usable_trials
 from foldwood.functions.expressions import utc_date
 from foldwood.operators.trees import splits
-from foldwood.operators.trees.classes import Classes, sums_of
 from foldwood.operators.trees.leaves import majority_router
 from foldwood.runtime import checkpoint
 from foldwood.sources.stored_table import StoredTable
@@ -27,7 +26,7 @@ def daily_hits(spark: SparkSession, folder: str) -> StoredTable:
     """The table that ``monitor_trees`` keeps in ``folder``."""
 
     def merge(days: DataFrame) -> DataFrame:
-        return days.groupBy("rig_id", "trial_date").agg(*sums_of(list(_HIT_COUNTS)))
+        return days.groupBy("rig_id", "trial_date").agg(*(F.sum(n).alias(n) for n in _HIT_COUNTS))
 
     columns = ", ".join(["rig_id bigint, trial_date date", *(f"{n} bigint" for n in _HIT_COUNTS)])
     return StoredTable(spark, f"{folder}/daily_hits", columns, merge)
@@ -63,7 +62,7 @@ def track_split_gains(trials: DataFrame, folder: str, interval: str | None = Non
     table = root_gains(trials.sparkSession, folder)
 
     def store(counts: DataFrame, batch_id: int) -> None:
-        table.replace(_ranked_gains(checkpoint(counts)), batch_id)
+        table.replace(_ranked_gains(counts), batch_id)
 
     values = splits.feature_values(usable_trials(trials), TRIAL_FEATURES, ["label"])
     counts = values.groupBy(*splits.CANDIDATE, "label").count()
@@ -71,7 +70,7 @@ def track_split_gains(trials: DataFrame, folder: str, interval: str | None = Non
 
 
 def _ranked_gains(counts: DataFrame) -> DataFrame:
-    candidates = splits.candidate_gains(counts, Classes.of(counts), weight=F.col("count"))
+    candidates = splits.candidate_gains(counts, weight=F.col("count"))
     gains = checkpoint(candidates.where("n_false > 0"))
     best = gains.agg(F.max(splits.preference())).scalar()
     return gains.select(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
+from tests.stray_tables import write_stray_tables
 from tests.support import Tables
 
 # Thousands of tiny jobs repay neither the optimising compiler nor a parallel garbage collector.
@@ -44,9 +45,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample(spark) -> Tables:
+def data_folder() -> Path:
+    """The folder of the generated table sets."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_folder) -> Tables:
     """The smallest of the generated table sets."""
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return Tables(spark, data_folder / "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +64,12 @@ def odd(spark, tmp_path_factory) -> Tables:
     return Tables(spark, write_odd_tables(tmp_path_factory.mktemp("odd")))
 
 
+@pytest.fixture(scope="session")
+def stray(sample, tmp_path_factory) -> Tables:
+    """The sample with over a thousand stray labels and a thousand stray port codes."""
+    return Tables(sample.spark, write_stray_tables(tmp_path_factory.mktemp("stray"), sample.folder))
+
+
 @pytest.fixture(scope="session", params=["sample", "odd"])
 def tables(request) -> Tables:
     return request.getfixturevalue(request.param)
@@ -64,23 +79,25 @@ def tables(request) -> Tables:
 def tiny_limits(monkeypatch):
     """Shrink every size limit, so that small tables take the paths meant for huge ones."""
     limits = {
+        "operators.batches.HELD_ROWS": 200,
         "operators.correlation.TILE_WIDTH": 5,
         "operators.encoding.DENSE_WIDTH": 2,
         "operators.joins.BROADCAST_BYTES": 0,
         "operators.joins.LOOKUP_BUNDLES": 16,
         "operators.linear.per_group.BUNDLE_ROWS": 50,
-        "operators.linear.per_group.SLICE_ROWS": 20,
-        "operators.linear.per_group.TASK_VALUES": 1_000,
-        "operators.linear.per_group.WAVE_VALUES": 300,
+        "operators.linear.per_group.LARGE_GROUPS_PER_WAVE": 2,
+        "operators.linear.per_group.TASK_ROWS": 70,
         "operators.ordering.KEYS_PER_RANGE": 4,
         "operators.ordering.ROWS_PER_NUMBERED_RANGE": 5,
-        "operators.trees.growth.BUNDLE_CELLS": 40,
+        "operators.trees.growth.BUNDLE_VALUES": 2_000,
         "operators.trees.growth.LEVELS_PER_CHECKPOINT": 2,
         "operators.trees.growth.TASK_VALUES": 1_200,
+        "operators.trees.growth.WAVE_COPIES": 100,
         "operators.trees.routing.BUNDLE_NODES": 20,
         "operators.trees.routing.PAGE_LEVELS": 6,
         "operators.trees.routing.SLICE_ROWS": 50,
-        "sources.stored_table.CHANGES_PER_SNAPSHOT": 1,
+        "sources.stored_table.BATCHES_PER_SHELF": 2,
+        "sources.stored_table.PARTS_BEFORE_COMPACTING": 2,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"foldwood.{name}", value)

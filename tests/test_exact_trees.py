@@ -13,15 +13,18 @@ from hypothesis import strategies as st
 from pyspark.ml import Pipeline
 
 from foldwood.datasets import PASSENGER_NUMBERS, TRIAL_FEATURES
-from foldwood.errors import EmptyTrainingSetError, ModelTooLargeError
+from foldwood.errors import EmptyTrainingSetError
+from foldwood.operators.folds import contiguous_folds
 from foldwood.operators.metrics import COUNTINGS, MEASURES
 from foldwood.operators.prepare import with_test_flag
-from foldwood.operators.trees import splits
+from foldwood.operators.trees import growth, splits
 from foldwood.operators.trees.classifier import ExactTreeClassifier, ExactTreeModel
 from foldwood.operators.trees.growth import grow_trees
 from foldwood.operators.trees.leaves import node_class_counts
 from foldwood.operators.trees.rules import tree_rules
 from foldwood.operators.trees.subtrees import finish_subtrees
+from foldwood.operators.trees.validation import fold_measures
+from foldwood.plans.inputs import trial_folds
 from foldwood.plans.inputs_sql import TRAINING_PASSENGERS, TRAINING_TRIALS
 from foldwood.plans.raw_files_sql import BALANCE_ROWS_INGEST
 from foldwood.plans.stored_trees_sql import CLASSIFIED_TRIALS
@@ -203,22 +206,23 @@ def test_stored_against_regrown_trees(tables):
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(
-    st.lists(st.tuples(*(st.integers(0, top) for top in (2, 2, 3, 200))), min_size=1, max_size=60),
+    st.lists(st.tuples(*(st.integers(0, top) for top in (2, 5, 3, 200))), min_size=1, max_size=60),
     st.sampled_from([None, 0, 2]),
+    st.sampled_from([1, 2**40]),
 )
-def test_a_task_grows_what_brute_force_grows(rows, max_depth):
+def test_a_task_grows_what_brute_force_grows(rows, max_depth, copies):
     tree, label, a, b = np.array(rows).T
-    counts = {f"n{c}": (label == c).astype(np.int64) for c in range(3)}
-    cells = pa.table({"tree": tree, "node_path": [""] * len(rows), "a": a, "b": b, **counts})
-    grown = finish_subtrees(cells, ["tree", "node_path"], ["a", "b"], list(counts), 3, max_depth)
-    expected = [
-        (own, path, feature, threshold, *(tally[c] for c in range(3)))
-        for own in set(tree)
-        for path, (feature, threshold, tally) in Tree(
-            np.c_[a, b][tree == own], label[tree == own], max_depth
-        ).nodes.items()
-    ]
-    assert_same_rows(grown, expected)
+    held = pa.scalar([], pa.list_(pa.struct({"fold": pa.int32(), "n": pa.int64()})))
+    shared = {"node_path": "", "_branch": 0, "_folds": [0], "n": copies, "held": held}
+    shared = {name: pa.repeat(value, len(rows)) for name, value in shared.items()}
+    cells = pa.table({"tree": tree, "a": a, "b": b, "label": label, **shared})
+    grown = pa.concat_tables(finish_subtrees(cells, ["tree"], ["a", "b"], (), max_depth))
+    found = {own: {} for own in tree}
+    for node in grown.to_pylist():
+        counts = {entry["label"]: entry["n"] / copies for entry in node["class_counts"]}
+        found[node["tree"]][node["node_path"]] = node["feature_index"], node["threshold"], counts
+    for own, nodes in found.items():
+        assert nodes == Tree(np.c_[a, b][tree == own], label[tree == own], max_depth).nodes
 
 
 def test_a_tie_between_features_goes_to_the_last(spark):
@@ -255,9 +259,50 @@ def test_no_rows_give_no_trees_per_group(spark):
     assert grow_trees(grid(spark).where("FALSE"), FEATURES[1:], by=FEATURES[:1]).count() == 0
 
 
-def test_an_identifier_is_refused_as_the_label(spark):
-    with pytest.raises(ModelTooLargeError):
-        grow_trees(spark.range(2_000).selectExpr("id AS label", "id AS a"), ["a"])
+def test_stray_labels_in_one_tree_and_in_many(stray):
+    test_one_tree(stray)
+    test_tree_per_rig(stray, None)
+
+
+def assert_fold_measures(actual, rows, features: list[str], n_folds: int, max_depth: int) -> None:
+    chunk, x, expected = chunk_numbers(len(rows), n_folds), rows[features].to_numpy(), []
+    for fold in range(n_folds):
+        tree = Tree(x[chunk != fold], rows.label[chunk != fold].tolist(), max_depth)
+        labels, predictions = rows.label[chunk == fold], tree.predict(x[chunk == fold])
+        n_leaves = sum(feature is None for feature, _, _ in tree.nodes.values())
+        sizes = (len(rows) - len(labels), len(labels), n_leaves, sum(labels == predictions))
+        expected.append((fold, *sizes, *weighted_measures(labels, predictions)))
+    assert_same_rows(actual.drop("counting"), expected)
+
+
+def test_stray_labels_in_cross_validation(stray, either_way, monkeypatch):
+    monkeypatch.setattr(growth, "WAVE_COPIES", 1)
+    measures = fold_measures(trial_folds(stray.spark, stray.folder, 3), FEATURES, max_depth=2)
+    assert_fold_measures(measures, stray.sql_frame(TRIALS_IN_ORDER), FEATURES, 3, 2)
+
+
+def test_cross_validation_on_continuous_features(sample, either_way):
+    passengers = sample.sql_frame(f"SELECT * FROM {TRAINING_PASSENGERS} ORDER BY passenger_id")
+    measures = sample.query("exact_tree_continuous_cross_validation")
+    assert_fold_measures(measures, passengers, list(PASSENGER_NUMBERS), 10, 5)
+
+
+def test_folds_that_agree_share_their_cells(spark, monkeypatch):
+    # Every row is distinct, but the two coarse features decide the upper levels in every fold.
+    rows = spark.range(1_200).selectExpr(
+        "id", "id % 2 AS a", "id % 3 DIV 2 AS b", "IF(id % 2 = 0, 0, 1 + id % 3 DIV 2) AS label"
+    )
+    finish, finished = growth._finish_in_tasks, []
+
+    def count_and_finish(frontier, *rest):
+        finished.append(frontier.count())
+        return finish(frontier, *rest)
+
+    monkeypatch.setattr(growth, "TASK_VALUES", 2_500)
+    monkeypatch.setattr(growth, "_finish_in_tasks", count_and_finish)
+    measures = fold_measures(contiguous_folds(rows, ["id"], 50), ["id", "a", "b"])
+    assert {(row.n_leaves, row.accuracy) for row in measures.collect()} == {(3, 1.0)}
+    assert sum(finished) == 600
 
 
 def test_the_estimator_fits_a_pipeline_and_survives_a_trip_through_storage(spark, tmp_path):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwood import runtime
 from foldwood.operators import joins
+from foldwood.operators.trees import routing
 from foldwood.operators.trees.routing import TreeRouter
 from foldwood.operators.trees.subtrees import finish_subtrees
 from foldwood.plans.inputs import trial_folds
@@ -69,6 +70,40 @@ def test_a_very_deep_tree_is_walked_to_its_end(spark, limits, request):
     assert_same_rows(router.route(spark.range(depth + 2).toDF("x")), expected)
 
 
+def test_only_the_rows_of_a_large_tree_are_paged(spark, monkeypatch):
+    chain = [(0, "T" * level, "x", level + 1) for level in range(5)]
+    chain += [(0, ("T" * level + "F")[:5], None, None) for level in range(6)]
+    stump = [(1, "", "x", 3), (1, "T", None, None), (1, "F", None, None)]
+    columns = "tree bigint, node_path string, feature string, threshold int"
+    monkeypatch.setattr(routing, "PAGE_LEVELS", 2)
+    router, stored = TreeRouter(local_table(spark, chain + stump, columns), ["x"], ["tree"]), []
+    monkeypatch.setattr(routing, "checkpoint", lambda rows: stored.append(rows) or rows)
+
+    routed = router.route(spark.range(14).selectExpr("id % 2 AS tree", "id DIV 2 AS x"))
+    in_chain = [(0, x, ("T" * x + "F")[:5]) for x in range(7)]
+    assert_same_rows(routed, in_chain + [(1, x, "FT"[x > 2]) for x in range(7)])
+    assert {row.tree for rows in stored for row in rows.collect()} == {0}
+
+
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [("out_of_fold_predictions", 3), ("fold_train_test_sets", 2), ("stored_vs_regrown_trees", 2)],
+)
+def test_the_trials_are_scanned_only_a_few_times(odd, monkeypatch, name, most):
+    trials, scanned = odd.table("balance_trials"), odd.spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    watched = trials.mapInArrow(counted, trials.schema)
+    for module in ("inputs", "stored_trees"):
+        monkeypatch.setattr(f"foldwood.plans.{module}.read_table", lambda *_: watched)
+    odd.query(name).collect()
+    assert trials.count() <= scanned.value <= most * trials.count()
+
+
 def test_rows_without_any_tree_stay_in_the_result(odd):
     router = TreeRouter(odd.table("rig_trees").where("FALSE"), ["left_weight"], ["rig_id"])
     trials = odd.table("balance_trials")
