@@ -14,12 +14,16 @@ from foldwood.operators.ordering import RowOrder
 
 @dataclass(frozen=True)
 class Folds:
-    """``rows`` is ``source`` with a ``chunk``. Fold i tests on chunk i and trains on the rest."""
+    """``rows`` with a ``chunk`` each. Fold i tests on chunk i and trains on the rest."""
 
-    source: DataFrame
     rows: DataFrame
-    n_folds: int
     n_rows: int
+    test_sizes: tuple[int, ...]
+
+    @property
+    def n_folds(self) -> int:
+        """The number of chunks that are tested."""
+        return len(self.test_sizes)
 
     def training_rows(self, fold: int) -> DataFrame:
         """The rows that ``fold`` learns from."""
@@ -47,7 +51,8 @@ def contiguous_folds(
     order = RowOrder(rows, keys)
     size, n_longer = _chunk_sizes(order.n_rows, n_chunks)
     starts = [chunk * size + min(chunk, n_longer) for chunk in range(1, n_chunks)]
-    return Folds(rows, order.cut_at(starts).assign(rows, "chunk"), n_folds, order.n_rows)
+    test_sizes = tuple(size + (fold < n_longer) for fold in range(n_folds))
+    return Folds(order.cut_at(starts).assign(rows, "chunk"), order.n_rows, test_sizes)
 
 
 def numbered_chunks(rows: DataFrame, keys: Sequence[str], n_chunks: int) -> DataFrame:

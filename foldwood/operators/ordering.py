@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from foldwood.functions.expressions import array_literal, evaluated_once, uniform_draw
+from foldwood.runtime import checkpoint
 
 MAX_RANGES = 65_536
 KEYS_PER_RANGE = 65_536
@@ -44,10 +45,14 @@ class KeyRanges:
         """Ranges of about ``spacing`` distinct keys each, or longer ones beyond ``MAX_RANGES``.
 
         A key's hash decides whether it is a cut, so gaps, clusters and frequent keys do not
-        unbalance the ranges, and a repeated task finds the same cuts.
+        unbalance the ranges, and a repeated task finds the same cuts. ``rows`` is counted first,
+        which keeps the sample of cuts from growing with it, so it should be cheap to read.
         """
-        draw = uniform_draw(keys, seed=0)
-        cuts = rows.select(*keys).where(draw < 1 / (spacing or KEYS_PER_RANGE)).distinct()
+        n_rows, draw = rows.count(), uniform_draw(keys, seed=0)
+        spacing = max(spacing or KEYS_PER_RANGE, n_rows / (2 * MAX_RANGES))
+        if n_rows <= spacing:
+            return cls(tuple(keys), ())
+        cuts = rows.select(*keys).where(draw < 1 / spacing).distinct()
         return cls.starting_at(cuts.orderBy(draw).limit(MAX_RANGES - 1), keys)
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
@@ -76,24 +81,25 @@ class KeyRanges:
 
 
 class RowOrder:
-    """The order of a table by unique ``keys``, found in two scans that shuffle only summaries."""
+    """The order of a table by unique ``keys``, found from one scan that keeps only those keys."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        ranges = KeyRanges.over(rows, keys, ROWS_PER_NUMBERED_RANGE)
-        self._keys = list(keys)
-        self._rows = ranges.assign(rows, "_range")
-        sizes = dict(self._rows.groupBy("_range").count().collect())
-        ends = accumulate(sizes.get(number, 0) for number in range(len(ranges.cuts) + 1))
+        narrow = checkpoint(rows.select(*keys))
+        self._rows, self._keys = rows, list(keys)
+        self._ranges = KeyRanges.over(narrow, keys, ROWS_PER_NUMBERED_RANGE)
+        self._narrow = self._ranges.assign(narrow, "_range")
+        sizes = dict(self._narrow.groupBy("_range").count().collect())
+        ends = accumulate(sizes.get(number, 0) for number in range(len(self._ranges.cuts) + 1))
         *self._starts, self.n_rows = [0, *ends]
 
     def numbered(self) -> DataFrame:
         """The rows with ``row_position``, which runs from 0 without gaps."""
-        return self._number(self._rows)
+        return self._number(self._ranges.assign(self._rows, "_range"))
 
     def cut_at(self, positions: Sequence[int]) -> KeyRanges:
         """The ranges that begin at the given row positions. Only keys near them are shuffled."""
         holders = {bisect_right(self._starts, position) - 1 for position in positions}
-        nearby = self._number(self._rows.where(_is_among("_range", holders)))
+        nearby = self._number(self._narrow.where(_is_among("_range", holders)))
         return KeyRanges.starting_at(nearby.where(_is_among("row_position", positions)), self._keys)
 
     def _number(self, rows: DataFrame) -> DataFrame:
