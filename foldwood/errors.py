@@ -14,7 +14,3 @@ class EmptyTrainingSetError(UnusableInputError):
 
 class TooFewRowsError(UnusableInputError):
     """There are fewer rows than cross-validation chunks."""
-
-
-class ModelTooLargeError(UnusableInputError):
-    """There are more classes, categories or features than one model can hold in memory."""

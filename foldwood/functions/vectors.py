@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 
 def sparse_vector(
-    size: int, positions: Column, values: Column, vocabulary: np.ndarray | None = None
+    size: int, positions: Column, values: Column, vocabulary: Broadcast | None = None
 ) -> Column:
     """A sparse vector from ascending ``positions`` and their ``values``.
 
-    With a sorted ``vocabulary``, each position is replaced by its place in it, or left out if it
-    has none. Spark has no built-in constructor for sparse vectors, so Arrow batches are wrapped.
+    With a ``vocabulary``, a sorted array, each position is replaced by its place in it, or left out
+    if it has none. Spark has no constructor for sparse vectors, so Arrow batches are wrapped.
     """
     fields = list(to_arrow_type(VectorUDT.sqlType()))
 
@@ -24,9 +25,11 @@ def sparse_vector(
     def as_vectors(places: pa.Array, numbers: pa.Array) -> pa.Array:
         if vocabulary is not None:
             flat = places.values.to_numpy()
-            known = np.isin(flat, vocabulary)
+            slots = np.searchsorted(vocabulary.value, flat)
+            known = slots < len(vocabulary.value)
+            known[known] = vocabulary.value[slots[known]] == flat[known]
             offsets = np.r_[0, np.cumsum(known)][places.offsets.to_numpy()]
-            places = pa.ListArray.from_arrays(offsets, np.searchsorted(vocabulary, flat[known]))
+            places = pa.ListArray.from_arrays(offsets, slots[known])
             numbers = pa.ListArray.from_arrays(offsets, numbers.values.filter(known))
         parts = [np.zeros(len(places), np.int8), np.full(len(places), size), places, numbers]
         columns = [pa.array(part).cast(field.type) for part, field in zip(parts, fields)]

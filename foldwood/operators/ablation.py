@@ -15,10 +15,11 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.operators import encoding, metrics, pipelines
+from foldwood.errors import EmptyTrainingSetError
+from foldwood.operators import metrics, pipelines
+from foldwood.operators.encoding import FeatureEncoder
 from foldwood.operators.prepare import BASELINE
 from foldwood.operators.trees.binning import BINS, MAX_DEPTH, cut_points, with_bin_numbers
-from foldwood.operators.trees.classes import BINARY
 from foldwood.operators.trees.validation import ablation_cells
 from foldwood.runtime import local_table, map_concurrently
 
@@ -49,31 +50,21 @@ def ablate_binned_tree(
 ) -> DataFrame:
     """The report for a binned Gini tree, from one count of the rows rather than a fit per variant.
 
-    A binned tree is the exact tree of the bin numbers, and exact trees can grow together. That
-    takes a column per category, so with very many of those the variants are fitted one by one.
+    A binned tree is the exact tree of the bin numbers, and exact trees can grow together. Asking
+    whether a category number equals a value is the same as splitting on that one-hot indicator.
     """
-    training = split.where("NOT is_test")
-    encoder = pipelines.TrainingSet(training, features).encoder
-    if len(encoder.slots) > encoding.DENSE_WIDTH:
-        return ablate_classifier(split, features, ablated, pipelines.binned_tree(max_depth, bins))
-
-    terms = [
-        name if category is None else f"_indicator{position}"
-        for position, (name, category) in enumerate(encoder.slots)
-    ]
-    numbers = [term for term in terms if term in features]
-    indicators = {
-        term: F.expr(f"int({encoder.term(position)})")
-        for position, term in enumerate(terms)
-        if term not in numbers
-    }
-    indexed = encoder.indexed(split)
-    known = indexed.where(encoder.status(indexed) == encoding.SCORED).withColumns(indicators)
+    overview, training = _Overview.of(split, ablated), split.where("NOT is_test")
+    if overview.n_test == overview.n_rows:
+        raise EmptyTrainingSetError()
+    encoder = FeatureEncoder(inputCols=list(features), dropLast=False).fit(training)
+    numbers, (positions, _) = list(encoder.number_positions), encoder.sparse_row()
+    categories = {name: positions[n] for n, name in enumerate(features) if name not in numbers}
+    known = encoder.indexed(split).withColumns(categories).dropna(subset=list(features))
     binned = with_bin_numbers(known, numbers, cut_points(training, numbers, bins))
     # The split is a single fold, which tests chunk 0 and trains on chunk 1.
     chunked = binned.withColumn("chunk", F.expr("IF(is_test, 0, 1)"))
-    cells = ablation_cells(chunked, 1, terms, ablated, BINARY, max_depth)
-    return _report(_Overview.of(split, ablated), cells)
+    cells = ablation_cells(chunked, 1, features, ablated, list(categories), max_depth)
+    return _report(overview, cells)
 
 
 class _Overview(NamedTuple):

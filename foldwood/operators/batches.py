@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+HELD_ROWS = 2_000_000
+
 
 def matrix_of(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """One matrix row per named column; nulls become NaN."""
@@ -14,10 +16,10 @@ def matrix_of(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.nd
 
 
 def rows_of(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """One matrix row per element of a column of equally long arrays."""
+    """One matrix row per element of a column of equally long arrays; nulls become NaN."""
     if isinstance(arrays, pa.ChunkedArray):
         arrays = arrays.combine_chunks()
-    return arrays.flatten().to_numpy().reshape(len(arrays), width)
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width)
 
 
 def key_numbers(keys: pa.Table) -> np.ndarray:
@@ -41,3 +43,27 @@ def rows_by_number(numbers: np.ndarray) -> list[np.ndarray]:
     """The row indices of each distinct number, in ascending order of the numbers."""
     order = np.argsort(numbers, kind="stable")
     return np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1)
+
+
+def added_up(tables: Iterable[pa.Table], value: str) -> Iterator[pa.RecordBatch]:
+    """The rows with ``value``, their last column, summed over those equal in all others.
+
+    Sums are handed on whenever they grow past ``HELD_ROWS``, so the same keys may come again.
+    """
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        *keys, _ = names = parts[0].column_names
+        groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
+        return groups.aggregate([(value, "sum")]).rename_columns(names)
+
+    held, n_held = [], 0
+    for table in tables:
+        held.append(table)
+        n_held += len(table)
+        if n_held > HELD_ROWS:
+            held = [summed(held)]
+            if len(held[0]) > HELD_ROWS // 2:
+                yield from held.pop().to_batches()
+            n_held = sum(map(len, held))
+    if held:
+        yield from summed(held).to_batches()

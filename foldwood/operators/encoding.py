@@ -15,21 +15,25 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from foldwood.errors import ModelTooLargeError
 from foldwood.functions.expressions import all_of, array_literal
 from foldwood.functions.vectors import sparse_vector
-from foldwood.operators.joins import lookup
+from foldwood.operators.joins import fits_broadcast, lookup
 from foldwood.operators.ordering import KeyRanges, running_totals
 from foldwood.operators.prepare import is_complete
 from foldwood.runtime import checkpoint, local_table
 
-MAX_CATEGORIES = 200_000
-# Up to this many terms, vectors are dense and categories are matched inside generated code.
+# Up to this many terms, vectors are dense and categories are matched inside generated code. Beyond
+# it, vectors are sparse and the categories stay in a table.
 DENSE_WIDTH = 128
 
 SCORED, UNSEEN, INCOMPLETE = "scored", "unseen", "incomplete"
@@ -94,21 +98,22 @@ class FeatureEncoder(_EncoderParams, Estimator):
     """
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
-        categories = {
-            name: []
-            for name in self.getInputCols()
-            if isinstance(dataset.schema[name].dataType, StringType)
-        }
-        if categories:
-            counts = _category_counts(dataset, list(categories))
-            ranked = counts.orderBy(F.desc("n"), "category").limit(MAX_CATEGORIES + 1).collect()
-            if len(ranked) > MAX_CATEGORIES:
-                raise ModelTooLargeError(
-                    f"{', '.join(categories)}: more than {MAX_CATEGORIES} categories to encode"
-                )
-            for row in ranked:
-                categories[row.feature].append(row.category)
-        return self._copyValues(FeatureEncoderModel(categories=categories))
+        schema = dataset.schema
+        names = [n for n in self.getInputCols() if isinstance(schema[n].dataType, StringType)]
+        ranked = []
+        if names:
+            counts = _category_counts(dataset, names)
+            ranked = counts.orderBy(F.desc("n"), "category").limit(DENSE_WIDTH + 1).collect()
+        if len(ranked) <= DENSE_WIDTH:
+            listed = {n: [row.category for row in ranked if row.feature == n] for n in names}
+            sizes = {name: len(values) for name, values in listed.items()}
+            return self._copyValues(FeatureEncoderModel(sizes=sizes, categories=listed))
+
+        index = checkpoint(category_index(dataset, names).drop("n"))
+        sizes = dict.fromkeys(names, 0) | dict(index.groupBy("feature").count().collect())
+        model = FeatureEncoderModel(sizes=sizes)
+        model.index = index
+        return self._copyValues(model)
 
 
 class FeatureEncoderModel(_EncoderParams, Model):
@@ -118,41 +123,62 @@ class FeatureEncoderModel(_EncoderParams, Model):
     Scoring needs no vectors: ``term`` and ``weighted_sum`` work straight on ``indexed`` rows.
     """
 
-    categories = Param(Params._dummy(), "categories", "each categorical column's values, in order")
+    sizes = Param(Params._dummy(), "sizes", "each categorical column's number of categories")
+    categories = Param(Params._dummy(), "categories", "each one's values in order, if they are few")
+    # The ``category_index`` of a model that has too many categories to list them.
+    index: DataFrame | None = None
 
     @property
-    def indicators(self) -> dict[str, list[str]]:
-        """Per categorical column, the categories that have a place in the vector."""
-        end = -1 if self.getOrDefault(self.dropLast) else None
-        return {name: values[:end] for name, values in self._vocabulary.items()}
+    def width(self) -> int:
+        """The length of the vector."""
+        return sum(map(len, self.spans.values()))
 
     @property
-    def slots(self) -> list[tuple[str, str | None]]:
-        """Per place in the vector, its column and, for an indicator, its category."""
-        indicators = self.indicators
-        return [(name, v) for name in self.getInputCols() for v in indicators.get(name, [None])]
+    def spans(self) -> dict[str, range]:
+        """The places in the vector that each column takes."""
+        dropped, names = self.getOrDefault(self.dropLast), self.getInputCols()
+        lengths = (max(self._sizes[n] - dropped, 0) if n in self._sizes else 1 for n in names)
+        return {n: range(*span) for n, span in zip(names, pairwise(accumulate(lengths, initial=0)))}
 
     @property
-    def terms(self) -> list[str]:
-        """Per place in the vector, a name such as ``age`` or ``sex=female``."""
-        return [name if value is None else f"{name}={value}" for name, value in self.slots]
+    def number_positions(self) -> dict[str, int]:
+        """The place in the vector of each numeric column."""
+        return {name: span.start for name, span in self.spans.items() if name not in self._sizes}
+
+    def term_table(self, spark: SparkSession) -> DataFrame:
+        """Per ``position`` in the vector, a ``term`` such as ``age`` or ``sex=female``."""
+        terms = [(position, name) for name, position in self.number_positions.items()]
+        if self.index is None:
+            for name, values in self.getOrDefault(self.categories).items():
+                terms += zip(self.spans[name], (f"{name}={value}" for value in values))
+        table = local_table(spark, terms, "position int, term string")
+        for name in self._sizes if self.index is not None else ():
+            span, place = self.spans[name], F.col("category_index")
+            own = self.index.where((F.col("feature") == name) & (place < len(span)))
+            term = F.concat(F.lit(f"{name}="), "category")
+            table = table.union(own.select(span.start + place, term))
+        return table
 
     def indexed(self, rows: DataFrame) -> DataFrame:
         """Add a working column with each categorical value's index, null where it has none."""
-        for name, values in self._vocabulary.items():
+        for name in self._sizes:
             target = self._index_column(name)
-            if len(values) <= DENSE_WIDTH:
+            if self.index is None:
+                values = self.getOrDefault(self.categories)[name]
                 place = F.array_position(array_literal(values, "string"), F.col(name))
                 rows = rows.withColumn(target, F.nullifzero(place).cast("int") - 1)
+                continue
+            own = self.index.where(F.col("feature") == name)
+            own = own.select("category", "category_index").toDF(name, target)
+            if rows.isStreaming:
+                rows = rows.join(F.broadcast(own) if fits_broadcast(own) else own, name, "left")
             else:
-                columns = f"{target} int, _text string"
-                table = F.broadcast(local_table(rows.sparkSession, enumerate(values), columns))
-                rows = rows.join(table, F.col(name) == F.col("_text"), "left").drop("_text")
+                rows = lookup(rows, own, [name], "left")
         return rows
 
     def status(self, indexed: DataFrame) -> Column:
         """Whether each of the ``indexed`` rows can be encoded."""
-        known = (F.isnotnull(self._index_column(name)) for name in self._vocabulary)
+        known = (F.isnotnull(self._index_column(name)) for name in self._sizes)
         return (
             F.when(~is_complete(indexed, self.getInputCols(), finite=True), INCOMPLETE)
             .when(all_of(known), SCORED)
@@ -161,8 +187,8 @@ class FeatureEncoderModel(_EncoderParams, Model):
 
     def term(self, position: int) -> str:
         """SQL for the value at one place of the vector of an indexed row."""
-        name, start = next((n, span.start) for n, span in self._spans.items() if position in span)
-        if name in self._vocabulary:
+        name, start = next((n, span.start) for n, span in self.spans.items() if position in span)
+        if name in self._sizes:
             return f"double({self._index_column(name)} <=> {position - start})"
         return f"coalesce(double(`{name}`), 0D)"
 
@@ -174,15 +200,25 @@ class FeatureEncoderModel(_EncoderParams, Model):
         )
         return reduce(operator.add, products)
 
-    def values(self) -> Column:
-        """The vector of an indexed row as a plain array."""
-        terms = ", ".join(map(self.term, range(len(self.slots))))
-        return F.expr(f"cast(array({terms}) AS array<double>)")
+    def sparse_row(self) -> tuple[Column, Column]:
+        """An indexed row's positions and values, one per column. Without a term it is at null."""
+        positions, values = zip(*self._entries())
+        return F.array(*positions), F.array(*values)
+
+    def write(self) -> DefaultParamsWriter:
+        """A writer that saves the table of categories, if there is one, beside the parameters."""
+        return _EncoderWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader of what ``write`` saved."""
+        return _EncoderReader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        width = len(self.slots)
+        width = self.width
         if width <= DENSE_WIDTH:
-            vector = array_to_vector(self.values())
+            terms = ", ".join(map(self.term, range(width)))
+            vector = array_to_vector(F.expr(f"cast(array({terms}) AS array<double>)"))
         else:
             entries = (F.struct(p.alias("position"), v.alias("value")) for p, v in self._entries())
             present = F.filter(F.array(*entries), lambda entry: entry["position"].isNotNull())
@@ -193,24 +229,32 @@ class FeatureEncoderModel(_EncoderParams, Model):
         )
 
     @property
-    def _vocabulary(self) -> dict[str, list[str]]:
-        return self.getOrDefault(self.categories)
-
-    @property
-    def _spans(self) -> dict[str, range]:
-        """The places in the vector that each column takes."""
-        indicators, names = self.indicators, self.getInputCols()
-        bounds = accumulate((len(indicators.get(name, [None])) for name in names), initial=0)
-        return {name: range(*span) for name, span in zip(names, pairwise(bounds))}
+    def _sizes(self) -> dict[str, int]:
+        return self.getOrDefault(self.sizes)
 
     def _index_column(self, name: str) -> str:
         return f"_index{self.getInputCols().index(name)}"
 
     def _entries(self) -> Iterator[tuple[Column, Column]]:
         """Per column, the position and value of its one entry; the position is null without one."""
-        for name, span in self._spans.items():
-            if name in self._vocabulary:
+        for name, span in self.spans.items():
+            if name in self._sizes:
                 index = self._index_column(name)
                 yield F.expr(f"IF({index} < {len(span)}, {span.start} + {index}, NULL)"), F.lit(1.0)
             else:
                 yield F.lit(span.start), F.expr(self.term(span.start))
+
+
+class _EncoderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.index is not None:
+            self.instance.index.write.parquet(f"{path}/categories")
+
+
+class _EncoderReader(DefaultParamsReader):
+    def load(self, path: str) -> FeatureEncoderModel:
+        model = super().load(path)
+        if not model.isSet(model.categories):
+            model.index = self.sparkSession.read.parquet(f"{path}/categories")
+        return model

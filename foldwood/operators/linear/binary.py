@@ -1,111 +1,54 @@
-"""A set of two-class logistic regressions that are fitted in the same passes.
+"""The sums that Newton's method needs for two-class logistic regressions on sparse rows.
 
 MLlib fits one model at a time, with a dozen or more passes each, which does not stretch to a model
-per fold, variant or group.
+per fold, variant or group. A row here has its numeric features, and one term per categorical
+feature however many categories there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from foldwood.operators.batches import rows_by_number, rows_of
-from foldwood.operators.linear import newton
-
-# Rows are worked through in blocks that stay in the processor's cache.
-_BLOCK_ROWS = 512
-
 
-@dataclass(frozen=True)
-class Fits:
-    """Per model, its ``weights`` on the original scale, the intercept first, and its objective."""
+from foldwood.operators.batches import key_numbers
+from foldwood.operators.linear.newton import GRADIENT, LOSS, Sums
 
-    weights: np.ndarray
-    objectives: np.ndarray
 
+class Design:
+    """Labelled rows with one entry per column: ``values[row]`` meet the weights ``terms[row]``.
 
-@dataclass(frozen=True)
-class Regressions:
-    """Per model, its number of training rows, and each term's standardisation and use.
-
-    Leaving a term unused is the same as replacing it by its centre. Models that train on the same
-    rows must have the same centres and spreads. ``penalty`` is a ridge on the standardised weights.
+    Within a row the terms ascend. Rows with the same terms are summed together.
     """
 
-    n_rows: np.ndarray
-    centre: np.ndarray
-    spread: np.ndarray
-    is_used: np.ndarray
-    penalty: float = 0.0
-
-    def fit_on_cluster(self, design: DataFrame, members: Sequence[list[int]]) -> Fits:
-        """Fit on a cached ``design`` with the columns ``_cohort``, ``label`` and ``_x``.
-
-        ``members`` lists, for each cohort, the models that train on its rows.
-        """
-
-        def sums_of(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-            x, y = rows_of(batch["_x"], self.centre.shape[1]), batch["label"].to_numpy()
-            cohorts = batch["_cohort"].to_numpy()
-            for rows in rows_by_number(cohorts):
-                own = members[cohorts[rows[0]]]
-                yield from zip(own, self._sums(own, x[rows], y[rows], weights))
-
-        return self._fit(lambda weights: newton.sum_over_rows(design, sums_of, weights))
-
-    def fit_in_task(self, parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> Fits:
-        """Fit each model on its own terms and labels, which the task already holds."""
-
-        def sums_at(weights: np.ndarray) -> np.ndarray:
-            sums = [self._sums([model], *part, weights) for model, part in enumerate(parts)]
-            return np.reshape(sums, (len(parts), newton.n_sums(weights.shape[1])))
-
-        return self._fit(sums_at)
-
-    def _fit(self, sums_at: Callable[[np.ndarray], np.ndarray]) -> Fits:
-        n_models, n_terms = self.centre.shape
-        weights, objectives = newton.minimise(
-            lambda trial: sums_at(trial) / self.n_rows[:, None],
-            free=np.column_stack([np.ones(n_models), self.is_used]),
-            ridge=np.r_[0.0, np.full(n_terms, self.penalty)],
-        )
-        coefficients = weights[:, 1:] * newton.reciprocal(self.spread)
-        intercepts = weights[:, 0] - np.sum(coefficients * self.centre, axis=1)
-        return Fits(np.column_stack([intercepts, coefficients]), objectives)
-
-    def _sums(
-        self, members: Sequence[int], x: np.ndarray, y: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """One row per member: its loss, gradient and Hessian, summed over rows they all share."""
-        centre, factor = self.centre[members[0]], newton.reciprocal(self.spread[members[0]])
-        weights, size = weights[members], x.shape[1] + 1
-        sums = np.zeros((len(members), newton.n_sums(size)))
-        for start in range(0, len(x), _BLOCK_ROWS):
-            rows, labels = x[start : start + _BLOCK_ROWS], y[start : start + _BLOCK_ROWS]
-            z = np.ones((size, len(rows)))
-            z[1:] = ((rows - centre) * factor).T
-            margins = weights @ z
-            softplus = np.logaddexp(0.0, margins)
-            chances = np.exp(margins - softplus)
-            sums[:, 0] += np.sum(softplus - labels * margins, axis=1)
-            sums[:, 1 : size + 1] += (chances - labels) @ z.T
-            for hessian, root in zip(sums[:, size + 1 :], np.sqrt(chances * (1.0 - chances))):
-                scaled = z * root
-                hessian += (scaled @ scaled.T).ravel()
-        return sums
-
-
-def cohort_moments(design: DataFrame) -> dict[str, np.ndarray]:
-    """``count``, ``mean``, ``std``, ``min`` and ``max`` of ``_x``, with one row per ``_cohort``."""
-    names = ("count", "mean", "std", "min", "max")
-    summary = Summarizer.metrics(*names).summary(array_to_vector(F.col("_x")))
-    cohorts = [moments for _, moments in sorted(design.groupBy("_cohort").agg(summary).collect())]
-    vectors = {name: np.stack([c[name].toArray() for c in cohorts]) for name in names[1:]}
-    return {"count": np.array([c["count"] for c in cohorts]), **vectors}
+    def __init__(self, terms: np.ndarray, values: np.ndarray, labels: np.ndarray):
+        pattern = key_numbers(pa.table(list(terms.T), [str(n) for n in range(terms.shape[1])]))
+        self._order = np.argsort(pattern, kind="stable")
+        self._starts = np.flatnonzero(np.diff(pattern[self._order], prepend=-1))
+        self._terms = np.ascontiguousarray(terms[self._order].T)
+        self._values = np.ascontiguousarray(values[self._order].T)
+        self._labels = labels[self._order]
+
+        first, second = np.triu_indices(terms.shape[1])
+        self._products = self._values[first] * self._values[second]
+        patterns = self._terms[:, self._starts].astype(np.int64)
+        kinds = np.full_like(patterns[:1], LOSS), np.full_like(patterns, GRADIENT)
+        rows = np.concatenate([patterns[:1], patterns, patterns[first]]).ravel()
+        columns = np.concatenate([*kinds, patterns[second]]).ravel()
+        self._places = key_numbers(pa.table({"row": rows, "column": columns}))
+        _, once = np.unique(self._places, return_index=True)
+        self._rows, self._columns = rows[once], columns[once]
+
+    def sums(self, weights: np.ndarray, counts: np.ndarray | None = None, shift: int = 0) -> Sums:
+        """The sums with each row taken ``counts`` times, and with ``shift`` added to every term."""
+        counts = 1.0 if counts is None else counts[self._order]
+        margins = (weights[shift:][self._terms] * self._values).sum(axis=0)
+        softplus = np.logaddexp(0.0, margins)
+        chances = np.exp(margins - softplus)
+        parts = [
+            ((softplus - self._labels * margins) * counts)[None],
+            self._values * ((chances - self._labels) * counts),
+            self._products * (chances * (1.0 - chances) * counts),
+        ]
+        values = np.concatenate([np.add.reduceat(part, self._starts, axis=1) for part in parts])
+        columns = self._columns + shift * (self._columns >= 0)
+        return Sums(self._rows + shift, columns, np.bincount(self._places, values.ravel()))

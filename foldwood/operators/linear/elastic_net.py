@@ -16,10 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwood.errors import EmptyTrainingSetError, ModelTooLargeError
+from foldwood.errors import EmptyTrainingSetError
 from foldwood.functions.vectors import sparse_vector
+from foldwood.operators import joins
+from foldwood.operators.ordering import RowOrder
 from foldwood.operators.pipelines import INTERCEPT_POSITION, training_loss, with_class_count
-from foldwood.runtime import cached, map_concurrently
+from foldwood.runtime import cached, checkpoint, map_concurrently
 
 PENALTY = 0.3
 L1_SHARE = 0.8
@@ -27,27 +29,65 @@ ITERATIONS = 10
 ITERATIONS_TO_CONVERGE = 1_000
 TOLERANCE = 1e-9
 
-MAX_FEATURES = 10_000_000
 # Every iteration is a job, so partitions with fewer stored values than this are merged first.
 VALUES_PER_PARTITION = 1_000_000
 
+_BYTES_PER_SLOT = 32
+
+
+class FeatureSlots:
+    """Numbers the positions that occur 0, 1, 2, ..., however far apart they lie.
+
+    The numbering is a ``table`` of ``(position, slot)``. It is broadcast if it is small enough, and
+    otherwise joined to the samples' entries.
+    """
+
+    def __init__(self, positions: DataFrame, n_positions: int):
+        spark, self.size, self._sorted = positions.sparkSession, n_positions, None
+        if n_positions * _BYTES_PER_SLOT <= joins.BROADCAST_BYTES:
+            listed = np.sort(positions.toArrow()["position"].to_numpy())
+            slots = np.arange(n_positions, dtype=np.int32)
+            self._sorted = spark.sparkContext.broadcast(listed)
+            self.table = spark.createDataFrame(pa.table({"position": listed, "slot": slots}))
+        else:
+            numbered = RowOrder(positions, ["position"]).numbered()
+            self.table = checkpoint(numbered.selectExpr("position", "int(row_position) AS slot"))
+
+    def with_vectors(self, samples: DataFrame) -> DataFrame:
+        """Add ``features``, a sparse vector by slot that leaves out the positions without one."""
+        # MLlib refuses vectors without any place, which label-only samples would give.
+        size = max(self.size, 1)
+        if self._sorted is not None:
+            vector = sparse_vector(size, F.col("positions"), F.col("values"), self._sorted)
+            return samples.withColumn("features", vector)
+        samples = checkpoint(samples.withColumn("_sample", F.monotonically_increasing_id()))
+        entry = F.inline(F.arrays_zip("positions", "values")).alias("position", "value")
+        entries = samples.select("_sample", entry)
+        listed = F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("_entries")
+        slotted = joins.lookup(entries, self.table, ["position"]).groupBy("_sample").agg(listed)
+        known = F.coalesce("_entries", F.array())
+        vectors = samples.join(slotted, "_sample", "left")
+        return vectors.withColumn("features", sparse_vector(size, known.slot, known.value))
+
 
 @dataclass(frozen=True)
 class SparseFit:
-    """A model over the ``positions`` that occurred in training, however far apart they lie."""
+    """A model over the ``slots`` of the positions that occurred in training."""
 
     model: LogisticRegressionModel
-    positions: np.ndarray
+    slots: FeatureSlots
     n_samples: int
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per position, and one at -1 for the intercept, each with the fit's figures."""
-        weights = self.model.coefficients.toArray()[: len(self.positions)]
-        table = pa.table({
-            "position": np.r_[INTERCEPT_POSITION, self.positions].astype(np.int32),
+        weights = self.model.coefficients.toArray()[: self.slots.size]
+        by_slot = pa.table({
+            "slot": np.arange(-1, len(weights), dtype=np.int32),
             "coefficient": np.r_[self.model.intercept, weights],
         })
-        return spark.createDataFrame(table).withColumns({
+        placed = spark.createDataFrame(by_slot).join(self.slots.table, "slot", "left")
+        position = F.coalesce("position", F.lit(INTERCEPT_POSITION)).alias("position")
+        return placed.select(position, "coefficient").withColumns({
             "penalty": F.lit(self.model.getRegParam()),
             "n_samples": F.lit(self.n_samples).cast("bigint"),
             "n_selected": F.lit(int(np.count_nonzero(weights))),
@@ -57,7 +97,7 @@ class SparseFit:
     def score(self, samples: DataFrame) -> DataFrame:
         """Add ``probability`` of label 1 and ``prediction``; unknown features count as 0."""
         probability = vector_to_array(F.col("probability"))[1]
-        return self.model.transform(_with_vectors(samples, self.positions)).select(
+        return self.model.transform(self.slots.with_vectors(samples)).select(
             *samples.columns,
             probability.alias("probability"),
             (probability > 0.5).cast("int").alias("prediction"),
@@ -72,18 +112,14 @@ def fit_elastic_nets(
 ) -> list[SparseFit]:
     """One fit per penalty, run side by side. ``samples`` is read twice."""
     every_position = F.explode(F.array_prepend("positions", INTERCEPT_POSITION)).alias("position")
-    occurrences = (
-        samples.select(every_position).groupBy("position").count().limit(MAX_FEATURES + 2).toArrow()
-    )
-    if occurrences.num_rows == 0:
+    occurrences = checkpoint(samples.select(every_position).groupBy("position").count())
+    totals = occurrences.agg(F.count("*"), F.max("count"), F.sum("count"))
+    n_terms, n_samples, n_values = totals.first()
+    if n_terms == 0:
         raise EmptyTrainingSetError()
-    if occurrences.num_rows > MAX_FEATURES + 1:
-        raise ModelTooLargeError(f"the samples have more than {MAX_FEATURES} distinct features")
-    positions, counts = (column.to_numpy() for column in occurrences.sort_by("position").columns)
-    positions, n_samples = positions[1:], int(counts[0])
-
-    merged = samples.coalesce(int(counts.sum()) // VALUES_PER_PARTITION + 1)
-    vectors = with_class_count(_with_vectors(merged, positions).select("label", "features"))
+    slots = FeatureSlots(occurrences.select("position").where("position >= 0"), n_terms - 1)
+    merged = samples.coalesce(n_values // VALUES_PER_PARTITION + 1)
+    vectors = with_class_count(slots.with_vectors(merged).select("label", "features"))
 
     def fit(penalty: float) -> SparseFit:
         classifier = LogisticRegression(
@@ -93,14 +129,7 @@ def fit_elastic_nets(
             maxIter=max_iterations,
             tol=TOLERANCE,
         )
-        return SparseFit(classifier.fit(vectors), positions, n_samples)
+        return SparseFit(classifier.fit(vectors), slots, n_samples)
 
     with cached(vectors):
         return map_concurrently(samples.sparkSession, fit, penalties)
-
-
-def _with_vectors(samples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    # MLlib refuses vectors without any place, which label-only samples would give.
-    size = max(len(vocabulary), 1)
-    vector = sparse_vector(size, F.col("positions"), F.col("values"), vocabulary)
-    return samples.withColumn("features", vector)

@@ -6,7 +6,8 @@ makes its loss infinite and stops it short of the minimum. Here the loss stays i
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.errors import EmptyTrainingSetError, ModelTooLargeError
+from foldwood.errors import EmptyTrainingSetError
 from foldwood.functions.expressions import array_literal
 from foldwood.operators.batches import matrix_of
 from foldwood.operators.linear import newton
@@ -31,7 +32,10 @@ class MultinomialModel:
     coefficients: np.ndarray
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, a struct by label, and ``prediction``, ties to the smallest."""
+        """Add ``probabilities``, a struct by label, and ``prediction``, ties to the smallest.
+
+        No probability underflows to 0, so the logarithm of each is finite.
+        """
         margins = {
             f"_margin{place}": sum(
                 (F.col(name) * weight for name, weight in zip(self.features, weights)),
@@ -45,7 +49,10 @@ class MultinomialModel:
         top = F.greatest(*margins)
         odds = {f"_odds{place}": F.exp(F.col(name) - top) for place, name in enumerate(margins)}
         total = F.expr(" + ".join(odds))
-        shares = ((F.col(name) / total).alias(label) for name, label in zip(odds, self.labels))
+        shares = (
+            F.greatest(F.col(name) / total, F.lit(sys.float_info.min)).alias(label)
+            for name, label in zip(odds, self.labels)
+        )
         likeliest = F.array_position(F.array(*odds), 1.0).cast("int")
         return (
             rows.withColumns(margins)
@@ -67,9 +74,7 @@ def fit_multinomial(
     """
     features, labels = tuple(features), tuple(sorted(labels))
     # Only differences between classes matter, so the first one's weights are held at 0.
-    free = np.repeat(np.arange(len(labels)) > 0, len(features) + 1)[None]
-    if free.size > newton.MAX_TERMS:
-        raise ModelTooLargeError(f"{free.size} weights are more than {newton.MAX_TERMS}")
+    free = np.repeat(np.arange(len(labels)) > 0, len(features) + 1)
 
     place = F.array_position(array_literal(labels, "string"), F.col("label")) - 1
     labelled = rows.where(F.col("label").isin(*labels))
@@ -83,26 +88,36 @@ def fit_multinomial(
         raise EmptyTrainingSetError()
     centre, factor = np.array(centre), newton.reciprocal(np.array(spread))
 
-    def sums_of(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def sums_of(batch: pa.RecordBatch, weights: np.ndarray) -> newton.Sums:
         z = np.c_[np.ones(batch.num_rows), (matrix_of(batch, features).T - centre) * factor]
-        shares = batch["_n"].to_numpy() / n_rows
-        yield 0, _sums(z, batch["label"].to_numpy(), shares, weights.reshape(len(labels), -1))
-
-    best, _ = newton.minimise(lambda trial: newton.sum_over_rows(counted, sums_of, trial), free)
+        label, counts = batch["label"].to_numpy(), batch["_n"].to_numpy()
+        return _sums(z, label, counts, weights.reshape(len(labels), -1))
+
+    best, _ = newton.minimise(
+        lambda trial: newton.sum_over_rows(counted, lambda batch: sums_of(batch, trial)),
+        model=np.zeros(len(free), np.int64),
+        n_rows=np.array([n_rows]),
+        free=free,
+    )
     best = best.reshape(len(labels), -1)
     coefficients = best[:, 1:] * factor
     return MultinomialModel(features, labels, best[:, 0] - coefficients @ centre, coefficients)
 
 
-def _sums(z: np.ndarray, label: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _sums(z: np.ndarray, label: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> newton.Sums:
     """The loss, gradient and Hessian of weighted rows, for one row of ``weights`` per class."""
     margins = weights @ z.T
     log_chances = margins - np.logaddexp.reduce(margins)
     chances, is_true = np.exp(log_chances), np.arange(len(weights))[:, None] == label
-    loss = -np.sum(shares * log_chances, where=is_true)
-    gradient = (shares * (chances - is_true)) @ z
+    loss = -np.sum(counts * log_chances, where=is_true)
+    gradient = (counts * (chances - is_true)) @ z
     hessian = np.block([
-        [(z.T * (shares * own * ((a == b) - other))) @ z for b, other in enumerate(chances)]
+        [(z.T * (counts * own * ((a == b) - other))) @ z for b, other in enumerate(chances)]
         for a, own in enumerate(chances)
     ])
-    return np.concatenate([[loss], gradient.ravel(), hessian.ravel()])
+    rows, columns = np.triu_indices(weights.size)
+    return newton.Sums(
+        np.r_[0, np.arange(weights.size), rows],
+        np.r_[newton.LOSS, np.full(weights.size, newton.GRADIENT), columns],
+        np.r_[loss, gradient.ravel(), hessian[rows, columns]],
+    )

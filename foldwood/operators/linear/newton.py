@@ -1,31 +1,42 @@
 """Newton's method over sums that Spark adds up, for the fits that MLlib does not cover.
 
-With a modest number of terms it needs about six passes, and one pass can serve any number of
-models: tasks sum each model's loss, gradient and Hessian over their rows, Spark adds those sums,
-and all models take a step. A model's sums travel as one flat array, in that order.
+It needs few passes, and one pass can serve any number of models: tasks sum each model's loss,
+gradient and Hessian over their rows, Spark adds those sums, and all models take a step. The weights
+of all models are numbered in one sequence. A Hessian has entries only for terms that share a row.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_TERMS = 256
+from foldwood.operators.batches import added_up
+
 MAX_PASSES = 100
 # A model has converged once a further step promises to lower its objective by less than this.
 TOLERANCE = 1e-11
+LOSS, GRADIENT = -2, -1
+
 # Added to the Hessian's diagonal, so that constant and collinear terms leave it solvable.
 _JITTER = 1e-11
+_MAX_SOLVER_STEPS = 500
+_SOLVER_TOLERANCE = 1e-14
 
 
-def n_sums(n_weights: int) -> int:
-    """The length of one model's array of sums."""
-    return 1 + n_weights + n_weights**2
+class Sums(NamedTuple):
+    """Entries that add up. ``(row, column)`` is a place in the upper half of the Hessian.
+
+    With ``GRADIENT`` as the column it is that weight's slope, and with ``LOSS`` its model's loss.
+    """
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
 
 
 def reciprocal(spread: np.ndarray) -> np.ndarray:
@@ -34,52 +45,76 @@ def reciprocal(spread: np.ndarray) -> np.ndarray:
 
 
 def minimise(
-    means_at: Callable[[np.ndarray], np.ndarray], free: np.ndarray, ridge: np.ndarray | float = 0.0
+    sums_at: Callable[[np.ndarray], Sums],
+    model: np.ndarray,
+    n_rows: np.ndarray,
+    free: np.ndarray,
+    ridge: np.ndarray | float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per model, the weights with the lowest ``loss + sum(ridge * w**2) / 2``, and that value.
+    """The weights with the lowest ``mean loss + sum(ridge * w**2) / 2``, and that value per model.
 
-    ``means_at`` makes one pass and divides the sums by the rows. ``free`` has a row per model, and
-    weights that are not free stay 0. A step that raises an objective is halved and tried again.
+    ``sums_at`` makes one pass. Each weight belongs to a ``model``, and stays 0 unless it is
+    ``free``. A step that raises an objective is halved and tried again.
     """
-    n_models, size = free.shape
-    weights, step = np.zeros((2, n_models, size))
-    objectives, promised = np.full((2, n_models), np.inf)
+
+    def per_model(values: np.ndarray) -> np.ndarray:
+        return np.bincount(model, values, len(n_rows))
+
+    weights, step = np.zeros((2, len(model)))
+    objectives, promised = np.full((2, len(n_rows)), np.inf)
     for _ in range(MAX_PASSES):
         trial = weights + step
-        means = means_at(trial)
-        objective = means[:, 0] + np.sum(ridge * trial**2, axis=1) / 2
-        gradient = means[:, 1 : size + 1] * free + ridge * trial
-        hessian = means[:, size + 1 :].reshape(-1, size, size) * free[:, None] * free[..., None]
-        hessian += np.eye(size) * (ridge + _JITTER)
-        newton_step = -np.linalg.solve(hessian, gradient[..., None])[..., 0]
+        row, column, value = sums_at(trial)
+        value = value / n_rows[model[row]]
+        loss, gradient, diagonal = (
+            np.bincount(row, value * (column == kind), len(model)) for kind in (LOSS, GRADIENT, row)
+        )
+        objective = per_model(loss + ridge * trial**2 / 2)
+        gradient = gradient * free + ridge * trial
+        above = np.flatnonzero(column > row)
+        above = above[free[row[above]] & free[column[above]]]
+        pairs = Sums(row[above], column[above], value[above])
+        newton_step = _solve(diagonal + ridge + _JITTER, pairs, -gradient, model)
 
         improved = objective <= objectives
-        weights[improved], objectives[improved] = trial[improved], objective[improved]
-        step = np.where(improved[:, None], newton_step, step / 2)
-        promised = np.where(improved, -np.sum(gradient * newton_step, axis=1), promised) / 2
+        weights = np.where(improved[model], trial, weights)
+        objectives = np.fmin(objective, objectives)
+        step = np.where(improved[model], newton_step, step / 2)
+        promised = np.where(improved, -per_model(gradient * newton_step), promised) / 2
         if np.all(promised < TOLERANCE):
             return weights, objectives
     raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
 
-def sum_over_rows(
-    rows: DataFrame,
-    sums_of: Callable[[pa.RecordBatch, np.ndarray], Iterable[tuple[int, np.ndarray]]],
-    weights: np.ndarray,
-) -> np.ndarray:
-    """One pass: per model, the total of the sums that ``sums_of`` yields for it batch by batch."""
-    n_models, length = len(weights), n_sums(weights.shape[1])
+def sum_over_rows(rows: DataFrame, sums_of: Callable[[pa.RecordBatch], Sums]) -> Sums:
+    """One pass: the total of the sums of all batches, with each place once."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(float)
-        for batch in batches:
-            for model, values in sums_of(batch, weights):
-                sums[model] += values
-        for model, values in sums.items():
-            yield pa.record_batch({"slot": model * length + np.arange(length), "value": values})
-
-    partial = rows.mapInArrow(sum_partition, "slot bigint, value double")
-    summed = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    totals = np.zeros(n_models * length)
-    totals[summed["slot"].to_numpy()] = summed["value"].to_numpy()
-    return totals.reshape(n_models, length)
+        return added_up((pa.table(sums_of(batch)._asdict()) for batch in batches), "value")
+
+    partial = rows.mapInArrow(sum_partition, "row bigint, column bigint, value double")
+    summed = partial.groupBy("row", "column").agg(F.sum("value")).toArrow()
+    return Sums(*(column.to_numpy() for column in summed.columns))
+
+
+def _solve(diagonal: np.ndarray, pairs: Sums, target: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Solve every model's symmetric system by conjugate gradients, scaled by its diagonal."""
+
+    def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bincount(model, a * b)
+
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    size = first_size = dot(residual, direction)
+    for _ in range(_MAX_SOLVER_STEPS):
+        unsolved = size > _SOLVER_TOLERANCE * np.maximum(first_size, TOLERANCE)
+        if not unsolved.any():
+            break
+        image = diagonal * direction
+        image += np.bincount(pairs.row, pairs.value * direction[pairs.column], len(target))
+        image += np.bincount(pairs.column, pairs.value * direction[pairs.row], len(target))
+        length = (size * reciprocal(unsolved * dot(direction, image)))[model]
+        solution, residual = solution + length * direction, residual - length * image
+        size, last_size = dot(residual, residual / diagonal), size
+        carried = size * reciprocal(unsolved * last_size)
+        direction = residual / diagonal + carried[model] * direction
+    return solution

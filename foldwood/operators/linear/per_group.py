@@ -1,34 +1,35 @@
-"""A separate ridge-penalised logistic regression for each of many groups of uneven size."""
+"""A separate ridge-penalised logistic regression for each of many groups of uneven size.
+
+Each group is fitted on the terms that occur in it, so categories of other groups cost it nothing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.errors import ModelTooLargeError
-from foldwood.functions.expressions import array_literal
-from foldwood.operators.batches import key_numbers, rows_by_number, rows_of
+from foldwood.operators.batches import key_numbers, places_in, rows_of
 from foldwood.operators.encoding import FeatureEncoder
 from foldwood.operators.joins import lookup
 from foldwood.operators.linear import newton
-from foldwood.operators.linear.binary import Regressions, cohort_moments
-from foldwood.operators.pipelines import INTERCEPT
-from foldwood.runtime import cached, checkpoint, local_table
+from foldwood.operators.linear.binary import Design
+from foldwood.operators.pipelines import INTERCEPT, INTERCEPT_POSITION
+from foldwood.runtime import cached, checkpoint
 
-# A group with up to this many encoded values is fitted inside one task.
-TASK_VALUES = 4_000_000
+# A group with up to this many rows is fitted inside one task, and a larger one by the cluster.
+TASK_ROWS = 250_000
 BUNDLE_ROWS = 4_096
-# Larger groups are fitted by the whole cluster, in waves with up to this many Hessian entries.
-WAVE_VALUES = 4_000_000
-SLICE_ROWS = 32_768
+LARGE_GROUPS_PER_WAVE = 256
 
-_FIT_COLUMNS = "n_rows bigint, objective double, _weights array<double>"
+_FIT_COLUMNS = """position int, next_position int, coefficient double, n_rows bigint,
+    objective double"""
+# The moments of a term's entries, by their names in Arrow and their functions in Spark.
+_MOMENTS = {"count": "count", "mean": "avg", "variance": "var_pop", "min": "min", "max": "max"}
 
 
 def fit_per_group(
@@ -37,88 +38,122 @@ def fit_per_group(
     """Per group with both labels and per ``term``: ``coefficient``, ``n_rows`` and ``objective``.
 
     The objective is the mean log loss plus ``penalty / 2 * sum((w * s) ** 2)``, where ``s`` is a
-    term's sample standard deviation in the group. All groups share one encoding of the categories.
-    Rows must be complete and carry an id.
+    term's sample standard deviation in the group. All groups share one encoding of the categories,
+    and a term that does not vary in a group has the coefficient 0 there. Rows must be complete.
     """
     encoder = FeatureEncoder(inputCols=list(features)).fit(rows)
-    terms = encoder.terms
-    if len(terms) > newton.MAX_TERMS:
-        raise ModelTooLargeError(f"{len(terms)} terms are more than {newton.MAX_TERMS} per group")
+    positions, values = encoder.sparse_row()
     design = encoder.indexed(rows).select(
-        *by, "label", encoder.values().alias("_x"), F.xxhash64(*rows.columns).alias("_content")
+        *by,
+        "label",
+        F.array_prepend(positions, INTERCEPT_POSITION).alias("position"),
+        F.array_prepend(values, 1.0).alias("value"),
     )
-    sizes = checkpoint(
-        rows.groupBy(*by).agg(
-            F.count("*").alias("_size"), F.expr("min(label) < max(label)").alias("_mixed")
-        )
+    sizes = rows.groupBy(*by).agg(
+        F.count("*").alias("_size"), F.expr("min(label) < max(label)").alias("_mixed")
     )
-    n_rows, largest = (n or 0 for n in sizes.agg(F.sum("_size"), F.max("_size")).first())
-    task_rows = TASK_VALUES // (len(terms) + 1)
-
-    fits, small = [], design
-    if largest > task_rows:
-        large = sizes.where(F.col("_size") > task_rows)
-        small = lookup(design, large, by, "left").where(F.isnull("_size"))
-        groups = large.where("_mixed").select(*by, F.ceil(F.col("_size") / SLICE_ROWS))
-        remaining = groups.toLocalIterator()
-        while wave := list(islice(remaining, WAVE_VALUES // (len(terms) + 1) ** 2 + 1)):
-            fits.append(_fit_large_groups(design, by, wave, penalty))
-    fits.append(_fit_small_groups(small, by, len(terms), n_rows // BUNDLE_ROWS + 1, penalty))
-
-    named = F.arrays_zip(array_literal([INTERCEPT, *terms], "string"), "_weights")
-    return reduce(DataFrame.unionByName, fits).select(
-        *by, F.inline(named).alias("term", "coefficient"), "n_rows", "objective"
+    sizes, is_large = checkpoint(sizes.where("_mixed").drop("_mixed")), F.col("_size") > TASK_ROWS
+    n_rows, n_large = sizes.agg(F.sum("_size"), F.count_if(is_large)).first()
+
+    small = lookup(design, sizes.where(~is_large), by)
+    fits = [_fit_in_tasks(small, by, (n_rows or 0) // BUNDLE_ROWS + 1, penalty)]
+    n_waves = -(-n_large // LARGE_GROUPS_PER_WAVE)
+    for wave in range(n_waves):
+        groups = sizes.where(is_large & (F.pmod(F.xxhash64(*by), F.lit(n_waves)) == wave))
+        if not groups.isEmpty():
+            fits.append(_fit_on_cluster(lookup(design, groups, by), by, penalty))
+
+    # Each fitted term also stands for the absent ones between it and the next.
+    last = F.coalesce("next_position", F.lit(encoder.width)) - 1
+    every_term = F.posexplode(F.sequence("position", last)).alias("_distance", "position")
+    fitted = reduce(DataFrame.unionByName, fits)
+    filled = fitted.select(*by, every_term, "coefficient", "n_rows", "objective")
+    return lookup(filled, encoder.term_table(rows.sparkSession), ["position"], "left").select(
+        *by,
+        F.coalesce("term", F.lit(INTERCEPT)).alias("term"),
+        F.expr("IF(_distance = 0, coefficient, 0D) AS coefficient"),
+        "n_rows",
+        "objective",
     )
 
 
-def _fit_small_groups(
-    design: DataFrame, by: Sequence[str], n_terms: int, bundles: int, penalty: float
-) -> DataFrame:
+def _fit_in_tasks(design: DataFrame, by: Sequence[str], bundles: int, penalty: float) -> DataFrame:
     """One shuffle brings each group together; a task then fits a whole bundle of groups at once."""
 
-    def fit_bundle(bundle: pa.Table) -> pa.Table:
-        keys, x, y = bundle.select(by), rows_of(bundle["_x"], n_terms), bundle["label"].to_numpy()
-        groups = [rows for rows in rows_by_number(key_numbers(keys)) if np.ptp(y[rows]) > 0]
-        parts = [(x[rows], y[rows]) for rows in groups]
-        moments = [(own.mean(0), own.std(0, ddof=1), np.ptp(own, axis=0)) for own, _ in parts]
-        centre, spread, span = np.reshape(moments, (len(parts), 3, n_terms)).swapaxes(0, 1)
-        sizes = np.array([len(rows) for rows in groups], np.int64)
-        fits = Regressions(sizes, centre, spread, span > 0, penalty).fit_in_task(parts)
-        keys = keys.take(np.array([rows[0] for rows in groups], np.int64))
+    def fit_bundle(rows: pa.Table) -> pa.Table:
+        positions, values = (rows[name].combine_chunks() for name in ("position", "value"))
+        entries = rows.select(by).take(positions.value_parent_indices())
+        entries = entries.append_column("position", positions.flatten())
+        entries = entries.append_column("value", values.flatten())
+        terms = entries.filter(entries["position"].is_valid()).group_by([*by, "position"], False)
+        groups = _Groups(terms.aggregate([("value", name) for name in _MOMENTS]), by)
+        return groups.fit(groups.design(rows).sums, penalty)
+
+    bundled = design.groupBy(F.pmod(F.xxhash64(*by), F.lit(bundles)))
+    return bundled.applyInArrow(fit_bundle, _fit_schema(design, by))
+
+
+def _fit_on_cluster(design: DataFrame, by: Sequence[str], penalty: float) -> DataFrame:
+    """The rows stay where they are, and each pass adds up their sums."""
+    with cached(design):
+        entries = design.select(*by, F.inline(F.arrays_zip("position", "value")))
+        terms = entries.where(F.isnotnull("position")).groupBy(*by, "position")
+        moments = (F.expr(f"{of}(value) AS value_{name}") for name, of in _MOMENTS.items())
+        groups = _Groups(terms.agg(*moments).toArrow(), by)
+
+        def sums_at(weights: np.ndarray) -> newton.Sums:
+            return newton.sum_over_rows(design, lambda b: groups.design(pa.table(b)).sums(weights))
+
+        fits = groups.fit(sums_at, penalty)
+    return checkpoint(design.sparkSession.createDataFrame(fits, _fit_schema(design, by)))
+
+
+def _fit_schema(design: DataFrame, by: Sequence[str]) -> str:
+    return f"{design.select(*by).schema.toNullable().toDDL()}, {_FIT_COLUMNS}"
+
+
+class _Groups:
+    """One weight per group and term that occurs in it, from the moments of that term's entries."""
+
+    def __init__(self, moments: pa.Table, by: Sequence[str]):
+        moments = moments.sort_by([(name, "ascending") for name in (*by, "position")])
+        self._by, self._terms = list(by), moments.select([*by, "position"])
+        self._model = key_numbers(moments.select(by))
+        self._position = moments["position"].to_numpy()
+        self._intercepts = np.flatnonzero(self._position == INTERCEPT_POSITION)
+        count, mean, variance, low, high = (moments[f"value_{m}"].to_numpy() for m in _MOMENTS)
+        self._n_rows = count[self._intercepts]
+        n = self._n_rows[self._model]
+        share, self._varies = count / n, (low < high) | (count < n)
+        spread = np.sqrt(share * (variance + (1 - share) * mean**2) * n / (n - 1))
+        # Only terms that are in every row are centred, which keeps the rows sparse.
+        self._centre = mean * (count == n) * self._varies
+        self._factor = newton.reciprocal(spread * self._varies)
+        self._factor[self._intercepts] = 1.0
+
+    def design(self, rows: pa.Table) -> Design:
+        """Rows of these groups, standardised and with their terms numbered as the weights are."""
+        width = len(rows["position"][0])
+        groups = self._terms.select(self._by).take(self._intercepts)
+        model = places_in(groups, rows.select(self._by))[:, None]
+        position = rows_of(rows["position"], width).astype(np.float64)
+        # A category without a term adds nothing, so its entry borrows the term before it.
+        borrowed = np.fmax.accumulate(position, axis=1).astype(np.int64)
+        terms = np.searchsorted((self._model << 32) + self._position, (model << 32) + borrowed)
+        values = (rows_of(rows["value"], width) - self._centre[terms]) * self._factor[terms]
+        return Design(terms, values * ~np.isnan(position), rows["label"].to_numpy())
+
+    def fit(self, sums_at: Callable[[np.ndarray], newton.Sums], penalty: float) -> pa.Table:
+        """The ``_FIT_COLUMNS`` of every term, with coefficients on the original scale."""
+        model, is_free, ridge = self._model, self._factor > 0, penalty * self._varies
+        weights, objectives = newton.minimise(sums_at, model, self._n_rows, is_free, ridge)
+        coefficients = weights * self._factor
+        coefficients[self._intercepts] -= np.bincount(model, coefficients * self._centre)
+        following = np.roll(self._position, -1)
         return pa.table({
-            **dict(zip(by, keys.columns)),
-            "n_rows": sizes,
-            "objective": fits.objectives,
-            "_weights": pa.array(fits.weights.tolist(), pa.list_(pa.float64())),
+            **dict(zip(self._terms.column_names, self._terms.columns)),
+            "next_position": pa.array(following, mask=following == INTERCEPT_POSITION),
+            "coefficient": coefficients,
+            "n_rows": self._n_rows[model],
+            "objective": objectives[model],
         })
-
-    return (
-        design.select(*by, "label", "_x")
-        .groupBy(F.pmod(F.xxhash64(*by), F.lit(bundles)))
-        .applyInArrow(fit_bundle, f"{_key_columns(design, by)}, {_FIT_COLUMNS}")
-    )
-
-
-def _fit_large_groups(
-    design: DataFrame, by: Sequence[str], wave: list[Row], penalty: float
-) -> DataFrame:
-    """Each group of ``wave`` is spread over its number of slices, whose sums are added per pass."""
-    spark, key_columns = design.sparkSession, _key_columns(design, by)
-    cohorts = local_table(
-        spark,
-        [(*group, cohort) for cohort, group in enumerate(wave)],
-        f"{key_columns}, _parts bigint, _cohort int",
-    )
-    sliced = lookup(design, cohorts, by).repartition("_cohort", F.pmod("_content", "_parts"))
-    with cached(sliced.select("_cohort", "label", "_x")) as rows:
-        moments = cohort_moments(rows)
-        varies = moments["min"] < moments["max"]
-        models = Regressions(moments["count"], moments["mean"], moments["std"], varies, penalty)
-        fits = models.fit_on_cluster(rows, members=[[own] for own in range(len(wave))])
-    results = zip(models.n_rows.tolist(), fits.objectives.tolist(), fits.weights.tolist())
-    records = [(*group[: len(by)], *result) for group, result in zip(wave, results)]
-    return local_table(spark, records, f"{key_columns}, {_FIT_COLUMNS}")
-
-
-def _key_columns(design: DataFrame, by: Sequence[str]) -> str:
-    return design.select(*by).schema.toNullable().toDDL()

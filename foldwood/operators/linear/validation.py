@@ -1,31 +1,37 @@
 """Cross-validation and feature ablation of unpenalised logistic regression.
 
 Each fold knows only the categories of its own training rows; test rows with another one go
-unscored. Rows must be complete, with labels 0 and 1.
+unscored. All folds and variants are fitted in the same passes over sparse rows, for any number of
+categories. Rows must be complete, with labels 0 and 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwood.operators import metrics, pipelines
+from foldwood.operators import metrics
+from foldwood.operators.batches import rows_of
 from foldwood.operators.encoding import FeatureEncoder, FeatureEncoderModel
 from foldwood.operators.folds import Folds
 from foldwood.operators.linear import newton
-from foldwood.operators.linear.binary import Regressions, cohort_moments
-from foldwood.operators.prepare import BASELINE, feature_means
-from foldwood.runtime import cached, local_table, map_concurrently
+from foldwood.operators.linear.binary import Design
+from foldwood.operators.prepare import BASELINE
+from foldwood.runtime import cached, checkpoint
 
-_FIT = ("variant", "fold", "train_log_loss")
-_FIT_COLUMNS = "variant string, fold int, train_log_loss double"
-
-# One fit: a variant and a fold.
-Run = tuple[str, int]
+_CELLS = {
+    "variant": "string",
+    "fold": "int",
+    "train_log_loss": "double",
+    "label": "int",
+    "prediction": "int",
+    "n": "bigint",
+}
 
 
 def fold_report(folds: Folds, features: Sequence[str]) -> DataFrame:
@@ -65,74 +71,80 @@ def feature_ablation(folds: Folds, features: Sequence[str], ablated: Sequence[st
 
 def _tested_cells(folds: Folds, features: Sequence[str], ablated: Sequence[str]) -> DataFrame:
     """The confusion cells of every variant and fold, each with the training loss of its fit."""
-    encoder = FeatureEncoder(inputCols=list(features), dropLast=False).fit(folds.source)
-    runs = list(product([BASELINE, *ablated], range(folds.n_folds)))
-    if len(encoder.slots) > newton.MAX_TERMS:
-        return _fit_and_test_one_by_one(folds, features, ablated, runs)
-    fits = F.broadcast(_fit_together(folds, encoder, runs))
-    log_odds = F.col("_intercept") + encoder.weighted_sum(F.col("_weights"))
-    tested = (
-        encoder.indexed(folds.rows)
-        .join(fits, F.col("chunk") == F.col("fold"))
-        .withColumn("_log_odds", log_odds)
-        .withColumn("prediction", F.expr("IF(isnan(_log_odds), NULL, int(_log_odds > 0))"))
-    )
-    return metrics.confusion_cells(tested, _FIT)
-
-
-def _fit_together(folds: Folds, encoder: FeatureEncoderModel, runs: list[Run]) -> DataFrame:
-    """Fit all runs in the same passes over one design, in which every category has a column.
-
-    A fold's own encoding is that design without the categories that its training rows lack. Their
-    weights come back as NaN, which marks the test rows that have them.
-    """
-    slots = encoder.slots
-    fold_of = np.array([fold for _, fold in runs])
+    encoder = FeatureEncoder(inputCols=list(features), dropLast=False).fit(folds.rows)
+    positions, values = encoder.sparse_row()
     design = encoder.indexed(folds.rows).select(
-        F.col("chunk").alias("_cohort"), "label", encoder.values().alias("_x")
+        "chunk", F.col("label").cast("int"), positions.alias("position"), values.alias("value")
     )
     with cached(design):
-        chunks = cohort_moments(design)
-        low = np.array([np.delete(chunks["min"], fold, axis=0).min(axis=0) for fold in fold_of])
-        high = np.array([np.delete(chunks["max"], fold, axis=0).max(axis=0) for fold in fold_of])
-        is_kept = np.array([[name != variant for name, _ in slots] for variant, _ in runs])
-        # Standardising only helps the arithmetic of an unpenalised fit, so all folds can share it.
-        mean = np.average(chunks["mean"], axis=0, weights=chunks["count"])
-        spread = np.sqrt(np.mean(chunks["std"] ** 2 + (chunks["mean"] - mean) ** 2, axis=0))
-        models = Regressions(
-            n_rows=folds.n_rows - chunks["count"][fold_of],
-            centre=np.tile(mean, (len(runs), 1)),
-            spread=np.tile(spread, (len(runs), 1)),
-            is_used=is_kept & (low < high),
+        runs = _Runs(design, encoder, folds, ablated)
+        weights, losses = newton.minimise(
+            lambda trial: newton.sum_over_rows(design, lambda batch: runs.sums(batch, trial)),
+            model=np.repeat(np.arange(len(runs.folds)), runs.width),
+            n_rows=runs.n_train,
+            free=runs.is_free.ravel(),
         )
-        members = [np.flatnonzero(fold_of != own).tolist() for own in range(len(chunks["count"]))]
-        fits = models.fit_on_cluster(design, members)
-
-    is_unseen = np.array([category is not None for _, category in slots]) & (high == 0)
-    weights = np.where(is_unseen, np.nan, fits.weights[:, 1:])
-    results = zip(fits.objectives.tolist(), fits.weights[:, 0].tolist(), weights.tolist())
-    return local_table(
-        design.sparkSession,
-        [(*run, *result) for run, result in zip(runs, results)],
-        f"{_FIT_COLUMNS}, _intercept double, _weights array<double>",
-    )
+        schema = ", ".join(f"{name} {kind}" for name, kind in _CELLS.items())
+        return checkpoint(design.mapInArrow(lambda part: runs.test(part, weights, losses), schema))
+
+
+class _Runs:
+    """One model per variant and fold, each with a weight for the intercept and for every term.
 
+    A fold leaves out the categories that its training rows lack. A variant leaves out its feature,
+    which is the same as replacing it by its mean.
+    """
 
-def _fit_and_test_one_by_one(
-    folds: Folds, features: Sequence[str], ablated: Sequence[str], runs: list[Run]
-) -> DataFrame:
-    """With too many terms for dense Hessians, fit one sparse MLlib pipeline per run."""
-    means = feature_means(folds.source, ablated) if ablated else {}
-
-    def fit_and_test(run: Run) -> list[tuple]:
-        variant, fold = run
-        replaced = {name: F.lit(mean) for name, mean in means.items() if name == variant}
-        training = folds.training_rows(fold).withColumns(replaced)
-        model = pipelines.fit_pipeline(training, features, pipelines.logistic_regression())
-        loss = pipelines.training_loss(model.stages[-1])
-        scored = pipelines.score(model, folds.test_rows(fold).withColumns(replaced))
-        return [(*run, loss, *cell) for cell in metrics.confusion_cells(scored).collect()]
-
-    spark = folds.rows.sparkSession
-    cells = [cell for cells in map_concurrently(spark, fit_and_test, runs) for cell in cells]
-    return local_table(spark, cells, f"{_FIT_COLUMNS}, label int, prediction int, n bigint")
+    def __init__(
+        self, design: DataFrame, encoder: FeatureEncoderModel, folds: Folds, ablated: Sequence[str]
+    ):
+        self.variants, self.folds = zip(*product([BASELINE, *ablated], range(folds.n_folds)))
+        self.width = encoder.width + 1
+        self.n_train = np.array([folds.n_rows - folds.test_sizes[fold] for fold in self.folds])
+
+        entries = design.select("chunk", F.inline(F.arrays_zip("position", "value")))
+        only_chunk = F.expr("IF(min(chunk) = max(chunk), min(chunk), -1)")
+        moments = entries.groupBy("position").agg(
+            F.avg("value"), F.expr("IF(min(value) < max(value), std(value), 0)"), only_chunk
+        )
+        _, mean, spread, only_chunk = map(np.array, moments.toArrow().sort_by("position").columns)
+        is_number = np.isin(np.arange(encoder.width), list(encoder.number_positions.values()))
+        # Standardising only helps the arithmetic of an unpenalised fit, so all folds can share it.
+        self._centre = np.append(0.0, mean * is_number)
+        self._factor = np.append(1.0, np.where(is_number, newton.reciprocal(spread), 1.0))
+
+        self._is_seen = np.append(-1, only_chunk) != np.array(self.folds)[:, None]
+        left_out = [encoder.number_positions.get(variant, -2) + 1 for variant in self.variants]
+        self.is_free = self._is_seen & (np.arange(self.width) != np.array(left_out)[:, None])
+
+    def sums(self, batch: pa.RecordBatch, weights: np.ndarray) -> newton.Sums:
+        """Every model's sums over those of the rows that it trains on."""
+        design = Design(*self._entries(batch), batch["label"].to_numpy())
+        each = [
+            design.sums(weights, batch["chunk"].to_numpy() != fold, shift=run * self.width)
+            for run, fold in enumerate(self.folds)
+        ]
+        return newton.Sums(*map(np.concatenate, zip(*each)))
+
+    def test(
+        self, batches: Iterator[pa.RecordBatch], weights: np.ndarray, losses: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """Every model's ``_CELLS`` on the rows that it held out."""
+        for batch in batches:
+            (terms, values), chunks = self._entries(batch), batch["chunk"].to_numpy()
+            for run, own in enumerate(weights.reshape(-1, self.width)):
+                rows = np.flatnonzero(chunks == self.folds[run])
+                positive = (own[terms[rows]] * values[rows]).sum(axis=1) > 0
+                is_unseen = ~self._is_seen[run, terms[rows]].all(axis=1)
+                prediction = pa.array(positive.astype(np.int32), mask=is_unseen)
+                outcomes = pa.table({"label": batch["label"].take(rows), "prediction": prediction})
+                cells = outcomes.group_by(outcomes.column_names).aggregate([([], "count_all")])
+                fit = self.variants[run], np.int32(self.folds[run]), losses[run]
+                columns = [*(pa.repeat(value, len(cells)) for value in fit), *cells.columns]
+                yield from pa.table(columns, list(_CELLS)).to_batches()
+
+    def _entries(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        n_features, ones = len(batch["position"][0]), np.ones(len(batch), np.int64)
+        terms = np.column_stack([0 * ones, rows_of(batch["position"], n_features) + 1])
+        values = np.column_stack([ones, rows_of(batch["value"], n_features)])
+        return terms, (values - self._centre[terms]) * self._factor[terms]

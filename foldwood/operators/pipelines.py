@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -110,27 +112,32 @@ def named_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     stated relative to it, which makes the coefficients unique.
     """
     encoder, classifier = model.stages
-    weights = dict(zip(encoder.slots, classifier.coefficients.toArray().tolist()))
-    bases = {name: weights.pop((name, values[-1])) for name, values in encoder.indicators.items()}
-    terms = dict(zip(encoder.slots, encoder.terms))
-    records = [(INTERCEPT, INTERCEPT_POSITION, classifier.intercept + sum(bases.values()))]
-    records += [
-        (terms[name, category], position, weight - bases.get(name, 0.0))
-        for position, ((name, category), weight) in enumerate(weights.items())
-    ]
-    return local_table(spark, records, "term string, position int, coefficient double")
+    weights, intercept, kept = classifier.coefficients.toArray(), classifier.intercept, []
+    for name, span in encoder.spans.items():
+        own = weights[span.start : span.stop]
+        if name not in encoder.number_positions:
+            own, intercept = own[:-1] - own[-1], intercept + own[-1]
+        kept.append(own)
+    values = np.concatenate([[intercept], *kept])
+    positions = np.arange(len(values), dtype=np.int32) + INTERCEPT_POSITION
+    table = spark.createDataFrame(pa.table({"position": positions, "coefficient": values}))
+    terms = encoder.copy({encoder.dropLast: True}).term_table(spark)
+    return table.join(terms, "position", "left").select(
+        F.coalesce("term", F.lit(INTERCEPT)).alias("term"), "position", "coefficient"
+    )
 
 
 def binned_tree_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A tree pipeline's nodes with their training rows. A ``T`` child has ``term > threshold``."""
     encoder, tree = model.stages
-    terms = dict(enumerate(encoder.terms))
     nodes = local_table(
         spark,
-        [(path, terms.get(place), *rest) for path, (place, *rest) in _tree_nodes(tree).items()],
-        "node_path string, term string, threshold double, n bigint, n_positive bigint",
+        [(path, *node) for path, node in _tree_nodes(tree).items()],
+        "node_path string, position int, threshold double, n bigint, n_positive bigint",
+    )
+    return nodes.join(encoder.term_table(spark), "position", "left").selectExpr(
+        "node_path", "term", "threshold", "n", "n_positive", "int(2 * n_positive > n) AS prediction"
     )
-    return nodes.withColumn("prediction", F.expr("int(2 * n_positive > n)"))
 
 
 class _Node(NamedTuple):

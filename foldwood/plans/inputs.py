@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwood.datasets import PASSENGER_FEATURES, usable_passengers, usable_trials
-from foldwood.operators.encoding import FeatureEncoder
+from foldwood.operators.encoding import FeatureEncoder, FeatureEncoderModel
 from foldwood.operators.folds import Folds, contiguous_folds
 from foldwood.sources.tables import read_table
 
@@ -20,11 +20,11 @@ def training_trials(spark: SparkSession, folder: str) -> DataFrame:
     return usable_trials(read_table(spark, folder, "balance_trials"))
 
 
-def passenger_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    """One ``label`` and ``features`` vector per training passenger, and the vector's term names."""
+def passenger_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, FeatureEncoderModel]:
+    """One ``label`` and ``features`` vector per training passenger, and their encoder."""
     passengers = training_passengers(spark, folder)
     encoder = FeatureEncoder(inputCols=PASSENGER_FEATURES).fit(passengers)
-    return encoder.transform(passengers).select("passenger_id", "label", "features"), encoder.terms
+    return encoder.transform(passengers).select("passenger_id", "label", "features"), encoder
 
 
 def passenger_folds(spark: SparkSession, folder: str, n_folds: int) -> Folds:

@@ -11,10 +11,10 @@ from foldwood.datasets import (
     PASSENGER_IDS,
     PASSENGER_NUMBERS,
 )
-from foldwood.functions.expressions import array_literal
 from foldwood.functions.vectors import stored_entries
 from foldwood.jobs.balance import FOLDS, TRAIN_ONLY_CHUNKS
 from foldwood.operators import correlation, encoding, folds, prepare, profile
+from foldwood.operators.joins import lookup
 from foldwood.plans.inputs import (
     passenger_vectors,
     training_passengers,
@@ -102,15 +102,10 @@ def one_hot_new_passengers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assembled_feature_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The non-zero entries of every usable passenger's feature vector, with their names."""
-    vectors, terms = passenger_vectors(spark, sf_dir)
+    vectors, encoder = passenger_vectors(spark, sf_dir)
     entries = vectors.select("passenger_id", "label", F.inline(stored_entries(F.col("features"))))
-    return entries.where("value <> 0").select(
-        "passenger_id",
-        "position",
-        F.get(array_literal(terms, "string"), "position").alias("term"),
-        "value",
-        "label",
-        F.lit(len(terms)).alias("width"),
+    return lookup(entries.where("value <> 0"), encoder.term_table(spark), ["position"]).select(
+        "passenger_id", "position", "term", "value", "label", F.lit(encoder.width).alias("width")
     )
 
 

@@ -9,13 +9,13 @@ from pytest import approx
 from foldwood.datasets import PASSENGER_FEATURES, PASSENGER_NUMBERS, TRIAL_FEATURES
 from foldwood.errors import EmptyTrainingSetError
 from foldwood.operators import pipelines
-from foldwood.operators.linear import multinomial, newton, validation
-from foldwood.operators.linear.binary import Regressions
-from foldwood.plans.inputs import passenger_folds, training_passengers
+from foldwood.operators.linear import multinomial, newton
+from foldwood.operators.linear.binary import Design
+from foldwood.plans.inputs import training_passengers
 from foldwood.plans.inputs_sql import TRAINING_PASSENGERS
 from foldwood.runtime import local_table
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import Tables
 
 PASSENGERS = f"SELECT * FROM {TRAINING_PASSENGERS} ORDER BY passenger_id"
 LATEST_MESSAGES = """
@@ -134,12 +134,27 @@ def test_ablation(tables):
         assert row.importance == abs(row.recall_change)
 
 
-def test_separate_pipelines_agree_with_the_joint_fit(odd, monkeypatch):
-    folds = passenger_folds(odd.spark, odd.folder, 2)
-    together = validation.feature_ablation(folds, PASSENGER_FEATURES, ["pclass"]).toArrow()
-    monkeypatch.setattr(newton, "MAX_TERMS", 3)
-    one_by_one = validation.feature_ablation(folds, PASSENGER_FEATURES, ["pclass"])
-    assert_same_rows(one_by_one, together, tolerance=1e-6)
+def test_cross_validation_with_a_thousand_port_codes(stray):
+    passengers = stray.sql_frame(PASSENGERS)
+    training = passengers[brute_force.chunk_numbers(len(passengers), 10) > 0]
+    # A code with one outcome is fitted perfectly in the limit, and leaves the rest to themselves.
+    mixed = training[~brute_force.has_one_sided_category(training, training)]
+    _, loss = brute_force.survival_chances(mixed, mixed, PASSENGER_FEATURES)
+    first = stray.frame("logistic_cross_validation").set_index("fold").loc[0]
+    assert first.train_log_loss == approx(loss * len(mixed) / len(training), abs=1e-8)
+    encoded = brute_force.design(training, passengers, PASSENGER_FEATURES)
+    assert first.n_unseen == encoded.age.isna().sum()
+
+    losses = stray.frame("logistic_ablation").set_index("variant").train_log_loss
+    assert len(losses) == 6 and losses.idxmin() == "baseline"
+
+
+def test_models_per_route_with_a_thousand_port_codes(stray, request):
+    test_model_per_route(stray, None, request)
+
+
+def test_coefficients_with_the_categories_in_a_table(odd, tiny_limits):
+    test_coefficients(odd)
 
 
 @pytest.mark.parametrize("limits", [None, "tiny_limits"])
@@ -156,7 +171,8 @@ def test_model_per_route(tables, limits, request):
         weights = fit.set_index("term").coefficient[["(intercept)", *x.columns]].to_numpy()
         assert len(fit) == len(weights) and set(fit.n_rows) == {len(y)}
         assert not weights[1:][x.nunique() == 1].any()
-        lowest = brute_force.objective(x, y, brute_force.fit_logistic(x, y, 0.3), 0.3)
+        varying = x.loc[:, x.nunique() > 1]
+        lowest = brute_force.objective(varying, y, brute_force.fit_logistic(varying, y, 0.3), 0.3)
         reached = brute_force.objective(x, y, weights, 0.3)
         assert fit.objective.to_numpy() == approx(reached, abs=1e-11)
         assert fit.objective.to_numpy() == approx(lowest, abs=1e-9)
@@ -183,13 +199,29 @@ def test_multiclass_probabilities(tables):
     assert gradient @ np.linalg.solve(hessian, gradient) / 2 < 1e-5
 
 
+def test_multiclass_loss_is_finite_and_near_its_minimum(spark, data_folder):
+    larger = Tables(spark, data_folder / "sf0.1")
+    rows = larger.frame("balance_multiclass_logistic").query("label in ['B', 'L', 'R']")
+    rows = rows.merge(larger.sql_frame("SELECT * EXCLUDE (label) FROM balance_trials"))
+    log_chances = np.log(rows[["p_b", "p_l", "p_r"]].to_numpy())
+    truth = np.array([rows.label == label for label in "BLR"]).T
+
+    # The linear functions follow from the rows without extreme chances; at a minimum they are flat.
+    x = np.c_[np.ones(len(rows)), rows[list(TRIAL_FEATURES)]]
+    moderate = log_chances.min(axis=1) > -99
+    margins = x @ np.linalg.lstsq(x[moderate], (log_chances - log_chances[:, :1])[moderate])[0]
+    exact = margins - np.logaddexp.reduce(margins, axis=1, keepdims=True)
+    assert np.abs((np.exp(exact) - truth).T @ x / len(x)).max() < 1e-4
+    assert -log_chances[truth].mean() == approx(-exact[truth].mean(), abs=1e-3)
+
+
 def test_multiclass_fit_reaches_the_minimum_past_a_far_off_mislabelled_row(spark):
     bulk = spark.range(100_000).selectExpr(
         "IF((id % 2 = 0) = (id % 20 < 18), 'R', 'L') AS label", "IF(id % 2 = 0, 1, -1) AS x"
     )
     rows = bulk.union(local_table(spark, [("L", 1_000)], "label string, x int"))
     scored = multinomial.fit_multinomial(rows, ["x"], ["L", "R"]).score(rows)
-    assert scored.where("x = 1000").first().probabilities.L == 0
+    assert 0 < scored.where("x = 1000").first().probabilities.L < 1e-300
     residuals = scored.selectExpr("x", "probabilities.R - int(label = 'R') AS r")
     assert list(residuals.selectExpr("avg(r)", "avg(r * x)").first()) == approx([0, 0], abs=1e-5)
 
@@ -208,9 +240,9 @@ def test_an_empty_training_set_fails_clearly(odd):
 
 
 def test_newton_stays_finite_on_separable_and_collinear_terms():
-    x = np.c_[np.arange(20.0), np.arange(20.0) * 2, np.ones(20)]
-    y = (x[:, 0] > 9).astype(int)
-    models = Regressions(np.array([20]), x.mean(0)[None], x.std(0)[None], x.std(0)[None] > 0)
-    fits = models.fit_in_task([(x, y)])
-    assert np.isfinite(fits.weights).all() and fits.weights[0, -1] == 0
-    assert fits.objectives[0] < 1e-9
+    x = np.c_[np.ones(20), np.arange(20.0), np.arange(20.0) * 2, np.ones(20)]
+    design = Design(np.tile(np.arange(4), (20, 1)), x, (x[:, 1] > 9).astype(int))
+    free = np.array([True, True, True, False])
+    weights, objectives = newton.minimise(design.sums, np.zeros(4, int), np.array([20]), free)
+    assert np.isfinite(weights).all() and weights[-1] == 0
+    assert objectives[0] < 1e-9

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from foldwood.datasets import PASSENGER_FEATURES
-from foldwood.errors import ModelTooLargeError, TooFewRowsError
-from foldwood.operators import encoding, metrics, ordering, pipelines, prepare
+from foldwood.errors import TooFewRowsError
+from foldwood.operators import metrics, ordering, pipelines, prepare, profile
 from foldwood.operators.correlation import correlation_matrix
 from foldwood.operators.encoding import FeatureEncoder
 from foldwood.operators.folds import contiguous_folds, numbered_chunks
@@ -115,14 +115,20 @@ def test_the_encoder_builds_the_vectors_of_the_mllib_stages(spark):
 def test_a_single_category_takes_no_place(spark):
     rows = local_table(spark, [("", 2.0)], "kind string, x double")
     encoder = FeatureEncoder(inputCols=rows.columns).fit(rows)
-    assert encoder.terms == ["x"]
+    assert_same_rows(encoder.term_table(spark), [(0, "x")])
     assert encoder.transform(rows).first().features.toArray().tolist() == [2.0]
 
 
-def test_an_identifier_is_refused_as_a_category(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 5)
-    with pytest.raises(ModelTooLargeError, match="name"):
-        FeatureEncoder(inputCols=["name"]).fit(spark.range(6).selectExpr("string(id) AS name"))
+def test_very_many_categories_stay_in_a_table(spark):
+    rows = spark.range(250_000).selectExpr("string(id) AS name")
+    encoder = FeatureEncoder(inputCols=["name"]).fit(rows)
+    assert encoder.width == 249_999 and not encoder.isSet(encoder.categories)
+    assert encoder.transform(rows.where("name = '10'")).first().features.indices.tolist() == [2]
+
+
+def test_an_empty_table_still_lists_its_columns(odd):
+    described = profile.example_row(odd.table("passengers").where("FALSE"), ["passenger_id"])
+    assert_same_rows(described.select("position", "number_value"), zip(range(13), [None] * 13))
 
 
 @pytest.mark.parametrize("classifier", [pipelines.logistic_regression, pipelines.binned_tree])
@@ -173,6 +179,21 @@ def test_ranges_stay_few_and_even_whatever_the_keys(spark, monkeypatch):
     assert len(KeyRanges.over(rows, ["key"], spacing=100).cuts) == 15
 
 
+@pytest.mark.parametrize("n_rows", [10_000, 1_000_000])
+def test_the_sample_of_cuts_does_not_grow_with_the_table(spark, monkeypatch, n_rows):
+    frame, sampled = type(spark.range(0)), []
+    order_by = frame.orderBy
+
+    def count_and_order(rows, *keys):
+        sampled.append(rows.count())
+        return order_by(rows, *keys)
+
+    monkeypatch.setattr(ordering, "MAX_RANGES", 16)
+    monkeypatch.setattr(frame, "orderBy", count_and_order)
+    KeyRanges.over(spark.range(n_rows), ["id"], spacing=10)
+    assert 16 <= sum(sampled) <= 64
+
+
 @pytest.mark.parametrize("spacing", [3, 10**9])
 def test_running_totals_include_a_null_group(spark, spacing):
     rows = spark.range(60).selectExpr("nullif(id % 3, 0) AS team", "id", "id AS w")
