@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwood.errors import UnusableInputError
-from foldwood.jobs import balance, ingest, scoring, sparse, survival, tree_updates
+from foldwood.jobs import balance, correlation, ingest, scoring, sparse, survival, tree_updates
 from foldwood.operators import metrics, pipelines, prepare
 from foldwood.operators.linear import elastic_net
 from foldwood.plans.catalogue import named_queries
 from foldwood.runtime import log
-from foldwood.sources.csv_lines import infer_column_types
+from foldwood.sources.csv_files import infer_column_types
 from foldwood.sources.tables import read_table, stream_table
 from foldwood.sources.text_files import read_lines
 from foldwood.streaming import passengers, predictions, trials
@@ -100,8 +100,9 @@ def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _correlate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Correlate the numeric columns of headerless trial files."""
-    return balance.run_correlation(spark, args.files)
+    """Correlate the numeric columns of trial files, or of any CSV files with a header."""
+    correlate = correlation.correlate_csv if args.header else balance.run_correlation
+    return correlate(spark, args.files)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -147,7 +148,6 @@ def _parser() -> argparse.ArgumentParser:
     command("query", _query, name=name, tables=tables)
     command("ingest", _ingest, format={"choices": _LOADERS}, files=files, folder=folder)
     command("infer-types", _infer_types, files=files)
-    command("correlate", _correlate, files=files)
     command("score", _score, tables=tables, model={"help": "folder of the model"}, folder=folder)
     command("merge-trials", _merge_trials, tables=tables, folder=folder)
 
@@ -159,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
         experiment.add_argument("--test-share", type=float, default=prepare.TEST_SHARE)
         experiment.add_argument("--seed", type=int, default=prepare.SEED)
 
+    correlate = command("correlate", _correlate, files=files)
+    correlate.add_argument("--header", action="store_true", help="infer the columns from the files")
+
     fit = command("elastic-net", _elastic_net, files=files)
     fit.add_argument("--penalty", type=float, nargs="+", default=[elastic_net.PENALTY])
     fit.add_argument("--l1-share", type=float, default=elastic_net.L1_SHARE)

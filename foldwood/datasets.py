@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwood.operators.prepare import drop_incomplete, select_labelled
-from foldwood.sources.ingest import accepted
+from foldwood.sources.ingest import accepted, without_good_text
 from foldwood.sources.labelled_lines import parse_labelled_lines
 from foldwood.sources.libsvm_lines import parse_libsvm_lines
 
@@ -48,12 +48,22 @@ def usable_trials(trials: DataFrame) -> DataFrame:
 
 def parse_trial_lines(lines: DataFrame) -> DataFrame:
     """Raw trial lines with their status and typed fields."""
-    return parse_labelled_lines(lines, TRIAL_LABELS, TRIAL_FEATURES)
+    return without_good_text(parse_labelled_lines(lines, TRIAL_LABELS, TRIAL_FEATURES))
+
+
+def parse_sample_lines(lines: DataFrame) -> DataFrame:
+    """Raw LIBSVM lines with their status, label and entries."""
+    return without_good_text(parse_libsvm_lines(lines))
 
 
 def binary_samples(lines: DataFrame) -> DataFrame:
     """The valid LIBSVM lines whose label is 0 or 1."""
-    samples = accepted(parse_libsvm_lines(lines)).where("label = 0 OR label = 1")
+    return with_binary_label(parse_sample_lines(lines))
+
+
+def with_binary_label(parsed: DataFrame) -> DataFrame:
+    """The ``binary_samples`` among lines that are already parsed."""
+    samples = accepted(parsed).where("label = 0 OR label = 1")
     return samples.withColumn("label", F.col("label").cast("int"))
 
 

@@ -16,6 +16,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that may hold dots, spaces and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, handed to the JVM in one call rather than one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -15,7 +15,7 @@ from foldwood.operators.profile import numeric_columns
 from foldwood.operators.trees.validation import fold_measures
 from foldwood.runtime import cached, log_report
 from foldwood.sources.ingest import accepted
-from foldwood.sources.text_files import LINE_KEYS, LineSource, lines_of
+from foldwood.sources.text_files import LINE_KEYS, LineSource, lines_of, unnumbered_lines
 
 FOLDS = 100
 TRAIN_ONLY_CHUNKS = 1
@@ -40,7 +40,7 @@ def run_cross_validation(
     interval_size: int = INTERVAL_SIZE,
 ) -> CrossValidationReport:
     """Cross-validate the unlimited-depth exact tree on consecutive chunks of the good lines."""
-    with cached(_trials(spark, source)) as trials:
+    with cached(accepted(lines_of(spark, source, parse_trial_lines))) as trials:
         folds = contiguous_folds(trials, LINE_KEYS, n_folds, train_only_chunks)
         per_fold = fold_measures(folds, TRIAL_FEATURES, metrics.COUNTINGS)
     log_report("Measures per fold", per_fold.orderBy("counting", "fold"))
@@ -55,9 +55,5 @@ def run_cross_validation(
 
 def run_correlation(spark: SparkSession, source: LineSource) -> DataFrame:
     """The correlation matrix of the numeric columns of the good lines."""
-    trials = _trials(spark, source)
+    trials = accepted(parse_trial_lines(unnumbered_lines(spark, source)))
     return correlation_matrix(trials, numeric_columns(trials, exclude=LINE_KEYS))
-
-
-def _trials(spark: SparkSession, source: LineSource) -> DataFrame:
-    return accepted(parse_trial_lines(lines_of(spark, source)))

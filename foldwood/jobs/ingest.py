@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from foldwood.datasets import MANIFEST_COLUMNS, parse_trial_lines
+from foldwood.datasets import MANIFEST_COLUMNS, parse_sample_lines, parse_trial_lines
 from foldwood.functions.vectors import sparse_vector
 from foldwood.operators.ordering import RowOrder
 from foldwood.runtime import cached
 from foldwood.sources.csv_lines import parse_csv_lines
 from foldwood.sources.ingest import OK, Ingested, accepted, write_ingested
-from foldwood.sources.libsvm_lines import MALFORMED, parse_libsvm_lines
+from foldwood.sources.libsvm_lines import MALFORMED
 from foldwood.sources.text_files import LINE_KEYS, LineSource, lines_of
 
 
@@ -23,7 +23,7 @@ def ingest_manifests(spark: SparkSession, source: LineSource, output: str) -> In
 
 def ingest_trials(spark: SparkSession, source: LineSource, output: str) -> Ingested:
     """Load headerless trial files. ``row_position`` orders the good rows across all files."""
-    with cached(parse_trial_lines(lines_of(spark, source))) as parsed:
+    with cached(lines_of(spark, source, parse_trial_lines)) as parsed:
         rows = RowOrder(accepted(parsed), LINE_KEYS).numbered().withColumn("status", F.lit(OK))
         bad = parsed.where(F.col("status") != OK)
         return write_ingested(rows.unionByName(bad, allowMissingColumns=True), output)
@@ -31,7 +31,7 @@ def ingest_trials(spark: SparkSession, source: LineSource, output: str) -> Inges
 
 def ingest_sparse_vectors(spark: SparkSession, source: LineSource, output: str) -> Ingested:
     """Load LIBSVM files as ``label`` and sparse ``features`` as wide as the largest index."""
-    with cached(parse_libsvm_lines(lines_of(spark, source))) as parsed:
+    with cached(lines_of(spark, source, parse_sample_lines)) as parsed:
         samples = accepted(parsed)
         width = samples.agg(F.max(F.array_max("positions")) + 1).first()[0] or 0
         vector = sparse_vector(width, F.col("positions"), F.col("values")).alias("features")

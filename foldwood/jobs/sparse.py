@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwood.datasets import binary_samples
+from foldwood.datasets import binary_samples, parse_sample_lines, with_binary_label
 from foldwood.operators.linear import elastic_net
 from foldwood.runtime import cached, checkpoint
-from foldwood.sources.text_files import LINE_KEYS, LineSource, lines_of
+from foldwood.sources.text_files import LINE_KEYS, LineSource, lines_of, unnumbered_lines
 
 
 def run_elastic_net(
@@ -21,7 +21,7 @@ def run_elastic_net(
     max_iterations: int = elastic_net.ITERATIONS,
 ) -> DataFrame:
     """The coefficients and intercept of one fit per penalty."""
-    with cached(binary_samples(lines_of(spark, source)).drop(*LINE_KEYS)) as samples:
+    with cached(binary_samples(unnumbered_lines(spark, source)).drop(*LINE_KEYS)) as samples:
         fits = elastic_net.fit_elastic_nets(samples, penalties, l1_share, max_iterations)
     return reduce(DataFrame.unionByName, (fit.coefficients(spark) for fit in fits))
 
@@ -33,7 +33,7 @@ def run_sample_scoring(
     l1_share: float = elastic_net.L1_SHARE,
 ) -> DataFrame:
     """Every sample with its score under the converged model of all of them."""
-    samples = checkpoint(binary_samples(lines_of(spark, source)))
+    samples = checkpoint(with_binary_label(lines_of(spark, source, parse_sample_lines)))
     (fit,) = elastic_net.fit_elastic_nets(
         samples, [penalty], l1_share, elastic_net.ITERATIONS_TO_CONVERGE
     )

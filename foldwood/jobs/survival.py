@@ -1,17 +1,23 @@
-"""From raw passenger manifests to a tested survival model and the features that matter to it."""
+"""From raw passenger manifests to a tested survival model and the features that matter to it.
+
+Columns are picked by the names in each file's header, in whatever order it has them.
+"""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwood.datasets import binary_training_rows
+from foldwood.datasets import MANIFEST_HEADER, binary_training_rows
 from foldwood.operators import ablation, holdout, profile
 from foldwood.operators.prepare import SEED, TEST_SHARE, with_test_flag
 from foldwood.runtime import checkpoint, log, log_report
+from foldwood.sources.csv_files import aligned_lines, read_csv
 from foldwood.sources.csv_lines import parse_csv_lines
 from foldwood.sources.ingest import accepted
 from foldwood.sources.text_files import LINE_KEYS, LineSource, lines_of
@@ -24,13 +30,19 @@ FEATURES = ("Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked")
 
 @dataclass(frozen=True)
 class HoldoutReport:
-    """The input's ``columns`` with an example row, the model, and how it did on the test rows."""
+    """The input ``lines``, the model, and how it did on the test rows."""
 
-    columns: DataFrame
+    lines: DataFrame
     model: PipelineModel
     scored_sample: DataFrame
     confusion: DataFrame
 
+    @cached_property
+    def columns(self) -> DataFrame:
+        """The files' columns with their inferred types and an example row; this reads all lines."""
+        records = accepted(read_csv(self.lines.sparkSession, self.lines, strict=False).lines)
+        return profile.example_row(profile.preview(records, LINE_KEYS, 1).select("record.*"))
+
 
 def run_holdout(
     spark: SparkSession,
@@ -40,18 +52,18 @@ def run_holdout(
     seed: int = SEED,
 ) -> HoldoutReport:
     """Train ``classifier`` on most of the usable lines and test it on the rest."""
-    typed = _typed_rows(spark, source)
-    columns = profile.example_row(typed, LINE_KEYS)
-    log_report("Columns and an example row", columns)
-
-    split = checkpoint(with_test_flag(_usable_rows(typed), LINE_KEYS, test_share, seed))
+    lines = lines_of(spark, source)
+    split = checkpoint(with_test_flag(_usable_rows(lines), LINE_KEYS, test_share, seed))
     model, scored = holdout.fit_and_score(split, FEATURES, classifier)
     tested = scored.where("is_test").drop("is_test", "status")
     sample = profile.preview(tested.where(F.isnotnull("prediction")), LINE_KEYS)
-    log_report("Scored test rows", sample)
-
     confusion = holdout.confusion_report(tested).withColumn("n_usable", profile.row_count(split))
-    return HoldoutReport(columns, model, sample, confusion)
+
+    report = HoldoutReport(lines, model, sample, confusion)
+    if log.isEnabledFor(logging.INFO):
+        log_report("Columns and an example row", report.columns)
+        log_report("Scored test rows", sample)
+    return report
 
 
 def run_ablation(
@@ -62,12 +74,14 @@ def run_ablation(
     seed: int = SEED,
 ) -> DataFrame:
     """Measure what each numeric feature adds to ``classifier``, by default the binned tree."""
-    typed = _typed_rows(spark, source)
-    usable = _usable_rows(typed)
-    log.info("Columns before cleaning\n%s", typed.schema.treeString())
-    log.info("Columns after cleaning\n%s", usable.schema.treeString())
+    lines = lines_of(spark, source)
+    split = checkpoint(with_test_flag(_usable_rows(lines), LINE_KEYS, test_share, seed))
+    if log.isEnabledFor(logging.INFO):
+        cleaned = profile.with_narrowest_numbers(split.select("label", *FEATURES))
+        as_filed = read_csv(spark, lines, strict=False).rows
+        for stage, rows in (("before", as_filed), ("after", cleaned)):
+            log.info("Columns %s cleaning\n%s", stage, rows.schema.treeString())
 
-    split = checkpoint(with_test_flag(usable, LINE_KEYS, test_share, seed))
     numbers = profile.numeric_columns(split.select(*FEATURES))
     if classifier is None:
         report = ablation.ablate_binned_tree(split, FEATURES, numbers)
@@ -76,10 +90,8 @@ def run_ablation(
     return report.withColumnRenamed("n_rows", "n_usable")
 
 
-def _typed_rows(spark: SparkSession, source: LineSource) -> DataFrame:
-    """The readable lines. A header is not among them, as it has text where numbers belong."""
-    return accepted(parse_csv_lines(lines_of(spark, source), _COLUMNS))
-
-
-def _usable_rows(typed: DataFrame) -> DataFrame:
+def _usable_rows(lines: DataFrame) -> DataFrame:
+    """The complete lines. A header is not among them, as it has text where numbers belong."""
+    aligned, text = aligned_lines(lines, MANIFEST_HEADER.split(","), ["Survived", *FEATURES])
+    typed = accepted(parse_csv_lines(aligned, _COLUMNS, text))
     return binary_training_rows(typed, "Survived", FEATURES, LINE_KEYS)

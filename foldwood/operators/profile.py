@@ -24,6 +24,14 @@ def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
+def with_narrowest_numbers(rows: DataFrame) -> DataFrame:
+    """Turn each double column into an int column if that loses nothing."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    lossless = (F.every(rows[name].try_cast("int").eqNullSafe(rows[name])) for name in doubles)
+    whole = zip(doubles, rows.agg(F.count("*"), *lossless).first()[1:])
+    return rows.withColumns({name: rows[name].cast("int") for name, is_whole in whole if is_whole})
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of rows, as a value that any other table can take as a column."""
     return rows.agg(F.count("*")).scalar()
@@ -34,12 +42,12 @@ def preview(rows: DataFrame, keys: Sequence[str], n: int = PREVIEW_ROWS) -> Data
     return rows.orderBy(*keys).limit(n)
 
 
-def example_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per column, with its type and its value in the first row by ``keys``."""
+def example_row(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per column, with its type and its value in the first row by ``keys``, if any."""
     descriptions = []
     for position, field in enumerate(rows.schema):
         is_numeric = isinstance(field.dataType, NumericType)
-        value, absent = F.col(field.name), F.lit(None)
+        value, absent = F.col("first")[field.name], F.lit(None)
         descriptions.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
@@ -50,7 +58,8 @@ def example_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
                 (absent if is_numeric else value).cast("string").alias("text_value"),
             )
         )
-    return preview(rows, keys, 1).select(F.inline(F.array(*descriptions)))
+    first = F.min_by(F.struct("*"), F.struct(*keys, F.lit(0))).alias("first")
+    return rows.agg(first).select(F.inline(F.array(*descriptions)))
 
 
 def column_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from foldwood.operators import pipelines
 from foldwood.operators.correlation import sparse_correlations
 from foldwood.operators.linear.elastic_net import ITERATIONS_TO_CONVERGE
 from foldwood.runtime import checkpoint, new_folder
-from foldwood.sources.csv_lines import infer_column_types
+from foldwood.sources.csv_files import infer_column_types
 from foldwood.sources.tables import read_line_table
 from foldwood.sources.text_files import LINE_KEYS
 

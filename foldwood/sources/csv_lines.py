@@ -1,48 +1,35 @@
-"""CSV lines with optional double quotes: typed parsing and type inference."""
+"""Typed parsing of CSV lines with optional double quotes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
-from foldwood.errors import UnusableInputError
 from foldwood.functions.csv_fields import csv_fields, field_text, line_pattern
-from foldwood.functions.expressions import all_of, array_literal, evaluated_once
+from foldwood.functions.expressions import evaluated_once, quoted
 from foldwood.functions.numbers import DECIMAL, INTEGER, is_finite, matches
-from foldwood.operators.joins import lookup
 from foldwood.sources.ingest import BLANK, OK
-from foldwood.sources.text_files import LINE_KEYS, LineSource, lines_of
+from foldwood.sources.text_files import LINE_KEYS
 
 BAD_SHAPE = "bad_shape"
 BAD_NUMBER = "bad_number"
-MAX_COLUMNS = 10_000
 
-# From narrow to wide: a value that fits one type fits all the later ones.
-_TYPES = ("int", "bigint", "double", "string")
-_INT, _BIGINT, _DOUBLE, _STRING = range(len(_TYPES))
 
+def parse_csv_lines(lines: DataFrame, schema: str, line: Column | None = None) -> DataFrame:
+    """``parse_csv_records`` with the fields as columns, for names that do not clash with its."""
+    records = parse_csv_records(lines, schema, line)
+    return records.select(*LINE_KEYS, "status", "record.*", "line_text")
 
-def read_csv(spark: SparkSession, source: LineSource) -> DataFrame:
-    """Parse files that share a header, with the narrowest types that fit all of their values."""
-    lines = lines_of(spark, source)
-    found = infer_column_types(lines).select("position", "column_name", "inferred_type").distinct()
-    variants = found.limit(len(_TYPES) * MAX_COLUMNS + 1).collect()
-    variants.sort(key=lambda row: (row.position, _TYPES.index(row.inferred_type)))
-    widest = {(position, name): type_name for position, name, type_name in variants}
-    if not 0 < len({position for position, _ in widest}) == len(widest) <= MAX_COLUMNS:
-        raise UnusableInputError(f"the files must share one header of up to {MAX_COLUMNS} fields")
-    fields = [StructField(name, DataType.fromDDL(kind)) for (_, name), kind in widest.items()]
-    return parse_csv_lines(lines.where("line_no > 1"), StructType(fields).toDDL())
 
+def parse_csv_records(lines: DataFrame, schema: str, line: Column | None = None) -> DataFrame:
+    """Add ``status``, and a ``record`` with the strings and numbers of ``schema`` on ``OK`` lines.
 
-def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
-    """Add ``status``, and on ``OK`` lines the string and number columns of ``schema``.
-
-    Fields are matched by position and never trimmed; an empty one, quoted or not, is null. A bad
-    line is ``BLANK``, or ``BAD_SHAPE`` for broken quoting or a wrong width, or else ``BAD_NUMBER``.
+    The text is ``line``, by default ``line_text``. Fields are matched by position and never
+    trimmed; an empty one, quoted or not, is null. A bad line is ``BLANK``, or ``BAD_SHAPE`` for
+    broken quoting or a wrong width, or else ``BAD_NUMBER``.
     """
-    columns, line = StructType.fromDDL(schema), F.col("line_text")
+    columns, line = StructType.fromDDL(schema), F.col("line_text") if line is None else line
     patterns, values, in_range = [], [], []
     for place, column in enumerate(columns):
         text, value = F.expr(f"nullif(_fields[{place}], '')"), f"_value{place}"
@@ -54,58 +41,16 @@ def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
             values.append(text.try_cast(column.dataType.simpleString()).alias(value))
             in_range.append(is_finite(F.col(value)) | text.isNull())
     status = (
-        F.when(line == "", BLANK)
-        .when(F.isnotnull("_fields") & all_of(in_range), OK)
+        F.when(F.col("line_text") == "", BLANK)
+        .when(F.isnotnull("_fields") & F.array_min(F.array(F.lit(True), *in_range)), OK)
         .when(matches(line, line_pattern([None] * len(columns))), BAD_NUMBER)
         .otherwise(BAD_SHAPE)
     )
-    typed = [f"IF(status = '{OK}', _value{i}, NULL) AS `{c.name}`" for i, c in enumerate(columns)]
+    names = map(quoted, columns.names)
+    typed = [f"IF(status = '{OK}', _value{i}, NULL) AS {name}" for i, name in enumerate(names)]
     return (
         lines.withColumn("_fields", evaluated_once(csv_fields(line, line_pattern(patterns))))
         .select("*", F.inline(F.array(F.struct(*values))))
         .withColumn("status", evaluated_once(status))
-        .selectExpr(*LINE_KEYS, "status", *typed, "line_text")
-    )
-
-
-def infer_column_types(lines: DataFrame) -> DataFrame:
-    """Per file and header field, the narrowest type that fits all of its non-empty values.
-
-    Line 1 is the header. Lines that are badly quoted, have another width, or repeat the header are
-    no evidence. Each task reduces its lines to one row per file and column before the shuffle.
-    """
-    fields = evaluated_once(csv_fields(F.col("line_text")))
-    headers = (
-        lines.where("line_no = 1 AND line_text <> ''")
-        .select("file_id", F.col("line_text").alias("header"), fields.alias("names"))
-        .where("names IS NOT NULL")
-    )
-    evidence = (
-        lookup(lines, headers.selectExpr("file_id", "header", "size(names) AS width"), ["file_id"])
-        .where("line_text <> header")
-        .withColumn("fields", fields)
-        .where("size(fields) = width")
-        .select("file_id", F.posexplode("fields").alias("position", "value"))
-        .where("value <> ''")
-        .groupBy("file_id", "position")
-        .agg(F.max(_narrowest_type(F.col("value"))).alias("type"), F.count("*").alias("n_values"))
-    )
-    columns = headers.select("file_id", F.posexplode("names").alias("position", "name"))
-    widest = F.coalesce("type", F.lit(_STRING))
-    return columns.join(evidence, ["file_id", "position"], "left").select(
-        "file_id",
-        "position",
-        field_text(F.col("name")).alias("column_name"),
-        F.get(array_literal(_TYPES, "string"), widest).alias("inferred_type"),
-        F.coalesce("n_values", F.lit(0)).alias("n_values"),
-    )
-
-
-def _narrowest_type(text: Column) -> Column:
-    whole = text.try_cast("bigint")
-    integer = F.when(whole.between(-(2**31), 2**31 - 1), _INT).when(whole.isNotNull(), _BIGINT)
-    return F.coalesce(
-        F.when(matches(text, INTEGER), integer),
-        F.when(matches(text, DECIMAL), F.when(is_finite(text), _DOUBLE)),
-        F.lit(_STRING),
+        .selectExpr(*LINE_KEYS, "status", f"struct({', '.join(typed)}) AS record", "line_text")
     )

@@ -42,9 +42,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
     )
 
 
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that keep their raw text only where it could not be read."""
+    return parsed.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text")))
+
+
 def write_ingested(parsed: DataFrame, folder: str) -> Ingested:
     """Write both tables to a new ``folder``, partitioned by status so that one pass is enough."""
-    stored = parsed.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text")))
+    stored = without_good_text(parsed)
     stored.write.partitionBy("status").parquet(folder)
     written = parsed.sparkSession.read.schema(stored.schema).parquet(folder)
     return Ingested(written.select(*stored.columns))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,35 +14,49 @@ from foldwood.runtime import checkpoint
 LINE_KEYS = ("file_id", "line_no")
 
 LineSource = DataFrame | str
+# Turns each line into one row, and passes the ``LINE_KEYS`` on without looking at them.
+Parser = Callable[[DataFrame], DataFrame]
+
+
+def lines_of(spark: SparkSession, source: LineSource, parse: Parser | None = None) -> DataFrame:
+    """A table of lines, or the lines of the files in a folder; as they are, or parsed."""
+    if isinstance(source, DataFrame):
+        return parse(source) if parse else source
+    return read_lines(spark, str(source), parse)
 
 
-def lines_of(spark: SparkSession, source: LineSource) -> DataFrame:
-    """A table of lines as it is, or the lines of the files in a folder."""
-    return source if isinstance(source, DataFrame) else read_lines(spark, str(source))
+def unnumbered_lines(spark: SparkSession, source: LineSource) -> DataFrame:
+    """As ``lines_of``, but files are just scanned, and their lines have null ``LINE_KEYS``."""
+    if isinstance(source, DataFrame):
+        return source
+    no_keys = (F.lit(None).cast("bigint").alias(key) for key in LINE_KEYS)
+    return spark.read.text(str(source)).select(*no_keys, F.col("value").alias("line_text"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, parse: Parser | None = None) -> DataFrame:
     """``(file_id, line_no, line_text)``; files count from 1 in name order, and lines from 1.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the
-    lines of the file's earlier splits, so no file has to fit into one task.
+    lines of the file's earlier splits, so no file has to fit into one task. Numbering takes a copy
+    of the lines, or with ``parse`` only of what that makes of them.
     """
-    # The ids are consecutive within a split. The checkpoint pins them for the two reads below.
-    lines = checkpoint(
-        spark.read.text(folder).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
-        )
+    # For now, the keys are the split and an id that is consecutive within it.
+    split = F.struct(*(F.col(f"_metadata.{name}") for name in ("file_path", "file_block_start")))
+    lines = spark.read.text(folder).select(
+        split.alias("file_id"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line_text"),
     )
-    lines_so_far = F.sum("n").over(Window.partitionBy("file").orderBy("split"))
+    lines = checkpoint(parse(lines) if parse else lines)
+
+    lines_so_far = F.sum("n").over(Window.partitionBy("file_id.file_path").orderBy("file_id"))
     splits = checkpoint(
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("n"), F.max("id").alias("last_id"))
-        .select("file", "split", (lines_so_far - F.col("last_id")).alias("offset"))
-    )
-    files = RowOrder(splits.select("file").distinct(), ["file"]).numbered()
-    return lookup(lines, splits.join(files, "file"), ["file", "split"]).selectExpr(
-        "row_position + 1 AS file_id", "id + offset AS line_no", "line_text"
+        lines.groupBy("file_id")
+        .agg(F.count("*").alias("n"), F.max("line_no").alias("last_id"))
+        .select("file_id", "file_id.file_path", (lines_so_far - F.col("last_id")).alias("_offset"))
     )
+    files = RowOrder(splits.select("file_path").distinct(), ["file_path"]).numbered()
+    numbers = splits.join(files.toDF("file_path", "_file"), "file_path").drop("file_path")
+    numbered = lookup(lines, numbers, ["file_id"], spread_by=["line_no"])
+    keys = {"file_id": F.col("_file") + 1, "line_no": F.col("line_no") + F.col("_offset")}
+    return numbered.withColumns(keys).drop("_file", "_offset")

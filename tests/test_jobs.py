@@ -24,8 +24,8 @@ from foldwood.operators.trees.leaves import leaf_changes
 from foldwood.plans.catalogue import named_queries
 from foldwood.plans.raw_files_sql import USABLE_MANIFEST_ROWS
 from foldwood.plans.stored_trees_sql import LEAF_COUNTS_MERGE
-from foldwood.sources.csv_lines import read_csv
-from foldwood.sources.ingest import accepted
+from foldwood.sources.csv_files import read_csv
+from foldwood.sources.tables import read_line_table
 from foldwood.sources.text_files import LINE_KEYS, read_lines
 from tests import brute_force
 from tests.support import assert_same_rows, lines_table
@@ -91,7 +91,21 @@ def assert_ablation_report(tables, result):
 def test_survival_ablation_equals_six_separately_grown_trees(tables):
     result = tables.frame("survival_feature_ablation")
     assert_ablation_report(tables, result)
+    assert_six_trees(tables, result)
 
+
+def test_survival_ablation_with_hundreds_of_categories(stray):
+    assert stray.sql_frame(USABLE_MANIFEST_ROWS).embarked.nunique() > 200
+    assert_six_trees(stray, stray.frame("survival_feature_ablation"))
+
+
+def test_survival_ablation_does_not_depend_on_size_limits(sample, request):
+    usual = sample.query("survival_feature_ablation").toArrow()
+    request.getfixturevalue("tiny_limits")
+    assert_same_rows(sample.query("survival_feature_ablation"), usual)
+
+
+def assert_six_trees(tables, result):
     usable = tables.spark.createDataFrame(tables.sql(USABLE_MANIFEST_ROWS))
     split = with_test_flag(usable, LINE_KEYS)
     rows, cuts = split.toPandas(), cut_points(split.where("NOT is_test"), PASSENGER_NUMBERS)
@@ -112,9 +126,10 @@ def test_survival_ablation_equals_six_separately_grown_trees(tables):
         assert (row.n_test, row.ablated_recall, row.ablated_accuracy) == approx(expected)
 
 
-def test_ablation_by_separate_fits_starts_from_the_holdout_model(tables, monkeypatch):
-    monkeypatch.setattr("foldwood.operators.encoding.DENSE_WIDTH", 2)
-    result, holdout = map(tables.frame, ["survival_feature_ablation", "survival_tree_holdout"])
+def test_ablation_by_separate_fits_starts_from_the_holdout_model(tables):
+    lines = read_line_table(tables.spark, tables.folder, "manifest_lines")
+    holdout = tables.frame("survival_tree_holdout")
+    result = survival.run_ablation(tables.spark, lines, pipelines.binned_tree()).toPandas()
     assert_ablation_report(tables, result)
     assert set(result.n_test) == set(holdout.n_test)
     assert set(result.base_recall) == set(holdout.recall_0)
@@ -125,11 +140,35 @@ def test_the_holdout_reports_columns_and_scored_rows(sample, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "foldwood"):
         report = survival.run_holdout(sample.spark, files, pipelines.logistic_regression())
     assert "Columns and an example row" in caplog.text and "Scored test rows" in caplog.text
-    assert set(MANIFEST_HEADER.split(",")) <= {row.column_name for row in report.columns.collect()}
+    assert [row.column_name for row in report.columns.collect()] == MANIFEST_HEADER.split(",")
     assert report.scored_sample.count() == 20
     assert report.confusion.first().n_usable == sample.sql(USABLE_MANIFEST_ROWS).num_rows
 
 
+def manifest(order: list[int], ids: range) -> list[str]:
+    """A file of passengers who survive if they have siblings aboard, with columns in this order."""
+    rows = [f"{n},{n % 2},3,N,male,{n % 5}.5,{n % 2},{n % 3},T,8,,K,x" for n in ids]
+    lines = (line.split(",") for line in [f"{MANIFEST_HEADER},Extra", *rows])
+    return [",".join(fields[place] for place in order) for fields in lines]
+
+
+def test_survival_jobs_pick_columns_by_name_and_report_inferred_types(spark, caplog):
+    usual, swapped = list(range(12)), [0, 1, 2, 3, 4, 5, 7, 6, 8, 9, 10, 11]
+    layouts = [usual, swapped, [12, 11, 9, 7, 6, 5, 4, 2, 1]]
+    mixed, plain = (
+        lines_table(spark, *(manifest(order, range(40)) for order in orders))
+        for orders in (layouts, [usual] * 3)
+    )
+    with caplog.at_level(logging.INFO, "foldwood"):
+        report = survival.run_ablation(spark, mixed)
+    assert caplog.text.count("SibSp: integer") == caplog.text.count("Age: double") == 2
+    assert_same_rows(report, survival.run_ablation(spark, plain))
+
+    columns = survival.run_holdout(spark, mixed, pipelines.binned_tree()).columns
+    expected = "int int int string string double int int string int string string"
+    assert [row.data_type for row in columns.collect()] == expected.split()
+
+
 def test_jobs_fail_clearly_without_enough_rows(spark):
     with pytest.raises(EmptyTrainingSetError):
         survival.run_holdout(spark, lines_table(spark, [MANIFEST_HEADER]), pipelines.binned_tree())
@@ -163,13 +202,40 @@ def test_manifest_files_become_a_typed_table_and_a_quarantine(spark, tmp_path):
 def test_any_csv_files_are_read_with_types_that_fit_them_all(spark, tmp_path):
     header = 'id,"unit price",note'
     files = write_files(tmp_path / "in", [header, "1,2,3"], [header, "4294967296,2.5,x", "1,2"])
-    rows = accepted(read_csv(spark, files)).drop("file_id", "line_no")
+    rows = read_csv(spark, files).rows
     assert rows.dtypes == [("id", "bigint"), ("unit price", "double"), ("note", "string")]
     assert_same_rows(rows, [(1, 2.0, "3"), (2**32, 2.5, "x")])
     with pytest.raises(UnusableInputError, match="share one header"):
         read_csv(spark, lines_table(spark, ["a,b"], ["a,c"]))
 
 
+def test_files_without_values_in_a_column_do_not_make_it_text(spark):
+    files = ["a,b,c"], ["a,b,c", "1,2.5,"], ["a,b,c", "2,,"]
+    rows = read_csv(spark, lines_table(spark, *files)).rows
+    assert rows.dtypes == [("a", "int"), ("b", "double"), ("c", "string")]
+
+
+def test_columns_may_have_any_name_and_order(spark):
+    first, second = ["status,line_no,a.`b", 'x,1,"2"'], ["a.`b,status,line_no", '4,"y,""",3', "5,6"]
+    table = read_csv(spark, lines_table(spark, first, second))
+    assert table.rows.dtypes == [("status", "string"), ("line_no", "int"), ("a.`b", "int")]
+    assert_same_rows(table.rows, [("x", 1, 2), ('y,"', 3, 4)])
+    assert_same_rows(table.quarantine, [(2, 3, "bad_shape", "5,6")])
+
+
+def test_any_csv_files_can_be_correlated(spark, tmp_path):
+    files = write_files(tmp_path / "in", ["up,note,down.x", "1,a,9", "2,b,7.5", "3,c,6"])
+    main(["correlate", files, "--header", "--output", str(tmp_path / "out"), "--quiet"])
+    pairs = [(a, b, 3, 1 if a == b else -1) for a in ("up", "down.x") for b in ("up", "down.x")]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), pairs)
+
+
+@pytest.mark.parametrize(("job", "line"), [("correlate", "L,2,1,1,1"), ("elastic-net", "1 1:1")])
+def test_jobs_that_need_no_line_numbers_copy_no_text(spark, tmp_path, monkeypatch, job, line):
+    monkeypatch.delattr("foldwood.sources.text_files.checkpoint")
+    main([job, write_files(tmp_path / "in", [line, "0 2:1"]), "--quiet"])
+
+
 def test_trial_files_keep_their_order(spark, tmp_path):
     files = write_files(tmp_path / "in", ["R,1,2,30,4", "R,1,2"], ["L,10,2,3,4"])
     loaded = ingest.ingest_trials(spark, files, str(tmp_path / "out"))
@@ -211,7 +277,7 @@ def test_a_saved_model_is_reused_and_a_half_saved_one_passed_over(odd, tmp_path)
     (tmp_path / "model-000000").mkdir()
     first = scoring.saved_survival_model(odd.table("passengers"), str(tmp_path))
     again = scoring.saved_survival_model(odd.table("passengers").where("FALSE"), str(tmp_path))
-    assert again.stages[0].terms == first.stages[0].terms
+    assert_same_rows(*(model.stages[0].term_table(odd.spark) for model in (again, first)))
     assert again.stages[1].coefficients == first.stages[1].coefficients
 
 

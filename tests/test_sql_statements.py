@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from foldwood.plans.catalogue import named_sql
@@ -44,9 +45,14 @@ def results(tables, request):
         }
 
 
+def plain_types(table: pa.Table) -> list[str]:
+    return ["timestamp" if pa.types.is_timestamp(own) else str(own) for own in table.schema.types]
+
+
 def assert_matches_statement(actual, tables, name):
     expected = tables.sql(STATEMENTS[name])
     assert actual.column_names == expected.column_names
+    assert plain_types(actual) == plain_types(expected)
     assert actual.num_rows > 0
     assert_same_rows(actual, expected)
 
@@ -59,3 +65,10 @@ def test_query_matches_its_statement(tables, results, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plan_for_huge_input_matches_the_statement(odd, tiny_limits, name):
     assert_matches_statement(odd.query(name).toArrow(), odd, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["best_split_by_rig", "stream_split_gains", "assembled_feature_vectors"]
+)
+def test_stray_labels_and_categories_match_the_statement(stray, name):
+    assert_matches_statement(stray.query(name).toArrow(), stray, name)
