@@ -32,6 +32,10 @@ class Folder:
         entries = self._files.globStatus(self._hadoop_path(self.path_of(pattern))) or []
         return (entry.getPath().getName() for entry in reversed(entries))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path_of(name))).getLength()
+
     def is_complete(self, name: str) -> bool:
         """Whether the subfolder was written to its end."""
         return self._files.exists(self._marker(name))

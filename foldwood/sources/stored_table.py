@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,32 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwood.runtime import local_table
 from foldwood.sources.folders import Folder
 
-CHANGES_PER_SNAPSHOT = 16
+PARTS_BEFORE_COMPACTING = 16
+BATCHES_PER_SHELF = 1_000
 
 
 class _Part(NamedTuple):
+    """One write, which holds all that the batches ``first`` to ``batch`` brought."""
+
     batch: int
     attempt: int
-    is_snapshot: bool
-
-    @classmethod
-    def named(cls, name: str) -> _Part:
-        _, batch, attempt, kind = name.split("-")
-        return cls(int(batch), int(attempt), kind == "snapshot")
+    first: int
 
     @property
     def name(self) -> str:
-        kind = "snapshot" if self.is_snapshot else "changes"
-        return f"batch-{self.batch:012d}-{self.attempt:06d}-{kind}"
+        shelf = f"shelf-{self.batch // BATCHES_PER_SHELF:09d}"
+        return f"{shelf}/batch-{self.batch:012d}-{self.attempt:06d}-{self.first:012d}"
 
 
 class StoredTable:
-    """The latest snapshot in ``folder`` together with the changes of the batches after it.
+    """The parts in ``folder`` that together cover every batch once.
+
+    A batch writes only its own rows, to a part of its own; ``merge`` reduces rows with the same key
+    to one when the table is read. Without ``merge`` the table is append-only. When parts pile up,
+    a batch takes over the newest ones. An older part is left alone until the newer ones add up to
+    its size, so a row is rewritten a logarithmic number of times.
 
-    A batch writes only its own rows, to a subfolder of its own; ``merge`` reduces rows with the
-    same key to one when the table is read, and every so often into a new snapshot. Only a batch's
-    last completed write counts, so repeating a batch changes nothing and readers never see half of
-    one. Without ``merge`` the table is append-only.
+    Only a batch's last completed write counts, so repeating a batch changes nothing and readers
+    never see half of one.
     """
 
     def __init__(
@@ -48,28 +50,24 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._schema = schema
-        self._merge = merge
+        self._merge = merge or (lambda rows: rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a given batch."""
         parts = self._live_parts(before)
         rows = self._rows_of(parts)
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        return self._merge(rows) if len(parts) > 1 else rows
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Merge a batch's rows into the table. The signature suits ``foreachBatch``."""
-        if self._merge is None:
-            self._write(rows, batch, is_snapshot=False)
-            return
-        changes, earlier = self._merge(rows), self._live_parts(before=batch)
-        if len(earlier) > CHANGES_PER_SNAPSHOT:
-            self.replace(self._merge(self._rows_of(earlier).unionByName(changes)), batch)
-        else:
-            self._write(changes, batch, is_snapshot=not earlier)
+        changes, taken = self._merge(rows), self._worth_compacting(self._live_parts(before=batch))
+        if taken:
+            changes = self._merge(self._rows_of(taken).unionByName(changes)).hint("rebalance")
+        self._write(changes, batch, first=taken[-1].first if taken else batch)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table from this batch on."""
-        self._write(rows, batch, is_snapshot=True)
+        self._write(rows, batch, first=0)
 
     def next_batch(self) -> int:
         """The number after that of the last completed batch."""
@@ -79,33 +77,47 @@ class StoredTable:
         """Subfolders that neither a read nor a repeat of the last batch needs: safe to expire."""
         last = self.next_batch() - 1
         needed = self._live_parts(before=last)
-        unneeded = (part for part in self._parts() if part.batch < last and part not in needed)
-        return [self._folder.path_of(part.name) for part in unneeded]
+        parts = (part for shelf in self._shelves() for part in self._parts_on(shelf))
+        return [self._folder.path_of(p.name) for p in parts if p.batch < last and p not in needed]
 
-    def _parts(self) -> Iterator[_Part]:
-        return map(_Part.named, self._folder.names_descending("batch-*"))
+    def _shelves(self) -> Iterator[str]:
+        return self._folder.names_descending("shelf-*")
+
+    def _parts_on(self, shelf: str) -> Iterator[_Part]:
+        names = self._folder.names_descending(f"{shelf}/batch-*")
+        return (_Part(*map(int, name.split("-")[1:])) for name in names)
 
     def _live_parts(self, before: int | None) -> list[_Part]:
-        live = []
-        for part in self._parts():
-            if (before is None or part.batch < before) and self._folder.is_complete(part.name):
-                live.append(part)
-                before = part.batch
-                if part.is_snapshot:
-                    break
+        """The newest first. Shelves whose batches a later part covers are not even listed."""
+        live, before = [], float("inf") if before is None else before
+        for shelf in self._shelves():
+            if int(shelf.removeprefix("shelf-")) * BATCHES_PER_SHELF < before:
+                for part in self._parts_on(shelf):
+                    if part.batch < before and self._folder.is_complete(part.name):
+                        live.append(part)
+                        before = part.first
         return live
 
+    def _worth_compacting(self, parts: list[_Part]) -> list[_Part]:
+        """The newest parts, back to the oldest that is no larger than those after it together."""
+        if len(parts) < PARTS_BEFORE_COMPACTING:
+            return []
+        sizes = [self._folder.size_of(part.name) for part in parts]
+        newer = accumulate(sizes, initial=0)
+        outweighed = (n for n, (own, others) in enumerate(zip(sizes, newer), 1) if own <= others)
+        return parts[: max(outweighed, default=0)]
+
     def _rows_of(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return local_table(self._spark, [], self._schema)
         paths = [self._folder.path_of(part.name) for part in parts]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, batch: int, is_snapshot: bool) -> None:
-        newest = next(self._parts(), None)
+    def _write(self, rows: DataFrame, batch: int, first: int) -> None:
+        newest = next((part for shelf in self._shelves() for part in self._parts_on(shelf)), None)
         if newest and newest.batch > batch:
             raise ValueError(f"cannot write batch {batch}: the table already has {newest.batch}")
         attempt = newest.attempt + 1 if newest and newest.batch == batch else 0
-        name = _Part(batch, attempt, is_snapshot).name
+        name = _Part(batch, attempt, first).name
         rows.write.parquet(self._folder.path_of(name))
         self._folder.mark_complete(name)

@@ -9,7 +9,7 @@ from foldwood.datasets import checked_predictions
 from foldwood.functions.expressions import utc_date
 from foldwood.operators.metrics import half_width
 from foldwood.sources.stored_table import StoredTable
-from foldwood.streaming.runner import StreamJob, first_deliveries, start
+from foldwood.streaming.runner import StreamJob, start
 
 
 def confusion_counts(spark: SparkSession, folder: str) -> StoredTable:
@@ -63,4 +63,5 @@ def track_daily_accuracy(log: DataFrame, folder: str, interval: str | None = Non
 
 
 def _new_predictions(log: DataFrame) -> DataFrame:
-    return first_deliveries(checked_predictions(log).drop("fold"), ["prediction_id"])
+    # There is no watermark, since a prediction may be delivered again at any later time.
+    return checked_predictions(log).drop("fold").dropDuplicates(["prediction_id"])

@@ -120,10 +120,23 @@ def test_a_stored_table_counts_the_last_completed_write_of_each_batch(spark, tmp
 
     for batch, n in [(0, 1), (1, 999), (1, 10), (2, 100), (3, 1_000)]:
         table.upsert(local_table(spark, [("a", n)], schema), batch)
-    (tmp_path / "batch-000000000004-000000-changes").mkdir()
+    (tmp_path / "shelf-000000002/batch-000000000004-000000-000000000004").mkdir(parents=True)
     assert_same_rows(table.read(), [("a", 1_111)])
     assert_same_rows(table.read(before=2), [("a", 11)])
     assert table.next_batch() == 4
     assert [int(Path(path).name.split("-")[1]) for path in table.superseded_paths()] == [1, 1, 0]
     with pytest.raises(ValueError, match="cannot write batch 0"):
         table.upsert(local_table(spark, [("a", 1)], schema), 0)
+
+
+@pytest.mark.parametrize("merge", [None, lambda rows: rows.distinct()])
+def test_compaction_leaves_a_large_old_part_alone(spark, tmp_path, monkeypatch, merge):
+    monkeypatch.setattr("foldwood.sources.stored_table.PARTS_BEFORE_COMPACTING", 4)
+    table = StoredTable(spark, str(tmp_path), "id bigint", merge)
+    table.upsert(spark.range(100, 50_000), 0)
+    first_files = set(table.read().inputFiles())
+    for batch in range(1, 13):
+        table.upsert(spark.range(batch, batch + 1, numPartitions=1), batch)
+    files = set(table.read().inputFiles())
+    assert first_files < files and len({Path(name).parent for name in files}) <= 5
+    assert table.read().count() == 49_912
