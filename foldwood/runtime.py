@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.foldwood.output.dir"
 CONCURRENT_FITS = 8
 EXPANDED_ROWS_PER_TASK = 2_000_000
 
@@ -37,9 +38,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for results that may expire once the job is done."""
+    return _unused_path(shared_folder(spark), purpose)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for output that the caller gave no place to."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path for tables and models that the caller gave no place to.
+
+    It lies in the folder named by ``OUTPUT_FOLDER_SETTING``. Without that, a cluster uses its
+    warehouse, and a local session its shared folder.
+    """
+    folder = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        return scratch_folder(spark, purpose)
+    return _unused_path(folder or spark.conf.get("spark.sql.warehouse.dir"), purpose)
+
+
+def _unused_path(folder: str, purpose: str) -> str:
+    return f"{folder.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
