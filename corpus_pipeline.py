@@ -14,7 +14,7 @@ from foldwood.llm import packing, quality, secret_scan, simhash, substring_dedup
 from foldwood.llm.queries import BYTE_VOCABULARY, END_OF_DOCUMENT, PACKING_TOKENIZER
 from foldwood.llm.tables import CLEAN, read_documents, read_ratings
 from foldwood.llm.vocabularies import read_ranks, tokenizer_file
-from foldwood.runtime import new_folder
+from foldwood.runtime import scratch_folder
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, handing over through Parquet in the shared folder."""
-    docs, folder = read_documents(spark, sf_dir), new_folder(spark, "corpus")
+    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
