@@ -20,6 +20,7 @@ from foldwood.llm.texts import chunks_of, hashes_of, ranges, scramble, split_wor
 # meet the rest of the corpus; the others, at least two, meet each other under a salted anchor.
 COMMON_IN_CHUNK = 4
 
+_FOUND = {"anchor": "bigint", "first": "int", "last": "int", "common": "boolean"}
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,13 +40,13 @@ def window_anchors(texts: DataFrame, window: int, gram: int) -> DataFrame:
                 rank, total = _occurrences(anchors)
                 common = total >= COMMON_IN_CHUNK
                 anchors[common & (rank >= 2)] ^= np.uint64(next(salts))
-                found = {"anchor": anchors.view(np.int64), "first": first, "last": last, "common": common}
+                found = [anchors.view(np.int64), first, last, common]
                 own = batch[rows].drop_columns("text").take(owners)
-                yield pa.record_batch([*own.columns, *found.values()], [*own.column_names, *found])
+                yield pa.record_batch([*own.columns, *found], [*own.column_names, *_FOUND])
 
     # The sort makes a task that is run again form the same chunks.
     ordered = texts.sortWithinPartitions(*keys.columns)
-    schema = f"{keys.schema.toDDL()}, anchor bigint, first int, last int, common boolean"
+    schema = ", ".join([keys.schema.toDDL(), *map(" ".join, _FOUND.items())])
     return ordered.mapInArrow(find, schema)
 
 

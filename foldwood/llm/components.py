@@ -92,7 +92,7 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.Table:
 
 
 def _unsettled(links: DataFrame) -> DataFrame:
-    """The nodes that have several parents, or both a parent and a child, with their least parent."""
+    """The nodes with several parents, or with a parent and a child, and their least parent."""
     children = links.select(F.col("parent").alias("node"), F.lit(None).alias("parent"))
     roles = links.union(children).groupBy("node")
     counted = roles.agg(F.min("parent").alias("grandparent"), F.count("*").alias("n_links"))

@@ -123,7 +123,9 @@ def _search(
     return meet_in_tiles(probes, members, search, _FINDINGS, tile_rows)
 
 
-def _index(quantiser: ProductQuantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index(
+    quantiser: ProductQuantiser, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, ROWS_PER_PRODUCT):
             batch = whole.slice(start, ROWS_PER_PRODUCT)
@@ -135,7 +137,7 @@ def _index(quantiser: ProductQuantiser, batches: Iterator[pa.RecordBatch]) -> It
             entry = {
                 "home": homes.astype(np.int32),
                 "lists": lists_of(np.nonzero(probed)[1].astype(np.int32), bounds_of(probed.sum(1))),
-                "codes": lists_of(codes.ravel().view(np.int8), codes.shape[1] * np.arange(len(codes) + 1)),
+                "codes": lists_of(codes.ravel().view(np.int8), bounds_of(list(map(len, codes)))),
                 "error": errors,
             }
             yield pa.record_batch([*batch.columns, *entry.values()], [*batch.column_names, *entry])

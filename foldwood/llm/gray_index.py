@@ -40,7 +40,7 @@ class GrayIndex:
     def search(
         self, queries: np.ndarray, max_distance: int, same_bits: int = 0
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of ``(query place, code place)`` within the distance and equal in ``same_bits``."""
+        """Batches of ``(query place, code place)`` within the distance, equal in ``same_bits``."""
         if not len(self._order):
             return
         start = np.zeros(len(queries), np.int64)

@@ -117,7 +117,7 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, its ``score``, and ``lang_spans``: runs of words as ``(lang, start, end)``.
+    """Add ``lang_pred``, its ``score``, and ``lang_spans``: word runs as ``(lang, start, end)``.
 
     Every word with a letter is labelled, in chains of ``CHAIN_WORDS``. The prediction is the
     language with the highest mean probability over those words, ties to the first by name, and the
@@ -144,7 +144,8 @@ def _sample(docs: DataFrame, n_docs: int, n_words: int, n_languages: int, seed:
 
 def _switched_order(labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """A shuffle of the words that keeps runs of random length together."""
-    breaks = (np.diff(labels, prepend=-1) != 0) | (random.random(len(labels)) < 1 / MEAN_TRAINING_RUN)
+    breaks = random.random(len(labels)) < 1 / MEAN_TRAINING_RUN
+    breaks |= np.diff(labels, prepend=-1) != 0
     return np.argsort(random.permutation(breaks.sum())[breaks.cumsum() - 1], kind="stable")
 
 
@@ -198,10 +199,10 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     best = np.where(n_words > 0, totals.argmax(axis=0), len(model.languages))
     score = np.minimum(totals.max(axis=0) / np.maximum(n_words, 1), 1.0)
     runs = np.flatnonzero(np.diff(owners * len(names) + labels, prepend=-1, append=-1))
-    spans = pa.StructArray.from_arrays(
-        [names.take(labels[runs[:-1]]), tokens.positions[runs[:-1]], tokens.positions[runs[1:] - 1] + 1],
-        ["lang", "start", "end"],
-    )
+    first, last = runs[:-1], runs[1:] - 1
+    fields = [names.take(labels[first]), tokens.positions[first], tokens.positions[last] + 1]
+    spans = pa.StructArray.from_arrays(fields, ["lang", "start", "end"])
+    spans = lists_of(spans, np.searchsorted(first, tokens.bounds))
     spans = lists_of(spans, np.searchsorted(runs[:-1], tokens.bounds))
     return pa.StructArray.from_arrays(
         [names.take(best), score, spans], ["lang_pred", "score", "lang_spans"]

@@ -24,7 +24,8 @@ RUN_TOKENS = 4_000_000
 SEQUENCES_PER_PARTITION = 2**32
 ID_BYTES = 4
 
-_PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
+_PIECES = """start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint,
+    offset bigint"""
 
 
 @dataclass(frozen=True)

@@ -52,26 +52,22 @@ def fit_span_model(
     is_right = F.exists(
         "spans", lambda s: (s.kind == span.kind) & (s.start == span.start) & (s.end == span.end)
     )
-    proposals = annotated.select("text", "spans", F.explode(proposed_spans(F.col("text"))).alias("span"))
+    proposals = annotated.withColumn("span", F.explode(proposed_spans(F.col("text"))))
     examples = proposals.select(
         "span",
         F.coalesce(is_right, F.lit(False)).cast("double").alias("label"),
         (uniform_draw(["text"], seed) < CALIBRATION_SHARE).alias("held_out"),
     )
-    examples = checkpoint(examples.orderBy(F.xxhash64("span"), "label", "held_out").limit(sample_spans))
+    drawn = checkpoint(examples.orderBy(F.xxhash64(*examples.columns)).limit(sample_spans))
 
-    training = examples.where("NOT held_out").select("label", array_to_vector(span.features).alias("features"))
+    training = drawn.where("NOT held_out").withColumn("features", array_to_vector(span.features))
     if training.isEmpty():
         return SpanModel("0D", {})
     learner = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.4, seed=seed)
     boosted = learner.fit(training)
     trees = zip(boosted.trees, boosted.treeWeights)
     margin_sql = " + ".join(_tree_sql(tree._java_obj.rootNode(), weight) for tree, weight in trees)
-
-    scored = examples.where("held_out").select(span.kind.alias("kind"), "label", F.expr(margin_sql).alias("margin"))
-    reached = F.avg("label").over(Window.partitionBy("kind").orderBy(F.desc("margin")))
-    precise = scored.where("margin > 0").withColumn("reached", reached).where(F.col("reached") >= precision)
-    return SpanModel(margin_sql, dict(precise.groupBy("kind").agg(F.min("margin")).collect()))
+    return SpanModel(margin_sql, _calibrate(drawn.where("held_out"), margin_sql, precision))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
@@ -103,19 +99,31 @@ def _with_spans(docs: DataFrame, model: SpanModel, text: str, output: str) -> Da
     kinds = F.array(*map(F.lit, [*RULES, *PROPOSALS]))
 
     def sortable(span: Column) -> Column:
-        place = F.array_position(kinds, span.kind)
-        return F.struct(span.start.alias("start"), place.alias("place"), span.kind.alias("kind"), span.end.alias("end"))
+        place = F.array_position(kinds, span.kind).alias("place")
+        return F.struct(*_fields(span, "start"), place, *_fields(span, "kind", "end"))
 
     def unless_covered(span: Column, done: Column) -> Column:
-        plain = F.struct(*(span[field].alias(field) for field in ("kind", "start", "end")))
+        plain = F.struct(*_fields(span, "kind", "start", "end"))
         return F.when(span.kind.isin(*RULES) | (span.end > done), plain)
 
-    both = F.concat(F.transform(certain_spans(F.col(text)), sortable), F.transform(selected, sortable))
+    both = F.concat(*(F.transform(own, sortable) for own in (certain_spans(F.col(text)), selected)))
     spans = bind(F.sort_array(both), lambda s: F.zip_with(s, covered_before(s), unless_covered))
     marked = docs.withColumn(proposed, proposed_spans(F.col(text)))
     return marked.withColumn(output, F.array_compact(spans)).drop(proposed)
 
 
+def _fields(span: Column, *names: str) -> list[Column]:
+    return [span[name].alias(name) for name in names]
+
+
+def _calibrate(held_out: DataFrame, margin_sql: str, precision: float) -> dict[str, float]:
+    """Per kind, the lowest positive margin down to which enough of the spans are right."""
+    scored = held_out.selectExpr("span.kind", "label", f"{margin_sql} AS margin")
+    reached = F.avg("label").over(Window.partitionBy("kind").orderBy(F.desc("margin")))
+    judged = scored.where("margin > 0").withColumn("is_precise", reached >= precision)
+    return dict(judged.where("is_precise").groupBy("kind").agg(F.min("margin")).collect())
+
+
 def _tree_sql(node, weight: float) -> str:
     """A weighted regression tree as SQL. PySpark has no wrapper for nodes, so this is the JVM's."""
     if node.numDescendants() == 0:

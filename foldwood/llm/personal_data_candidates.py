@@ -40,8 +40,12 @@ PROPOSALS = {
         r"(?<![\w.%+-])[\w.%+-]++(?:\x20?[\[(]at[\])]\x20?|\x20at\x20)"
         r"[\w-]++(?:(?:\x20?[\[(]dot[\])]\x20?|\x20dot\x20|\.)[\w-]++)++",
     ),
-    "host": Generator(":[0-9A-Fa-f]", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)"),
-    "telephone": Generator("[0-9]", r"(?<![\w+])\(?[0-9]{2,5}\)?(?:[\x20.-]?[0-9]{2,4}){2,4}(?!\w)"),
+    "host": Generator(
+        ":[0-9A-Fa-f]", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)"
+    ),
+    "telephone": Generator(
+        "[0-9]", r"(?<![\w+])\(?[0-9]{2,5}\)?(?:[\x20.-]?[0-9]{2,4}){2,4}(?!\w)"
+    ),
     "ssn": Generator("[0-9]", r"(?<![\w-])[0-9]{3}[\x20-]?[0-9]{2}[\x20-]?[0-9]{4}(?![\w-])"),
     "account": Generator(
         "[0-9]", r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?(?!\w)"
@@ -66,7 +70,7 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
 def certain_spans(text: Column) -> Column:
-    """The matches of the ``RULES`` that pass their checks, kind by kind. Failures are not retried."""
+    """The matches of the ``RULES`` that pass their checks. Failures are not retried."""
     checks: dict[str, Callable[[Column], Column]] = {
         "email": lambda span: F.lit(True),
         "ip": lambda span: span.value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
@@ -110,7 +114,8 @@ def _count(value: Column, pattern: str) -> Column:
 
 def _passes_luhn(value: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
-        return bind(digit.cast("int") * (1 + place % 2), lambda n: F.when(n > 9, n - 9).otherwise(n))
+        product = digit.cast("int") * (1 + place % 2)
+        return F.when(product > 9, product - 9).otherwise(product)
 
     digits = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0))
     return F.aggregate(F.transform(digits, weighted), F.lit(0), lambda a, b: a + b) % 10 == 0

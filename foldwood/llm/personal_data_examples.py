@@ -6,6 +6,8 @@ Real annotations, where there are any, are better; they go to ``fit_span_model``
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,48 +17,56 @@ EXCERPT_CHARACTERS = 40
 # In a format, each of these marks stands for one of its characters, drawn at random.
 WILDCARDS = {"#": "0123456789", "!": "23456789", "%": "0123456789abcdef", "~": "aeilmnorst"}
 
-_DATES = ["1#/0!/19##", "0!/2#/19##", "19##-0!-1#", "20##-0!-2#", "2#.0!.19##", "!/!/##"]
-_BARE_NUMBERS = ["!########", "!#########", "!######", "!##########"]
+_DATES = "1#/0!/19##|0!/2#/19##|19##-0!-1#|20##-0!-2#|2#.0!.19##|!/!/##"
+_BARE_NUMBERS = "!########|!#########|!######|!##########"
+
+
+class Family(NamedTuple):
+    """Values of one ``kind``, or harmless ones without a kind. Bars separate the choices."""
+
+    kind: str | None
+    before: str
+    formats: str
+    after: str = ""
+
 
-# The kind of a value or None if it is harmless, what may stand before it, its formats, and after it.
 FAMILIES = [
-    (
+    Family(
         "mailbox",
-        ["", "write to", "email:", "contact"],
-        ["~~~~ [at] ~~~~~ [dot] org", "~~.~~~(at)~~~~~~.com", "~~~~# at ~~~~ dot co dot uk", "~~~~~ at ~~~~~ dot com"],
-        [""],
+        "|write to|email:|contact",
+        "~~~~ [at] ~~~~~ [dot] org|~~.~~~(at)~~~~~~.com|~~~~# at ~~~~ dot co dot uk"
+        "|~~~~~ at ~~~~~ dot com",
     ),
-    (
+    Family(
         "host",
-        ["", "client", "IPv6 address", "login from"],
-        ["2001:%%%:%%%%::%%%", "2a0%:%%%%:%%:%%%%:%%%:%%%%:%%%%:%%%", "fe80::%%%%:%%%:%%%%:%%%%", "2001:%%%::%"],
-        [""],
+        "|client|IPv6 address|login from",
+        "2001:%%%:%%%%::%%%|2a0%:%%%%:%%:%%%%:%%%:%%%%:%%%%:%%%|fe80::%%%%:%%%:%%%%:%%%%"
+        "|2001:%%%::%",
     ),
-    (
+    Family(
         "telephone",
-        ["", "", "call", "Tel.", "phone:", "mobile", "reach me on", "fax"],
-        ["(!##) !##-####", "!##-!##-####", "!##.!##.####", "0!# #### ####", "0! ## ## ## ##", "0!## #######"],
-        [""],
+        "||call|Tel.|phone:|mobile|reach me on|fax",
+        "(!##) !##-####|!##-!##-####|!##.!##.####|0!# #### ####|0! ## ## ## ##|0!## #######",
     ),
-    ("telephone", ["call", "Tel.", "phone number:", "cell"], [*_BARE_NUMBERS, "!## !## ####", "!##-####"], [""]),
-    ("ssn", ["", "SSN", "social security number:"], ["!##-##-####", "0##-##-####"], [""]),
-    ("ssn", ["SSN:", "taxpayer id", "social security no."], ["!########", "!## ## ####"], [""]),
-    (
+    Family("telephone", "call|Tel.|phone number:|cell", f"{_BARE_NUMBERS}|!## !## ####|!##-####"),
+    Family("ssn", "|SSN|social security number:", "!##-##-####|0##-##-####"),
+    Family("ssn", "SSN:|taxpayer id|social security no.", "!########|!## ## ####"),
+    Family(
         "account",
-        ["", "IBAN", "IBAN:", "transfer to", "account"],
-        ["DE## #### #### #### #### ##", "FR#########################", "GB## ABCD #### #### #### ##", "NL##ABCD##########"],
-        [""],
+        "|IBAN|IBAN:|transfer to|account",
+        "DE## #### #### #### #### ##|FR#########################|GB## ABCD #### #### #### ##"
+        "|NL##ABCD##########",
     ),
-    ("birthdate", ["born", "born on", "DOB:", "date of birth", "geboren am"], _DATES, [""]),
-    (None, ["", "", "on", "updated", "published", "due by"], _DATES, [""]),
-    (None, ["", "", "order", "invoice no.", "ticket", "total"], _BARE_NUMBERS, ["", "", "views", "bytes"]),
-    (None, ["order", "part", "serial", "SKU", "model"], ["!##-!##-####", "!##-##-####", "AB##########"], [""]),
-    (None, ["", "version", "release", "build"], ["!.#.#", "1#.#.##", "!.##.####", "1#.##.###"], [""]),
-    (None, ["", "ISBN", "pages"], ["978-#-####-####-#", "1##-2##", "19##-20##"], [""]),
-    (None, ["", "total", "about"], ["1# ### ###", "!##.###.###", "## ## ## ## ## ## ##"], ["", "EUR", "km"]),
-    (None, ["", "at", "after"], ["1#:2#:3#", "0#:4#:0#", "!:1#:2#"], [""]),
-    (None, ["", "we"], ["~~~~~ at ~~~~~~.org", "~~~~ at ~~~~.~~~"], [""]),
-    (None, ["", "address"], ["1##.1#.1##.!#", "!#.1##.!#.1##", "1##.1##.1##.!", "!##.!##.!##.!##"], [""]),
+    Family("birthdate", "born|born on|DOB:|date of birth|geboren am", _DATES),
+    Family(None, "||on|updated|published|due by", _DATES),
+    Family(None, "||order|invoice no.|ticket|total", _BARE_NUMBERS, "||views|bytes"),
+    Family(None, "order|part|serial|SKU|model", "!##-!##-####|!##-##-####|AB##########"),
+    Family(None, "|version|release|build", "!.#.#|1#.#.##|!.##.####|1#.##.###"),
+    Family(None, "|ISBN|pages", "978-#-####-####-#|1##-2##|19##-20##"),
+    Family(None, "|total|about", "1# ### ###|!##.###.###|## ## ## ## ## ## ##", "|EUR|km"),
+    Family(None, "|at|after", "1#:2#:3#|0#:4#:0#|!:1#:2#"),
+    Family(None, "|we", "~~~~~ at ~~~~~~.org|~~~~ at ~~~~.~~~"),
+    Family(None, "|address", "1##.1#.1##.!#|!#.1##.!#.1##|1##.1##.1##.!|!##.!##.!##.!##"),
 ]
 
 
@@ -67,14 +77,14 @@ def planted_examples(
     seed: int = 0,
     text: str = "text",
 ) -> DataFrame:
-    """``n_examples`` rows of ``text`` and ``spans``, set in excerpts of up to ``sample_docs`` texts.
+    """``n_examples`` rows of ``text`` and ``spans``, in excerpts of up to ``sample_docs`` texts.
 
     Digits and at signs are taken out of the excerpts, so that they bring no personal data of their
     own. With no texts at all, the values stand alone.
     """
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_CHARACTERS, F.lit(1)))
     excerpt = F.substring(text, start.cast("int") + 1, EXCERPT_CHARACTERS)
-    excerpts = docs.where(F.isnotnull(text)).select(F.translate(excerpt, "0123456789@", "").alias("text"))
+    excerpts = docs.select(F.translate(excerpt, "0123456789@", "").alias("text")).dropna()
     excerpts = excerpts.orderBy(F.xxhash64("text")).limit(sample_docs).collect()
     surroundings = array_literal(["", *(row.text for row in excerpts)], "string")
 
@@ -83,13 +93,13 @@ def planted_examples(
         return options[F.pmod(draw, F.size(options)).cast("int")]
 
     def fill(mark: Column, place: Column) -> Column:
-        drawn = [F.when(mark == m, pick(F.split(F.lit(own), ""), place)) for m, own in WILDCARDS.items()]
-        return F.coalesce(*drawn, mark)
+        drawn = {m: pick(array_literal(own, "string"), place) for m, own in WILDCARDS.items()}
+        return F.coalesce(*(F.when(mark == m, own) for m, own in drawn.items()), mark)
 
     family = (F.col("id") % len(FAMILIES)).cast("int")
     kinds, *choices = zip(*FAMILIES)
     cue, form, unit = (
-        pick(array_literal(options, "array<string>")[family], purpose)
+        pick(F.split(array_literal(options, "string")[family], r"\|"), purpose)
         for options, purpose in zip(choices, ("cue", "form", "unit"))
     )
     parts = docs.sparkSession.range(n_examples).select(

@@ -45,7 +45,7 @@ class ProductQuantiser:
         return codes.T.astype(np.uint8), np.sqrt(((residuals - decoded) ** 2).sum(axis=(0, 2)))
 
     def squared_distances(self, units: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """``[member, query]``: from exact queries to the coded members of a list, by table lookup."""
+        """``[member, query]``: from exact queries to a list's coded members, by table lookup."""
         residuals = units - self.centres[home]
         distances = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
         for part, book, column in zip(_subspaces(residuals), self.codebooks, codes.T):
@@ -63,7 +63,7 @@ def padded_width(longest: int) -> int:
 def fit_quantiser(
     sample: np.ndarray, n_lists: int, threshold: float, recall: float, seed: int = 0
 ) -> ProductQuantiser:
-    """Fit to unit vectors in random order, probing so that pairs at ``threshold`` reach ``recall``."""
+    """Fit to shuffled unit vectors, probing so that pairs at ``threshold`` reach ``recall``."""
     directions = sample[:n_lists]
     for _ in range(LLOYD_STEPS):
         # A crowd of near copies attracts many centres, but belongs in one list.

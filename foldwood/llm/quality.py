@@ -27,6 +27,8 @@ EDGE_PUNCTUATION = ".,;:!?\"'()[]«»“”‘’"
 # A word's shape keeps its symbols, and has one mark for each run of letters or digits.
 SHAPE_MARKS = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "9"))
 
+_RESULTS = ["expected_grade", "tail_probability"]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -56,11 +58,12 @@ def fit_quality(
     rated = rated.dropna().groupBy("id").agg(F.min("grade").alias("grade"))
     drawn = rated.orderBy(F.xxhash64("id"), "id").limit(sample_docs)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    texts = texts.join(F.broadcast(drawn), "id").groupBy("id", "grade").agg(F.min("text").alias("text"))
+    texts = texts.join(F.broadcast(drawn), "id")
+    texts = texts.groupBy("id", "grade").agg(F.min("text").alias("text"))
 
     entries = text_function(docs.sparkSession, _entries, "array<struct<column: int, value: float>>")
-    sample = texts.select("id", "grade", entries("text").alias("entries")).where("size(entries) > 0")
-    sample = sample.toArrow().sort_by("id")
+    sample = texts.select("id", "grade", entries("text").alias("entries"))
+    sample = sample.where("size(entries) > 0").toArrow().sort_by("id")
 
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
@@ -82,7 +85,7 @@ def grade_documents(
     A model that saw one grade gives that grade; one that saw none gives nulls. Rows are graded on
     their own, repeated or not.
     """
-    return with_fields(docs, _grades(docs, model, min_grade, text), ["expected_grade", "tail_probability"])
+    return with_fields(docs, _grades(docs, model, min_grade, text), _RESULTS)
 
 
 def select_documents(
@@ -96,7 +99,8 @@ def select_documents(
 
     A model that saw no ratings has no grounds to reject, and keeps every row.
     """
-    return docs.where(is_selected(_grades(docs, model, min_grade, text).tail_probability, min_probability))
+    grades = _grades(docs, model, min_grade, text)
+    return docs.where(is_selected(grades.tail_probability, min_probability))
 
 
 def is_selected(tail_probability: Column, min_probability: float = 0.5) -> Column:
@@ -125,7 +129,8 @@ def text_features(texts: pa.Array) -> SparseRows:
         first + WORD_FEATURES + (hashes_of(shapes) % SHAPE_FEATURES).astype(np.int64)[codes],
     ]
     for place, distance in enumerate(REPEAT_DISTANCES, WORD_FEATURES + SHAPE_FEATURES):
-        repeats = (codes[distance:] == codes[:-distance]) & (owners[distance:] == owners[:-distance])
+        repeats = codes[distance:] == codes[:-distance]
+        repeats &= owners[distance:] == owners[:-distance]
         cells.append(first[distance:][repeats] + place)
 
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
@@ -149,9 +154,7 @@ def _grades(docs: DataFrame, model: QualityModel, min_grade: float, text: str) -
         beyond = sigmoid(scores[:, None] - model.thresholds)
         chances = -np.diff(beyond, axis=1, prepend=1, append=0)
         tail = chances[:, model.grades >= min_grade].sum(axis=1).clip(0, 1)
-        return pa.StructArray.from_arrays(
-            [(chances * model.grades).sum(axis=1), tail], ["expected_grade", "tail_probability"]
-        )
+        return pa.StructArray.from_arrays([(chances * model.grades).sum(axis=1), tail], _RESULTS)
 
     result_type = "struct<expected_grade: double, tail_probability: double>"
     if not len(model.grades):

@@ -37,10 +37,11 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; report its token count and digests of ids and bytes."""
     ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY))
     docs = byte_bpe.decode(byte_bpe.encode(read_documents(spark, sf_dir), ranks), ranks)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return docs.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -87,7 +88,7 @@ def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's personal data: counts and a digest of the rules' spans, and a list of all."""
+    """Every document's personal data: counts and a digest of the rules' spans, and all spans."""
     docs = read_documents(spark, sf_dir)
     model = personal_data.fit_span_model(planted_examples(docs))
     found = personal_data.find_personal_data(docs, model)
@@ -106,8 +107,8 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document lie in repeated runs of 35, and a digest of the rest."""
     cleaned = substring_dedup.remove_repeats(read_documents(spark, sf_dir).select("doc_id", "text"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    digest = F.sha2(F.trim(spaced), 256)
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    digest = F.sha2(F.coalesce(F.trim(spaced), F.lit("")), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 

@@ -47,8 +47,8 @@ KNOWN_SHAPES = (
     r"[0-9+/_=-]+",
 )
 # What stands just before a digest or encoded data.
-KNOWN_LABELS = r"(?i)(?:md5|sha-?[0-9]+|checksum|digest|commit|etag|integrity|base64)(?:sum)?\W{1,4}$"
-# Words, perhaps in camel case or with a number after them, are what identifiers and paths consist of.
+KNOWN_LABELS = r"(?i)(?:(?:md5|sha-?[0-9]+)(?:sum)?|checksum|digest|commit|etag|base64)\W{1,4}$"
+# Identifiers and paths consist of words, perhaps in camel case or with a number after them.
 IDENTIFIER_PART = r"(?:[A-Z]+|[A-Z]*[a-z]+(?:[A-Z]{1,5}[a-z]{2,})*)?[0-9]*"
 
 _KINDS = (*RULES, RANDOM)

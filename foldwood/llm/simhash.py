@@ -59,7 +59,7 @@ def near_duplicate_groups(
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     prints = checkpoint(with_fingerprint(rows, shingle_words).drop("text"))
     grouped = _with_smallest(prints, F.col("id"), max_distance)
-    return grouped.select(F.col("id").alias(key), "fingerprint", F.col("smallest").alias("component_id"))
+    return grouped.select("id", "fingerprint", "smallest").toDF(key, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -92,7 +92,7 @@ def drop_near_duplicates(
 
 
 def hamming_links(nodes: DataFrame, max_distance: int) -> DataFrame:
-    """Links that connect the distinct 64-bit ``node`` values as all pairs within the distance do."""
+    """Links that connect distinct 64-bit ``node`` values as all pairs within the distance do."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
     n_blocks = max_distance + 1

@@ -1,4 +1,4 @@
-"""Column expressions on lists of text spans. Positions count code points, and ends are exclusive."""
+"""Column expressions on lists of text spans. Positions count code points; ends are exclusive."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ def covered_before(spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
-    """``text`` with ``mark(span)`` in place of each span; of overlapping ones, the first marks all."""
+    """``text`` with ``mark(span)`` in place of each span; overlapping ones take the first mark."""
 
     def rebuilt(letters: Column, spans: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -39,7 +39,8 @@ class _Hits(NamedTuple):
 
 def quantise(vector: Column | str, scale: int = 256) -> Column:
     """Each component as ``floor(scale * x)``; null if the vector holds null, NaN or infinity."""
-    return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    return F.when(is_finite(vector), whole)
 
 
 def top_k(
@@ -62,7 +63,8 @@ def top_k(
     n_blocks = n_queries * ((width or 0) + 3 * k) // QUERY_BLOCK_VALUES + 1
     block = F.pmod(F.xxhash64("id", "vector"), F.lit(n_blocks))
     found = [_search(queries.where(block == n).toArrow(), candidates, k) for n in range(n_blocks)]
-    return reduce(DataFrame.union, found).select("query_id", "rank", F.col("id").alias(key), "score")
+    hits = reduce(DataFrame.union, found)
+    return hits.select("query_id", "rank", F.col("id").alias(key), "score")
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
