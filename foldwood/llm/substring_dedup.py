@@ -131,17 +131,19 @@ def _place(*keys: str) -> Column:
 
 def _merged(runs: DataFrame, keys: list[str]) -> DataFrame:
     """Per text, its ``ranges`` of windows, with neighbours that go the same way joined."""
-    way = F.struct("route", "in_reference", F.floor(F.col("first") / WORDS_PER_ROUTE).alias("part"))
-    listed = F.sort_array(F.collect_set(F.struct("first", "last", way.alias("way"))))
+    run = F.struct("first", "last", F.hash("route").alias("route"), "in_reference")
     each = F.col("each")
 
     def apart(a: Column, b: Column) -> Column:
-        return ~F.equal_null(a.last + 1, b.first) | ~F.equal_null(a.way, b.way)
+        same_way = (a.route == b.route) & (a.in_reference == b.in_reference)
+        same_part = F.floor(a.first / WORDS_PER_ROUTE) == F.floor(b.first / WORDS_PER_ROUTE)
+        return ~F.coalesce((a.last + 1 == b.first) & same_way & same_part, F.lit(False))
 
     openers = F.filter(each, lambda run, i: apart(F.get(each, i - 1), run))
     closers = F.filter(each, lambda run, i: apart(run, F.get(each, i + 1)))
-    joined = F.zip_with(openers, closers, lambda opener, closer: opener.withField("last", closer.last))
-    return runs.groupBy(*keys).agg(listed.alias("each")).select(*keys, joined.alias("ranges"))
+    joined = F.zip_with(openers, closers, lambda first, last: first.withField("last", last.last))
+    listed = runs.groupBy(*keys).agg(F.sort_array(F.collect_set(run)).alias("each"))
+    return listed.select(*keys, joined.alias("ranges"))
 
 
 def _cut(offset: Column, window: int) -> Column:
@@ -152,8 +154,8 @@ def _cut(offset: Column, window: int) -> Column:
         return F.struct(
             (offset + run.first).alias("start"),
             F.array_join(own, " ").alias("text"),
-            run.way.route.alias("route"),
-            run.way.in_reference.alias("in_reference"),
+            run.route.alias("route"),
+            run.in_reference.alias("in_reference"),
         )
 
     words = F.regexp_extract_all("text", F.lit(WORD), 0)
@@ -206,9 +208,8 @@ def _matches(
     texts = passages["text"].cast(pa.binary()).to_pylist()
     for row, (shard, text) in enumerate(zip(passages["bucket"].to_pylist(), texts)):
         if (shard, text) not in known:
-            lengths = np.array(automaton_of(shard).matching_statistics(text.split()))
-            last = np.flatnonzero((lengths >= window) & (np.diff(lengths, append=0) <= 0))
-            known[shard, text] = list(zip(last + 1 - lengths[last], last + 1))
+            lengths = automaton_of(shard).matching_statistics(text.split())
+            known[shard, text] = _maximal_spans(lengths, window)
         found += [(row, *span) for span in known[shard, text]]
 
     rows, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
@@ -216,6 +217,19 @@ def _matches(
     return pa.table({"doc": passages["doc"].take(rows), "start": offsets + starts, "end": offsets + ends})
 
 
+def _maximal_spans(lengths: list[int], window: int) -> list[list[int]]:
+    """The stretches covered by matches of at least ``window`` words; those that touch are joined."""
+    spans: list[list[int]] = []
+    for end, length in enumerate(lengths, 1):
+        if length < window:
+            continue
+        if spans and end - length <= spans[-1][1]:
+            spans[-1][1] = end
+        else:
+            spans.append([end - length, end])
+    return spans
+
+
 def _with_cut(docs: DataFrame, window: int, text: str) -> tuple[DataFrame, str]:
     """``docs`` with a struct of both counts and the new text, if any; and that column's name."""
     spans, cut = unused_name(), unused_name()
