@@ -12,8 +12,7 @@ where their trees part, and those copies are worked through in waves of bounded
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -25,7 +24,7 @@ from foldwood.operators.joins import lookup
 from foldwood.operators.ordering import KeyRanges
 from foldwood.operators.prepare import drop_incomplete
 from foldwood.operators.trees.cells import Cells, cell_size, training_cells
-from foldwood.operators.trees.large_nodes import best_questions, class_counts, node_key
+from foldwood.operators.trees.large_nodes import branch_of, node_key, split_nodes
 from foldwood.operators.trees.splits import CANDIDATE, feature_name, feature_values
 from foldwood.operators.trees.subtrees import finish_subtrees
 from foldwood.runtime import checkpoint
@@ -58,60 +57,45 @@ def grow_from_cells(cells: Cells, max_depth: int | None = None) -> DataFrame:
     """Per tree, ``fold`` and ``node_path``: its candidate, ``class_counts`` and ``held_counts``."""
     if max_depth is not None and max_depth < 0:
         raise ValueError(f"max_depth must not be negative, but is {max_depth}")
-    all_folds = array_literal(range(cells.n_folds), "int")
-    root = {"node_path": F.lit(""), "_branch": F.lit(0), "_folds": all_folds}
-    roots = cells.table.withColumns(root)
+    roots = cells.table.withColumns({"node_path": F.lit(""), "_branch": F.lit("1" * cells.n_folds)})
     if cells.largest_tree <= TASK_VALUES:
         return _finish_in_tasks(roots, cells, cells.size, max_depth)
 
     ranges = KeyRanges.over(feature_values(cells.table, cells.features), CANDIDATE)
-    node, is_large = node_key(cells), F.col("_size") > TASK_VALUES
-    grown, pending = [_node_layout(cells).limit(0)], list(_waves(roots, cells, depth=0))
-    while pending:
-        frontier, nodes, depth, small_size, large_size = pending.pop()
-        if small_size:
-            small = lookup(frontier, nodes.where(~is_large).select(*node), node)
-            grown.append(checkpoint(_finish_in_tasks(small, cells, small_size, max_depth)))
-        if not large_size:
-            continue
-        frontier = lookup(frontier, nodes.where(is_large).select(*node), node)
-        if depth % LEVELS_PER_CHECKPOINT == LEVELS_PER_CHECKPOINT - 1:
-            frontier = checkpoint(frontier)
-        level = class_counts(frontier, nodes, cells)
-        if depth != max_depth:
-            questions = checkpoint(best_questions(frontier, nodes, cells, ranges))
-            level = lookup(level, questions, [*node, "fold"], "left")
-            pending += _waves(_descend(frontier, questions, cells), cells, depth + 1)
-        grown.append(checkpoint(level.drop("_branch")))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), grown)
-
-
-class _Wave(NamedTuple):
-    """Some ``nodes`` of a ``frontier``, with the total sizes of the small and the large ones."""
-
-    frontier: DataFrame
-    nodes: DataFrame
-    depth: int
-    small_size: int
-    large_size: int
-
-
-def _waves(frontier: DataFrame, cells: Cells, depth: int) -> Iterator[_Wave]:
-    size = F.col("_size")
-    nodes = frontier.groupBy(*node_key(cells), "_folds")
-    nodes = checkpoint(nodes.agg(F.sum(cell_size(cells.features)).alias("_size")))
-    branches = nodes.groupBy("_branch").agg(
-        F.sum(size).alias("size"), F.sum(F.when(size <= TASK_VALUES, size).otherwise(0))
+    grown, frontiers = [_node_layout(cells).limit(0)], [(roots, 0)]
+    while frontiers:
+        frontier, depth = frontiers.pop()
+        for wave, small_size, large_size in _waves(frontier, cells):
+            if large_size and depth % LEVELS_PER_CHECKPOINT == LEVELS_PER_CHECKPOINT - 1:
+                wave = checkpoint(wave)
+            if small_size:
+                small = wave.where("NOT _large")
+                grown.append(checkpoint(_finish_in_tasks(small, cells, small_size, max_depth)))
+            if large_size:
+                large, may_split = wave.where("_large"), depth != max_depth
+                level = checkpoint(split_nodes(large, cells, ranges if may_split else None))
+                grown.append(level.drop("_branch"))
+                if may_split:
+                    frontiers.append((_descend(large, level, cells), depth + 1))
+    return reduce(DataFrame.unionByName, grown)
+
+
+def _waves(frontier: DataFrame, cells: Cells) -> Iterator[tuple[DataFrame, int, int]]:
+    """The frontier in waves, with cells marked ``_large`` or not, and the size of either kind."""
+    node, size, first_fold = node_key(cells), F.col("_size"), F.instr("_branch", "1")
+    nodes = checkpoint(frontier.groupBy(*node).agg(F.sum(cell_size(cells.features)).alias("_size")))
+    loads = nodes.groupBy(first_fold).agg(
+        F.sum(size).alias("size"), F.sum(F.when(size > TASK_VALUES, size).otherwise(0))
     )
     waves: list[list[Row]] = []
-    for branch in sorted(branches.collect()):
-        if not waves or sum(b.size for b in [*waves[-1], branch]) > WAVE_COPIES * cells.size:
+    for load in sorted(loads.collect()):
+        if not waves or sum(own.size for own in [*waves[-1], load]) > WAVE_COPIES * cells.size:
             waves.append([])
-        waves[-1].append(branch)
+        waves[-1].append(load)
     for wave in waves:
-        numbers, sizes, smalls = zip(*wave)
-        own = nodes.where(F.col("_branch").isin(*numbers))
-        yield _Wave(frontier, own, depth, sum(smalls), sum(sizes) - sum(smalls))
+        numbers, whole, large = zip(*wave)
+        own = nodes.where(first_fold.isin(*numbers)).withColumn("_large", size > TASK_VALUES)
+        yield lookup(frontier, own.drop("_size"), node), sum(whole) - sum(large), sum(large)
 
 
 def _node_layout(cells: Cells) -> DataFrame:
@@ -121,13 +105,14 @@ def _node_layout(cells: Cells) -> DataFrame:
     return values.selectExpr(*cells.by, "0 AS fold", "'' AS node_path", *CANDIDATE, *counts)
 
 
-def _descend(frontier: DataFrame, questions: DataFrame, cells: Cells) -> DataFrame:
+def _descend(frontier: DataFrame, level: DataFrame, cells: Cells) -> DataFrame:
     """Move each cell to a child once per distinct question; the cells of leaves drop out."""
     node = node_key(cells)
-    folds = F.sort_array(F.collect_list("fold")).alias("_folds")
-    alike = questions.groupBy(*node, *CANDIDATE).agg(folds).groupBy(*node)
-    asked = checkpoint(alike.agg(F.collect_list(F.struct(*CANDIDATE, "_folds")).alias("_asked")))
-    copies = lookup(frontier.drop("_folds"), asked, node).select("*", F.inline("_asked"))
+    alike = level.where(F.isnotnull("threshold")).groupBy(*node, *CANDIDATE)
+    question = F.struct(*CANDIDATE, branch_of(F.col("_folds"), cells).alias("_askers"))
+    asked = alike.agg(F.collect_list("fold").alias("_folds")).groupBy(*node)
+    asked = checkpoint(asked.agg(F.collect_list(question).alias("_asked")))
+    copies = lookup(frontier, asked, node).select("*", F.inline("_asked"))
 
     value = F.get(F.array(*cells.features), "feature_index")
     kinds = array_literal((name in cells.categorical for name in cells.features), "boolean")
@@ -136,8 +121,7 @@ def _descend(frontier: DataFrame, questions: DataFrame, cells: Cells) -> DataFra
     return copies.select(
         *cells.table.columns,
         F.concat("node_path", F.when(answer, "T").otherwise("F")).alias("node_path"),
-        F.get("_folds", 0).alias("_branch"),
-        "_folds",
+        F.col("_askers").alias("_branch"),
     )
 
 
@@ -145,17 +129,19 @@ def _finish_in_tasks(
     frontier: DataFrame, cells: Cells, size: int, max_depth: int | None
 ) -> DataFrame:
     """Grow the whole subtree under every node of ``frontier``, none of which may be large."""
-    spark, layout = frontier.sparkSession, _node_layout(cells)
+    spark, layout, n_folds = frontier.sparkSession, _node_layout(cells), cells.n_folds
     by, features, categorical = cells.by, cells.features, cells.categorical
 
+    # The folds of a node are dealt out to several tasks only if cores would otherwise stand idle.
+    n_nodes = max(size // max(min(cells.largest_tree, TASK_VALUES), 1), 1)
+    parts = min(cells.n_folds, -(-spark.sparkContext.defaultParallelism // n_nodes))
+
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = pa.Table.from_batches(batches)
-        for nodes in finish_subtrees(bundle, by, features, categorical, max_depth):
+        folds = range(bundle["_part"][0].as_py(), n_folds, parts)
+        for nodes in finish_subtrees(bundle, by, features, folds, categorical, max_depth):
             yield from nodes.to_batches()
 
-    # The folds of a node are dealt out to several tasks only if cores would otherwise stand idle.
-    n_nodes = max(size // max(min(cells.largest_tree, TASK_VALUES), 1), 1)
-    parts = min(cells.n_folds, -(-spark.sparkContext.defaultParallelism // n_nodes))
     bundles = size // BUNDLE_VALUES + 1
     bundle = F.pmod(F.xxhash64(*node_key(cells)), F.lit(bundles)) * parts + F.col("_part")
     # The work per byte is high, so the partitions are fixed rather than left to be merged by size.
@@ -164,7 +150,6 @@ def _finish_in_tasks(
     return (
         frontier.withColumns({name: F.col(name).cast(value_type) for name in features})
         .withColumn("_part", F.explode(array_literal(range(parts), "int")))
-        .withColumn("_folds", F.filter("_folds", lambda _, i: i % parts == F.col("_part")))
         .withColumn("_bundle", bundle.cast("int"))
         .repartitionById(partitions, "_bundle")
         .groupBy("_bundle")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.operators.joins import lookup
+from foldwood.functions.expressions import array_literal
 from foldwood.operators.ordering import KeyRanges
 from foldwood.operators.trees.cells import Cells
 from foldwood.operators.trees.splits import CANDIDATE, feature_values, running_sums
@@ -25,33 +25,45 @@ from foldwood.runtime import checkpoint
 
 
 def node_key(cells: Cells) -> list[str]:
-    """What names a node. Its ``_branch`` is the first of the ``_folds`` that share it."""
+    """What names a node. Its ``_branch`` has one digit per fold: 1 if that fold shares it."""
     return [*cells.by, "node_path", "_branch"]
 
 
-def class_counts(frontier: DataFrame, nodes: DataFrame, cells: Cells) -> DataFrame:
-    """Per node and ``fold``, its ``class_counts`` and ``held_counts``."""
+def branch_of(folds: Column, cells: Cells) -> Column:
+    """The ``_branch`` that a list of folds shares."""
+    every_fold = array_literal(range(cells.n_folds), "int")
+    digits = F.transform(every_fold, lambda fold: F.array_contains(folds, fold).cast("int"))
+    return F.array_join(digits.cast("array<string>"), "")
+
+
+def split_nodes(frontier: DataFrame, cells: Cells, ranges: KeyRanges | None) -> DataFrame:
+    """Per node and ``fold``: its best candidate, ``class_counts`` and ``held_counts``.
+
+    The candidate is null if none has a gain, or if there are no ``ranges`` to search.
+    """
 
     def listed(name: str) -> Column:
         entry = F.when(F.col(name) > 0, F.struct("label", F.col(name).alias("n")))
         return F.sort_array(F.collect_list(entry))
 
-    per_label = _per_fold(_entries(frontier, cells), nodes, cells, ["label"])
-    return per_label.groupBy(*node_key(cells), "fold").agg(
-        listed("n").alias("class_counts"), listed("n_held").alias("held_counts")
+    findings = _per_fold(_entries(frontier, cells), cells, ["label"])
+    question = [F.lit(None).alias(name) for name in CANDIDATE]
+    if ranges is not None:
+        findings = findings.unionByName(_best_per_range(frontier, cells, ranges), True)
+        best = F.max(F.when(F.col("gain") > 0, F.struct("gain", *CANDIDATE)))
+        question = [best[name].alias(name) for name in CANDIDATE]
+    return findings.groupBy(*node_key(cells), "fold").agg(
+        *question, listed("n").alias("class_counts"), listed("n_held").alias("held_counts")
     )
 
 
-def best_questions(
-    frontier: DataFrame, nodes: DataFrame, cells: Cells, ranges: KeyRanges
-) -> DataFrame:
-    """Per node and ``fold``, its preferred candidate, if any has a gain."""
+def _best_per_range(frontier: DataFrame, cells: Cells, ranges: KeyRanges) -> DataFrame:
     node, entries = node_key(cells), _entries(frontier, cells)
     values = feature_values(entries, cells.features, [*node, "label", "fold", "n"])
     histogram = values.groupBy(*node, *CANDIDATE, "label", "fold").agg(F.sum("n").alias("n"))
     histogram = checkpoint(ranges.assign(histogram, "_range"))
 
-    coarse = _per_fold(histogram, nodes, cells, ["feature_index", "_range", "label"])
+    coarse = _per_fold(histogram, cells, ["feature_index", "_range", "label"])
     labels = F.collect_list(F.struct("label", "n_before", "n_total")).alias("labels")
     range_by_range = KeyRanges(("feature_index", "_range"), cuts=())
     outside = running_sums(coarse, [*node, "fold"], range_by_range, labels)
@@ -61,9 +73,7 @@ def best_questions(
     schema = histogram.select(*node, *CANDIDATE, "fold", F.col("n").alias("gain")).schema
     meeting = histogram.groupBy(*piece).cogroup(outside.toDF(*outside.columns).groupBy(*piece))
     search = partial(_search_range, node, is_categorical)
-    found = meeting.applyInArrow(lambda rows, sums: search(rows, sums), schema.toNullable())
-    best = found.groupBy(*node, "fold").agg(F.max(F.struct("gain", *CANDIDATE)).alias("best"))
-    return best.where("best.gain > 0").select(*node, "fold", "best.*").drop("gain")
+    return meeting.applyInArrow(lambda rows, sums: search(rows, sums), schema.toNullable())
 
 
 def _entries(frontier: DataFrame, cells: Cells) -> DataFrame:
@@ -73,18 +83,17 @@ def _entries(frontier: DataFrame, cells: Cells) -> DataFrame:
     return frontier.select(*node_key(cells), *cells.features, "label", entries)
 
 
-def _per_fold(entries: DataFrame, nodes: DataFrame, cells: Cells, keys: Sequence[str]) -> DataFrame:
+def _per_fold(entries: DataFrame, cells: Cells, keys: Sequence[str]) -> DataFrame:
     """Per node, ``keys`` and fold that shares the node: the training rows ``n``, and ``n_held``."""
     node, is_whole = node_key(cells), F.isnull("fold")
-    pooled = entries.groupBy(*node, *keys, "fold").agg(F.sum("n").alias("n"))
-    shared = lookup(pooled, nodes.select(*node, "_folds"), node)
-    dealt = shared.where(is_whole | F.array_contains("_folds", F.col("fold"))).select(
+    folds = F.when(is_whole, array_literal(range(cells.n_folds), "int")).otherwise(F.array("fold"))
+    dealt = entries.groupBy(*node, *keys, "fold").agg(F.sum("n").alias("n")).select(
         *node,
         *keys,
-        F.explode(F.when(is_whole, F.col("_folds")).otherwise(F.array("fold"))).alias("fold"),
+        F.explode(folds).alias("fold"),
         F.when(is_whole, F.col("n")).otherwise(-F.col("n")).alias("change"),
     )
-    return dealt.groupBy(*node, "fold", *keys).agg(
+    return dealt.where("substring(_branch, fold + 1, 1) = '1'").groupBy(*node, "fold", *keys).agg(
         F.sum("change").alias("n"), F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("n_held")
     )
 

@@ -23,33 +23,34 @@ def finish_subtrees(
     cells: pa.Table,
     by: Sequence[str],
     features: Sequence[str],
+    folds: Sequence[int] = (0,),
     categorical: Sequence[str] = (),
     max_depth: int | None = None,
 ) -> Iterator[pa.Table]:
-    """One row per fold and node at or below the nodes that ``cells`` belong to.
+    """For each of the ``folds``, one row per node at or below those that ``cells`` belong to.
 
-    Besides the columns of ``Cells``, each cell has its ``node_path``, the ``_folds`` that share
-    that node, and a ``_branch`` number that tells apart the nodes of other folds at the same path.
+    Besides the columns of ``Cells``, each cell has its ``node_path`` and its ``_branch``, which has
+    one digit per fold: 1 if that fold shares the node.
     """
     bundle = _Bundle(cells.combine_chunks(), by, features, categorical)
     node = key_numbers(cells.select([*by, "node_path", "_branch"]))
-    sharing = cells["_folds"].take(np.unique(node, return_index=True)[1]).combine_chunks()
-    sharers, shared_node = sharing.flatten().to_numpy(), sharing.value_parent_indices().to_numpy()
+    branches = cells["_branch"].combine_chunks().dictionary_encode()
+    is_shared = np.array([list(digits) for digits in branches.dictionary.to_pylist()]) == "1"
     held = cells["held"].combine_chunks()
     held_cell = held.value_parent_indices().to_numpy()
     held_fold, held_rows = (field.to_numpy() for field in held.flatten().flatten())
 
     def copy_for(fold: int) -> tuple[np.ndarray, ...]:
-        own = np.flatnonzero(np.isin(node, shared_node[sharers == fold]))
+        own = np.flatnonzero(is_shared[branches.indices.to_numpy(), fold])
         entries = np.flatnonzero(held_fold == fold)
         held_out = sums_by(held_cell[entries], held_rows[entries], len(cells))
         return own, np.full(len(own), fold, np.int32), held_out[own]
 
-    folds, per_wave = np.unique(sharers), CELLS_PER_WAVE // len(cells) + 1
+    per_wave = CELLS_PER_WAVE // len(cells) + 1
     for start in range(0, len(folds), per_wave):
         copies = map(copy_for, folds[start : start + per_wave])
         cell, fold, held_out = map(np.concatenate, zip(*copies))
-        tops = fold.astype(np.int64) * len(sharing) + node[cell]
+        tops = fold.astype(np.int64) * len(cells) + node[cell]
         yield from bundle.grow(cell, fold, held_out, tops, max_depth)
 
 

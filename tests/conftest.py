@@ -90,7 +90,7 @@ def tiny_limits(monkeypatch):
         "operators.ordering.KEYS_PER_RANGE": 4,
         "operators.ordering.ROWS_PER_NUMBERED_RANGE": 5,
         "operators.trees.growth.BUNDLE_VALUES": 2_000,
-        "operators.trees.growth.LEVELS_PER_CHECKPOINT": 2,
+        "operators.trees.growth.LEVELS_PER_CHECKPOINT": 1,
         "operators.trees.growth.TASK_VALUES": 1_200,
         "operators.trees.growth.WAVE_COPIES": 100,
         "operators.trees.routing.BUNDLE_NODES": 20,

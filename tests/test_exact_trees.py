@@ -213,10 +213,10 @@ def test_stored_against_regrown_trees(tables):
 def test_a_task_grows_what_brute_force_grows(rows, max_depth, copies):
     tree, label, a, b = np.array(rows).T
     held = pa.scalar([], pa.list_(pa.struct({"fold": pa.int32(), "n": pa.int64()})))
-    shared = {"node_path": "", "_branch": 0, "_folds": [0], "n": copies, "held": held}
+    shared = {"node_path": "", "_branch": "1", "n": copies, "held": held}
     shared = {name: pa.repeat(value, len(rows)) for name, value in shared.items()}
     cells = pa.table({"tree": tree, "a": a, "b": b, "label": label, **shared})
-    grown = pa.concat_tables(finish_subtrees(cells, ["tree"], ["a", "b"], (), max_depth))
+    grown = pa.concat_tables(finish_subtrees(cells, ["tree"], ["a", "b"], max_depth=max_depth))
     found = {own: {} for own in tree}
     for node in grown.to_pylist():
         counts = {entry["label"]: entry["n"] / copies for entry in node["class_counts"]}

@@ -99,9 +99,10 @@ def test_survival_ablation_with_hundreds_of_categories(stray):
     assert_six_trees(stray, stray.frame("survival_feature_ablation"))
 
 
-def test_survival_ablation_does_not_depend_on_size_limits(sample, request):
+def test_survival_ablation_does_not_depend_on_size_limits(sample, monkeypatch):
     usual = sample.query("survival_feature_ablation").toArrow()
-    request.getfixturevalue("tiny_limits")
+    monkeypatch.setattr("foldwood.operators.encoding.DENSE_WIDTH", 2)
+    monkeypatch.setattr("foldwood.operators.trees.growth.TASK_VALUES", 1_500)
     assert_same_rows(sample.query("survival_feature_ablation"), usual)
 
 
