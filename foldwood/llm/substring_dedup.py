@@ -166,7 +166,8 @@ def _match_by_broadcast(streamed: DataFrame, reference: DataFrame, window: int)
     """Build the automata in tasks, send them to all executors, and stream the text in place."""
 
     def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"bucket": shard["bucket"][:1], "automaton": [cloudpickle.dumps(_automaton(shard))]})
+        pickled = cloudpickle.dumps(_automaton(shard))
+        return pa.table({"bucket": shard["bucket"][:1], "automaton": [pickled]})
 
     spark = streamed.sparkSession
     built = reference.groupBy("bucket").applyInArrow(build, "bucket bigint, automaton binary")
@@ -190,7 +191,9 @@ def _match_shard_by_shard(streamed: DataFrame, reference: DataFrame, window: int
     # A shard must stay whole to count occurrences, so only the streamed side has a load.
     streamed = streamed.withColumn("load", F.octet_length("text"))
     reference = reference.withColumn("load", F.lit(0))
-    return meet_in_tiles(streamed, reference, stream, _MATCHES, STREAMED_BYTES_PER_TASK, F.col("load"))
+    return meet_in_tiles(
+        streamed, reference, stream, _MATCHES, STREAMED_BYTES_PER_TASK, F.col("load")
+    )
 
 
 def _automaton(shard: pa.Table) -> RepeatAutomaton:
@@ -213,12 +216,12 @@ def _matches(
         found += [(row, *span) for span in known[shard, text]]
 
     rows, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
-    offsets = passages["start"].to_numpy()[rows]
-    return pa.table({"doc": passages["doc"].take(rows), "start": offsets + starts, "end": offsets + ends})
+    docs, offsets = passages["doc"].take(rows), passages["start"].to_numpy()[rows]
+    return pa.table({"doc": docs, "start": offsets + starts, "end": offsets + ends})
 
 
 def _maximal_spans(lengths: list[int], window: int) -> list[list[int]]:
-    """The stretches covered by matches of at least ``window`` words; those that touch are joined."""
+    """The stretches covered by matches of at least ``window`` words, joined where they touch."""
     spans: list[list[int]] = []
     for end, length in enumerate(lengths, 1):
         if length < window:
