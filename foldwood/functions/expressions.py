@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """True where every condition holds. The tree is balanced, so thousands of them are no risk."""
+    conditions = list(conditions)
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(True)
+    half = len(conditions) // 2
+    return all_of(conditions[:half]) & all_of(conditions[half:])
 
 
 def quoted(name: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from foldwood.functions.csv_fields import csv_fields, field_text, line_pattern
-from foldwood.functions.expressions import evaluated_once, quoted
+from foldwood.functions.expressions import all_of, evaluated_once, quoted
 from foldwood.functions.numbers import DECIMAL, INTEGER, is_finite, matches
 from foldwood.sources.ingest import BLANK, OK
 from foldwood.sources.text_files import LINE_KEYS
@@ -42,7 +42,7 @@ def parse_csv_records(lines: DataFrame, schema: str, line: Column | None = None)
             in_range.append(is_finite(F.col(value)) | text.isNull())
     status = (
         F.when(F.col("line_text") == "", BLANK)
-        .when(F.isnotnull("_fields") & F.array_min(F.array(F.lit(True), *in_range)), OK)
+        .when(F.isnotnull("_fields") & all_of(in_range), OK)
         .when(matches(line, line_pattern([None] * len(columns))), BAD_NUMBER)
         .otherwise(BAD_SHAPE)
     )
