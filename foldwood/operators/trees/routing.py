@@ -81,14 +81,17 @@ class TreeRouter:
         # ``_page`` is the path at which a row enters its next page.
         rows = rows.withColumn("_page", F.lit(""))
         schema = StructType([*rows.schema, *self._leaf_schema]).toNullable()
-        if not self._by and self._large_trees is None:
-            return self._walk_in_place(rows, schema).drop("_page")
-
-        nodes, arrived = self._nodes, []
-        if self._large_trees is not None:
-            (rows, paged_rows), (nodes, paged_nodes) = map(self._small_and_large, (rows, nodes))
-            arrived += self._walk_page_by_page(paged_rows, paged_nodes, schema)
-        arrived.append(self._walk(rows, nodes, schema, range(self._depth + 1), rows_per_tree))
+        whole = range(self._depth + 1)
+        if self._large_trees is None and not self._by:
+            arrived = [self._walk_in_place(rows, schema)]
+        elif self._large_trees is None:
+            arrived = [self._walk(rows, self._nodes, schema, whole, rows_per_tree)]
+        elif not self._by:
+            arrived = list(self._walk_page_by_page(rows, self._nodes, schema))
+        else:
+            small, large = zip(*map(self._small_and_large, (rows, self._nodes)))
+            arrived = [self._walk(*small, schema, whole, rows_per_tree)]
+            arrived += self._walk_page_by_page(*large, schema)
         return reduce(DataFrame.unionByName, arrived).drop("_page")
 
     def _small_and_large(self, table: DataFrame) -> list[DataFrame]:
