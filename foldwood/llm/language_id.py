@@ -203,7 +203,6 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     fields = [names.take(labels[first]), tokens.positions[first], tokens.positions[last] + 1]
     spans = pa.StructArray.from_arrays(fields, ["lang", "start", "end"])
     spans = lists_of(spans, np.searchsorted(first, tokens.bounds))
-    spans = lists_of(spans, np.searchsorted(runs[:-1], tokens.bounds))
     return pa.StructArray.from_arrays(
         [names.take(best), score, spans], ["lang_pred", "score", "lang_spans"]
     )
