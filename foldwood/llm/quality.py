@@ -1,6 +1,6 @@
 """Grading documents with an ordinal regression on hashed text.
 
-All grades share one weight per hashed word and word shape, and differ only in ordered thresholds.
+All grades share one weight per hashed word, stem and shape, and differ only in ordered thresholds.
 One score therefore gives both an expected grade and the probability of reaching any grade. Scoring
 is a map over the scan with no shuffle.
 """
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from foldwood.llm.columns import with_fields
 from foldwood.llm.ordinal import SparseRows, fit_ordinal, sigmoid
-from foldwood.llm.texts import hashes_of, lists_of, owners_of, split_words, text_function
+from foldwood.llm.texts import hashes_of, lists_of, owners_of, scramble, split_words, text_function
 
 WORD_FEATURES = 2**20
 SHAPE_FEATURES = 2**12
+STEM_LETTERS = 4
 REPEAT_DISTANCES = (1, 2, 3)
 N_FEATURES = WORD_FEATURES + SHAPE_FEATURES + len(REPEAT_DISTANCES)
 EDGE_PUNCTUATION = ".,;:!?\"'()[]«»“”‘’"
@@ -111,8 +112,9 @@ def is_selected(tail_probability: Column, min_probability: float = 0.5) -> Colum
 def text_features(texts: pa.Array) -> SparseRows:
     """Per text, the square root of the share of its words that have each feature.
 
-    A word has its hashed spelling and shape, and one feature for each short distance at which it
-    repeats an earlier word. Roots keep long and short texts on one scale and let rare words count.
+    A word has its hashed spelling, its stem, which its inflections share, and its shape. It has one
+    more feature for each short distance at which it repeats an earlier word. The roots keep long
+    and short texts on one scale, and let rare words count.
     """
     words = split_words(texts)
     coded, owners = words.values.dictionary_encode(), words.owners
@@ -122,12 +124,15 @@ def text_features(texts: pa.Array) -> SparseRows:
         shapes = shapes.dictionary_encode()
         shapes = pc.replace_substring_regex(shapes.dictionary, pattern, mark).take(shapes.indices)
     spellings = pc.utf8_lower(pc.utf8_trim(coded.dictionary, EDGE_PUNCTUATION))
+    stems = pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS).dictionary_encode()
+    features = [
+        hashes_of(spellings) % WORD_FEATURES,
+        scramble(hashes_of(stems.dictionary))[stems.indices.to_numpy()] % WORD_FEATURES,
+        hashes_of(shapes) % SHAPE_FEATURES + WORD_FEATURES,
+    ]
 
     first = owners * N_FEATURES
-    cells = [
-        first + (hashes_of(spellings) % WORD_FEATURES).astype(np.int64)[codes],
-        first + WORD_FEATURES + (hashes_of(shapes) % SHAPE_FEATURES).astype(np.int64)[codes],
-    ]
+    cells = [first + feature.astype(np.int64)[codes] for feature in features]
     for place, distance in enumerate(REPEAT_DISTANCES, WORD_FEATURES + SHAPE_FEATURES):
         repeats = codes[distance:] == codes[:-distance]
         repeats &= owners[distance:] == owners[:-distance]

@@ -23,7 +23,7 @@ def test_held_out_documents_are_graded_in_order(spark, data_folder):
     rows = quality.grade_documents(held_out, model, CLEAN).drop("text").toPandas()
 
     kept = (rows.tail_probability >= 0.5).groupby(rows.grade).mean()
-    assert kept[CLEAN] >= 0.99 and kept[TOXIC] <= 0.25 and kept[JUNK] <= 0.02
+    assert kept[CLEAN] >= 0.99 and kept[TOXIC] <= 0.08 and kept[JUNK] <= 0.02
     assert rows.groupby("grade").expected_grade.mean().tolist() == approx([0, 1, 2], abs=0.3)
 
 
