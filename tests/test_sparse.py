@@ -80,6 +80,11 @@ def test_scores_are_those_of_the_minimiser(tables):
     assert (scores.prediction == (scores.probability > 0.5)).all()
 
 
+def test_features_too_many_to_broadcast_give_the_same(odd, tiny_limits):
+    test_ten_iterations_close_most_of_the_gap(odd)
+    test_scores_are_those_of_the_minimiser(odd)
+
+
 def test_correlations(tables):
     x, y = dense_samples(tables)
     expected = expected_correlations(pd.concat([x, y.rename(-1)], axis=1))

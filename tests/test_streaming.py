@@ -124,7 +124,10 @@ def test_a_stored_table_counts_the_last_completed_write_of_each_batch(spark, tmp
     assert_same_rows(table.read(), [("a", 1_111)])
     assert_same_rows(table.read(before=2), [("a", 11)])
     assert table.next_batch() == 4
-    assert [int(Path(path).name.split("-")[1]) for path in table.superseded_paths()] == [1, 1, 0]
+
+    table.upsert(local_table(spark, [("a", 10_000)], schema), 4)
+    assert_same_rows(table.read(), [("a", 11_111)])
+    assert [int(Path(path).name.split("-")[1]) for path in table.superseded_paths()] == [2, 1, 1, 0]
     with pytest.raises(ValueError, match="cannot write batch 0"):
         table.upsert(local_table(spark, [("a", 1)], schema), 0)
 
