@@ -7,7 +7,7 @@ merged from its bytes, which are linked to their neighbours, by a heap of the po
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -18,10 +18,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwood.llm.columns import with_fields
 from foldwood.llm.perfect_hash import PerfectHash
 from foldwood.llm.texts import Memo, joined_lists, limit_arrow_batches, per_worker, text_function
 from foldwood.llm.vocabularies import SPLIT_PATTERN
 
+_SOME_SYMBOL = "\N{REPLACEMENT CHARACTER}"
+
 
 def encode(
     docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text: str = "text"
@@ -31,10 +34,7 @@ def encode(
     A null or empty text has no ids. Of equal merges the leftmost goes first. Every row is encoded
     whole and on its own, repeated rows included; a pre-token of n bytes costs O(n log n).
     """
-    missing = [byte for byte in range(256) if bytes([byte]) not in ranks]
-    if missing:
-        raise ValueError(f"a byte-level vocabulary needs every single byte, but lacks {missing}")
-    encoder = per_worker(docs.sparkSession, lambda: Encoder(ranks, pattern))
+    encoder = _shared_encoder(docs, ranks, pattern)
     token_ids = text_function(docs.sparkSession, lambda texts: encoder()(texts), "array<int>")
     return docs.withColumn("token_ids", token_ids(text))
 
@@ -45,6 +45,36 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids")
     It is null for a null list, and for a list with a null id or one that is not in ``ranks``.
     """
     limit_arrow_batches(docs.sparkSession)
+    return docs.withColumn("decoded", F.arrow_udf(_decoder(ranks), "binary")(ids))
+
+
+def round_trip(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text: str = "text"
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task rather than two."""
+    encoder, decode_batch = _shared_encoder(docs, ranks, pattern), _decoder(ranks)
+    names = ["token_ids", "decoded"]
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder()(texts)
+        return pa.StructArray.from_arrays([ids, decode_batch(ids)], names)
+
+    result = text_function(docs.sparkSession, both, "token_ids array<int>, decoded binary")
+    return with_fields(docs, result(text), names)
+
+
+def _shared_encoder(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str
+) -> Callable[[], Encoder]:
+    missing = [byte for byte in range(256) if bytes([byte]) not in ranks]
+    if missing:
+        raise ValueError(f"a byte-level vocabulary needs every single byte, but lacks {missing}")
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must have no capturing groups")
+    return per_worker(docs.sparkSession, lambda: Encoder(ranks, pattern))
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
     tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
     unknown = len(tokens) - 1
@@ -55,8 +85,7 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids")
         joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
-    decoded = F.arrow_udf(decode_batch, "binary")
-    return docs.withColumn("decoded", decoded(ids))
+    return decode_batch
 
 
 class Encoder:
@@ -66,11 +95,10 @@ class Encoder:
         self._ranks, self._ids = ranks, list(ranks.values())
         self._whole_tokens = PerfectHash(pa.array(list(ranks), pa.binary()))
         self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("the split pattern must have no capturing groups")
         self._memo = Memo(self._encode_pre_tokens)
         newest = _letters_unknown_to_tiktoken()
-        self._any_newest, self._as_symbols = f"[\ufffd{newest}]", dict.fromkeys(map(ord, newest), "\ufffd")
+        self._any_newest = f"[{_SOME_SYMBOL}{newest}]"
+        self._as_symbols = dict.fromkeys(map(ord, newest), _SOME_SYMBOL)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         has_newest = pc.match_substring_regex(texts, self._any_newest).to_pylist()
@@ -127,9 +155,8 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 def _letters_unknown_to_tiktoken() -> str:
     """Letters and digits that are too new for tiktoken's Unicode tables, where they are symbols."""
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    pattern = r"[\p{L}\p{N}]"
-    sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    ranks, pattern = {bytes([byte]): byte for byte in range(256)}, r"[\p{L}\p{N}]"
+    sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     letters = "".join(regex.findall(f"{pattern}+", everything))
     return "".join(sorted(set(letters) - set(sieve.decode(sieve.encode_ordinary(letters)))))

@@ -36,7 +36,7 @@ LANGUAGE_FOLDS = 5
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; report its token count and digests of ids and bytes."""
     ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY))
-    docs = byte_bpe.decode(byte_bpe.encode(read_documents(spark, sf_dir), ranks), ranks)
+    docs = byte_bpe.round_trip(read_documents(spark, sf_dir), ranks)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return docs.select(
         "doc_id",
