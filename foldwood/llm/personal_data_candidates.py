@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldwood.llm.columns import bind
 from foldwood.llm.spans import matches
 
 
