@@ -15,7 +15,7 @@ from foldwood.functions.expressions import array_literal, quoted
 from foldwood.functions.numbers import finite_or_null
 from foldwood.operators.batches import added_up
 from foldwood.operators.ordering import RowOrder
-from foldwood.runtime import before_expanding, checkpoint
+from foldwood.runtime import before_expanding, checkpoint, local_table
 
 LABEL_POSITION = -1
 # Sparse samples are multiplied in dense tiles of this many features, which bounds a task's memory.
@@ -43,27 +43,37 @@ def _correlate(
     """Correlate each pair over the rows where both values are finite, in one aggregation.
 
     Spark's ``corr`` raises on a constant column, and float noise can hide that a column is
-    constant, so the extremes decide whether a correlation is defined.
+    constant, so the extremes decide whether a correlation is defined. A row is expanded into its
+    pairs only on its way into the partial aggregate. One wide aggregate would be slower, as it is
+    too large for whole-stage code generation.
     """
     if not pairs:
         raise UnusableInputError("there are no numeric columns to correlate")
-    values = [finite_or_null(F.col(quoted(name))).alias(f"_{n}") for n, name in enumerate(columns)]
-    summaries = []
-    for a, b in pairs:
-        x, y = f"nvl2(_{b}, _{a}, NULL)", f"nvl2(_{a}, _{b}, NULL)"
-        ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-        varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-        correlation = f"IF({varies}, {'1D' if a == b else ratio}, NULL)"
-        summaries.append(f"struct({a}, {b}, count({x}), {correlation})")
-    summarised = F.expr(f"array({', '.join(summaries)})").alias("_pairs")
-    per_pair = F.inline("_pairs").alias("_a", "_b", "n", "_ratio")
+    firsts, seconds = (array_literal(side, "int") for side in zip(*pairs))
     names = array_literal(columns, "string")
-    return rows.select(*by, *values).groupBy(*by).agg(summarised).select(*by, per_pair).select(
+    first, second = F.get(firsts, "_pair"), F.get(seconds, "_pair")
+    finite = (finite_or_null(F.col(quoted(name))) for name in columns)
+    values = rows.select(*by, F.array(*finite).alias("_values"))
+    if not by:
+        # A row without values counts for nothing, but gives even an empty table all its pairs.
+        values = values.union(local_table(rows.sparkSession, [[None]], "_values array<double>"))
+    observations = (
+        values.withColumn("_pair", F.explode(array_literal(range(len(pairs)), "int")))
+        .withColumns({"_x": F.get("_values", first), "_y": F.get("_values", second)})
+        .selectExpr(*by, "_pair", "nvl2(_y, _x, NULL) AS _x", "nvl2(_x, _y, NULL) AS _y")
+    )
+    moments = observations.groupBy(*by, "_pair").agg(
+        F.count("_x").alias("n"),
+        F.expr("min(_x) < max(_x) AND min(_y) < max(_y)").alias("_varies"),
+        F.expr("try_divide(covar_pop(_x, _y), stddev_pop(_x) * stddev_pop(_y))").alias("_ratio"),
+    )
+    correlation = F.when(first == second, 1.0).otherwise(_within_unit(F.col("_ratio")))
+    return moments.select(
         *by,
-        F.get(names, "_a").alias("col_a"),
-        F.get(names, "_b").alias("col_b"),
+        F.get(names, first).alias("col_a"),
+        F.get(names, second).alias("col_b"),
         "n",
-        _within_unit(F.col("_ratio")).alias("correlation"),
+        F.when(F.col("_varies"), correlation).alias("correlation"),
     )
 
 
