@@ -38,7 +38,7 @@ def test_only_texts_without_letters_are_undetermined(spark, corpus):
 
 def test_a_code_switched_text_falls_into_its_runs(spark, larger_corpus, model):
     unseen = larger_corpus.table("documents").to_pandas().query("doc_id >= 800 and n_chars > 900")
-    texts = unseen.groupby("lang").text.first()
+    texts = unseen.groupby("lang").text.agg(" ".join)
     words = {lang: list(filter(str.isalpha, text.split()))[20:] for lang, text in texts.items()}
     mixed = " ".join([*words["de"][:20], *words["fr"][:50], *words["en"][:30]])
     row = language_id.identify_languages(documents(spark, [mixed]), model).first()
