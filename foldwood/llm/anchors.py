@@ -6,52 +6,107 @@ have equal anchors, and neighbouring windows mostly share theirs, so one row ser
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from foldwood.llm.texts import chunks_of, hashes_of, ranges, scramble, split_words
 
-# An anchor seen this often in one chunk of texts is common. Two of its rows keep it, so that they
-# meet the rest of the corpus; the others, at least two, meet each other under a salted anchor.
+# An anchor seen this often in one chunk of texts is common. Two of its runs keep it, so that they
+# meet the rest of the corpus. The others are surplus: they are settled within the chunk, and joined
+# to their surplus neighbours. No chunk thus sends more than three rows to one anchor.
 COMMON_IN_CHUNK = 4
 
-_FOUND = {"anchor": "bigint", "first": "int", "last": "int", "common": "boolean"}
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def window_anchors(texts: DataFrame, window: int, gram: int) -> DataFrame:
+class _Runs(NamedTuple):
+    """Runs of windows that share an anchor, and how that anchor recurs within the chunk."""
+
+    text: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    anchor: np.ndarray
+    n_earlier: np.ndarray
+    n_all: np.ndarray
+    earliest: np.ndarray
+
+    @property
+    def is_common(self) -> np.ndarray:
+        return self.n_all >= COMMON_IN_CHUNK
+
+    @property
+    def is_surplus(self) -> np.ndarray:
+        return self.is_common & (self.n_earlier >= 2)
+
+
+def gram_anchors(texts: DataFrame, window: int, gram: int, join: bool = True) -> DataFrame:
     """One row per run of windows in ``text`` that share an ``anchor``, with the other columns.
 
-    The windows start at the words ``first`` to ``last``. No chunk of texts sends more than three
-    rows to one anchor, however often it occurs there; ``common`` marks those of which it has more.
+    The windows start at the words ``first`` to ``last``. ``common`` marks the anchors known to be.
+    Without ``join``, surplus runs stay apart, and so equal texts always have equal runs.
     """
+    return _anchors(texts, window, gram, join, lambda runs, _: [runs.is_common], "common boolean")
+
+
+def window_anchors(texts: DataFrame, window: int, windows_per_route: int) -> DataFrame:
+    """As ``gram_anchors``, with each window its own anchor.
+
+    Surplus windows are ``settled``: equal ones get the same ``local_route``, and two of them are
+    its ``local_reference``.
+    """
+
+    def settle(runs: _Runs, salt: np.uint64) -> list[np.ndarray]:
+        route = scramble((runs.earliest // windows_per_route).astype(np.uint64)) ^ salt
+        return [runs.is_surplus, route.view(np.int64), runs.n_earlier < COMMON_IN_CHUNK]
+
+    columns = "settled boolean, local_route bigint, local_reference boolean"
+    return _anchors(texts, window, window, True, settle, columns)
+
+
+def _anchors(
+    texts: DataFrame,
+    window: int,
+    gram: int,
+    join: bool,
+    describe: Callable[[_Runs, np.uint64], list[np.ndarray]],
+    columns: str,
+) -> DataFrame:
     keys = texts.drop("text")
+    added = StructType.fromDDL(f"anchor bigint, first int, last int, {columns}")
+    schema = StructType([*keys.schema, *added])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salts = count((TaskContext.get().partitionId() << 32) + 1)
+        salts = map(np.uint64, count((TaskContext.get().partitionId() << 32) + 1))
         for batch in batches:
-            for rows, chunk in chunks_of(batch["text"]):
-                owners, first, last, anchors = _runs(chunk, window, gram)
-                rank, total = _occurrences(anchors)
-                common = total >= COMMON_IN_CHUNK
-                anchors[common & (rank >= 2)] ^= np.uint64(next(salts))
-                found = [anchors.view(np.int64), first, last, common]
-                own = batch[rows].drop_columns("text").take(owners)
-                yield pa.record_batch([*own.columns, *found], [*own.column_names, *_FOUND])
+            for (rows, chunk), salt in zip(chunks_of(batch["text"]), salts):
+                runs = _runs(chunk, window, gram)
+                notes, surplus = describe(runs, salt), runs.is_surplus
+                # A surplus run has no one to meet, so it gets an anchor of its own.
+                spare = scramble(np.arange(len(surplus), dtype=np.uint64)) ^ salt
+                anchors = np.where(surplus, spare, runs.anchor).view(np.int64)
+
+                opens = np.ones(len(surplus) + 1, bool)
+                if join:
+                    alike = [np.diff(column) == 0 for column in (runs.text, *notes)]
+                    opens[1:-1] = ~np.all([surplus[1:], surplus[:-1], *alike], axis=0)
+                head, tail = np.flatnonzero(opens[:-1]), np.flatnonzero(opens[1:])
+                own = batch[rows].drop_columns("text").take(runs.text[head])
+                found = [anchors[head], runs.first[head], runs.last[tail]]
+                found += [note[head] for note in notes]
+                yield pa.record_batch([*own.columns, *found], schema.names)
 
     # The sort makes a task that is run again form the same chunks.
-    ordered = texts.sortWithinPartitions(*keys.columns)
-    schema = ", ".join([keys.schema.toDDL(), *map(" ".join, _FOUND.items())])
-    return ordered.mapInArrow(find, schema)
+    return texts.sortWithinPartitions(*keys.columns).mapInArrow(find, schema)
 
 
-def _runs(texts: pa.Array, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Each run's text, its first and last window, and its anchor."""
+def _runs(texts: pa.Array, window: int, gram: int) -> _Runs:
     words = split_words(texts)
     coded = words.values.dictionary_encode()
     hashes = np.pad(hashes_of(coded.dictionary)[coded.indices.to_numpy()], (0, window))
@@ -67,7 +122,8 @@ def _runs(texts: pa.Array, window: int, gram: int) -> tuple[np.ndarray, ...]:
     first, last = starts[edges[:-1]], starts[edges[1:] - 1]
     owners = np.searchsorted(words.bounds, first, side="right") - 1
     first, last = ((place - words.bounds[owners]).astype(np.int32) for place in (first, last))
-    return owners, first, last, grams[chosen[edges[:-1]]]
+    anchors = grams[chosen[edges[:-1]]]
+    return _Runs(owners, first, last, anchors, *_occurrences(anchors))
 
 
 def _leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -82,10 +138,11 @@ def _leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
     return places
 
 
-def _occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each value, how many equal ones stand before it, and how many there are in all."""
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    """For each value: the equal ones before it, all equal ones, and the place of the earliest."""
     order = np.argsort(values, kind="stable")
     _, sizes = np.unique(values[order], return_counts=True)
-    rank, total = np.empty((2, len(values)), np.int64)
-    rank[order], total[order] = ranges(0 * sizes, sizes), np.repeat(sizes, sizes)
-    return rank, total
+    n_earlier = ranges(0 * sizes, sizes)
+    found = np.empty((3, len(values)), np.int64)
+    found[:, order] = n_earlier, np.repeat(sizes, sizes), order[np.arange(len(order)) - n_earlier]
+    return found

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwood.llm.anchors import window_anchors
+from foldwood.llm.anchors import gram_anchors, window_anchors
 from foldwood.llm.columns import attach, bind, text_digest, unused_name, with_fields
 from foldwood.llm.suffix_automaton import RepeatAutomaton
 from foldwood.llm.texts import WORD, limit_arrow_batches, per_worker, split_words, text_function
@@ -35,6 +35,7 @@ SHARD_BYTES = 2**19
 BROADCAST_REFERENCE_BYTES = 4 * 2**20
 STREAMED_BYTES_PER_TASK = 16 * 2**20
 
+_PASSAGE = ["doc", "start"]
 _MATCHES = "doc binary, start int, end int"
 _WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
@@ -85,44 +86,58 @@ def _routed_passages(texts: DataFrame, window: int) -> DataFrame:
     Each window lies in at most one passage. If it is repeated, the reference passages of its route
     hold it at least twice. A route is a stretch of the first text with the anchor, so neighbouring
     windows mostly share it and travel as one passage, and its reference has a bounded size.
+
+    Text under an anchor that is too common for one shard tries again with longer grams, which sheds
+    the unique text around boilerplate. What is common even then is routed window by window.
     """
-    alike = Window.partitionBy("anchor")
-    runs = window_anchors(texts, window, gram=window // 3 + 1).withColumns(
-        {
-            "n": F.count("*").over(alike),
-            "common": F.max("common").over(alike),
-            "route": F.min(_place("doc")).over(alike),
-        }
-    )
-    is_rare = ~F.col("common") & (F.col("n") <= FEW_OCCURRENCES)
-    runs = runs.where("n > 1").withColumns(
-        {"route": F.when(is_rare, F.col("route")), "in_reference": is_rare}
-    )
+    runs = gram_anchors(texts, window, window // 3 + 1, join=False)
+    runs = _routed_by_gram(runs, ["doc"], F.lit(1))
     ranged = attach(texts, {"doc": F.col("doc")}, checkpoint(_merged(runs, ["doc"])))
-    passages = ranged.where(F.isnotnull("ranges")).select("doc", F.inline(_cut(F.lit(0), window)))
-    passages = checkpoint(passages.groupBy(*passages.columns).agg(F.count("*").alias("copies")))
+    first = ranged.where(F.isnotnull("ranges")).select("doc", F.inline(_cut(F.lit(0), window)))
+    first = checkpoint(first.groupBy(*first.columns).agg(F.count("*").alias("copies")))
 
-    common = passages.where("NOT in_reference").select("doc", "start", "copies", "text")
-    return passages.where("in_reference").unionByName(checkpoint(_route_by_window(common, window)))
+    common = _unrouted(first)
+    runs = gram_anchors(common, window, window - window // 6)
+    second = _cut_again(common, _routed_by_gram(runs, _PASSAGE, F.col("copies")), window)
 
+    common = _unrouted(second)
+    runs = window_anchors(common, window, WORDS_PER_ROUTE)
+    third = _cut_again(common, _routed_by_window(runs), window)
+    return first.unionByName(second).where("in_reference").unionByName(third)
 
-def _route_by_window(passages: DataFrame, window: int) -> DataFrame:
-    """Route passages whose anchors are too common for one shard, with each window its own anchor.
 
-    Windows with equal 64-bit hashes all go one way, and just two of them enter the reference.
-    """
+def _routed_by_gram(runs: DataFrame, keys: list[str], copies: Column) -> DataFrame:
+    """The runs whose anchor recurs. If it does so rarely, all of them enter the reference."""
     alike = Window.partitionBy("anchor")
-    in_turn = alike.orderBy("place", "first")
-    runs = window_anchors(passages, window, gram=window).withColumn("place", _place("doc", "start"))
-    runs = runs.withColumns(
-        {
-            "n": F.sum("copies").over(in_turn.rowsBetween(-1, 1)),
-            "route": F.first("place").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)),
-            "in_reference": F.row_number().over(in_turn) <= 2,
-        }
-    )
-    ranged = passages.join(_merged(runs.where("n > 1"), ["doc", "start"]), ["doc", "start"])
-    return ranged.select("doc", "copies", F.inline(_cut(F.col("start"), window)))
+    is_rare = ~F.max("common").over(alike) & (F.count("*").over(alike) <= FEW_OCCURRENCES)
+    judged = runs.withColumns({
+        "recurs": F.col("common") | (F.sum(copies).over(alike) > 1),
+        "route": F.when(is_rare, F.min(_place(*keys)).over(alike)),
+        "in_reference": is_rare,
+    })
+    return judged.where("recurs")
+
+
+def _routed_by_window(runs: DataFrame) -> DataFrame:
+    """The windows that recur. Those with equal 64-bit hashes go one way; two are the reference."""
+    in_turn, settled = Window.partitionBy("anchor").orderBy("place", "first"), F.col("settled")
+    route = F.first("place").over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
+    is_early = F.row_number().over(in_turn) <= 2
+    judged = runs.withColumn("place", _place(*_PASSAGE)).withColumns({
+        "recurs": settled | (F.sum("copies").over(in_turn.rowsBetween(-1, 1)) > 1),
+        "route": F.when(settled, F.col("local_route")).otherwise(route),
+        "in_reference": F.when(settled, F.col("local_reference")).otherwise(is_early),
+    })
+    return judged.where("recurs")
+
+
+def _unrouted(passages: DataFrame) -> DataFrame:
+    return passages.where("NOT in_reference").select(*_PASSAGE, "copies", "text")
+
+
+def _cut_again(passages: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    ranged = passages.join(_merged(runs, _PASSAGE), _PASSAGE)
+    return checkpoint(ranged.select("doc", "copies", F.inline(_cut(F.col("start"), window))))
 
 
 def _place(*keys: str) -> Column:

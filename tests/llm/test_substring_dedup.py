@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from foldwood.llm import queries, queries_sql, substring_dedup
-from foldwood.llm.anchors import window_anchors
+from foldwood.llm.anchors import gram_anchors, window_anchors
 from foldwood.llm.suffix_automaton import RepeatAutomaton
 from tests.llm import brute_force
 from tests.llm.corpora import documents, numbered_words
@@ -48,10 +48,12 @@ def test_kept_words_keep_their_white_space(spark):
     assert_same_rows(left, [(0, "a\n\nb c  d"), (1, "e"), (3, " f\tg "), (4, ""), (5, None)])
 
 
-def test_a_passage_in_every_text_does_not_gather_under_one_anchor(spark, small_pieces):
-    texts = [f"own{n} {numbered_words(0, 50)}" for n in range(3_000)]
-    anchors = window_anchors(documents(spark, texts), window=35, gram=12)
-    assert anchors.groupBy("anchor").count().agg(F.max("count")).first()[0] < 150
+def test_a_passage_in_every_text_costs_few_rows_under_no_one_anchor(spark, small_pieces):
+    docs = documents(spark, [f"own{n} {numbered_words(0, 60)}" for n in range(3_000)])
+    for anchors in (gram_anchors(docs, 35, gram=12), window_anchors(docs, 35, 1_024)):
+        per_anchor = anchors.groupBy("anchor").count()
+        n_rows, most = per_anchor.agg(F.sum("count"), F.max("count")).first()
+        assert n_rows < 4 * 3_000 and most < 150
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
