@@ -3,6 +3,9 @@
 Equal vectors collapse into one. Each distinct vector joins one coarse list and probes the lists
 near it. Table lookups on the members' codes shortlist pairs, and exact cosines decide. A task
 returns link counts and a spanning forest, never the pairs.
+
+The core of a list lies within half the threshold's angle of its direction. Any two of its vectors
+link, so they are only counted. A huge crowd of near copies thus costs linear time.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ SMALLEST_SAMPLE = 6_000
 TILE_VALUES = 3_000_000
 PAIRS_PER_STEP = 250_000
 QUERIES_PER_STEP = 512
-# Covers the single-precision rounding in the table lookups.
+# Covers the single-precision rounding in the index.
 ROUNDING_SLACK = 1e-4
 
 _FINDINGS = f"{LINKS}, n_links bigint"
@@ -107,11 +110,11 @@ def _fit(
 def _search(
     nodes: DataFrame, n_nodes: int, quantiser: ProductQuantiser, threshold: float
 ) -> DataFrame:
-    """``_FINDINGS``: spanning links, and rows without a parent that count a node's links."""
+    """``_FINDINGS``: rows with a spanning link, with some of a node's link count, or both."""
     narrow = nodes.select("node", "copies", "vector")
-    entry = "home int, lists array<int>, codes array<tinyint>, error float"
-    indexed = narrow.mapInArrow(partial(_index, quantiser), f"{narrow.schema.toDDL()}, {entry}")
-    indexed = checkpoint(indexed)
+    entry = "home int, in_core boolean, lists array<int>, codes array<tinyint>, error float"
+    index = partial(_index, quantiser, threshold)
+    indexed = checkpoint(narrow.mapInArrow(index, f"{narrow.schema.toDDL()}, {entry}"))
 
     # Lists share buckets, and a vector travels once to a bucket for all that it probes there.
     tile_rows = max(TILE_VALUES // quantiser.width, 2)
@@ -120,22 +123,34 @@ def _search(
     probes = indexed.drop("codes", "error").withColumn("bucket", F.explode(buckets))
     members = indexed.drop("lists").withColumn("bucket", F.col("home") % n_buckets)
     search = partial(_search_tile, quantiser, threshold)
-    return meet_in_tiles(probes, members, search, _FINDINGS, tile_rows)
+    return meet_in_tiles(probes, members, search, _FINDINGS, tile_rows).union(_link_cores(indexed))
+
+
+def _link_cores(indexed: DataFrame) -> DataFrame:
+    inner = indexed.where("in_core").select("home", "node", "copies")
+    cores = inner.groupBy("home").agg(F.min("node").alias("first"), F.sum("copies").alias("size"))
+    # There is at most one core per list, and the lists are bounded by the sample.
+    return inner.join(F.broadcast(cores), "home").selectExpr(
+        "node", "nullif(first, node) AS parent", "size - copies AS n_links"
+    )
 
 
 def _index(
-    quantiser: ProductQuantiser, batches: Iterator[pa.RecordBatch]
+    quantiser: ProductQuantiser, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    core_cosine = math.sqrt((1 + threshold) / 2) + ROUNDING_SLACK
     for whole in batches:
         for start in range(0, whole.num_rows, ROWS_PER_PRODUCT):
             batch = whole.slice(start, ROWS_PER_PRODUCT)
             units = _Vectors(batch["vector"], quantiser.width).units
             homes, probed = quantiser.lists(units)
+            in_core = (units * quantiser.directions[homes]).sum(axis=1) >= core_cosine
             # A pair is sought from the lower of its two lists only, so it is counted once.
-            probed &= np.arange(probed.shape[1]) >= homes[:, None]
+            probed &= np.arange(probed.shape[1]) >= (homes + in_core)[:, None]
             codes, errors = quantiser.encode(units, homes)
             entry = {
                 "home": homes.astype(np.int32),
+                "in_core": in_core,
                 "lists": lists_of(np.nonzero(probed)[1].astype(np.int32), bounds_of(probed.sum(1))),
                 "codes": lists_of(codes.ravel().view(np.int8), bounds_of(list(map(len, codes)))),
                 "error": errors,
@@ -153,6 +168,8 @@ def _search_tile(
     codes = padded_matrix(members["codes"], dtype=np.uint8)
     # By the triangle inequality, no code of a true neighbour lies farther away than this.
     reach = (math.sqrt(2 - 2 * threshold) + members["error"].to_numpy()) ** 2 + ROUNDING_SLACK
+    # Within a list the lower node seeks the higher. The core seeks nothing, so all seek it.
+    turn = np.where(members["in_core"].to_numpy(), nodes.max() + 1, nodes[: len(members)])
     probed = pc.list_flatten(probes["lists"]).to_numpy()
     prober = len(members) + pc.list_parent_indices(probes["lists"]).to_numpy()
 
@@ -165,7 +182,7 @@ def _search_tile(
             asking = visitors[start : start + step]
             distances = quantiser.squared_distances(vectors.units[asking], home, codes[inside])
             shortlist = distances <= reach[inside, None]
-            shortlist &= (homes[asking] != home) | (nodes[asking] < nodes[inside, None])
+            shortlist &= (homes[asking] != home) | (nodes[asking] < turn[inside, None])
             left, right = vectors.close_pairs(inside, asking, shortlist, threshold)
             forest.unite(left, right)
             np.add.at(n_links, left, copies[right])

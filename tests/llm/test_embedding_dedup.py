@@ -33,6 +33,14 @@ def test_a_crowded_list_is_split_over_tiles(spark, odd_corpus, small_pieces):
     test_query_matches_brute_force(spark, odd_corpus)
 
 
+def test_a_crowd_with_a_tight_core_and_a_loose_rim(spark):
+    random = np.random.default_rng(0)
+    noise = random.normal(size=(900, 64)) * np.repeat([0.02, 0.24, 50.0], 300)[:, None]
+    rows = list(enumerate((random.normal(size=64) + noise).tolist()))
+    rows += [(900, rows[0][1]), (901, rows[300][1])]
+    assert_same_rows(near_duplicate_vectors(local_table(spark, rows, VECTORS)), groups_of(rows))
+
+
 @pytest.mark.parametrize("pull", [0.0, 1.0])
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, pull):
     random = np.random.default_rng(0)
