@@ -47,9 +47,8 @@ def fit_ordinal(
     weights, scales = np.zeros(matrix.shape[1]), np.ones(len(used))
     spacing = np.zeros(levels.max())
     for _ in range(ROUNDS):
-        scaled = _scaled_columns(matrix, used, scales)
         start = np.append(spacing, weights[used] / scales)
-        best = minimise(lambda x: _loss(x, scaled, levels, penalty), start, STEPS_PER_ROUND)
+        best = _ridge_fit(_scaled_columns(matrix, used, scales), levels, penalty, start)
         spacing, fitted = np.split(best, [len(spacing)])
         weights = np.zeros(matrix.shape[1])
         weights[used] = fitted * scales
@@ -60,12 +59,18 @@ def fit_ordinal(
     return weights, _thresholds(spacing)
 
 
+def _ridge_fit(
+    matrix: SparseRows, levels: np.ndarray, penalty: float, start: np.ndarray
+) -> np.ndarray:
+    return minimise(lambda point: _loss(point, matrix, levels, penalty), start, STEPS_PER_ROUND)
+
+
 def _scaled_columns(matrix: SparseRows, used: np.ndarray, scales: np.ndarray) -> SparseRows:
-    place = np.full(matrix.shape[1], -1)
+    place = np.full(matrix.shape[1], -1, np.int32)
     place[used] = np.arange(len(used))
     kept = place[matrix.columns] >= 0
     columns = place[matrix.columns[kept]]
-    values = matrix.values[kept] * scales[columns]
+    values = matrix.values[kept] * scales.astype(matrix.values.dtype)[columns]
     return SparseRows(matrix.rows[kept], columns, values, (matrix.shape[0], len(used)))
 
 

@@ -65,11 +65,12 @@ def fit_quality(
     entries = text_function(docs.sparkSession, _entries, "array<struct<column: int, value: float>>")
     sample = texts.select("id", "grade", entries("text").alias("entries"))
     sample = sample.where("size(entries) > 0").toArrow().sort_by("id")
+    pa.default_memory_pool().release_unused()
 
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(N_FEATURES, np.float32))
-    lists = sample["entries"].combine_chunks()
+    (lists,) = sample.combine_chunks()["entries"].chunks
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     rows = owners_of(lists.offsets.to_numpy())
     matrix = SparseRows(rows, columns, values, (len(levels), N_FEATURES))
