@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwood.datasets import PASSENGER_FEATURES, PASSENGER_NUMBERS, TRIAL_FEATURES, TRIAL_LABELS
 from foldwood.jobs import scoring
-from foldwood.operators import holdout, pipelines, profile
+from foldwood.operators import holdout, pipelines, profile, roc
 from foldwood.operators.linear import multinomial, per_group, validation
 from foldwood.operators.prepare import drop_incomplete, with_test_flag
 from foldwood.plans.inputs import passenger_folds, training_passengers
@@ -46,6 +46,13 @@ def tree_holdout_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _holdout_scores(spark, sf_dir, pipelines.binned_tree(), "leaf_id")
 
 
+def survival_roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both recalls and the accuracy with each test passenger's probability as the threshold."""
+    classifier = pipelines.logistic_regression()
+    _, scored = holdout.fit_and_score(_split(spark, sf_dir), PASSENGER_FEATURES, classifier)
+    return roc.roc_point_per_row(scored.where("is_test"), ["passenger_id"])
+
+
 def logistic_vs_tree_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Logistic regression against the binned tree, on the very same test passengers."""
     split = _split(spark, sf_dir)
