@@ -1,8 +1,9 @@
-"""From raw, headerless trial files to a cross-validated exact tree and a correlation matrix."""
+"""From balance trials to a cross-validated or a pruned exact tree, and a correlation matrix."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from foldwood.operators import metrics
 from foldwood.operators.correlation import correlation_matrix
 from foldwood.operators.folds import contiguous_folds
 from foldwood.operators.profile import numeric_columns
+from foldwood.operators.trees.classifier import ExactTreeModel
+from foldwood.operators.trees.pruning import TRAIN_SHARE, fit_pruned_tree
 from foldwood.operators.trees.validation import fold_measures
 from foldwood.runtime import cached, log_report
 from foldwood.sources.ingest import accepted
@@ -53,6 +56,16 @@ def run_cross_validation(
     return CrossValidationReport(per_fold, summary)
 
 
+def save_pruned_tree(
+    trials: DataFrame, output: str, train_share: Fraction = TRAIN_SHARE
+) -> ExactTreeModel:
+    """Grow a tree on the earlier trials, prune it on the later ones, and save it in ``output``."""
+    nodes = fit_pruned_tree(trials, TRIAL_FEATURES, ["trial_id"], train_share).nodes
+    nodes.write.parquet(output)
+    stored = trials.sparkSession.read.schema(nodes.schema).parquet(output)
+    return ExactTreeModel(stored, [*TRIAL_FEATURES])
+
+
 def run_correlation(spark: SparkSession, source: LineSource) -> DataFrame:
     """The correlation matrix of the numeric columns of the good lines."""
     trials = accepted(parse_trial_lines(unnumbered_lines(spark, source)))

@@ -30,11 +30,22 @@ def fold_measures(
     max_depth: int | None = None,
 ) -> DataFrame:
     """Per fold and counting: the sizes of its sets and tree, and its five weighted measures."""
+    return fold_report(folds, features, countings, max_depth).drop("n_train_correct")
+
+
+def fold_report(
+    folds: Folds,
+    features: Sequence[str],
+    countings: Sequence[str] = (metrics.STANDARD,),
+    max_depth: int | None = None,
+) -> DataFrame:
+    """The ``fold_measures`` with ``n_train_correct``, which shows how far each tree overfits."""
     outcomes = checkpoint(_outcomes(_cells_per_fold(folds, features), max_depth))
     sizes = outcomes.groupBy("fold").agg(
         (folds.n_rows - F.sum("n")).alias("n_train"),
         F.sum("n").alias("n_test"),
         F.sum("n_leaves").alias("n_leaves"),
+        F.sum("n_train_correct").alias("n_train_correct"),
         metrics.correct_rows().alias("n_correct"),
     )
     return sizes.join(metrics.weighted_measures(outcomes, ["fold"], countings).drop("n"), "fold")
@@ -148,14 +159,20 @@ def _prediction() -> Column:
 
 
 def _outcomes(cells: Cells, max_depth: int | None) -> DataFrame:
-    """Grow the trees and count their confusion cells, over which ``n_leaves`` adds up per tree.
+    """Grow the trees and count their confusion cells.
 
-    Leaves that no test row reaches are counted in cells without a label.
+    ``n_leaves`` and ``n_train_correct`` add up over a tree's cells. Leaves that no test row reaches
+    are counted in cells without a label.
     """
     leaves = grow_from_cells(cells, max_depth).where(F.isnull("threshold"))
     tested = F.posexplode_outer("held_counts").alias("place", "tested")
+    once_per_leaf = F.expr("nvl(place, 0) = 0")
     return (
-        leaves.select(*cells.by, "fold", _prediction().alias("prediction"), tested)
-        .groupBy(*cells.by, "fold", "tested.label", "prediction")
-        .agg(F.sum("tested.n").alias("n"), F.expr("count_if(nvl(place, 0) = 0) AS n_leaves"))
+        leaves.select(*cells.by, "fold", majority(F.col("class_counts")).alias("top"), tested)
+        .groupBy(*cells.by, "fold", "tested.label", F.col("top.label").alias("prediction"))
+        .agg(
+            F.sum("tested.n").alias("n"),
+            F.count_if(once_per_leaf).alias("n_leaves"),
+            F.sum(F.when(once_per_leaf, F.col("top.n"))).alias("n_train_correct"),
+        )
     )

@@ -27,9 +27,12 @@ def passenger_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, Feat
     return encoder.transform(passengers).select("passenger_id", "label", "features"), encoder
 
 
-def passenger_folds(spark: SparkSession, folder: str, n_folds: int) -> Folds:
+def passenger_folds(
+    spark: SparkSession, folder: str, n_folds: int, train_only_chunks: int = 0
+) -> Folds:
     """Consecutive folds of the training passengers, in id order."""
-    return contiguous_folds(training_passengers(spark, folder), ["passenger_id"], n_folds)
+    passengers = training_passengers(spark, folder)
+    return contiguous_folds(passengers, ["passenger_id"], n_folds, train_only_chunks)
 
 
 def trial_folds(

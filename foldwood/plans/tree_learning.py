@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwood.datasets import PASSENGER_NUMBERS, TRIAL_FEATURES
-from foldwood.jobs.balance import FOLDS, TRAIN_ONLY_CHUNKS
+from foldwood.jobs.balance import FOLDS, TRAIN_ONLY_CHUNKS, save_pruned_tree
+from foldwood.operators import metrics
 from foldwood.operators.prepare import drop_incomplete
 from foldwood.operators.trees import binning, splits, validation
 from foldwood.operators.trees.classifier import ExactTreeClassifier
@@ -14,10 +15,10 @@ from foldwood.operators.trees.growth import grow_trees
 from foldwood.operators.trees.leaves import node_class_counts
 from foldwood.operators.trees.rules import tree_rules
 from foldwood.plans.inputs import passenger_folds, training_passengers, training_trials, trial_folds
+from foldwood.runtime import log_report, new_folder
 from foldwood.sources.tables import read_table
 
 ABLATION_FOLDS = 5
-PASSENGER_FOLDS = 10
 
 
 def split_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,11 +91,19 @@ def cross_validation_fold_measures(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def exact_tree_continuous_cross_validation(
-    spark: SparkSession, sf_dir: str, max_depth: int | None = 5
+    spark: SparkSession, sf_dir: str, n_folds: int = FOLDS, max_depth: int | None = 5
 ) -> DataFrame:
-    """The size and the five measures of the unbinned survival tree of each of ten folds."""
-    folds = passenger_folds(spark, sf_dir, PASSENGER_FOLDS)
-    return validation.fold_measures(folds, PASSENGER_NUMBERS, max_depth=max_depth).drop("counting")
+    """The size, the fit and the five measures of the unbinned survival tree of 100 folds."""
+    folds = passenger_folds(spark, sf_dir, n_folds, TRAIN_ONLY_CHUNKS)
+    report = validation.fold_report(folds, PASSENGER_NUMBERS, max_depth=max_depth).drop("counting")
+    log_report("Means over the folds", metrics.mean_over_folds(report))
+    return report
+
+
+def exact_tree_pruning(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tree of the first 70% of the trials, cut back to what helps on the later ones."""
+    trials = read_table(spark, sf_dir, "balance_trials")
+    return save_pruned_tree(trials, new_folder(spark, "pruned-tree")).nodes.drop("class_counts")
 
 
 def out_of_fold_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

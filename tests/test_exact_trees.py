@@ -23,7 +23,7 @@ from foldwood.operators.trees.growth import grow_trees
 from foldwood.operators.trees.leaves import node_class_counts
 from foldwood.operators.trees.rules import tree_rules
 from foldwood.operators.trees.subtrees import finish_subtrees
-from foldwood.operators.trees.validation import fold_measures
+from foldwood.operators.trees.validation import fold_measures, fold_report
 from foldwood.plans.inputs import trial_folds
 from foldwood.plans.inputs_sql import TRAINING_PASSENGERS, TRAINING_TRIALS
 from foldwood.plans.raw_files_sql import BALANCE_ROWS_INGEST
@@ -34,6 +34,7 @@ from tests.support import assert_same_rows
 
 FEATURES = list(TRIAL_FEATURES)
 TRIALS_IN_ORDER = f"SELECT * FROM {TRAINING_TRIALS} ORDER BY trial_id"
+PASSENGERS_IN_ORDER = f"SELECT * FROM {TRAINING_PASSENGERS} ORDER BY passenger_id"
 LINES_IN_ORDER = f"SELECT * FROM ({BALANCE_ROWS_INGEST}) WHERE status = 'ok' ORDER BY row_position"
 
 
@@ -264,27 +265,39 @@ def test_stray_labels_in_one_tree_and_in_many(stray):
     test_tree_per_rig(stray, None)
 
 
-def assert_fold_measures(actual, rows, features: list[str], n_folds: int, max_depth: int) -> None:
-    chunk, x, expected = chunk_numbers(len(rows), n_folds), rows[features].to_numpy(), []
+def assert_fold_report(
+    actual, rows, features: list[str], n_folds: int, n_chunks: int, max_depth: int | None
+) -> None:
+    chunk, x, expected = chunk_numbers(len(rows), n_chunks), rows[features].to_numpy(), []
     for fold in range(n_folds):
         tree = Tree(x[chunk != fold], rows.label[chunk != fold].tolist(), max_depth)
         labels, predictions = rows.label[chunk == fold], tree.predict(x[chunk == fold])
         n_leaves = sum(feature is None for feature, _, _ in tree.nodes.values())
-        sizes = (len(rows) - len(labels), len(labels), n_leaves, sum(labels == predictions))
-        expected.append((fold, *sizes, *weighted_measures(labels, predictions)))
+        sizes = (len(rows) - len(labels), len(labels), n_leaves)
+        fitted = rows.label[chunk != fold] == tree.predict(x[chunk != fold])
+        n_correct = sum(fitted), sum(labels == predictions)
+        expected.append((fold, *sizes, *n_correct, *weighted_measures(labels, predictions)))
     assert_same_rows(actual.drop("counting"), expected)
 
 
 def test_stray_labels_in_cross_validation(stray, either_way, monkeypatch):
     monkeypatch.setattr(growth, "WAVE_COPIES", 1)
-    measures = fold_measures(trial_folds(stray.spark, stray.folder, 3), FEATURES, max_depth=2)
-    assert_fold_measures(measures, stray.sql_frame(TRIALS_IN_ORDER), FEATURES, 3, 2)
+    report = fold_report(trial_folds(stray.spark, stray.folder, 3), FEATURES, max_depth=2)
+    assert_fold_report(report, stray.sql_frame(TRIALS_IN_ORDER), FEATURES, 3, 3, 2)
 
 
 def test_cross_validation_on_continuous_features(sample, either_way):
-    passengers = sample.sql_frame(f"SELECT * FROM {TRAINING_PASSENGERS} ORDER BY passenger_id")
-    measures = sample.query("exact_tree_continuous_cross_validation")
-    assert_fold_measures(measures, passengers, list(PASSENGER_NUMBERS), 10, 5)
+    passengers = sample.sql_frame(PASSENGERS_IN_ORDER)
+    report = sample.query("exact_tree_continuous_cross_validation", n_folds=10)
+    assert_fold_report(report, passengers, list(PASSENGER_NUMBERS), 10, 11, 5)
+
+
+def test_a_hundred_continuous_folds_and_their_means(sample, caplog):
+    with caplog.at_level("INFO", "foldwood"):
+        report = sample.query("exact_tree_continuous_cross_validation")
+    passengers = sample.sql_frame(PASSENGERS_IN_ORDER)
+    assert_fold_report(report, passengers, list(PASSENGER_NUMBERS), 100, 101, 5)
+    assert "Means over the folds" in caplog.text and all(name in caplog.text for name in MEASURES)
 
 
 def test_folds_that_agree_share_their_cells(spark, monkeypatch):
