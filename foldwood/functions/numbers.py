@@ -27,3 +27,8 @@ def is_finite(number: Column) -> Column:
 def finite_or_null(number: Column) -> Column:
     """The number as a double, or null where it is NaN or infinite."""
     return F.when(is_finite(number), number.cast("double"))
+
+
+def decimal_or_null(text: Column) -> Column:
+    """The text as a double if it is a decimal number, which is infinite if too large; else null."""
+    return F.when(matches(text, DECIMAL), text.try_cast("double"))

@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from foldwood.operators.correlation import correlation_matrix
-from foldwood.operators.profile import numeric_columns
-from foldwood.runtime import log
-from foldwood.sources.csv_files import read_csv
-from foldwood.sources.text_files import LineSource
+from foldwood.operators.pooled_correlation import matrix_of_moments, part_moments, pooled_moments
+from foldwood.runtime import checkpoint, log_report
+from foldwood.sources.csv_files import data_lines, merged_column_types, profile_columns
+from foldwood.sources.text_files import LineSource, lines_of
 
+ALL_FILES = "all"
 
-def correlate_csv(spark: SparkSession, source: LineSource) -> DataFrame:
-    """Correlate the columns whose values are all numbers, over the readable lines."""
-    rows = read_csv(spark, source).rows
-    log.info("Columns\n%s", rows.schema.treeString())
-    return correlation_matrix(rows, numeric_columns(rows))
+
+def correlate_csv(spark: SparkSession, source: LineSource, per_file: bool = False) -> DataFrame:
+    """Correlate the columns that hold values, all of them finite numbers, over the data lines.
+
+    The files may have any headers. Columns go by their exact name, and of equal names in a header
+    the first counts. Each pair is correlated over the ``n`` lines that hold both values.
+
+    With ``per_file``, a ``scope`` tells the matrix of ``ALL_FILES`` from those of single files,
+    which go by their id. A file's matrix has the columns that are numeric in that file.
+    """
+    lines = lines_of(spark, source)
+    namesakes = Window.partitionBy("file_id", "column_name").orderBy("position")
+    ranked = profile_columns(lines).withColumn("_rank", F.row_number().over(namesakes))
+    columns = checkpoint(ranked.where("_rank = 1"))
+    types = merged_column_types(columns)
+    log_report("Columns", types)
+
+    numeric = columns.where("inferred_type <> 'string'").withColumn("name", F.col("column_name"))
+    everywhere = numeric.join(types.where("inferred_type <> 'string'"), "column_name", "semi")
+    moments = part_moments(data_lines(lines), numeric, "file_id")
+    pooled = pooled_moments(moments, everywhere)
+    if not per_file:
+        return matrix_of_moments(pooled)
+    single = matrix_of_moments(moments, F.col("file_id").cast("string").alias("scope"))
+    return matrix_of_moments(pooled, F.lit(ALL_FILES).alias("scope")).union(single)

@@ -20,6 +20,9 @@ from foldwood.runtime import before_expanding, checkpoint, local_table
 LABEL_POSITION = -1
 # Sparse samples are multiplied in dense tiles of this many features, which bounds a task's memory.
 TILE_WIDTH = 512
+# A generator that mirrors half a matrix in long form.
+BOTH_WAYS = """inline(array_distinct(array(
+    struct(col_a, col_b), struct(col_b AS col_a, col_a AS col_b))))"""
 
 
 def pair_correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -32,9 +35,7 @@ def correlation_matrix(
 ) -> DataFrame:
     """Per group, the whole symmetric matrix in long form. Each pair is computed once."""
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    both_ways = """inline(array_distinct(array(
-        struct(col_a, col_b), struct(col_b AS col_a, col_a AS col_b))))"""
-    return _correlate(rows, columns, pairs, by).selectExpr(*by, both_ways, "n", "correlation")
+    return _correlate(rows, columns, pairs, by).selectExpr(*by, BOTH_WAYS, "n", "correlation")
 
 
 def _correlate(
@@ -67,7 +68,7 @@ def _correlate(
         F.expr("min(_x) < max(_x) AND min(_y) < max(_y)").alias("_varies"),
         F.expr("try_divide(covar_pop(_x, _y), stddev_pop(_x) * stddev_pop(_y))").alias("_ratio"),
     )
-    correlation = F.when(first == second, 1.0).otherwise(_within_unit(F.col("_ratio")))
+    correlation = F.when(first == second, 1.0).otherwise(within_unit(F.col("_ratio")))
     return moments.select(
         *by,
         F.get(names, first).alias("col_a"),
@@ -104,7 +105,7 @@ def sparse_correlations(samples: DataFrame) -> DataFrame:
             "position_a",
             "position_b",
             F.lit(n).cast("bigint").alias("n"),
-            _within_unit(F.try_divide(covariance, F.expr("spread_a * spread_b"))).alias(
+            within_unit(F.try_divide(covariance, F.expr("spread_a * spread_b"))).alias(
                 "correlation"
             ),
         )
@@ -188,6 +189,6 @@ def _sum_products(
                 })
 
 
-def _within_unit(ratio: Column) -> Column:
+def within_unit(ratio: Column) -> Column:
     """Undo float noise that carries a correlation beyond -1 or 1."""
     return F.when(~F.isnan(ratio) & (F.abs(ratio) > 1), F.signum(ratio)).otherwise(ratio)

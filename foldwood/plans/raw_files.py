@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwood.datasets import TRIAL_FEATURES, binary_samples
 from foldwood.functions.vectors import stored_entries
-from foldwood.jobs import balance, ingest, sparse, survival
+from foldwood.jobs import balance, correlation, csv_prediction, ingest, sparse, survival
 from foldwood.operators import pipelines
 from foldwood.operators.correlation import sparse_correlations
 from foldwood.operators.linear.elastic_net import ITERATIONS_TO_CONVERGE
@@ -77,6 +77,19 @@ def survival_feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def survival_csv_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From raw manifests to a survival prediction for each line that does not say who survived."""
+    lines = read_line_table(spark, sf_dir, "manifest_lines")
+    output = new_folder(spark, "predictions")
+    return csv_prediction.predict_unlabelled(spark, lines, output).predictions
+
+
+def csv_correlation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From raw CSV to the correlations of the columns found to be numeric, per file and in all."""
+    lines = read_line_table(spark, sf_dir, "manifest_lines")
+    return correlation.correlate_csv(spark, lines, per_file=True)
+
+
 def balance_tree_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw trials to the exact tree's mean measures over 100 folds, under both countings."""
     lines = read_line_table(spark, sf_dir, "balance_lines")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from foldwood.errors import UnusableInputError
 from foldwood.functions.csv_fields import csv_fields, field_text
 from foldwood.functions.expressions import array_literal, evaluated_once, quoted
-from foldwood.functions.numbers import DECIMAL, INTEGER, is_finite, matches
+from foldwood.functions.numbers import DECIMAL, INTEGER, decimal_or_null, is_finite, matches
 from foldwood.operators.joins import lookup
 from foldwood.runtime import checkpoint
 from foldwood.sources.csv_lines import parse_csv_records
 from foldwood.sources.ingest import accepted, rejected
-from foldwood.sources.text_files import LineSource, lines_of
+from foldwood.sources.text_files import LINE_KEYS, LineSource, lines_of
 
 # From narrow to wide: a value that fits one type fits all the later ones.
 _TYPES = ("int", "bigint", "double", "string")
@@ -55,11 +55,9 @@ def read_csv(spark: SparkSession, source: LineSource, strict: bool = True) -> Cs
     if names is None or strict and (n_kinds > 1 or len(set(names)) < len(names)):
         raise UnusableInputError("the files must share one header, which names no column twice")
 
-    width = F.array_position(array_literal(_TYPES, "string"), F.col("inferred_type"))
     is_wanted = F.array_contains(array_literal(names, "string"), F.col("column_name"))
-    evidence = columns.where(is_wanted & (F.col("n_values") > 0))
-    types = dict(evidence.groupBy("column_name").agg(F.max_by("inferred_type", width)).collect())
-    schema = ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in names)
+    types = dict(merged_column_types(columns.where(is_wanted)).drop("n_values").collect())
+    schema = ", ".join(f"{quoted(name)} {types[name]}" for name in names)
     aligned, text = aligned_lines(lines, names, required=names)
     return CsvTable(parse_csv_records(aligned.where("line_no > 1"), schema, text))
 
@@ -91,24 +89,63 @@ def aligned_lines(
     return marked.withColumn("_aligned", evaluated_once(text)), F.col("_aligned")
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
-    """Per file and header field, the narrowest type that fits all of its non-empty values.
+def data_lines(lines: DataFrame, **of_header: Column) -> DataFrame:
+    """The keys and ``csv_fields`` of the lines that hold data, which are as wide as their header.
 
     Line 1 is the header. Lines that are badly quoted, have another width, or repeat the header are
-    no evidence. Each task reduces its lines to one row per file and column before the shuffle.
+    left out, and so is a file whose header is badly quoted. Each expression ``of_header`` is
+    computed once per file from the header's ``names``, and added to its lines.
     """
-    headers = _headers(lines)
-    evidence = (
-        lookup(lines, headers.selectExpr("file_id", "header", "size(names) AS width"), ["file_id"])
+    layouts = _headers(lines).withColumns({"width": F.size("names"), **of_header}).drop("names")
+    return (
+        lookup(lines, layouts, ["file_id"])
         .where("line_text <> header")
         .withColumn("fields", evaluated_once(csv_fields(F.col("line_text"))))
         .where("size(fields) = width")
+        .select(*LINE_KEYS, "fields", *of_header)
+    )
+
+
+def named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``data_lines`` with just the texts of the columns ``names``, in that order.
+
+    Case is ignored, and of equal names in a header the first counts. A field is null if it is empty
+    or if its file has no such column.
+    """
+    own = F.transform("names", lambda name: F.lower(field_text(name)))
+    wanted = array_literal(names, "string")
+    places = F.transform(wanted, lambda name: F.array_position(own, F.lower(name)).cast("int") - 1)
+    picked = F.transform("places", lambda n: F.nullif(field_text(F.get("fields", n)), F.lit("")))
+    fields = evaluated_once(picked).alias("fields")
+    return data_lines(lines, places=places).select(*LINE_KEYS, fields)
+
+
+def infer_column_types(lines: DataFrame) -> DataFrame:
+    """Per file and header field, the narrowest type that fits all of its non-empty values."""
+    return profile_columns(lines.where("line_text <> ''")).drop("low", "high")
+
+
+def profile_columns(lines: DataFrame) -> DataFrame:
+    """Per file and header field: its type, its ``n_values``, and its ``low`` and ``high`` number.
+
+    Only ``data_lines`` are evidence. Each task reduces its lines to one row per file and column
+    before the shuffle.
+    """
+    value = F.col("value")
+    evidence = (
+        data_lines(lines)
         .select("file_id", F.posexplode("fields").alias("position", "value"))
         .where("value <> ''")
+        .withColumn("number", decimal_or_null(value))
         .groupBy("file_id", "position")
-        .agg(F.max(_narrowest_type(F.col("value"))).alias("type"), F.count("*").alias("n_values"))
+        .agg(
+            F.max(_narrowest_type(value)).alias("type"),
+            F.count("*").alias("n_values"),
+            F.min("number").alias("low"),
+            F.max("number").alias("high"),
+        )
     )
-    columns = headers.select("file_id", F.posexplode("names").alias("position", "name"))
+    columns = _headers(lines).select("file_id", F.posexplode("names").alias("position", "name"))
     widest = F.coalesce("type", F.lit(_STRING))
     return columns.join(evidence, ["file_id", "position"], "left").select(
         "file_id",
@@ -116,12 +153,24 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         field_text(F.col("name")).alias("column_name"),
         F.get(array_literal(_TYPES, "string"), widest).alias("inferred_type"),
         F.coalesce("n_values", F.lit(0)).alias("n_values"),
+        "low",
+        "high",
+    )
+
+
+def merged_column_types(columns: DataFrame) -> DataFrame:
+    """Per name in ``infer_column_types``, the narrowest type that fits its values in all files."""
+    width = F.array_position(array_literal(_TYPES, "string"), F.col("inferred_type"))
+    widest = F.max_by("inferred_type", F.when(F.col("n_values") > 0, width))
+    return columns.groupBy("column_name").agg(
+        F.coalesce(widest, F.lit("string")).alias("inferred_type"),
+        F.sum("n_values").alias("n_values"),
     )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     names = evaluated_once(csv_fields(F.col("line_text"))).alias("names")
-    firsts = lines.where("line_no = 1 AND line_text <> ''")
+    firsts = lines.where("line_no = 1")
     return firsts.select("file_id", F.col("line_text").alias("header"), names).dropna()
 
 

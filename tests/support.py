@@ -52,6 +52,13 @@ def lines_table(spark: SparkSession, *files: list[str]) -> DataFrame:
     return local_table(spark, records, SCHEMAS["manifest_lines"])
 
 
+def write_files(folder: Path, *files: list[str]) -> str:
+    folder.mkdir()
+    for place, lines in enumerate(files):
+        (folder / f"part {place:03d}.txt").write_text("".join(f"{line}\n" for line in lines))
+    return str(folder)
+
+
 def records_of(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as tuples, in an order that float noise does not disturb."""
     if isinstance(rows, DataFrame):

@@ -28,14 +28,7 @@ from foldwood.sources.csv_files import read_csv
 from foldwood.sources.tables import read_line_table
 from foldwood.sources.text_files import LINE_KEYS, read_lines
 from tests import brute_force
-from tests.support import assert_same_rows, lines_table
-
-
-def write_files(folder: Path, *files: list[str]) -> str:
-    folder.mkdir()
-    for place, lines in enumerate(files):
-        (folder / f"part {place:03d}.txt").write_text("".join(f"{line}\n" for line in lines))
-    return str(folder)
+from tests.support import assert_same_rows, lines_table, write_files
 
 
 def export(tables, name: str, folder: Path) -> str:
