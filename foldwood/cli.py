@@ -5,13 +5,24 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwood.errors import UnusableInputError
-from foldwood.jobs import balance, correlation, ingest, scoring, sparse, survival, tree_updates
+from foldwood.jobs import (
+    balance,
+    correlation,
+    csv_prediction,
+    ingest,
+    scoring,
+    sparse,
+    survival,
+    tree_updates,
+)
 from foldwood.operators import metrics, pipelines, prepare
 from foldwood.operators.linear import elastic_net
+from foldwood.operators.trees import pruning
 from foldwood.plans.catalogue import named_queries
 from foldwood.runtime import log
 from foldwood.sources.csv_files import infer_column_types
@@ -101,8 +112,22 @@ def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _correlate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Correlate the numeric columns of trial files, or of any CSV files with a header."""
-    correlate = correlation.correlate_csv if args.header else balance.run_correlation
-    return correlate(spark, args.files)
+    if args.header or args.per_file:
+        return correlation.correlate_csv(spark, args.files, args.per_file)
+    return balance.run_correlation(spark, args.files)
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn from the labelled lines of CSV files, and write predictions for the others."""
+    return csv_prediction.predict_unlabelled(
+        spark, args.files, args.folder, args.label, args.numbers, args.categories
+    ).predictions
+
+
+def _prune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Grow the exact tree on the earlier trials, prune it on the later ones, and save it."""
+    trials = read_table(spark, args.tables, "balance_trials")
+    return balance.save_pruned_tree(trials, args.folder, args.train_share).nodes
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -161,6 +186,15 @@ def _parser() -> argparse.ArgumentParser:
 
     correlate = command("correlate", _correlate, files=files)
     correlate.add_argument("--header", action="store_true", help="infer the columns from the files")
+    correlate.add_argument("--per-file", action="store_true", help="as --header, and for each file")
+
+    predict = command("predict", _predict, files=files, folder=folder)
+    predict.add_argument("--label", default=csv_prediction.LABEL)
+    predict.add_argument("--numbers", nargs="*", default=csv_prediction.NUMBERS)
+    predict.add_argument("--categories", nargs="*", default=csv_prediction.CATEGORIES)
+
+    prune = command("prune", _prune, tables=tables, folder=folder)
+    prune.add_argument("--train-share", type=Fraction, default=pruning.TRAIN_SHARE)
 
     fit = command("elastic-net", _elastic_net, files=files)
     fit.add_argument("--penalty", type=float, nargs="+", default=[elastic_net.PENALTY])
