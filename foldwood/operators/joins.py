@@ -14,6 +14,9 @@ from foldwood.runtime import checkpoint
 BROADCAST_BYTES = 32 * 2**20
 LOOKUP_BUNDLES = 8_192
 SLICE_KEYS = ("_bundle", "_slice")
+# A Bloom filter has at most this many 64-bit words, and is not worth building for more keys.
+FILTER_WORDS = 2**20
+FILTER_KEYS = 16 * FILTER_WORDS
 
 _BYTES_PER_FIELD = 16
 
@@ -81,7 +84,51 @@ def lookup(
     """
     if fits_broadcast(table):
         return _join_null_safe(rows, F.broadcast(table), keys, how)
-    rows_per_slice = 2 * rows.count() // LOOKUP_BUNDLES + 1
+    return _join_in_slices(rows, table, keys, how, spread_by, rows.count())
+
+
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str] | None = None,
+) -> DataFrame:
+    """A left ``lookup`` for wide rows, most of which have no match.
+
+    Where ``table`` is too large to broadcast, a Bloom filter of its keys may not be. At the price
+    of one more scan, the rows that it rules out then bypass the shuffle.
+    """
+    if fits_broadcast(table):
+        return _join_null_safe(rows, F.broadcast(table), keys, "left")
+    n_rows, n_keys = rows.count(), table.count()
+    if n_keys > min(FILTER_KEYS, n_rows // 2):
+        return _join_in_slices(rows, table, keys, "left", spread_by, n_rows)
+
+    # Each key sets three bits in one word, so a row is tested with one probe of a broadcast join.
+    code = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_code, {n}) & 63))" for n in (46, 52, 58))
+    word = f"pmod(_code, {min(FILTER_WORDS, n_keys // 4 + 1)})"
+    own, wanted = (
+        side.withColumn("_code", code).selectExpr("*", f"{word} AS _word", f"{bits} AS _bits")
+        for side in (rows, table)
+    )
+    words = checkpoint(wanted.groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+    tested = own.join(F.broadcast(words), "_word", "left")
+    may_match = F.expr("nvl(_set, 0) & _bits = _bits")
+    likely, others = (tested.where(test).select(*rows.columns) for test in (may_match, ~may_match))
+    matched = _join_in_slices(likely, table, keys, "left", spread_by, n_rows)
+    return matched.unionByName(others, allowMissingColumns=True)
+
+
+def _join_in_slices(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[Column | str] | None,
+    n_rows: int,
+) -> DataFrame:
+    rows_per_slice = 2 * n_rows // LOOKUP_BUNDLES + 1
     sliced, copied = slice_together(rows, table, keys, LOOKUP_BUNDLES, rows_per_slice, spread_by)
     return _join_null_safe(sliced, copied, [*keys, *SLICE_KEYS], how).drop(*SLICE_KEYS)
 

@@ -46,6 +46,25 @@ def test_a_hot_key_is_cut_into_bounded_slices(spark, skewed):
     assert copied.count() < 3 * 500
 
 
+@pytest.mark.parametrize(("filter_keys", "most_shuffled"), [(1_000, 13_000), (0, 30_000)])
+def test_rows_without_a_match_bypass_the_shuffle(
+    spark, skewed, tiny_limits, monkeypatch, filter_keys, most_shuffled
+):
+    join, shuffled = joins._join_in_slices, []
+
+    def count_and_join(rows, *rest):
+        shuffled.append(rows.count())
+        return join(rows, *rest)
+
+    monkeypatch.setattr(joins, "FILTER_KEYS", filter_keys)
+    monkeypatch.setattr(joins, "_join_in_slices", count_and_join)
+    table = spark.range(40).selectExpr("int(nullif(id, 1)) AS key", "-id AS value")
+    values = dict(table.collect())
+    expected = [(*row, values.get(row.key)) for row in skewed.collect()]
+    assert_same_rows(joins.sparse_lookup(skewed, table, ["key"]), expected)
+    assert 10_000 < sum(shuffled) <= most_shuffled
+
+
 def test_only_a_measured_table_is_broadcast(spark, skewed, monkeypatch, plan_of):
     table = spark.range(400).selectExpr("nullif(id, 1) AS key", "repeat('x', int(id)) AS text")
     broadcast = joins.lookup(skewed, table, ["key"], "left")
