@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwood.operators.joins import lookup
+from foldwood.operators.joins import sparse_lookup
 
 
 def unused_name() -> str:
@@ -31,12 +31,12 @@ def with_fields(rows: DataFrame, result: Column, names: Iterable[str]) -> DataFr
 def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame) -> DataFrame:
     """Add the other columns of ``table``, null where it lacks a row's ``keys``.
 
-    ``table`` must be checkpointed and hold each key once. It is broadcast if measured to be small;
-    otherwise the rows of hot keys are spread over many tasks. Null keys match each other.
+    ``table`` must be checkpointed and hold each key once. It is joined by ``sparse_lookup``, which
+    shuffles few rows unless it is huge, and spreads hot keys. Null keys match each other.
     """
     packed = rows.select(F.struct("*").alias("row"), *(key.alias(n) for n, key in keys.items()))
     hashable = [F.col("row")[name] for name, kind in rows.dtypes if _cheap_to_hash(kind)]
-    joined = lookup(packed, table, list(keys), "left", spread_by=[*hashable, *keys])
+    joined = sparse_lookup(packed, table, list(keys), spread_by=[*hashable, *keys])
 
     added, holder = [name for name in table.columns if name not in keys], unused_name()
     unpacked = joined.select("row.*", F.struct(*added).alias(holder))
