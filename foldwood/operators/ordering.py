@@ -55,6 +55,13 @@ class KeyRanges:
         cuts = rows.select(*keys).where(draw < 1 / spacing).distinct()
         return cls.starting_at(cuts.orderBy(draw).limit(MAX_RANGES - 1), keys)
 
+    def also_starting_at(self, first_rows: DataFrame) -> KeyRanges:
+        """These ranges, cut further at the keys of a bounded number of ``first_rows``."""
+        added = first_rows.select(*self.keys)
+        cuts = F.from_json(F.lit(_json_array(self.cuts)), ArrayType(added.schema), _EXACT_JSON)
+        own = added.sparkSession.range(1, numPartitions=1).select(F.inline(cuts))
+        return self.starting_at(own.unionByName(added).distinct(), self.keys)
+
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's range number, from 0, without a shuffle.
 

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from foldwood.errors import EmptyTrainingSetError
 from foldwood.functions.expressions import array_literal
 from foldwood.operators.joins import lookup
-from foldwood.operators.ordering import KeyRanges
 from foldwood.operators.prepare import drop_incomplete
 from foldwood.operators.trees.cells import Cells, cell_size, training_cells
-from foldwood.operators.trees.large_nodes import branch_of, node_key, split_nodes
+from foldwood.operators.trees.large_nodes import branch_of, node_key, split_nodes, value_ranges
 from foldwood.operators.trees.splits import CANDIDATE, feature_name, feature_values
 from foldwood.operators.trees.subtrees import finish_subtrees
 from foldwood.runtime import checkpoint
@@ -61,7 +60,7 @@ def grow_from_cells(cells: Cells, max_depth: int | None = None) -> DataFrame:
     if cells.largest_tree <= TASK_VALUES:
         return _finish_in_tasks(roots, cells, cells.size, max_depth)
 
-    ranges = KeyRanges.over(feature_values(cells.table, cells.features), CANDIDATE)
+    ranges = value_ranges(cells)
     grown, frontiers = [_node_layout(cells).limit(0)], [(roots, 0)]
     while frontiers:
         frontier, depth = frontiers.pop()

@@ -1,7 +1,9 @@
 """Splitting nodes that no task could hold, for all the folds that share them.
 
-A node's histogram is shuffled once, with each fold's held-out part beside it. A task takes one
-range of one feature's values and subtracts that part for each fold in turn. What lies outside its
+Rows are first counted per range of each feature's values. As in CLOUDS (Alsabti et al., 1998), that
+gives the exact gain where two ranges meet and a ceiling on the gains within each. Only the ranges
+that may hold a fold's best question are then counted value by value, once for all folds. A task
+takes one such range and leaves out the held-out part of each fold in turn. What lies outside its
 range reaches it as a few sums.
 """
 
@@ -13,16 +15,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from foldwood.functions.class_counts import total_count
 from foldwood.functions.expressions import array_literal
+from foldwood.functions.impurity import gain_ceiling, gini_gain
+from foldwood.operators.folds import each_fold
+from foldwood.operators.joins import lookup
 from foldwood.operators.ordering import KeyRanges
 from foldwood.operators.trees.cells import Cells
 from foldwood.operators.trees.splits import CANDIDATE, feature_values, running_sums
 from foldwood.operators.trees.sweep import NodeSums, Passed, exact_type, sums_by, sweep
 from foldwood.runtime import checkpoint
 
+# More ranges give tighter ceilings, but each is counted per node, label and fold.
+RANGES_PER_FEATURE = 64
+# A range is searched unless it falls short by this much, far more than ties or float noise allow.
+GAIN_MARGIN = 1e-6
+
 
 def node_key(cells: Cells) -> list[str]:
     """What names a node. Its ``_branch`` has one digit per fold: 1 if that fold shares it."""
@@ -36,6 +48,18 @@ def branch_of(folds: Column, cells: Cells) -> Column:
     return F.array_join(digits.cast("array<string>"), "")
 
 
+def value_ranges(cells: Cells) -> KeyRanges:
+    """Ranges of candidates that fit in a task, cut further at the quantiles of each feature."""
+    values = feature_values(cells.table, cells.features)
+    ranges = KeyRanges.over(values, CANDIDATE)
+    if not isinstance(values.schema["threshold"].dataType, NumericType):
+        return ranges
+    shares = (cut / RANGES_PER_FEATURE for cut in range(RANGES_PER_FEATURE))
+    cuts = F.percentile_approx("threshold", array_literal(shares, "double"))
+    quantiles = values.groupBy("feature_index").agg(cuts.alias("cuts"))
+    return ranges.also_starting_at(quantiles.withColumn("threshold", F.explode("cuts")))
+
+
 def split_nodes(frontier: DataFrame, cells: Cells, ranges: KeyRanges | None) -> DataFrame:
     """Per node and ``fold``: its best candidate, ``class_counts`` and ``held_counts``.
 
@@ -46,10 +70,16 @@ def split_nodes(frontier: DataFrame, cells: Cells, ranges: KeyRanges | None) ->
         entry = F.when(F.col(name) > 0, F.struct("label", F.col(name).alias("n")))
         return F.sort_array(F.collect_list(entry))
 
-    findings = _per_fold(_entries(frontier, cells), cells, ["label"])
-    question = [F.lit(None).alias(name) for name in CANDIDATE]
-    if ranges is not None:
-        findings = findings.unionByName(_best_per_range(frontier, cells, ranges), True)
+    if ranges is None:
+        findings = _per_fold(_entries(frontier, cells), cells, ["label"])
+        question = [F.lit(None).alias(name) for name in CANDIDATE]
+    else:
+        values = _ranged_values(frontier, cells, ranges)
+        coarse = checkpoint(_per_fold(values, cells, ["feature_index", "_range", "label"]))
+        # The ranges of any one feature cover every row once.
+        per_label = coarse.where("feature_index = 0").groupBy(*node_key(cells), "fold", "label")
+        counts = per_label.agg(F.sum("n").alias("n"), F.sum("n_held").alias("n_held"))
+        findings = counts.unionByName(_best_per_range(frontier, cells, ranges, coarse), True)
         best = F.max(F.when(F.col("gain") > 0, F.struct("gain", *CANDIDATE)))
         question = [best[name].alias(name) for name in CANDIDATE]
     return findings.groupBy(*node_key(cells), "fold").agg(
@@ -57,16 +87,22 @@ def split_nodes(frontier: DataFrame, cells: Cells, ranges: KeyRanges | None) ->
     )
 
 
-def _best_per_range(frontier: DataFrame, cells: Cells, ranges: KeyRanges) -> DataFrame:
-    node, entries = node_key(cells), _entries(frontier, cells)
-    values = feature_values(entries, cells.features, [*node, "label", "fold", "n"])
-    histogram = values.groupBy(*node, *CANDIDATE, "label", "fold").agg(F.sum("n").alias("n"))
-    histogram = checkpoint(ranges.assign(histogram, "_range"))
-
-    coarse = _per_fold(histogram, cells, ["feature_index", "_range", "label"])
+def _best_per_range(
+    frontier: DataFrame, cells: Cells, ranges: KeyRanges, coarse: DataFrame
+) -> DataFrame:
+    node = node_key(cells)
     labels = F.collect_list(F.struct("label", "n_before", "n_total")).alias("labels")
     range_by_range = KeyRanges(("feature_index", "_range"), cuts=())
-    outside = running_sums(coarse, [*node, "fold"], range_by_range, labels)
+    outside = running_sums(coarse, [*node, "fold"], range_by_range, labels, whole_groups=True)
+    outside = checkpoint(_promising(outside, cells))
+
+    wanted = outside.groupBy(*node).agg(F.collect_set("_range").alias("_wanted"))
+    histogram = (
+        _ranged_values(lookup(frontier, wanted, node), cells, ranges, "_wanted")
+        .where(F.array_contains("_wanted", F.col("_range")))
+        .groupBy(*node, *CANDIDATE, "_range", "label", "fold")
+        .agg(F.sum("n").alias("n"))
+    )
 
     piece = [*node, "feature_index", "_range"]
     is_categorical = [name in cells.categorical for name in cells.features]
@@ -76,25 +112,49 @@ def _best_per_range(frontier: DataFrame, cells: Cells, ranges: KeyRanges) -> Dat
     return meeting.applyInArrow(lambda rows, sums: search(rows, sums), schema.toNullable())
 
 
-def _entries(frontier: DataFrame, cells: Cells) -> DataFrame:
-    """A row with each cell's whole count ``n`` and no ``fold``, and one per part held out."""
-    whole = F.struct(F.lit(None).cast("int").alias("fold"), "n")
-    entries = F.inline(F.array_prepend("held", whole))
-    return frontier.select(*node_key(cells), *cells.features, "label", entries)
+def _promising(sums: DataFrame, cells: Cells) -> DataFrame:
+    """Of the ``running_sums`` per node, fold and range, those that may hold the best question.
+
+    The ceiling says nothing about ``feature = threshold``, so categorical ranges are all kept.
+    """
+    own, before, (n, squares, _) = (
+        [F.col(name + suffix).cast("double") for name in ("n", "gained", "lost")]
+        for suffix in ("", "_before", "_total")
+    )
+    kinds = array_literal((name in cells.categorical for name in cells.features), "boolean")
+    is_inner = ~F.get(kinds, "feature_index") & F.expr("n_before BETWEEN 1 AND n_total - 1")
+    at_start = F.when(is_inner, gini_gain(*before, n, squares))
+    reached = F.max(at_start).over(Window.partitionBy(*node_key(cells), "fold"))
+    shortfall = F.when(is_inner, reached - gain_ceiling(before, own, n, squares))
+    is_promising = F.isnull("_shortfall") | (F.col("_shortfall") < GAIN_MARGIN)
+    return sums.withColumn("_shortfall", shortfall).where(is_promising).drop("_shortfall")
+
+
+def _ranged_values(frontier: DataFrame, cells: Cells, ranges: KeyRanges, *keep: str) -> DataFrame:
+    """The ``feature_values`` of the ``_entries``, each with its ``_range``."""
+    entries, kept = _entries(frontier, cells, *keep), [*node_key(cells), "label", "fold", "n"]
+    return ranges.assign(feature_values(entries, cells.features, [*kept, *keep]), "_range")
+
+
+def _entries(frontier: DataFrame, cells: Cells, *keep: str) -> DataFrame:
+    """Each cell's rows ``n`` per ``fold`` that holds them out, which is null if none does."""
+    rests = frontier.withColumn("n", F.col("n") - total_count(F.col("held")))
+    never_held = F.struct(F.lit(None).cast("int").alias("fold"), "n")
+    entries = F.inline(F.array_prepend("held", never_held))
+    return rests.select(*node_key(cells), *cells.features, "label", *keep, entries).where("n > 0")
 
 
 def _per_fold(entries: DataFrame, cells: Cells, keys: Sequence[str]) -> DataFrame:
     """Per node, ``keys`` and fold that shares the node: the training rows ``n``, and ``n_held``."""
-    node, is_whole = node_key(cells), F.isnull("fold")
-    folds = F.when(is_whole, array_literal(range(cells.n_folds), "int")).otherwise(F.array("fold"))
-    dealt = entries.groupBy(*node, *keys, "fold").agg(F.sum("n").alias("n")).select(
-        *node,
-        *keys,
-        F.explode(folds).alias("fold"),
-        F.when(is_whole, F.col("n")).otherwise(-F.col("n")).alias("change"),
+    group, part = [*node_key(cells), *keys], F.when(F.isnotnull("fold"), F.struct("fold", "n"))
+    parts = entries.groupBy(*group, "fold").agg(F.sum("n").alias("n"))
+    totals = parts.groupBy(*group).agg(
+        F.sum("n").alias("n"), F.map_from_entries(F.collect_list(part)).alias("held")
     )
-    return dealt.where("substring(_branch, fold + 1, 1) = '1'").groupBy(*node, "fold", *keys).agg(
-        F.sum("change").alias("n"), F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("n_held")
+    dealt = totals.select("*", each_fold(cells.n_folds))
+    n_held = F.coalesce(F.try_element_at("held", "fold"), F.lit(0))
+    return dealt.where("substring(_branch, fold + 1, 1) = '1'").select(
+        *group, "fold", (F.col("n") - n_held).alias("n"), n_held.alias("n_held")
     )
 
 
@@ -117,7 +177,7 @@ def _search_range(
         of_node = ("n_total", "gained_total", "n_before", "gained_before", "lost_before")
         rows, squares, *passed = (np.array([int(sums[name])], kind) for name in of_node)
 
-        training = (n * (holder < 0) - n * (holder == sums["fold"])).astype(kind)
+        training = (n * (holder != sums["fold"])).astype(kind)
         whole = NodeSums(np.zeros(n_labels, np.int64), total, rows, squares)
         _, cuts, gains = sweep(
             label, rank, training, len(row_of_rank), whole, categorical, Passed(before, *passed)

@@ -53,17 +53,22 @@ def approx_candidate_counts(
 
 
 def running_sums(
-    histogram: DataFrame, by: Sequence[str], ranges: KeyRanges, *extras: Column
+    histogram: DataFrame,
+    by: Sequence[str],
+    ranges: KeyRanges,
+    *extras: Column,
+    whole_groups: bool = False,
 ) -> DataFrame:
     """Per group and key of ``ranges``, the ``running_totals`` of ``n``, ``gained`` and ``lost``.
 
     The histogram has the rows ``n`` per key and label. The last two sums are ``square_changes``,
     kept as decimals so that they are exact. ``extras`` aggregate over the labels' running totals.
+    With ``whole_groups`` and a single range, the features of a group share a partition.
     """
     feature = [*by, "feature_index"]
     if not ranges.cuts:
         # With this partitioning, none of the three steps below needs a shuffle of its own.
-        histogram = histogram.repartition(*feature)
+        histogram = histogram.repartition(*(by if whole_groups else feature))
     per_label = running_totals(histogram, ["n"], [*feature, "label"], ranges)
     counts = (F.col(name).cast("decimal(16, 0)") for name in ("n", "n_before", "n_total"))
     changes = dict(zip(("n", "gained", "lost"), (F.col("n"), *square_changes(*counts))))

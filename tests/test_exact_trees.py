@@ -17,7 +17,7 @@ from foldwood.errors import EmptyTrainingSetError
 from foldwood.operators.folds import contiguous_folds
 from foldwood.operators.metrics import COUNTINGS, MEASURES
 from foldwood.operators.prepare import with_test_flag
-from foldwood.operators.trees import growth, splits
+from foldwood.operators.trees import growth, large_nodes, splits
 from foldwood.operators.trees.classifier import ExactTreeClassifier, ExactTreeModel
 from foldwood.operators.trees.growth import grow_trees
 from foldwood.operators.trees.leaves import node_class_counts
@@ -318,6 +318,45 @@ def test_folds_that_agree_share_their_cells(spark, monkeypatch):
     assert sum(finished) == 600
 
 
+def test_only_values_near_the_best_cut_are_shuffled(spark, monkeypatch):
+    rows = spark.range(4_000).selectExpr("id", "id * 1237 % 4000 AS x")
+    rows = rows.selectExpr("*", "int((x >= 1700) <> (id % 10 = 0)) AS label")
+    search, searched = large_nodes._search_range, spark.sparkContext.accumulator(0)
+
+    def count_and_search(node, is_categorical, histogram, outside):
+        searched.add(len(histogram))
+        return search(node, is_categorical, histogram, outside)
+
+    monkeypatch.setattr(growth, "TASK_VALUES", 10_000)
+    monkeypatch.setattr(large_nodes, "_search_range", count_and_search)
+    report = fold_report(contiguous_folds(rows, ["id"], 5, 1), ["x"], max_depth=1)
+    assert_fold_report(report, rows.toPandas(), ["x"], 5, 6, 1)
+    assert 0 < searched.value < 1_000
+
+
+@pytest.mark.parametrize("n_labels", [2, 7])
+def test_skipping_ranges_changes_no_tree_on_noise_ties_and_odd_rows(spark, monkeypatch, n_labels):
+    # ``b`` mirrors ``a``, so that their best cuts tie. The labels depend only faintly on either.
+    random = np.random.default_rng(n_labels)
+    a = random.normal(size=1_500).round(2)
+    a[::5], a[::101], a[::103], a[::107] = 0.0, np.inf, -np.inf, -0.0
+    labels = (random.integers(n_labels, size=len(a)) + (a > 1.5) * n_labels).clip(max=n_labels - 1)
+    records = [(i, int(label), float(x), float(-x)) for i, (label, x) in enumerate(zip(labels, a))]
+    columns = "id int, label int, a double, b double"
+    rows = local_table(spark, records, columns)
+    incomplete = [(0, None, 1.0, 1.0), (1, 0, None, 1.0), (2, 0, float("nan"), 1.0)]
+    odd_rows = local_table(spark, records + records[:300] + incomplete, columns)
+    odd_rows = odd_rows.selectExpr("*", "nullif(id % 2, 0) AS tree")
+    in_tasks = grow_trees(odd_rows, ["a", "b"], ["tree"], 2)
+    in_tasks = node_class_counts(in_tasks, ["tree"]).collect()
+
+    monkeypatch.setattr(growth, "TASK_VALUES", 300)
+    report = fold_report(contiguous_folds(rows, ["id"], 4, 1), ["a", "b"], max_depth=2)
+    assert_fold_report(report, rows.toPandas(), ["a", "b"], 4, 5, 2)
+    on_the_cluster = grow_trees(odd_rows, ["a", "b"], ["tree"], 2)
+    assert_same_rows(node_class_counts(on_the_cluster, ["tree"]), in_tasks)
+
+
 def test_the_estimator_fits_a_pipeline_and_survives_a_trip_through_storage(spark, tmp_path):
     rows = grid(spark).withColumnRenamed("label", "tilt")
     stage = ExactTreeClassifier(inputCols=FEATURES, labelCol="tilt")
