Shuffle trials once when merging them into leaf counts

Symptom: leaf_counts_merge wrote and read 230 MB of shuffle for 48 MB of trials and trees.
Evidence: trials were shuffled to count equal ones (78 MB) and again to meet their trees (99 MB), although counting only took 4.0 million trials down to 3.0 million cells.
Fix: each task counts its own equal trials in a bounded buffer, so only the routing shuffle is left, and its partition count now follows the number of cells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 693 s, shuffle 2.24 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 153 MB; at 6 GB of input CPU 2487 -> 2462 s, shuffle 13.71 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.11 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 348 MB; with hot keys, at 1 GB of input CPU 617 -> 667 s, shuffle 1.97 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 428 -> 153 MB.

@@ -45,24 +45,29 @@ def rows_by_number(numbers: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1)
 
 
-def added_up(tables: Iterable[pa.Table], value: str) -> Iterator[pa.RecordBatch]:
+def added_up(
+    tables: Iterable[pa.Table], value: str, limit: int | None = None, order: Sequence[str] = ()
+) -> Iterator[pa.RecordBatch]:
     """The rows with ``value``, their last column, summed over those equal in all others.
 
-    Sums are handed on whenever they grow past ``HELD_ROWS``, so the same keys may come again.
+    Sums are handed on whenever they grow past ``limit``, by default ``HELD_ROWS``, so the same keys
+    may come again. Each such run is sorted by the columns in ``order``.
     """
+    limit = limit or HELD_ROWS
 
     def summed(parts: list[pa.Table]) -> pa.Table:
         *keys, _ = names = parts[0].column_names
         groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
-        return groups.aggregate([(value, "sum")]).rename_columns(names)
+        sums = groups.aggregate([(value, "sum")]).rename_columns(names)
+        return sums.sort_by([(name, "ascending") for name in order]) if order else sums
 
     held, n_held = [], 0
     for table in tables:
         held.append(table)
         n_held += len(table)
-        if n_held > HELD_ROWS:
+        if n_held > limit:
             held = [summed(held)]
-            if len(held[0]) > HELD_ROWS // 2:
+            if len(held[0]) > limit // 2:
                 yield from held.pop().to_batches()
             n_held = sum(map(len, held))
     if held:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwood.functions.class_counts import count_of, majority, tidy_counts, total_count
 from foldwood.functions.expressions import evaluated_once
+from foldwood.operators.batches import added_up
 from foldwood.operators.trees.routing import TreeRouter
 from foldwood.runtime import checkpoint
 
+# A task that counts its own rows holds about this many cells at most.
+HELD_CELLS = 250_000
+
 
 def with_tidy_counts(nodes: DataFrame) -> DataFrame:
     """The nodes with one positive entry per label in a leaf's counts, and none in other nodes."""
@@ -51,10 +56,24 @@ def majority_router(
     return TreeRouter(leaves.withColumns(verdict), features, by, list(verdict))
 
 
-def counted_cells(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The labelled rows ``n`` per tree, feature vector and label, so that each is routed once."""
+def counted_cells(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), per_task: bool = False
+) -> DataFrame:
+    """The labelled rows ``n`` per tree, feature vector and label, so that each is routed once.
+
+    With ``per_task`` nothing is shuffled: each task counts its own rows, so a cell may come in
+    several parts. That is cheaper for cells that are routed only once, and added up afterwards.
+    """
     labelled = rows.where(F.isnotnull("label"))
-    return checkpoint(labelled.groupBy(*by, *features, "label").agg(F.count("*").alias("n")))
+    if not per_task:
+        return checkpoint(labelled.groupBy(*by, *features, "label").agg(F.count("*").alias("n")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The cells of one tree compress better in the next shuffle if they lie side by side.
+        return added_up(map(pa.table, batches), "n", HELD_CELLS, order=by)
+
+    ones = labelled.select(*by, *features, "label", F.expr("1L AS n"))
+    return checkpoint(ones.mapInArrow(count, ones.schema.toNullable()))
 
 
 def add_to_leaves(
@@ -64,9 +83,10 @@ def add_to_leaves(
 
     ``added_counts`` tells which part of each leaf's new ``class_counts`` came from the rows.
     """
+    cells = counted_cells(rows, features, by, per_task=True)
     arrivals = (
         TreeRouter(nodes, features, by)
-        .route(counted_cells(rows, features, by))
+        .route(cells, n_rows=cells.count())
         .where("leaf_path IS NOT NULL")
         .groupBy(*by, F.col("leaf_path").alias("node_path"), "label")
         .agg(F.sum("n").alias("n"))

@@ -71,12 +71,15 @@ class TreeRouter:
         """Checkpoint the prepared nodes, for a router that will serve many batches."""
         self._nodes = checkpoint(self._nodes)
 
-    def route(self, rows: DataFrame, rows_per_tree: int | None = None) -> DataFrame:
+    def route(
+        self, rows: DataFrame, rows_per_tree: int | None = None, n_rows: int | None = None
+    ) -> DataFrame:
         """Add ``leaf_path`` and the leaf's columns to rows that carry an id or are distinct.
 
         They are null where the walk fails: at a missing node, an unknown feature, or a missing
         value or threshold. Missing values in features that are never asked do not matter. If all
         trees get about the same number of rows, passing it spares a scan that counts them.
+        Given ``n_rows``, the rows meet the nodes in as many partitions as their number calls for.
         """
         # ``_page`` is the path at which a row enters its next page.
         rows = rows.withColumn("_page", F.lit(""))
@@ -85,13 +88,13 @@ class TreeRouter:
         if self._large_trees is None and not self._by:
             arrived = [self._walk_in_place(rows, schema)]
         elif self._large_trees is None:
-            arrived = [self._walk(rows, self._nodes, schema, whole, rows_per_tree)]
+            arrived = [self._walk(rows, self._nodes, schema, whole, n_rows, rows_per_tree)]
         elif not self._by:
-            arrived = list(self._walk_page_by_page(rows, self._nodes, schema))
+            arrived = list(self._walk_page_by_page(rows, self._nodes, schema, n_rows))
         else:
             small, large = zip(*map(self._small_and_large, (rows, self._nodes)))
-            arrived = [self._walk(*small, schema, whole, rows_per_tree)]
-            arrived += self._walk_page_by_page(*large, schema)
+            arrived = [self._walk(*small, schema, whole, n_rows, rows_per_tree)]
+            arrived += self._walk_page_by_page(*large, schema, n_rows)
         return reduce(DataFrame.unionByName, arrived).drop("_page")
 
     def _small_and_large(self, table: DataFrame) -> list[DataFrame]:
@@ -99,10 +102,11 @@ class TreeRouter:
         return [marked.where(own).select(*table.columns) for own in (is_small, ~is_small)]
 
     def _walk_page_by_page(
-        self, rows: DataFrame, nodes: DataFrame, schema: StructType
+        self, rows: DataFrame, nodes: DataFrame, schema: StructType, n_rows: int | None
     ) -> Iterator[DataFrame]:
         for top in range(0, self._depth + 1, PAGE_LEVELS):
-            walked = checkpoint(self._walk(rows, nodes, schema, range(top, top + PAGE_LEVELS)))
+            levels = range(top, top + PAGE_LEVELS)
+            walked = checkpoint(self._walk(rows, nodes, schema, levels, n_rows))
             goes_on = F.length("_page").eqNullSafe(top + PAGE_LEVELS)
             rows = walked.where(goes_on).select(*rows.columns)
             yield walked.where(~goes_on) if top + PAGE_LEVELS <= self._depth else walked
@@ -125,6 +129,7 @@ class TreeRouter:
         nodes: DataFrame,
         schema: StructType,
         levels: range,
+        n_rows: int | None,
         rows_per_tree: int | None = None,
     ) -> DataFrame:
         nodes = nodes.where(F.length("node_path").between(levels[0], levels[-1]))
@@ -138,6 +143,11 @@ class TreeRouter:
         if rows_per_tree is not None:
             counts = nodes.where("node_path = ''").withColumn("n", F.lit(max(rows_per_tree, 1)))
         sides = slice_together(rows, nodes, keys, self._bundles, SLICE_ROWS, counts=counts)
+        if n_rows is not None:
+            # Half a slice per partition leaves room for the slices of busy trees.
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            partitions = max(cores, 2 * n_rows // SLICE_ROWS)
+            sides = [side.repartition(partitions, *SLICE_KEYS) for side in sides]
         row_groups, node_groups = (side.groupBy(*SLICE_KEYS) for side in sides)
         return row_groups.cogroup(node_groups).applyInArrow(walk, schema)
 

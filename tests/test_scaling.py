@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwood import runtime
 from foldwood.operators import joins
-from foldwood.operators.trees import routing
+from foldwood.operators.trees import leaves, routing
 from foldwood.operators.trees.routing import TreeRouter
 from foldwood.operators.trees.subtrees import finish_subtrees
 from foldwood.plans.inputs import trial_folds
@@ -123,6 +123,41 @@ def test_the_trials_are_scanned_only_a_few_times(odd, monkeypatch, name, most):
     assert trials.count() <= scanned.value <= most * trials.count()
 
 
+@pytest.fixture
+def stumps(spark):
+    """Trees 0 and 2, and one without a key, that ask ``x >= 1``."""
+    stump = [("", "x", 1, None), ("T", None, None, [{"label": "a", "n": 5}]), ("F", None, None, [])]
+    columns = """key bigint, node_path string, feature string, threshold int,
+        class_counts array<struct<label: string, n: bigint>>"""
+    return local_table(spark, [(key, *node) for key in (0, 2, None) for node in stump], columns)
+
+
+def test_merged_rows_are_counted_without_a_shuffle(stumps, skewed, monkeypatch, plan_of):
+    stored = []
+    monkeypatch.setattr(leaves, "checkpoint", lambda rows: stored.append(rows) or rows)
+    rows = skewed.selectExpr("key", "id % 2 AS x", "'a' AS label")
+    leaves.add_to_leaves(stumps, rows, ["x"], ["key"])
+    (cells,) = stored
+    assert "Exchange" not in plan_of(cells)
+    assert cells.where("key = 0").count() <= 2 * rows.rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("copies", [0, 40])
+def test_cells_that_come_in_parts_add_up_in_the_leaves(
+    spark, stumps, tiny_limits, monkeypatch, copies
+):
+    monkeypatch.setattr(leaves, "HELD_CELLS", 4)
+    reaching = [(1, 0, 1, None, "a"), (1, 0, 1, None, "a"), (2, 0, 7, 0, "a"), (3, 0, 0, 0, "")]
+    lost = [(4, 0, None, 0, "a"), (5, 0, 1, 0, None), (6, None, 1, 0, "a"), (7, 1, 1, 0, "a")]
+    columns = "id bigint, key bigint, x int, unasked int, label string"
+    rows = local_table(spark, (reaching + lost) * copies, columns).repartition(4)
+    merged = leaves.add_to_leaves(stumps, rows, ["x", "unasked"], ["key"])
+    expected = [(key, "T", "a", 5, 0, 5) for key in (2, None)]
+    expected += [(0, "T", "a", 5, 3 * copies, 5 + 3 * copies)]
+    expected += [(0, "F", "", 0, copies, copies)] if copies else []
+    assert_same_rows(leaves.leaf_changes(merged, ["key"]), expected)
+
+
 def test_rows_without_any_tree_stay_in_the_result(odd):
     router = TreeRouter(odd.table("rig_trees").where("FALSE"), ["left_weight"], ["rig_id"])
     trials = odd.table("balance_trials")
