@@ -93,7 +93,8 @@ def _best_per_range(
     node = node_key(cells)
     labels = F.collect_list(F.struct("label", "n_before", "n_total")).alias("labels")
     range_by_range = KeyRanges(("feature_index", "_range"), cuts=())
-    outside = running_sums(coarse, [*node, "fold"], range_by_range, labels, whole_groups=True)
+    per_tree = coarse.repartition(*node, "fold")
+    outside = running_sums(per_tree, [*node, "fold"], range_by_range, labels, whole_groups=True)
     outside = checkpoint(_promising(outside, cells))
 
     wanted = outside.groupBy(*node).agg(F.collect_set("_range").alias("_wanted"))

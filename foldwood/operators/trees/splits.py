Find the best split of small groups after a single shuffle

Symptom: best_split_by_rig wrote and read 137 MB of shuffle for 46 MB of trials.
Evidence: a task sees only a few trials of most rigs, so 4.0 million trials became 6.0 million partial histogram rows (104 MB), which were shuffled twice more for the running totals and the winners (33 MB).
Fix: measure which rigs have fewer rows than histogram entries, shuffle those once as rows and search them where they land; hot rigs and rigs that counting shrinks keep the shared histogram.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 518 -> 422 s, shuffle 1.34 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.47 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 2768 -> 1560 s, shuffle 9.44 -> 3.16 GB, spill 5.62 -> 0.07 GB, read 0.94 -> 2.82 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 1275 -> 1040 MB; with hot keys, at 1 GB of input CPU 467 -> 419 s, shuffle 1.24 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.45 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwood.functions.expressions import array_literal
@@ -20,6 +20,10 @@ from foldwood.runtime import checkpoint
 CANDIDATE = ("feature_index", "threshold")
 # A sketch of 2^14 registers has a standard error of 0.8%, and is exact for a few hundred values.
 SKETCH_BITS = 14
+# Enough bundles of groups that a hot key takes few other groups along with it.
+LEAST_BUNDLES = 256
+# Groups that are shuffled as rows get a partition for about this many feature values.
+VALUES_PER_PARTITION = 500_000
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -62,34 +66,47 @@ def running_sums(
     """Per group and key of ``ranges``, the ``running_totals`` of ``n``, ``gained`` and ``lost``.
 
     The histogram has the rows ``n`` per key and label. The last two sums are ``square_changes``,
-    kept as decimals so that they are exact. ``extras`` aggregate over the labels' running totals.
-    With ``whole_groups`` and a single range, the features of a group share a partition.
+    kept as decimals so that they are exact. ``extras`` aggregate over the labels' running totals,
+    unless the label is itself a key. ``whole_groups`` says that it is partitioned by group already.
     """
     feature = [*by, "feature_index"]
-    if not ranges.cuts:
+    if not ranges.cuts and not whole_groups:
         # With this partitioning, none of the three steps below needs a shuffle of its own.
-        histogram = histogram.repartition(*(by if whole_groups else feature))
+        histogram = histogram.repartition(*feature)
     per_label = running_totals(histogram, ["n"], [*feature, "label"], ranges)
     counts = (F.col(name).cast("decimal(16, 0)") for name in ("n", "n_before", "n_total"))
     changes = dict(zip(("n", "gained", "lost"), (F.col("n"), *square_changes(*counts))))
-    per_value = per_label.groupBy(*by, *ranges.keys).agg(
-        *(F.sum(change).alias(name) for name, change in changes.items()), *extras
-    )
-    return running_totals(per_value, list(changes), feature, ranges)
+    if "label" in ranges.keys:
+        per_key = per_label.withColumns(changes).select(*by, *ranges.keys, *changes)
+    else:
+        per_key = per_label.groupBy(*by, *ranges.keys).agg(
+            *(F.sum(change).alias(name) for name, change in changes.items()), *extras
+        )
+    return running_totals(per_key, list(changes), feature, ranges)
 
 
 def candidate_gains(
-    values: DataFrame, by: Sequence[str] = (), weight: Column | int = 1
+    values: DataFrame, by: Sequence[str] = (), weight: Column | int = 1, whole_groups: bool = False
 ) -> DataFrame:
     """Each candidate's ``n_true``, ``n_false`` and ``gain``, which is null if a side is empty.
 
-    ``values`` holds labelled ``feature_values``, or counts of those as ``weight``.
+    ``values`` holds labelled ``feature_values``, or counts of those as ``weight``. If they come
+    partitioned into ``whole_groups``, nothing is shuffled.
     """
     counted = values.groupBy(*by, *CANDIDATE, "label").agg(F.sum(F.lit(weight)).alias("n"))
-    histogram = checkpoint(counted)
+    if whole_groups:
+        # What lies before a value's first label lies before the value. Picking that row spares
+        # the task, which also holds the histogram, the memory of a second aggregate.
+        order, value = KeyRanges((*CANDIDATE, "label"), cuts=()), F.struct("threshold")
+        previous = F.lag(value).over(Window.partitionBy(*by, "feature_index").orderBy(*order.keys))
+        sums = running_sums(counted, by, order, whole_groups=True)
+        sums = sums.withColumn("_again", previous.eqNullSafe(value)).where("NOT _again")
+    else:
+        histogram = checkpoint(counted)
+        sums = running_sums(histogram, by, KeyRanges.over(histogram, CANDIDATE))
     names = ("n_before", "gained_before", "lost_before", "n_total", "gained_total")
     gain = gini_gain(*(F.col(name).cast("double") for name in names))
-    return running_sums(histogram, by, KeyRanges.over(histogram, CANDIDATE)).select(
+    return sums.select(
         *by,
         *CANDIDATE,
         F.expr("n_total - n_before AS n_true"),
@@ -121,11 +138,27 @@ def split_gains(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 
 
 def best_split(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Each group's size ``n`` and best question; a null question and gain 0 if none helps."""
-    values = feature_values(rows, features, [*by, "label"])
-    candidates = candidate_gains(values, by)
+    """Each group's size ``n`` and best question; a null question and gain 0 if none helps.
+
+    With ``by``, the rows are read up to three times, so checkpoint costly ones first.
+    """
+
+    def best_of(part: DataFrame, whole_groups: bool = False) -> DataFrame:
+        values = feature_values(part, features, [*by, "label"])
+        candidates = candidate_gains(values, by, whole_groups=whole_groups)
+        return winners(candidates, by, ["n_true", "n_false", "gain"])
+
+    is_scattered, n_scattered = _scattered_groups(rows, features, by) if by else (F.lit(False), 0)
+    best = best_of(rows.where(~is_scattered))
+    if n_scattered:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        partitions = max(cores, n_scattered * len(features) // VALUES_PER_PARTITION + 1)
+        # The rows of one group compress better in the shuffle if they lie side by side.
+        gathered = rows.where(is_scattered).sortWithinPartitions(*by).repartition(partitions, *by)
+        best = best.unionByName(best_of(gathered, whole_groups=True))
+
     helps = F.isnotnull("feature_index")
-    return winners(candidates, by, ["n_true", "n_false", "gain"]).select(
+    return best.select(
         *by,
         F.expr("n_true + n_false AS n"),
         feature_name(features),
@@ -133,3 +166,27 @@ def best_split(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ())
         F.when(helps, F.col("n_true")).alias("n_true"),
         F.when(helps, F.col("gain")).otherwise(0.0).alias("gain"),
     )
+
+
+def _scattered_groups(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str]
+) -> tuple[Column, int]:
+    """A filter for the groups that are cheaper to shuffle as rows, and their number of rows.
+
+    A task that reads only a few rows of a group makes more histogram entries than it has rows. That
+    is measured for a fixed number of hash bundles of groups. A bundle with over twice its share of
+    the rows holds a hot key, and stays with the histogram, which spreads it over many tasks.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundles = max(LEAST_BUNDLES, 4 * partitions)
+    bundle = F.pmod(F.xxhash64(*by), F.lit(bundles)).cast("int")
+    entries = sum(
+        F.approx_count_distinct(F.xxhash64("_task", *by, name, "label"), rsd=0.2)
+        for name in features
+    )
+    per_bundle = rows.withColumn("_task", F.spark_partition_id()).groupBy(bundle)
+    loads = per_bundle.agg(F.count("*"), entries).collect()
+    most = 2 * sum(n for _, n, _ in loads) / bundles
+    scattered = {number: n for number, n, n_entries in loads if n <= min(n_entries, most)}
+    flags = array_literal((number in scattered for number in range(bundles)), "boolean")
+    return F.get(flags, bundle), sum(scattered.values())

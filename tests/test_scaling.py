@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwood import runtime
 from foldwood.operators import joins
-from foldwood.operators.trees import leaves, routing
+from foldwood.operators.trees import leaves, routing, splits
 from foldwood.operators.trees.routing import TreeRouter
 from foldwood.operators.trees.subtrees import finish_subtrees
 from foldwood.plans.inputs import trial_folds
@@ -165,6 +165,47 @@ def test_rows_without_any_tree_stay_in_the_result(odd):
     assert_same_rows(router.route(trials), unrouted)
 
 
+@pytest.fixture
+def measured(skewed):
+    """The skewed rows with two features and a label, each of which is null now and then."""
+    return skewed.selectExpr(
+        "key",
+        "nullif(pmod(hash(id), 12), 0) AS a",
+        "nullif(pmod(hash(id, 1), 90), 0) AS b",
+        "IF(key = 2, 1, nullif(pmod(hash(id, 2), 4), 0)) AS label",
+    )
+
+
+def test_small_groups_find_their_best_split_after_one_shuffle(measured, monkeypatch, plan_of):
+    winners, parts = splits.winners, []
+
+    def keep_winners(*arguments):
+        parts.append(winners(*arguments))
+        return parts[-1]
+
+    monkeypatch.setattr(splits, "winners", keep_winners)
+    splits.best_split(measured, ["a", "b"], ["key"])
+    plan = plan_of(parts[-1])
+    assert plan.count(") Exchange") == 1 and "ExistingRDD" not in plan
+    keys = {row.key for row in parts[-1].collect()}
+    assert len(keys) > 400 and 0 not in keys
+
+
+def test_groups_that_counting_shrinks_are_not_shuffled_as_rows(skewed, plan_of):
+    rows = skewed.selectExpr("key", "id % 2 AS a", "1 AS label")
+    assert "Union" not in plan_of(splits.best_split(rows, ["a"], ["key"]))
+
+
+@pytest.mark.parametrize("kept", ["TRUE", "FALSE"])
+def test_both_split_searches_agree_on_nulls_ties_and_repeats(measured, monkeypatch, kept):
+    rows = measured.union(measured.where("a < 3")).withColumn("twin", F.col("a")).where(kept)
+    by_size = splits.best_split(rows, ["a", "b", "twin"], ["key"])
+    monkeypatch.setattr(splits, "_scattered_groups", lambda *_: (F.lit(False), 0))
+    by_histogram = splits.best_split(rows, ["a", "b", "twin"], ["key"])
+    assert by_size.schema == by_histogram.schema
+    assert_same_rows(by_size, by_histogram, tolerance=0)
+
+
 def test_folds_are_assigned_without_a_shuffle(sample, plan_of):
     assert "Exchange" not in plan_of(trial_folds(sample.spark, sample.folder, 100).test_rows(3))
 
