Keep task memory down when a merge routes tens of millions of trials

Symptom: on 40,000,000 trials with a fifth in one rig, the largest task of leaf_counts_merge held 152 MB, against 123 MB before trials were counted per task.
Evidence: the event log of that local run shows 266 routing partitions, past the 200 up to which Spark writes a shuffle unbuffered; with 200, a partition with slices of the hot rig still took 137 MB.
Fix: size routing tasks for memory: cross that threshold only where the session already does, and cut a hot rig into slices no larger than a partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 693 s, shuffle 2.24 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 153 MB; at 6 GB of input CPU 2487 -> 2462 s, shuffle 13.71 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.11 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 348 MB; with hot keys, at 1 GB of input CPU 617 -> 667 s, shuffle 1.97 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 428 -> 153 MB.

@@ -14,7 +14,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,8 @@ from foldwood.runtime import checkpoint
 PAGE_LEVELS = 16
 BUNDLE_NODES = 2_048
 SLICE_ROWS = 250_000
+# Partitions that are sized by rows get about this many, and no slice that is larger.
+PARTITION_ROWS = 125_000
 
 _LEAF, _UNKNOWN_FEATURE = -2, -1
 
@@ -142,16 +144,28 @@ class TreeRouter:
         keys, counts = [*self._by, "_page"], None
         if rows_per_tree is not None:
             counts = nodes.where("node_path = ''").withColumn("n", F.lit(max(rows_per_tree, 1)))
-        sides = slice_together(rows, nodes, keys, self._bundles, SLICE_ROWS, counts=counts)
+        slice_rows = SLICE_ROWS if n_rows is None else min(SLICE_ROWS, PARTITION_ROWS)
+        sides = slice_together(rows, nodes, keys, self._bundles, slice_rows, counts=counts)
         if n_rows is not None:
-            # Half a slice per partition leaves room for the slices of busy trees.
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            partitions = max(cores, 2 * n_rows // SLICE_ROWS)
+            partitions = _partitions_for(rows.sparkSession, n_rows)
             sides = [side.repartition(partitions, *SLICE_KEYS) for side in sides]
         row_groups, node_groups = (side.groupBy(*SLICE_KEYS) for side in sides)
         return row_groups.cogroup(node_groups).applyInArrow(walk, schema)
 
 
+def _partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of partitions in which ``n_rows`` rows meet their nodes.
+
+    Beyond its bypass threshold Spark buffers a task's shuffle output in memory, so that threshold
+    is crossed only in a session whose other shuffles cross it too.
+    """
+    context = spark.sparkContext
+    wanted = max(context.defaultParallelism, n_rows // PARTITION_ROWS)
+    unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return wanted if usual > unbuffered else min(wanted, unbuffered)
+
+
 class _Pages:
     """Some pages inside a task, as arrays. One extra node stands for all the absent ones."""
 

@@ -158,6 +158,13 @@ def test_cells_that_come_in_parts_add_up_in_the_leaves(
     assert_same_rows(leaves.leaf_changes(merged, ["key"]), expected)
 
 
+def test_routing_partitions_grow_with_the_rows_without_forcing_a_buffered_shuffle(spark):
+    session = spark.newSession()
+    for usual, expected in ((70, [40, 200]), (500, [40, 4_000])):
+        session.conf.set("spark.sql.shuffle.partitions", usual)
+        assert [routing._partitions_for(session, n) for n in (5 * 10**6, 5 * 10**8)] == expected
+
+
 def test_rows_without_any_tree_stay_in_the_result(odd):
     router = TreeRouter(odd.table("rig_trees").where("FALSE"), ["left_weight"], ["rig_id"])
     trials = odd.table("balance_trials")
